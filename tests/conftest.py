@@ -4,9 +4,12 @@ import os
 
 import pytest
 
+from tests import small_shop
 from tests.awkward_data import awkward_tables
 from tests.support import SPLIT_EVERYTHING, settings, write_folder
 from touchledger.runtime.session import build_session
+from touchledger.sources.folder import SourceFolder
+from touchledger.sources.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +46,22 @@ def empty_data(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def shop(spark, tmp_path_factory):
+    """The input folder of the small shop."""
+    return SourceFolder(spark, write_folder(tmp_path_factory.mktemp("small_shop"), small_shop.TABLES))
+
+
+@pytest.fixture
+def shop_store(spark, shop, tmp_path):
+    return Store(spark, str(tmp_path / "store"), shop)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def split_groups(spark):
     """Treat even small groups as heavy, so that they are sliced and salted."""

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.catalog import with_shared_relations
 from touchledger.operators.skew import PIECE_ROWS_SETTING
+from touchledger.runtime.files import SharedPath
 from touchledger.sources.schemas import FEEDS, INPUT_TABLES, REPLIES, WEIGHTS, Table
 
 ALL_INPUTS = (*INPUT_TABLES, WEIGHTS, REPLIES, *FEEDS)
@@ -110,3 +117,29 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=False):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, without the numbers that tell columns apart."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return re.sub(r"#\d+L?", "", output.getvalue())
+
+
+class Interrupted(RuntimeError):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def interrupted_at(table: Table, after: int = 0) -> Iterator[None]:
+    """Let `after` writes to the table complete, then stop the job when the next has written all but its marker."""
+    make_marker, completed = SharedPath.make_marker, count()
+
+    def stop_or_mark(path: SharedPath) -> None:
+        if f"/{table.name}/" in path.path and next(completed) >= after:
+            raise Interrupted(path.path)
+        make_marker(path)
+
+    with patch.object(SharedPath, "make_marker", stop_or_mark):
+        with pytest.raises((Interrupted, StreamingQueryException), match=table.name):
+            yield

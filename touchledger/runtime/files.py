@@ -11,6 +11,7 @@ class SharedPath:
     """A path on a Hadoop-compatible file system: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
@@ -42,8 +43,7 @@ class NewFolder(SharedPath):
     """A folder that is created here under a unique name: the only kind of path that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
 
     def remove(self) -> None:
