@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import credit_totals, or_zero, total, totals
-from touchledger.functions.times import timed_sessions
+from touchledger.functions.times import timed_sessions, validly_timed
 from touchledger.journeys.mix import JOURNEY_KEY, channel_mix, over_journey
 from touchledger.journeys.timeline import Timeline
 from touchledger.runtime.scratch import materialize
@@ -69,7 +69,7 @@ def iterated_rate_credit(sessions: DataFrame, conversions: DataFrame, iterations
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
     mixes = distinct_mixes(sessions, conversions)
-    valid = timed_sessions(sessions).where(F.col("at").isNotNull())
+    valid = validly_timed(timed_sessions(sessions))
     channels = valid.groupBy("channel_name").agg(F.count("*").alias("sessions"), F.lit(1.0).alias("rate"))
     for _ in range(iterations):
         rates = materialize(channels.select("channel_name", "sessions", "rate"))

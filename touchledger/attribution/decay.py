@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from touchledger.attribution.equal import credit_by_day
 from touchledger.functions.times import WEEK
-from touchledger.journeys.timeline import Timeline, has_journey, is_conversion, is_session
-from touchledger.operators.ordered import EARLIER, LATER, OVERALL
+from touchledger.journeys.timeline import Timeline, is_conversion, is_session
+from touchledger.operators.ordered import EARLIER, LATER
 from touchledger.runtime.scratch import materialize
 
 # In half-lives. A double spans one era comfortably, while a weight from two whole eras back rounds to 0.
@@ -27,40 +27,36 @@ _NEGLIGIBLE = 2.0**-128
 def time_decay_credit(sessions: DataFrame, conversions: DataFrame, half_life: int = WEEK) -> DataFrame:
     """Daily channel credit under time decay, with `half_life` in seconds."""
     era_seconds = _ERA * half_life
-    timeline = Timeline.of(sessions, conversions).with_journey_sizes(
-        last_session_at=EARLIER.max(F.when(is_session(), F.col("at"))),
-        last_order_at=OVERALL.max(F.when(is_conversion(), F.col("at"))),
-    )
-    in_journey = is_session() & (F.col("at") < F.col("last_order_at"))
+    timeline = Timeline.of(sessions, conversions)
     measured_at = F.when(is_session(), F.col("at")).otherwise(F.col("last_session_at"))
     rows = materialize(
-        timeline.where(in_journey | has_journey())
-        .groups.rows.withColumn("era", F.floor(measured_at / era_seconds))
+        timeline.journey_members(last_session_at=EARLIER.max(F.when(is_session(), F.col("at"))))
+        .withColumn("era", F.floor(measured_at / era_seconds))
         .select("user_id", "era", "at", "is_session", "id", "channel_name", "event_date", "revenue")
     )
     touches, orders = rows.where(is_session()), rows.where(is_conversion())
     mass = F.pow(2.0, (F.col("at") - (F.col("era") + 1) * era_seconds) / half_life)
 
-    totals = materialize(_journey_masses(touches, orders, mass))
-    return credit_by_day(_session_credit(touches, totals, mass))
+    totals = materialize(_journey_masses(timeline, touches, orders, mass))
+    return credit_by_day(_session_credit(timeline, touches, totals, mass))
 
 
-def _journey_masses(touches: DataFrame, orders: DataFrame, mass: Column) -> DataFrame:
+def _journey_masses(timeline: Timeline, touches: DataFrame, orders: DataFrame, mass: Column) -> DataFrame:
     """Add each journey's total mass, which includes the sessions shortly before its era began."""
     carried_over = touches.where(mass > _NEGLIGIBLE).withColumn("era", F.col("era") + 1)
-    by_era = Timeline.of_timed(touches.union(carried_over), orders, by=["user_id", "era"])
+    by_era = Timeline.of_timed(touches.union(carried_over), orders, ["user_id", "era"], derived_from=timeline)
     summed = by_era.annotate(journey_mass=EARLIER.sum(F.when(is_session(), mass)))
     return summed.conversions().select("user_id", "era", "at", "conv_id", "revenue", "journey_mass")
 
 
-def _session_credit(touches: DataFrame, orders: DataFrame, mass: Column) -> DataFrame:
+def _session_credit(timeline: Timeline, touches: DataFrame, orders: DataFrame, mass: Column) -> DataFrame:
     """Credit each session with its mass times the rates of the later orders, in its own era's measure."""
     # Scaling in two halves keeps the factor from rounding to 0 before the rate itself does.
     half_scale = F.pow(2.0, -F.col("eras_back") * _ERA / 2)
     rates = orders.withColumn("eras_back", F.explode(F.lit([0, 1, 2]))).withColumns(
         {"era": F.col("era") - F.col("eras_back"), "rate": half_scale / F.col("journey_mass") * half_scale}
     )
-    summed = Timeline.of_timed(touches, rates, by=["user_id", "era"]).annotate(
+    summed = Timeline.of_timed(touches, rates, ["user_id", "era"], derived_from=timeline).annotate(
         rates=LATER.sum("rate"), revenue_rates=LATER.sum(F.col("rate") * F.col("revenue"))
     )
     return summed.sessions().withColumns({"ihc": mass * F.col("rates"), "ihc_revenue": mass * F.col("revenue_rates")})

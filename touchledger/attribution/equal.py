@@ -17,7 +17,7 @@ from touchledger.operators.ordered import EARLIER, LATER
 
 def equal_weights(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Return `conv_id`, `session_id` and the unrounded weight `ihc` for every session of every journey."""
-    pairs = Journeys(sessions, conversions).expand()
+    pairs = Journeys.of(sessions, conversions, ids_only=True).expand()
     return pairs.select("conv_id", "session_id", (1.0 / F.col("sessions")).alias("ihc"))
 
 

@@ -39,7 +39,7 @@ def position_based_credit(sessions: DataFrame, conversions: DataFrame, end_weigh
     to_middle = F.array(credit("previous_step", F.col("later_ihc"), F.col("later_revenue")))
     follows_middle = is_session() & (F.col("sessions") >= 2) & (F.col("later_ihc") > 0)
     payments = F.when(has_journey(), to_ends).when(follows_middle, to_middle)
-    return credit_by_day(timeline.groups.rows.select(F.inline(payments)))
+    return credit_by_day(timeline.rows.select(F.inline(payments)))
 
 
 def channel_roles(sessions: DataFrame, conversions: DataFrame) -> DataFrame:

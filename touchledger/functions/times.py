@@ -11,31 +11,27 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.functions.evaluation import computed_once
+
 HOUR = 3_600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIME_SHAPE = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_SHAPE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def calendar_day(date_column: str) -> Column:
     """The date, if the text is a real day written yyyy-MM-dd; else null."""
     text = F.col(date_column)
-    return F.when(text.rlike(_DATE_SHAPE), text.try_cast("date"))
-
-
-def second_of_day(time_column: str) -> Column:
-    """Seconds since midnight, if the text is HH:mm:ss from 00:00:00 to 23:59:59; else null."""
-    text = F.col(time_column)
-    hours, minutes, seconds = (text.substr(start, 2).try_cast("int") for start in (1, 4, 7))
-    return F.when(text.rlike(_TIME_SHAPE), hours * HOUR + minutes * 60 + seconds)
+    return F.when(text.rlike(rf"\A{_DATE_SHAPE}\z"), text.try_cast("date"))
 
 
 def instant(date_column: str, time_column: str) -> Column:
-    """The instant that a date and a time name, or null if either is invalid."""
-    return F.unix_date(calendar_day(date_column)).cast("long") * DAY + second_of_day(time_column)
+    """The instant, if the date is valid and the time is HH:mm:ss from 00:00:00 to 23:59:59; else null."""
+    text = F.concat(date_column, F.lit(" "), time_column, F.lit("Z"))
+    return F.when(text.rlike(rf"\A{_DATE_SHAPE} {_TIME_SHAPE}Z\z"), F.unix_seconds(text.try_cast("timestamp")))
 
 
 def timed_sessions(sessions: DataFrame) -> DataFrame:
@@ -48,6 +44,11 @@ def timed_conversions(conversions: DataFrame) -> DataFrame:
     return conversions.withColumn("at", instant("conv_date", "conv_time"))
 
 
+def validly_timed(rows: DataFrame) -> DataFrame:
+    """Keep the rows that have an `at`."""
+    return rows.withColumn("at", computed_once("at")).where(F.col("at").isNotNull())
+
+
 def utc_day(seconds: Column) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(seconds / DAY).cast("int"))

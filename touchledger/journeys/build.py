@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.journeys.timeline import Timeline, is_conversion, last_touch
-from touchledger.operators.ordered import OVERALL
+from touchledger.journeys.timeline import Timeline, is_conversion, is_session, last_touch
 from touchledger.operators.skew import HeavyGroups, salted_join
+from touchledger.runtime.scratch import materialize
 
 ENGAGEMENT_FLAGS = ("holder_engagement", "closer_engagement", "impression_interaction")
 
@@ -32,45 +34,51 @@ def journey_sizes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     return Timeline.of(sessions, conversions).with_journey_sizes().journeys().select("conv_id", "user_id", "sessions")
 
 
+@dataclass(frozen=True)
 class Journeys:
-    """The journeys of a set of conversions, which can be filtered or batched before they are written out.
+    """Journeys in compact form, so that they can be filtered or batched before they are written out.
 
-    A user's sessions are numbered in time order, so a journey of n sessions is steps 1 to n.
+    A user's sessions are numbered in time order, which makes a journey of n sessions steps 1 to n. `steps` has
+    the sessions that are in any journey, and `summaries` each journey's `conv_id`, `user_id` and size.
     """
 
-    def __init__(self, sessions: DataFrame, conversions: DataFrame):
-        self._conversions = conversions
-        self._timeline = Timeline.of(sessions, conversions).with_journey_sizes(
-            last_touch=last_touch(), last_order_at=OVERALL.max(F.when(is_conversion(), F.col("at")))
+    steps: DataFrame
+    summaries: DataFrame
+    heavy_users: HeavyGroups
+
+    @classmethod
+    def of(cls, sessions: DataFrame, conversions: DataFrame, ids_only: bool = False) -> Journeys:
+        """Compute and materialize the journeys, with all that `scorer_rows` needs unless `ids_only` is set."""
+        step_details = [] if ids_only else ["event_date", "event_time", "channel_name", *ENGAGEMENT_FLAGS]
+        summary_details = [] if ids_only else ["last_session_id"]
+        timeline = Timeline.of(sessions, conversions)
+        members = materialize(
+            timeline.journey_members(last_touch=last_touch())
+            .withColumn("last_session_id", F.when(is_conversion(), F.col("last_touch.id")))
+            .select("user_id", "is_session", "id", "sessions", *step_details, *summary_details)
+        )
+        step_no = (F.col("sessions") + 1).alias("step_no")
+        return cls(
+            members.where(is_session()).select(F.col("id").alias("session_id"), "user_id", step_no, *step_details),
+            members.where(is_conversion()).select(F.col("id").alias("conv_id"), "user_id", "sessions", *summary_details),
+            timeline.heavy,
         )
-
-    def summaries(self) -> DataFrame:
-        """One row per journey: `conv_id`, `user_id`, `sessions` and `last_session_id`."""
-        last_session_id = F.col("last_touch.id").alias("last_session_id")
-        return self._timeline.journeys().select("conv_id", "user_id", "sessions", last_session_id)
 
     def expand(self, summaries: DataFrame | None = None) -> DataFrame:
-        """Join the given summaries, or all, to their sessions, adding the session columns and `step_no`.
+        """Join the given summaries, or all, to their steps.
 
         The join is on user and chunk of steps, so a huge journey is written by many tasks and a
         conversion meets no chunk beyond its journey. Users with very many conversions are salted too.
         """
-        summaries = self.summaries() if summaries is None else summaries
-        steps = (
-            self._timeline.sessions()
-            .where(F.col("at") < F.col("last_order_at"))
-            .withColumn("step_no", F.col("sessions") + 1)
-            .select("user_id", "step_no", "session_id", "event_date", "event_time", "channel_name", *ENGAGEMENT_FLAGS)
-            .withColumn("chunk", self._chunk("step_no"))
-        )
+        summaries = self.summaries if summaries is None else summaries
         wanted = summaries.withColumn("chunk", F.explode(F.sequence(F.lit(0), self._chunk("sessions"))))
-        heavy_buyers = HeavyGroups.find(self._conversions, ["user_id"])
+        steps = self.steps.withColumn("chunk", self._chunk("step_no"))
+        heavy_buyers = self.heavy_users.within(self.summaries, ["user_id"])
         pairs = salted_join(wanted, steps, ["user_id", "chunk"], heavy=heavy_buyers)
         return pairs.where(F.col("step_no") <= F.col("sessions")).drop("chunk")
 
     def _chunk(self, step: str) -> Column:
-        chunk_rows = 1 + self._timeline.groups.heavy.piece_rows // _CHUNKS_PER_PIECE
-        return F.floor((F.col(step) - 1) / chunk_rows)
+        return F.floor((F.col(step) - 1) / (1 + self.heavy_users.piece_rows // _CHUNKS_PER_PIECE))
 
 
 def scorer_rows(pairs: DataFrame, *keep: str) -> DataFrame:
@@ -93,4 +101,4 @@ def scorer_rows(pairs: DataFrame, *keep: str) -> DataFrame:
 
 def customer_journeys(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Return every journey as scorer-ready rows. Sorting by `conversion_id` and `step_no` puts them in order."""
-    return scorer_rows(Journeys(sessions, conversions).expand())
+    return scorer_rows(Journeys.of(sessions, conversions).expand())

@@ -30,7 +30,8 @@ def channel_mix(timeline: Timeline, *conversion_columns: str) -> DataFrame:
         .groupBy("user_id", "channel_name", (F.col("earlier_orders") + 1).alias("leg"), "orders")
         .agg(F.count("*").alias("leg_touches"), F.min(F.struct("at", "session_id")).alias("first_touch"))
     )
-    running = OrderedGroups.of(legs, ["user_id", "channel_name"], ["leg"]).annotate(
+    by_channel = ["user_id", "channel_name"]
+    running = OrderedGroups.of(legs, by_channel, ["leg"], timeline.heavy.within(legs, by_channel)).annotate(
         earlier_touches=EARLIER.sum("leg_touches"), first_touch=OVERALL.min("first_touch"), next_leg=LATER.min("leg")
     )
     per_order = running.rows.select(

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.times import timed_conversions, timed_sessions
-from touchledger.operators.ordered import EARLIER, Measure, OrderedGroups
+from touchledger.functions.times import timed_conversions, timed_sessions, validly_timed
+from touchledger.operators.ordered import EARLIER, OVERALL, Measure, OrderedGroups
 from touchledger.operators.skew import HeavyGroups
 
 
@@ -58,14 +58,31 @@ class Timeline:
         return cls.of_timed(timed_sessions(sessions), timed_conversions(conversions))
 
     @classmethod
-    def of_timed(cls, sessions: DataFrame, conversions: DataFrame, by: Sequence[str] = ("user_id",)) -> Timeline:
-        """Build timelines from rows that already have `at`, one for each value of `by`."""
+    def of_timed(
+        cls,
+        sessions: DataFrame,
+        conversions: DataFrame,
+        by: Sequence[str] = ("user_id",),
+        derived_from: Timeline | None = None,
+    ) -> Timeline:
+        """Build timelines from rows that already have `at`, one for each value of `by`.
+
+        Naming the timeline that the rows were `derived_from` spares the search for heavy users if it had none.
+        """
         touches = sessions.withColumnRenamed("session_id", "id").withColumn("is_session", F.lit(True))
         orders = conversions.withColumnRenamed("conv_id", "id").withColumn("is_session", F.lit(False))
         rows = touches.unionByName(orders, allowMissingColumns=True)
         # Looking for heavy users before the time filter spares that pass from parsing any time.
-        heavy = HeavyGroups.find(rows, by)
-        return cls(OrderedGroups.of(rows.where(F.col("at").isNotNull()), by, ["at", "is_session", "id"], heavy))
+        heavy = derived_from.heavy.within(rows, by) if derived_from else HeavyGroups.find(rows, by)
+        return cls(OrderedGroups.of(validly_timed(rows), by, ["at", "is_session", "id"], heavy))
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.groups.rows
+
+    @property
+    def heavy(self) -> HeavyGroups:
+        return self.groups.heavy
 
     def annotate(self, **measures: Measure) -> Timeline:
         return Timeline(self.groups.annotate(**measures))
@@ -77,11 +94,17 @@ class Timeline:
         """Add `sessions`, the number of sessions before the row, along with any other measures."""
         return self.annotate(sessions=EARLIER.count(is_session()), **measures)
 
+    def journey_members(self, **measures: Measure) -> DataFrame:
+        """Like `with_journey_sizes`, keeping only the conversions that have a journey and the sessions in one."""
+        sized = self.with_journey_sizes(_last_order_at=OVERALL.max(F.when(is_conversion(), F.col("at"))), **measures)
+        in_journey = is_session() & (F.col("at") < F.col("_last_order_at"))
+        return sized.rows.where(in_journey | has_journey()).drop("_last_order_at")
+
     def sessions(self) -> DataFrame:
-        return self.groups.rows.where(is_session()).withColumnRenamed("id", "session_id")
+        return self.rows.where(is_session()).withColumnRenamed("id", "session_id")
 
     def conversions(self) -> DataFrame:
-        return self.groups.rows.where(is_conversion()).withColumnRenamed("id", "conv_id")
+        return self.rows.where(is_conversion()).withColumnRenamed("id", "conv_id")
 
     def journeys(self) -> DataFrame:
         """The conversions that have a journey."""

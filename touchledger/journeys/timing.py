@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.times import timed_sessions
+from touchledger.functions.times import timed_sessions, validly_timed
 from touchledger.journeys.mix import channel_mix
 from touchledger.journeys.timeline import Timeline
 from touchledger.operators.ordered import EARLIER, OrderedGroups, with_row_number
@@ -20,7 +20,7 @@ LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 def visit_transitions(sessions: DataFrame) -> DataFrame:
     """For each two channels that follow one another in a user's visits: how often, for how many users, how soon."""
-    valid = timed_sessions(sessions).where(F.col("at").isNotNull())
+    valid = validly_timed(timed_sessions(sessions))
     visits = OrderedGroups.of(valid, ["user_id"], ["at", "session_id"], HeavyGroups.find(sessions, ["user_id"]))
     moves = materialize(
         visits.annotate(previous=EARLIER.max(F.struct("at", "session_id", "channel_name")))
@@ -49,7 +49,7 @@ def conversion_lag_quantiles(sessions: DataFrame, conversions: DataFrame, rank_e
     session of each counts for its whole stretch. That is exact for ordinary journeys, moves no quantile by
     more than `rank_error` in rank, and keeps the work linear for users with many sessions and many orders.
     """
-    valid = timed_sessions(sessions).where(F.col("at").isNotNull())
+    valid = validly_timed(timed_sessions(sessions))
     numbered = with_row_number(valid, "touch_no", ["at", "session_id"], by=["user_id", "channel_name"])
     touches = numbered.select("user_id", "channel_name", "touch_no", F.col("at").alias("touch_at"))
 

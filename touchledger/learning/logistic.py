@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.attribution.by_channel import distinct_mixes, proportional_credit
-from touchledger.functions.times import timed_sessions
+from touchledger.functions.times import timed_sessions, validly_timed
 from touchledger.journeys.timeline import Timeline, has_journey
 from touchledger.learning.vectors import ChannelSpace
 from touchledger.operators.ordered import OVERALL
@@ -20,7 +20,7 @@ def odds_ratio_credit(sessions: DataFrame, conversions: DataFrame, penalty: floa
 
     The model minimizes the mean log loss plus `penalty` times the sum of the squared coefficients.
     """
-    space = ChannelSpace(timed_sessions(sessions).where(F.col("at").isNotNull()))
+    space = ChannelSpace(validly_timed(timed_sessions(sessions)))
     exposures = _exposures(sessions, conversions).withColumn("channel_name", F.explode("channels"))
     examples = materialize(space.vectors(exposures, ["channels", "label", "users"], F.lit(1)).drop("channels"))
 

@@ -9,9 +9,11 @@ the table is still shuffled only once.
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -36,13 +38,13 @@ class Reach(Enum):
 
     def sum(self, value: Column | str) -> Measure:
         """The sum of the non-null values, 0 if there are none."""
-        return Measure(self, value, F.sum, lambda own, carried: or_zero(own) + or_zero(carried))
+        return Measure(self, value, F.sum, lambda parts: reduce(operator.add, map(or_zero, parts)))
 
     def min(self, value: Column | str) -> Measure:
-        return Measure(self, value, F.min, F.least)
+        return Measure(self, value, F.min, partial(reduce, F.least))
 
     def max(self, value: Column | str) -> Measure:
-        return Measure(self, value, F.max, F.greatest)
+        return Measure(self, value, F.max, partial(reduce, F.greatest))
 
     def window(self, by: Sequence[str], order: Sequence[str]) -> WindowSpec:
         # Spark evaluates a frame that shrinks towards the end in quadratic time, so LATER sorts backwards.
@@ -57,12 +59,12 @@ EARLIER, LATER, OVERALL = Reach.EARLIER, Reach.LATER, Reach.OVERALL
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over part of a group, with the way to combine two partial results."""
+    """An aggregate over part of a group, with the way to combine partial results."""
 
     reach: Reach
     value: Column | str
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    combine: Callable[[Sequence[Column]], Column]
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,8 @@ class OrderedGroups:
         once in full, so materialize it first if it is costly to compute.
         """
         heavy = heavy or HeavyGroups.find(rows, by)
-        return cls(rows.withColumn(SLICE, _slice_number(rows, order, heavy)), tuple(order), heavy)
+        sliced = _slice(rows, order, heavy) if heavy.pieces or not by else rows.withColumn(SLICE, F.lit(0))
+        return cls(sliced, tuple(order), heavy)
 
     @property
     def rows(self) -> DataFrame:
@@ -100,16 +103,15 @@ class OrderedGroups:
     def annotate(self, **measures: Measure) -> Self:
         """Add a column for each measure. Chained calls share one shuffle."""
         within = [*self.heavy.by, SLICE]
-        rows, carried = self.sliced, dict.fromkeys(measures, F.lit(None))
+        windows = {reach: reach.window(within, self.order) for reach in {m.reach for m in measures.values()}}
+        rows = self.sliced
+        parts = {name: [m.aggregate(m.value).over(windows[m.reach])] for name, m in measures.items()}
         if self.heavy.pieces:
             # Without the explicit shuffle, input partitioned by group alone would be used as it is.
             # The broadcast has one row per slice of a heavy group, which MAX_PIECES bounds.
             rows = rows.repartition(*within).join(F.broadcast(self._carry(measures)), within, "left")
-            carried = {name: F.col("_carried")[name] for name in measures}
-        columns = {
-            name: m.combine(m.aggregate(m.value).over(m.reach.window(within, self.order)), carried[name])
-            for name, m in measures.items()
-        }
+            parts = {name: [*own, F.col("_carried")[name]] for name, own in parts.items()}
+        columns = {name: m.combine(parts[name]) for name, m in measures.items()}
         return replace(self, sliced=rows.withColumns(columns).drop("_carried"))
 
     def _carry(self, measures: dict[str, Measure]) -> DataFrame:
@@ -123,29 +125,29 @@ class OrderedGroups:
         carried = []
         for name, m in measures.items():
             before, after = (m.aggregate(name).over(side.window(by, [SLICE])) for side in (EARLIER, LATER))
-            carried.append({EARLIER: before, LATER: after, OVERALL: m.combine(before, after)}[m.reach].alias(name))
+            sides = {EARLIER: [before], LATER: [after], OVERALL: [before, after]}[m.reach]
+            carried.append(m.combine(sides).alias(name))
         return slices.select(*by, SLICE, F.struct(*carried).alias("_carried"))
 
 
-def _slice_number(rows: DataFrame, order: Sequence[str], heavy: HeavyGroups) -> Column:
-    """A number that never falls along a group's order and changes about once per piece."""
+def _slice(rows: DataFrame, order: Sequence[str], heavy: HeavyGroups) -> DataFrame:
+    """Add a slice number that never falls along a group's order and rises about once per piece."""
     position = F.struct(group_hash(heavy.by).alias("_group"), *order)
-    positions = rows.select(position.alias("position"))
     cuts_json = "[]"
     if heavy.pieces:
         sample, per_piece = sample_for_pieces(rows.where(heavy.holds_row()), heavy.piece_rows)
-        in_order = F.sort_array(F.collect_list(position))
-        cuts_json = sample.agg(F.to_json(F.filter(in_order, lambda _, i: (i + 1) % per_piece == 0))).first()[0]
-
-    # The cuts become a literal, so every task and every retry slices alike. Rows find theirs by bisection.
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema["position"].dataType))
-    strides = [2**power for power in range(len(json.loads(cuts_json)).bit_length(), -1, -1)]
-    cuts_passed = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) < position, passed + stride).otherwise(passed),
-    )
-    return F.when(heavy.holds_row(), cuts_passed).otherwise(0) if heavy.by else cuts_passed
+        evenly_spaced = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % per_piece == 0)
+        cuts_json = sample.agg(F.to_json(evenly_spaced)).first()[0]
+
+    # The cuts become a literal, so every task and every retry slices alike. A row's slice is the number of cuts
+    # before it, found by bisection with one projection per step, which unlike a loop compiles to plain code.
+    kind = rows.select(position).schema[0].dataType.toNullable()
+    cuts = F.from_json(F.lit(cuts_json), ArrayType(kind))
+    sliced = rows.withColumns({"_position": F.when(heavy.holds_row(), position.cast(kind)), SLICE: F.lit(0)})
+    for power in reversed(range(max(1, len(json.loads(cuts_json)).bit_length()))):
+        is_past_cut = F.get(cuts, F.col(SLICE) + 2**power - 1) < F.col("_position")
+        sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(is_past_cut, 2**power).otherwise(0))
+    return sliced.drop("_position")
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

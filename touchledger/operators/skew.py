@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,8 +65,13 @@ class HeavyGroups:
         pieces = {group: math.ceil(size / piece_rows) for group, size in sizes.items() if size > piece_rows}
         return cls(tuple(by), pieces, piece_rows)
 
+    def within(self, rows: DataFrame, by: Sequence[str]) -> HeavyGroups:
+        """Like `find`, for groups that are parts of these groups, so that there is no need to look if none is heavy."""
+        return self.find(rows, by) if self.pieces else replace(self, by=tuple(by))
+
     def holds_row(self) -> Column:
-        return group_hash(self.by).isin(list(self.pieces))
+        """Whether the row is in a heavy group. Without `by`, the one group that there is counts as heavy."""
+        return group_hash(self.by).isin(list(self.pieces)) if self.by else F.lit(True)
 
     def piece_count(self) -> Column:
         """The number of pieces of the row's group; 1 for an ordinary group."""

@@ -80,7 +80,7 @@ def backfill_adjacent_ranges(
 def resume_scoring_run(spark: SparkSession, data_dir: str, scorer: Scorer = EQUAL_SCORER) -> DataFrame:
     """Finish a stopped scoring run from its saved replies; returns the weights and whether each was reused."""
     store = Store.working_copy(spark, data_dir, REPLIES)
-    journeys = Journeys(store.read(SESSIONS), store.read(CONVERSIONS))
+    journeys = Journeys.of(store.read(SESSIONS), store.read(CONVERSIONS))
     scores = score_journeys(store, journeys, Scoring(scorer, skip_oversize=True, resume=True))
     attribution_run.store_scores(store, scores)
     return scores.reused.withColumn("reused", F.lit(True)).union(scores.fresh.withColumn("reused", F.lit(False)))

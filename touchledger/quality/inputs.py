@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import total, totals
-from touchledger.functions.times import calendar_day, instant, parse_instant, second_of_day
+from touchledger.functions.times import calendar_day, instant, parse_instant
 from touchledger.operators.ordered import OVERALL, OrderedGroups
 from touchledger.reporting.daily import costed_sessions
 from touchledger.runtime.scratch import materialize
@@ -36,7 +36,7 @@ def implausible_times(sessions: DataFrame, conversions: DataFrame, start: str, e
     at = instant("date_text", "time_text")
     reason = (
         F.when(calendar_day("date_text").isNull(), "bad_date")
-        .when(second_of_day("time_text").isNull(), "bad_time")
+        .when(at.isNull(), "bad_time")
         .when(at < parse_instant(start), "too_early")
         .when(at >= parse_instant(end), "too_late")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import credit_totals, total, totals, with_efficiency
-from touchledger.functions.times import timed_conversions, timed_sessions, utc_day
+from touchledger.functions.times import timed_conversions, timed_sessions, utc_day, validly_timed
 from touchledger.journeys.mix import channel_mix, equal_share
 from touchledger.journeys.timeline import Timeline
 from touchledger.operators.skew import salted_join
@@ -71,7 +71,7 @@ def cohort_payback(sessions: DataFrame, costs: DataFrame, conversions: DataFrame
     """
     week: Column = F.trunc(utc_day(F.col("at")), "week").alias("week")
     visits = materialize(
-        costed_sessions(timed_sessions(sessions).where(F.col("at").isNotNull()), costs)
+        costed_sessions(validly_timed(timed_sessions(sessions)), costs)
         .groupBy("user_id", week)
         .agg(*totals("cost"), F.min(F.struct("at", "session_id", "channel_name")).alias("first"))
     )

@@ -23,7 +23,8 @@ def revenue_maturity(sessions: DataFrame, costs: DataFrame, conversions: DataFra
     Walking back from an order, its share applies to every session until a marker placed that many days
     earlier takes it away again.
     """
-    journeys = Timeline.of(sessions, conversions).with_journey_sizes().journeys()
+    timeline = Timeline.of(sessions, conversions)
+    journeys = timeline.with_journey_sizes().journeys()
     shares = journeys.select("user_id", "conv_id", "at", (session_weight() * F.col("revenue")).alias("share"))
     markers = (
         materialize(shares)
@@ -40,8 +41,8 @@ def revenue_maturity(sessions: DataFrame, costs: DataFrame, conversions: DataFra
         # With no order in reach the sum is exactly 0, whatever adding and subtracting has left behind.
         matured[f"revenue_{days}d"] = F.when(F.col(f"orders_{days}d") > 0, F.col(f"shares_{days}d"))
 
-    credited = Timeline.of_timed(timed_sessions(sessions), markers).annotate(**measures).sessions()
-    credit = sum_by_day(credited.withColumns(matured), *matured, "ihc_revenue")
+    credited = Timeline.of_timed(timed_sessions(sessions), markers, derived_from=timeline).annotate(**measures)
+    credit = sum_by_day(credited.sessions().withColumns(matured), *matured, "ihc_revenue")
     report = with_credit(daily_spend(sessions, costs), credit, CHANNEL_DAY)
     return report.withColumns({"roas_7d": return_on_ad_spend("revenue_7d"), "roas": return_on_ad_spend()})
 

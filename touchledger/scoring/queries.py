@@ -39,7 +39,7 @@ def batch_journeys(
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One saved JSON request per batch of journeys, ready to send."""
     data = SourceFolder(spark, data_dir)
-    journeys = Journeys(data.sessions, data.conversions)
+    journeys = Journeys.of(data.sessions, data.conversions)
     requests = job.prepare_requests(Store.temporary(spark), journeys, TRIAL_LIMITS, skip_oversize=True)
     first_conversion_id = F.col("conversion_ids")[0].alias("first_conversion_id")
     return requests.select("batch_no", "journeys", "sessions", first_conversion_id, "payload")

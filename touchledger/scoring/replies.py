@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.functions.evaluation import computed_once
 from touchledger.functions.metrics import total
 from touchledger.operators.skew import salted_join
 from touchledger.quality.weights import misses_one
@@ -22,19 +23,15 @@ SUCCESS_CODES = (200, 206)
 NO_ERRORS = ("null", "false", "[]", "{}", '""')
 
 
-def _number(value: Column) -> Column:
-    """A VARIANT as a double if it is a JSON number; else null."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), value.try_cast("double"))
+def _number(document: Column, path: str) -> Column:
+    """The value at `path` if it is a JSON number. Text and booleans would otherwise be cast too."""
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(document, path, "double"))
 
 
-def _text(value: Column) -> Column:
-    """A VARIANT as text if it is a JSON string; else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def _member(value: Column | str, name: str) -> Column:
-    return F.try_variant_get(value, f"$.{name}", "variant")
+def _text(document: Column, path: str) -> Column:
+    """The value at `path` if it is a JSON string, the only kind that can be cast to bytes."""
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def distinct_replies(log: DataFrame) -> DataFrame:
@@ -49,24 +46,20 @@ def judge(replies: DataFrame) -> DataFrame:
     # The parser ignores whatever follows the first value. A marker after the body exposes such trailing text.
     marker = F.xxhash64("body")
     enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), marker.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("enclosed", "$[1]", "bigint") == marker
-    members = F.when(is_whole, F.try_variant_get("enclosed", "$[0]", "map<string, variant>"))
+    parsed = F.col("parsed")
+    is_one_object = F.col("body").rlike(r"\A\s*\{") & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(marker)
 
-    code, errors = _number(F.col("members")["statusCode"]), F.col("members")["partialFailureErrors"]
+    errors_json = F.to_json(F.try_variant_get(parsed, "$[0].partialFailureErrors", "variant"))
+    has_errors = ~errors_json.isin(*NO_ERRORS) & ~_number(parsed, "$[0].partialFailureErrors").eqNullSafe(0)
     failure = (
         F.when(F.col("http_status").isNull(), "no_reply")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
-        .when(F.col("members").isNull(), "bad_body")
-        .when(code.isNull() | ~code.isin(*SUCCESS_CODES), "bad_status")
-        .when(~F.to_json(errors).isin(*NO_ERRORS) & ~_number(errors).eqNullSafe(0), "partial_failure")
-    )
-    return (
-        replies.withColumn("enclosed", enclosed)
-        # A generator keeps later filters from being pushed down, where each would parse the body again.
-        .withColumn("members", F.explode(F.array(members)))
-        .withColumns({"failure": failure, "items": F.col("members")["value"].try_cast("array<variant>")})
-        .drop("enclosed", "members")
+        .when(~is_one_object, "bad_body")
+        .when(~_number(parsed, "$[0].statusCode").isin(*SUCCESS_CODES).eqNullSafe(True), "bad_status")
+        .when(has_errors, "partial_failure")
     )
+    items = F.try_variant_get(parsed, "$[0].value", "array<variant>")
+    return replies.withColumn("parsed", computed_once(enclosed)).withColumns({"failure": failure, "items": items}).drop("parsed")
 
 
 def failed_replies(log: DataFrame) -> DataFrame:
@@ -87,9 +80,9 @@ def _accepted(log: DataFrame) -> DataFrame:
 def _item_fields(item: Column) -> list[Column]:
     """An item's three fields, each null if it is missing or of the wrong type. Other fields are dropped."""
     return [
-        _text(_member(item, "conversion_id")).alias("conversion_id"),
-        _text(_member(item, "session_id")).alias("session_id"),
-        _number(_member(item, "ihc")).alias("ihc"),
+        _text(item, "$.conversion_id").alias("conversion_id"),
+        _text(item, "$.session_id").alias("session_id"),
+        _number(item, "$.ihc").alias("ihc"),
     ]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchledger.functions.metrics import or_zero, totals
-from touchledger.functions.times import timed_conversions, timed_sessions
+from touchledger.functions.times import timed_conversions, timed_sessions, validly_timed
 from touchledger.journeys.timeline import is_conversion, is_session
 from touchledger.operators.keyed import prune_to_keys
 from touchledger.operators.ordered import EARLIER, OrderedGroups
@@ -70,8 +70,7 @@ def detect_bursts(source: SourceFolder, runner: StreamRunner, gap: int = 1800, m
     bursts are runs of cells, and a late session that bridges two bursts is just one more cell.
     """
     cells = (
-        timed_sessions(source.stream(SESSIONS))
-        .where(F.col("at").isNotNull())
+        validly_timed(timed_sessions(source.stream(SESSIONS)))
         .groupBy(*_VISITOR, F.floor(F.col("at") / gap).alias("cell"))
         .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("sessions"))
     )
@@ -101,7 +100,7 @@ def track_open_journeys(source: SourceFolder, runner: StreamRunner) -> list[Stre
     """Keep a table of the users who have sessions with no order after them, as an audience for reminders."""
     visits = timed_sessions(source.stream(SESSIONS)).select(F.lit(True), "session_id", "user_id", "at", "channel_name")
     orders = timed_conversions(source.stream(CONVERSIONS)).select(F.lit(False), "conv_id", "user_id", "at", F.lit(None))
-    events = visits.union(orders).toDF(*USER_EVENTS.columns).where(F.col("at").isNotNull())
+    events = validly_timed(visits.union(orders).toDF(*USER_EVENTS.columns))
     store = runner.store
 
     def update(arrived: DataFrame) -> None:
