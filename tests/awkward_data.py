@@ -29,6 +29,9 @@ FAR_DATES = ["1500-03-01", "1969-12-31", "1970-01-01", "2001-01-01", "2021-09-20
 ODD_TIMES = ["24:00:00", "10:00", "1:02:03", "10:00:60", "10:00:00.5", "10:00:00\n", " 10:00:00", "", "n/a"]
 
 # Deliberately broken or unusual scorer replies.
+ITEM_WEIGHTS = [0.5, 0.5, -1, None]
+NO_ERRORS = ["null", "false", "0", "0.0", "[ ]", "{ }", '""']
+SOME_ERRORS = ["true", "1", '"0"', '"[]"', "[null]", '{"a": 0}']
 ODD_BODIES = [
     None,
     "",
@@ -57,7 +60,7 @@ ODD_BODIES = [
     '{"value": [{"ihc": 1e0, "session_id": "", "conversion_id": "\\u00fc"}], "statusCode": 200}',
     *(
         f'{{"statusCode": 200, "partialFailureErrors": {errors}}}'
-        for errors in ("null", "false", "0", "0.0", "[ ]", "{ }", '""', "true", "1", '"0"', '"[]"', "[null]", '{"a": 0}')
+        for errors in (*NO_ERRORS, *SOME_ERRORS)
     ),
 ]
 
@@ -131,16 +134,16 @@ def _replies(chance: random.Random) -> list[tuple]:
     for _ in range(120):
         asked = [f"c{chance.randrange(90, 160)}" for _ in range(chance.randrange(4))]
         items = [
-            {"conversion_id": conv_id, "session_id": f"s{chance.randrange(6)}", "ihc": chance.choice([0.5, 0.5, -1, None])}
+            {"conversion_id": conv_id, "session_id": f"s{chance.randrange(6)}", "ihc": chance.choice(ITEM_WEIGHTS)}
             for conv_id in [*asked[1:], chance.choice(["c100", *asked])]
             for _ in range(2)
         ]
         status = chance.choice([200, 200, 206, 302, 401, 429, 429, 500, 501, 502, 503, 503, 504, None])
         replies.append((status, asked, json.dumps({"statusCode": 200, "value": items})))
-    start = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    start, tick = datetime(2025, 3, 1, tzinfo=timezone.utc), timedelta(seconds=450)
     log = [
-        (n, chance.randrange(30), chance.randint(1, 5), start + timedelta(seconds=450 * chance.randrange(60)), asked, status, body)
-        for n, (status, asked, body) in enumerate(replies)
+        (number, chance.randrange(30), chance.randint(1, 5), start + tick * chance.randrange(60), *reply)
+        for number, reply in enumerate(replies)
     ]
     log += [(1000 + attempt, 99, attempt, start, [], 503, "busy") for attempt in range(1, 6)]
     return log + chance.choices(log, k=20) + [log[-10]] * 40

@@ -250,7 +250,8 @@ def media_mix_regression(rows, folder, tolerance=1e-7):
     design = np.array([[by_day[day] for by_day in spend.values()] + [1] for day, _ in days])
     penalty = np.diag([1.0] * len(spend) + [0])
     *slopes, baseline = np.linalg.solve(design.T @ design + penalty, design.T @ [revenue for _, revenue in days])
-    expected = [(name, spend[name].total(), slope, baseline, len(days)) for name, slope in zip(spend, slopes, strict=True)]
+    fitted = zip(spend, slopes, strict=True)
+    expected = [(name, spend[name].total(), slope, baseline, len(days)) for name, slope in fitted]
     assert_same_rows(_tuples(rows), expected, tolerance)
 
 
@@ -294,7 +295,8 @@ def conversion_propensity(rows, folder):
         predicted = held_out["session_id"].map({row["session_id"]: row["probability"] for row in rows})
         by_channel = held_out["channel"].map(training.groupby("channel")["converted"].mean())
         labels = held_out["converted"]
-        assert area_under_curve(predicted, labels) > area_under_curve(by_channel.fillna(training["converted"].mean()), labels)
+        baseline = by_channel.fillna(training["converted"].mean())
+        assert area_under_curve(predicted, labels) > area_under_curve(baseline, labels)
         assert abs(predicted.mean() - labels.mean()) <= 0.1
 
 

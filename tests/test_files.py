@@ -16,7 +16,8 @@ from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import COSTS, INPUT_TABLES, REPORT, SESSIONS
 
 # Made up to trip a CSV reader or writer.
-AWKWARD_TEXT = ["", " ", " a ", "a,b", '"', 'q"q', "l\nb", "l\r\nb", "c\r", "\\", 'x\\"y', "\\N", "null", "#c", "春🌸", "\t"]
+AWKWARD_TEXT = ["", " ", " a ", "\t", "a,b", '"', 'q"q', "l\nb", "l\r\nb", "c\r"]
+AWKWARD_TEXT += ["\\", 'x\\"y', "\\N", "null", "#c", "春🌸"]
 
 
 def test_csv_keeps_awkward_text_and_tells_it_from_null(spark, tmp_path):

@@ -25,7 +25,7 @@ from touchledger.learning.segments import segment_journeys
 from touchledger.learning.spend_models import media_mix
 from touchledger.reporting.returns import reallocate_budget
 from touchledger.sources.folder import SourceFolder
-from touchledger.sources.schemas import CONVERSIONS, COSTS, REPORT, SESSIONS
+from touchledger.sources.schemas import CONVERSIONS, REPORT, SESSIONS
 
 
 def paths(spark, *routes: str):
@@ -91,9 +91,12 @@ def test_lag_quantiles_of_long_journeys_keep_their_error_bound(spark):
 
 def test_sketches_keep_their_bounds_on_audiences_far_larger_than_a_sketch(spark):
     number = F.col("id")
-    user = F.when(number % 97 == 0, "robot").otherwise(F.when(number < 200_000, number).otherwise(number - 80_000).cast("string"))
+    on_first_channel = number < 200_000
+    person = F.when(on_first_channel, number).otherwise(number - 80_000).cast("string")
     sessions = spark.range(400_000).select(
-        user.alias("user_id"), F.when(number < 200_000, "A").otherwise("B").alias("channel_name"), F.lit("2025-01-01").alias("event_date")
+        F.when(number % 97 == 0, "robot").otherwise(person).alias("user_id"),
+        F.when(on_first_channel, "A").otherwise("B").alias("channel_name"),
+        F.lit("2025-01-01").alias("event_date"),
     )
     ordinary = 96 / 97
     reach = sketches.reach_by_period(sketches.daily_reach_sketches(sessions)).collect()
@@ -137,7 +140,9 @@ def test_propensity_features_ignore_everything_from_the_session_s_own_second_on(
     unseen_visits = [session("b", "u", "2025-01-02 10:00:00"), session("z", "u", "2025-01-03 10:00:00")]
     unseen_orders = [conversion("c1", "u", "2025-01-02 10:00:00"), conversion("c2", "u", "2025-01-09 10:00:00")]
     alone, among_others = (
-        labelled_sessions(frame(spark, SESSIONS, rows), frame(spark, CONVERSIONS, orders)).where("session_id = 'm'").first()
+        labelled_sessions(frame(spark, SESSIONS, rows), frame(spark, CONVERSIONS, orders))
+        .where("session_id = 'm'")
+        .first()
         for rows, orders in ((visits, []), (visits + unseen_visits, unseen_orders))
     )
     assert not alone.converted

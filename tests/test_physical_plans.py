@@ -14,7 +14,7 @@ from touchledger.journeys.window import ConversionWindow
 from touchledger.reporting.daily import channel_report, equal_split_report
 from touchledger.scoring.replies import reply_items
 from touchledger.sources.folder import SourceFolder
-from touchledger.sources.schemas import COSTS
+from touchledger.sources.schemas import CONVERSIONS, COSTS, SESSIONS
 
 
 @pytest.fixture
@@ -62,7 +62,7 @@ def test_a_user_with_billions_of_journey_rows_is_reported_without_listing_them(s
         time = F.format_string("%02d:%02d:%02d", F.floor(second / 3600) % 24, F.floor(second / 60) % 60, second % 60)
         return spark.range(1, count + 1).select(F.col("id").cast("string"), F.lit("shared"), day, time)
 
-    sessions = events(150_000, 1).toDF("session_id", "user_id", "event_date", "event_time").withColumn("channel_name", F.lit("A"))
-    conversions = events(50_000, 3).toDF("conv_id", "user_id", "conv_date", "conv_time").withColumn("revenue", F.lit(2.0))
+    sessions = events(150_000, 1).toDF(*SESSIONS.columns[:4]).withColumn("channel_name", F.lit("A"))
+    conversions = events(50_000, 3).toDF(*CONVERSIONS.columns[:4]).withColumn("revenue", F.lit(2.0))
     report = equal_split_report(sessions, COSTS.empty(spark), conversions)
     assert tuple(report.select(F.sum("ihc"), F.sum("ihc_revenue")).first()) == pytest.approx((50_000, 100_000))

@@ -52,7 +52,7 @@ def send(spark, scripts: list[list], policy: SendPolicy):
             raise TimeoutError
         return status, f"status {status}"
 
-    requests = pa.table({"request_id": list(range(len(scripts))), "payload": [json.dumps(script) for script in scripts]})
+    requests = pa.table({"request_id": list(range(len(scripts))), "payload": list(map(json.dumps, scripts))})
     ended = send_requests(spark.createDataFrame(requests).coalesce(1), scorer, policy)
     return ended.orderBy("request_id").select("attempts", "waited_seconds", "http_status", "outcome")
 
@@ -75,7 +75,8 @@ def test_only_transient_statuses_are_retried_with_doubling_waits(spark, tmp_path
 
 def test_a_task_pauses_after_each_request_and_stops_at_its_first_failure(spark, tmp_path):
     policy = SendPolicy(retries=1, first_wait=5, pause=0.25, sleep=recorder(tmp_path / "waits"))
-    assert rows_of(send(spark, [[200], [429, 429], [206]], policy)) == [(1, 0, 200, "answered"), (2, 5, 429, "exhausted")]
+    ended = send(spark, [[200], [429, 429], [206]], policy)
+    assert rows_of(ended) == [(1, 0, 200, "answered"), (2, 5, 429, "exhausted")]
     assert (tmp_path / "waits").read_text().split() == ["0.25", "5", "0.25"]
 
 
@@ -85,7 +86,7 @@ def test_the_hosted_scorer_runs_a_whole_job_without_its_key_being_stored(shop_st
         expected = (f"{ADDRESS}?conv_type_id=web%20shop", "POST", "made-up-key", "application/json", 60)
         headers = (request.get_header("X-api-key"), request.get_header("Content-type"))
         is_expected = (request.full_url, request.get_method(), *headers, timeout) == expected
-        return urllib.response.addinfourl(io.BytesIO(body.encode()), {}, request.full_url, status if is_expected else 400)
+        return urllib.response.addinfourl(io.BytesIO(body.encode()), {}, ADDRESS, status if is_expected else 400)
 
     scorer = HostedScorer(ADDRESS, " made-up-key\n", "web shop", open_url=service)
     assert attribute(shop_store, EVERYTHING, Scoring(scorer, policy=SendPolicy(concurrency=2))) == (2, 7, 7)
@@ -105,7 +106,9 @@ def test_the_hosted_scorer_returns_http_errors_and_raises_on_a_broken_reply():
         HostedScorer(ADDRESS, "key", "shop", open_url=broken)("{}")
 
 
-@pytest.mark.parametrize("arguments", [(ADDRESS, "", "shop"), (ADDRESS, None, "shop"), (ADDRESS, "key", " "), ("", "key", "shop")])
+@pytest.mark.parametrize(
+    "arguments", [(ADDRESS, "", "shop"), (ADDRESS, None, "shop"), (ADDRESS, "key", " "), ("", "key", "shop")]
+)
 def test_the_hosted_scorer_needs_credentials(arguments):
     with pytest.raises(MissingCredentialsError):
         HostedScorer(*arguments)
@@ -129,7 +132,8 @@ def test_an_oversize_journey_stops_the_job_before_any_request_unless_set_aside(s
 
 def test_a_failed_job_stores_no_weights_and_a_restart_sends_only_what_is_left(shop_store, tmp_path):
     def fails_on_second_order(payload):
-        return (200, '{"statusCode": 200, "partialFailureErrors": ["k2"]}') if "k2" in payload else EQUAL_SCORER(payload)
+        failure = '{"statusCode": 200, "partialFailureErrors": ["k2"]}'
+        return (200, failure) if "k2" in payload else EQUAL_SCORER(payload)
 
     with pytest.raises(ScoringError, match=r"partial_failure \(1\)"):
         attribute(shop_store, EVERYTHING, Scoring(fails_on_second_order, ONE_JOURNEY_EACH, requests_per_wave=1))

@@ -35,7 +35,10 @@ def distinct_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     return materialize(
         channel_mix(Timeline.of(sessions, conversions))
         .groupBy(*JOURNEY_KEY, "revenue")
-        .agg(F.sort_array(F.collect_list(F.struct("channel_name", "touches"))).alias("mix"), F.min("conv_id").alias("id"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("channel_name", "touches"))).alias("mix"),
+            F.min("conv_id").alias("id"),
+        )
         .groupBy("mix")
         .agg(F.min("id").alias("mix_id"), F.count("*").alias("journeys"), *totals("revenue"))
         .select("mix_id", "journeys", "revenue", F.inline("mix"))

@@ -17,7 +17,7 @@ from touchledger.journeys.timeline import Timeline, is_conversion, is_session
 from touchledger.operators.ordered import EARLIER, LATER
 from touchledger.runtime.scratch import materialize
 
-# In half-lives. A double spans one era comfortably, while a weight from two whole eras back rounds to 0.
+# In half-lives. A double spans one era comfortably, while a weight from two whole eras back underflows to 0.
 _ERA = 540
 
 # A mass this small leaves no trace in a sum of at least 1, however many such masses there are.

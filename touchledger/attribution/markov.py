@@ -21,7 +21,9 @@ MAX_DENSE_CHANNELS = 2_000
 _CONVERGED = 1e-16
 
 
-def removal_credit(sessions: DataFrame, conversions: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS) -> DataFrame:
+def removal_credit(
+    sessions: DataFrame, conversions: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS
+) -> DataFrame:
     """Divide the converting paths by how far the chance of an order falls without each channel.
 
     A path is a user's sessions up to the next order or, after the last order, to no order at all. Up to
@@ -69,7 +71,8 @@ def _transition_counts(sessions: DataFrame, conversions: DataFrame) -> DataFrame
     visits = Timeline.of(sessions, conversions).annotate(previous=EARLIER.max(row), next=LATER.min(row)).sessions()
     opens_path = ~F.col("previous.is_session").eqNullSafe(True)
     converts = F.col("next.is_session").eqNullSafe(False)
-    return visits.groupBy("channel_name", F.col("next.channel_name").alias("next_channel"), converts.alias("converts")).agg(
+    next_channel = F.col("next.channel_name").alias("next_channel")
+    return visits.groupBy("channel_name", next_channel, converts.alias("converts")).agg(
         F.count("*").alias("moves"), F.count_if(opens_path).alias("starts")
     )
 

@@ -54,7 +54,8 @@ def audience_overlap(sessions: DataFrame) -> DataFrame:
     pairs = channels.toDF("channel_a", "users_a", "place").join(later.toDF("channel_b", "users_b", "place"), "place")
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
-    return pairs.select("channel_a", "channel_b", either.alias("either_users"), F.least(shared, either).alias("shared_users"))
+    estimates = {"either_users": either, "shared_users": F.least(shared, either)}
+    return pairs.withColumns(estimates).select("channel_a", "channel_b", *estimates)
 
 
 def heavy_users(sessions: DataFrame, share: float = 0.01) -> DataFrame:

@@ -57,10 +57,11 @@ class Journeys:
             .withColumn("last_session_id", F.when(is_conversion(), F.col("last_touch.id")))
             .select("user_id", "is_session", "id", "sessions", *step_details, *summary_details)
         )
+        session_id, conv_id = F.col("id").alias("session_id"), F.col("id").alias("conv_id")
         step_no = (F.col("sessions") + 1).alias("step_no")
         return cls(
-            members.where(is_session()).select(F.col("id").alias("session_id"), "user_id", step_no, *step_details),
-            members.where(is_conversion()).select(F.col("id").alias("conv_id"), "user_id", "sessions", *summary_details),
+            members.where(is_session()).select(session_id, "user_id", step_no, *step_details),
+            members.where(is_conversion()).select(conv_id, "user_id", "sessions", *summary_details),
             timeline.heavy,
         )
 

@@ -33,7 +33,12 @@ def top_fanout_users(sessions: DataFrame, conversions: DataFrame, top: int = 100
     leaders = users.orderBy("rank_key", "user_id").limit(top)
     row_share = F.col("journey_rows") / grand_total(users, "journey_rows")
     return with_row_number(leaders, "place", ["rank_key", "user_id"]).select(
-        "user_id", F.col("place").cast("int"), "journeys", "journey_rows", "longest_journey", row_share.alias("row_share")
+        "user_id",
+        F.col("place").cast("int"),
+        "journeys",
+        "journey_rows",
+        "longest_journey",
+        row_share.alias("row_share"),
     )
 
 

@@ -25,7 +25,9 @@ def conversion_window(
 ) -> DataFrame:
     """The conversions that a run over each of several named time windows would cover."""
     conversions = SourceFolder(spark, data_dir).conversions
-    named = [window.select(conversions).select(F.lit(name).alias("window_name"), "*") for name, window in windows.items()]
+    named = [
+        window.select(conversions).select(F.lit(name).alias("window_name"), "*") for name, window in windows.items()
+    ]
     return reduce(DataFrame.union, named)
 
 

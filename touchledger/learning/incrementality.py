@@ -51,7 +51,7 @@ def incremental_orders(
 
 
 def _count_by_stratum(sessions: DataFrame, costs: DataFrame, conversions: DataFrame, horizon: int) -> DataFrame:
-    priced = costed_sessions(timed_sessions(sessions), costs).select("session_id", "user_id", "at", "channel_name", "cost")
+    priced = costed_sessions(timed_sessions(sessions).select("session_id", "user_id", "at", "channel_name"), costs)
     visits = (
         Timeline.of_timed(materialize(priced), timed_conversions(conversions))
         .with_journey_sizes(orders=EARLIER.count(is_conversion()), next=LATER.min(F.struct("at", "is_session")))

@@ -27,14 +27,16 @@ def odds_ratio_credit(sessions: DataFrame, conversions: DataFrame, penalty: floa
     coefficients = np.zeros(space.size)
     if examples.select("label").distinct().count() == 2:
         # MLlib halves the penalty, and stops early unless the tolerance is tight.
-        model = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="users", tol=1e-15, maxIter=500)
+        model = LogisticRegression(
+            regParam=2 * penalty, standardization=False, weightCol="users", tol=1e-15, maxIter=500
+        )
         coefficients = model.fit(examples).coefficients.toArray()
     odds = materialize(space.as_rows(np.exp(coefficients), "odds_ratio"))
     return proportional_credit(distinct_mixes(sessions, conversions), odds, "odds_ratio")
 
 
 def _exposures(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Count users by whether they have a journey, and by the channels of their first one or else of all their visits."""
+    """Count users by whether they have a journey, and by the channels of their first one or else of all visits."""
     first_order = OVERALL.min(F.when(has_journey(), F.col("at")))
     visits = Timeline.of(sessions, conversions).with_journey_sizes().annotate(bought_at=first_order).sessions()
     return (

@@ -16,7 +16,9 @@ from touchledger.runtime.scratch import materialize
 from touchledger.sources.schemas import Table
 
 SEGMENT_PROFILES = Table(
-    "segment_profiles", {"segment": "int", "channel_name": "string", "mean_share": "double"}, key=("segment", "channel_name")
+    "segment_profiles",
+    {"segment": "int", "channel_name": "string", "mean_share": "double"},
+    key=("segment", "channel_name"),
 )
 
 
@@ -40,7 +42,8 @@ def segment_journeys(sessions: DataFrame, conversions: DataFrame, segments: int
         .groupBy(*JOURNEY_KEY, "conv_id")
         .agg(F.sum("touches").alias("sessions"), shares.alias("shares"))
     )
-    points = materialize(journeys.groupBy("shares").agg(F.min("conv_id").alias("point"), F.count("*").alias("journeys")))
+    alike = journeys.groupBy("shares")
+    points = materialize(alike.agg(F.min("conv_id").alias("point"), F.count("*").alias("journeys")))
     wanted = min(segments, points.count())
     assigned = _cluster(points, wanted, seed) if wanted > 1 else points.withColumn("segment", F.lit(0))
 
@@ -58,7 +61,8 @@ def segment_journeys(sessions: DataFrame, conversions: DataFrame, segments: int
 def _cluster(points: DataFrame, segments: int, seed: int) -> DataFrame:
     coordinates = points.select("*", F.inline("shares"))
     vectors = materialize(ChannelSpace(coordinates).vectors(coordinates, points.columns, F.col("share")))
-    model = KMeans(k=segments, weightCol="journeys", predictionCol="segment", seed=seed, maxIter=100, tol=1e-6).fit(vectors)
+    k_means = KMeans(k=segments, weightCol="journeys", predictionCol="segment", seed=seed, maxIter=100, tol=1e-6)
+    model = k_means.fit(vectors)
     return materialize(model.transform(vectors).drop("features"))
 
 
@@ -83,5 +87,6 @@ def _with_distance(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("point", "shares", "segment")
         .agg(F.sum(share * (share - 2 * mean)).alias("correction"))
         .join(norms, "segment")
-        .select("point", "shares", "segment", F.greatest(F.col("norm") + F.col("correction"), F.lit(0.0)).alias("distance"))
+        .withColumn("distance", F.greatest(F.col("norm") + F.col("correction"), F.lit(0.0)))
+        .select("point", "shares", "segment", "distance")
     )

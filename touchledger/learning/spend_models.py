@@ -32,7 +32,8 @@ def media_mix(
     priced = costed_sessions(sessions, costs).withColumn("priced", (F.col("cost") != 0).cast("int"))
     all_spend = materialize(on_real_days(sum_by_day(priced, "cost", "priced")))
     spend = all_spend.where(F.col("priced") > 0)
-    takings = conversions.select(F.col("conv_date").alias("date"), "revenue").union(all_spend.select("date", F.lit(0.0)))
+    session_days = all_spend.select("date", F.lit(0.0).alias("revenue"))
+    takings = session_days.union(conversions.select("conv_date", "revenue"))
     revenue = on_real_days(takings.groupBy("date").agg(F.sum("revenue").alias("label")))
 
     space = ChannelSpace(spend)
@@ -40,18 +41,20 @@ def media_mix(
     examples = materialize(joined.select("label", F.coalesce("features", space.zero()).alias("features")))
     coefficients, baseline, days = _fit_ridge(examples, space.size, penalty, direct=space.size <= max_direct_features)
 
-    fitted = spend.groupBy("channel_name").agg(*totals("cost")).join(space.as_rows(coefficients, "coefficient"), "channel_name")
+    channels = spend.groupBy("channel_name").agg(*totals("cost"))
+    fitted = channels.join(space.as_rows(coefficients, "coefficient"), "channel_name")
     return fitted.withColumns({"baseline": F.lit(baseline).cast("double"), "days": F.lit(days).cast("long")})
 
 
 def _fit_ridge(examples: DataFrame, features: int, penalty: float, direct: bool) -> tuple[np.ndarray, float, int]:
-    # MLlib averages the errors and divides the penalty by the label's spread, which its two solvers measure differently.
+    # MLlib averages the errors and divides the penalty by the label's spread, which each solver measures its own way.
     measure_spread = F.stddev_pop if direct else F.stddev_samp
     count, mean, spread = examples.select(F.count("*"), F.avg("label"), measure_spread("label")).first()
     if not features or not spread:
         return np.zeros(features), mean, count
     solver = "auto" if direct else "l-bfgs"
-    ridge = LinearRegression(regParam=penalty * spread / count, standardization=False, solver=solver, tol=1e-15, maxIter=1000)
+    strength = penalty * spread / count
+    ridge = LinearRegression(regParam=strength, standardization=False, solver=solver, tol=1e-15, maxIter=1000)
     model = ridge.fit(examples)
     return model.coefficients.toArray(), model.intercept, count
 
@@ -76,7 +79,9 @@ def response_curves(report: DataFrame, min_days: int = 10, threshold: float = 0.
     )
 
 
-def forecast_spend(spend: DataFrame, start: str, days: int = 14, level_weeks: int = 4, pattern_weeks: int = 10) -> DataFrame:
+def forecast_spend(
+    spend: DataFrame, start: str, days: int = 14, level_weeks: int = 4, pattern_weeks: int = 10
+) -> DataFrame:
     """Forecast each channel's spend for `days` days from `start`, using only the days before, beside the actual `cost`.
 
     The forecast is the channel's recent mean times a weekday factor. The factors are pooled over all channels,
@@ -91,7 +96,8 @@ def forecast_spend(spend: DataFrame, start: str, days: int = 14, level_weeks: in
     levels = history.groupBy("channel_name").agg((or_zero(F.sum(recent_cost)) / (7 * level_weeks)).alias("level"))
     # A day whose prices jumped would pass for a weekday effect, so it counts as twice the channel's usual day at most.
     usual = F.median("cost").over(Window.partitionBy("channel_name"))
-    steady = history.where((age <= 7 * pattern_weeks) & (F.col("cost") > 0)).withColumn("cost", F.least("cost", 2 * usual))
+    paid_days = history.where((age <= 7 * pattern_weeks) & (F.col("cost") > 0))
+    steady = paid_days.withColumn("cost", F.least("cost", 2 * usual))
     weekdays = materialize(steady.groupBy(weekday.alias("weekday")).agg(*totals("cost")))
     factor = F.try_divide(F.col("cost") * grand_total(weekdays, F.lit(1)), grand_total(weekdays, "cost"))
 

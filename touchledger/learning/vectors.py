@@ -40,5 +40,6 @@ class ChannelSpace:
 
     def _sparse(self, indices: Column, values: Column) -> Column:
         # No built-in function makes a sparse vector, but the JSON reader does, and without a Python worker.
-        stored = F.struct(F.lit(0).alias("type"), F.lit(self.size).alias("size"), indices.alias("indices"), values.alias("values"))
-        return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType([StructField("vector", VectorUDT())]))["vector"]
+        fields = {"type": F.lit(0), "size": F.lit(self.size), "indices": indices, "values": values}
+        stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+        return F.from_json(F.to_json(F.struct(stored)), StructType([StructField("vector", VectorUDT())]))["vector"]

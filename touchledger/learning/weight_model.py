@@ -41,10 +41,11 @@ def describe_pairs(pairs: DataFrame, sessions: DataFrame, conversions: DataFrame
     orders = timed_conversions(conversions).select("conv_id", F.col("at").alias("order_at"))
     long_journeys = HeavyGroups.find(pairs, ["conv_id"])
     joined = salted_join(salted_join(pairs, visits, ["session_id"]), orders, ["conv_id"], heavy=long_journeys)
+    timed = materialize(joined.dropna(subset=["at", "order_at"]))
 
     traits = _traits()
     rows = (
-        OrderedGroups.of(materialize(joined.dropna(subset=["at", "order_at"])), ["conv_id"], ["at", "session_id"], long_journeys)
+        OrderedGroups.of(timed, ["conv_id"], ["at", "session_id"], long_journeys)
         .annotate(earlier=EARLIER.count(), sessions=OVERALL.count())
         .annotate(**{f"all_{name}": OVERALL.sum(value) for name, value in traits.items()})
         .rows
@@ -57,7 +58,8 @@ def train(described: DataFrame, model_path: str) -> None:
     """Fit the model to described pairs that have an `ihc`, and save it to a new folder."""
     examples = described.select(F.greatest("ihc", F.lit(0.0)).alias("label"), "equal_share", *_traits())
     # One lone session with all the credit is true of any model, and lets the fit succeed on no data at all.
-    lone_session = described.sparkSession.range(1, numPartitions=1).select(F.lit(1.0), *[F.lit(0.0)] * (len(examples.columns) - 1))
+    one_row = described.sparkSession.range(1, numPartitions=1)
+    lone_session = one_row.select(*(F.lit(1.0 if name == "label" else 0.0) for name in examples.columns))
     stages = [
         VectorAssembler(inputCols=list(_traits()), outputCol="features"),
         GeneralizedLinearRegression(family="poisson", offsetCol="equal_share", regParam=1e-4, tol=1e-3),

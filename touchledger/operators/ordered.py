@@ -110,9 +110,9 @@ class OrderedGroups:
             # Without the explicit shuffle, input partitioned by group alone would be used as it is.
             # The broadcast has one row per slice of a heavy group, which MAX_PIECES bounds.
             rows = rows.repartition(*within).join(F.broadcast(self._carry(measures)), within, "left")
-            parts = {name: [*own, F.col("_carried")[name]] for name, own in parts.items()}
+            parts = {name: [*own, F.col(_carried(name))] for name, own in parts.items()}
         columns = {name: m.combine(parts[name]) for name, m in measures.items()}
-        return replace(self, sliced=rows.withColumns(columns).drop("_carried"))
+        return replace(self, sliced=rows.withColumns(columns).drop(*map(_carried, measures)))
 
     def _carry(self, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a heavy group, the measures over the other slices within their reach."""
@@ -126,8 +126,12 @@ class OrderedGroups:
         for name, m in measures.items():
             before, after = (m.aggregate(name).over(side.window(by, [SLICE])) for side in (EARLIER, LATER))
             sides = {EARLIER: [before], LATER: [after], OVERALL: [before, after]}[m.reach]
-            carried.append(m.combine(sides).alias(name))
-        return slices.select(*by, SLICE, F.struct(*carried).alias("_carried"))
+            carried.append(m.combine(sides).alias(_carried(name)))
+        return slices.select(*by, SLICE, *carried)
+
+
+def _carried(name: str) -> str:
+    return f"_carried_{name}"
 
 
 def _slice(rows: DataFrame, order: Sequence[str], heavy: HeavyGroups) -> DataFrame:

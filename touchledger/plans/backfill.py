@@ -18,7 +18,9 @@ from touchledger.sources.store import Store
 STATISTICS = ("journeys_sent", "sessions_sent", "attribution_rows", "stored_rows", "report_rows", "report_revenue")
 
 
-def backfill(store: Store, boundaries: Sequence[str], scoring: Scoring | None = None, label: str = "backfill") -> DataFrame:
+def backfill(
+    store: Store, boundaries: Sequence[str], scoring: Scoring | None = None, label: str = "backfill"
+) -> DataFrame:
     """Run the ranges before, between and after `boundaries` in turn, and return each one's statistics.
 
     A range that has succeeded under this `label` is skipped, so calling again after a stop goes on from

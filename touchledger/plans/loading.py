@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.quality.constraints import require_constraints
 from touchledger.runtime.scratch import materialize, scratch_scope
+from touchledger.runtime.threads import concurrently
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import INPUT_TABLES, Table
 from touchledger.sources.store import Store
@@ -21,12 +22,15 @@ def import_extracts(store: Store, extracts: SourceFolder) -> None:
     A malformed record, a missing required value or a repeated key in any extract stops the load before
     anything is replaced.
     """
+
+    def checked(table: Table) -> tuple[Table, DataFrame]:
+        rows = materialize(extracts.read(table))
+        require_constraints(rows, table)
+        return table, rows
+
     with scratch_scope(store.spark):
-        staged = [(table, materialize(extracts.read(table))) for table in INPUT_TABLES]
-        for table, rows in staged:
-            require_constraints(rows, table)
-        for table, rows in staged:
-            store.replace(table, rows)
+        staged = concurrently(store.spark, (partial(checked, table) for table in INPUT_TABLES))
+        concurrently(store.spark, (partial(store.replace, table, rows) for table, rows in staged))
 
 
 def describe(store: Store, tables: Iterable[Table]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchledger.journeys.build import Journeys
 from touchledger.journeys.window import ConversionWindow
+from touchledger.operators.keyed import retained_rows, touched_keys
 from touchledger.plans import attribution_run, feeds, incremental, loading
 from touchledger.plans.attribution_run import InvalidWeightsError, default_csv_path, run_attribution, run_in_store
 from touchledger.plans.backfill import backfill
@@ -55,6 +56,13 @@ def run_scored_attribution(spark: SparkSession, data_dir: str, scorer: Scorer =
     return export.read_export(spark, default_csv_path(output))
 
 
+def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full equal-split run; returns its logged counts of journeys, journey rows, weights and report rows."""
+    store = Store.working_copy(spark, data_dir)
+    run_in_store(store)
+    return store.read(attribution_run.RUNS).select("journeys_sent", "sessions_sent", "attribution_rows", "report_rows")
+
+
 def run_date_range(
     spark: SparkSession, data_dir: str, start: str | None = "2025-03-01", end: str | None = "2025-03-15"
 ) -> DataFrame:
@@ -93,6 +101,16 @@ def upsert_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(WEIGHTS)
 
 
+def touched_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversions whose weights a merge of the scorer's logged answers would replace or add."""
+    return touched_keys(answered_weights(SourceFolder(spark, data_dir).replies), WEIGHTS.replacement_key)
+
+
+def retained_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weights that a merge of the scorer's logged answers would leave as they are."""
+    return retained_rows(SourceFolder(spark, data_dir).weights, touched_conversions(spark, data_dir))
+
+
 def refresh_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored daily report from the stored weights, whichever model made them; returns the table."""
     return attribution_run.refresh_report(Store.working_copy(spark, data_dir, WEIGHTS))

@@ -3,7 +3,9 @@ WITH entries AS (
     FROM merged_conversion c
     JOIN merged_session s ON s.user_id = c.user_id AND s.moment < c.moment
     UNION ALL
-    SELECT channel_name, event_date, coalesce(cost, 0), 0, 0 FROM merged_session LEFT JOIN merged_cost USING (session_id)
+    SELECT channel_name, event_date, coalesce(cost, 0), 0, 0
+    FROM merged_session
+    LEFT JOIN merged_cost USING (session_id)
 )
 SELECT channel_name, event_date AS date, sum(cost) AS cost, sum(weight) AS ihc, sum(weight * revenue) AS ihc_revenue
 FROM entries

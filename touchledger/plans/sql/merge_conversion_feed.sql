@@ -2,7 +2,9 @@ WITH
 candidates AS (
     SELECT *, NULL::BIGINT AS delivery_id FROM conversions
     UNION
-    SELECT conv_id, user_id, conv_date, conv_time, revenue, delivery_id FROM conversion_feed WHERE COLUMNS(*) IS NOT NULL
+    SELECT conv_id, user_id, conv_date, conv_time, revenue, delivery_id
+    FROM conversion_feed
+    WHERE COLUMNS(*) IS NOT NULL
 ),
 versions AS (
     SELECT *, row(user_id, conv_date, conv_time, revenue) AS content

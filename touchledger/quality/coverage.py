@@ -25,7 +25,8 @@ BUCKETS = (
 
 def _with_reason(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Add to each conversion the `reason` why it has no journey, which is null if it has one."""
-    visitors = timed_sessions(sessions).groupBy("user_id").agg(F.min("at").alias("first_at"), F.lit(True).alias("known"))
+    first_visits = timed_sessions(sessions).groupBy("user_id").agg(F.min("at").alias("first_at"))
+    visitors = first_visits.withColumn("known", F.lit(True))
     reason = (
         F.when(F.col("at").isNull(), "invalid_time")
         .when(F.col("known").isNull(), "unknown_user")
@@ -60,6 +61,7 @@ def reconcile(sessions: DataFrame, costs: DataFrame, conversions: DataFrame) ->
         .otherwise("revenue_uncredited")
     )
     revenue = _with_reason(sessions, conversions).select(revenue_bucket, F.lit(1), "revenue")
-    zeros = sessions.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(BUCKETS))), F.lit(0), F.lit(0.0))
+    one_row = sessions.sparkSession.range(1, numPartitions=1)
+    zeros = one_row.select(F.explode(F.lit(list(BUCKETS))), F.lit(0), F.lit(0.0))
     entries = spend.union(revenue).union(zeros).toDF("bucket", "row_count", "amount")
     return entries.groupBy("bucket").agg(*totals("row_count", "amount"))

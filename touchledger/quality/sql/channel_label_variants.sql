@@ -8,6 +8,7 @@ WITH channel_labels AS (
     FROM all_sessions
     GROUP BY channel_name
 )
-SELECT channel_name, folded, first(channel_name) OVER (PARTITION BY folded ORDER BY sessions DESC, channel_name) AS main_label,
+SELECT channel_name, folded,
+    first(channel_name) OVER (PARTITION BY folded ORDER BY sessions DESC, channel_name) AS main_label,
     sessions, cost
 FROM channel_labels

@@ -82,7 +82,8 @@ def cohort_payback(sessions: DataFrame, costs: DataFrame, conversions: DataFrame
     weekly = (
         salted_join(activity, arrivals, ["user_id"])
         .where(~is_order | (F.col("at") > F.col("first.at")))
-        .groupBy("first.channel_name", "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .withColumn("week_no", (F.datediff("week", "cohort_week") / 7).cast("int"))
+        .groupBy("first.channel_name", "cohort_week", "week_no")
         .agg(
             F.count_if(~is_order).alias("visitors"),
             F.count_distinct(F.when(is_order, F.col("user_id"))).alias("buyers"),

@@ -9,6 +9,12 @@ from touchledger.reporting import breakdowns, daily, returns, trends
 from touchledger.sources.folder import SourceFolder
 
 
+def session_cost_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session with the cost that the report counts for it."""
+    data = SourceFolder(spark, data_dir)
+    return daily.costed_sessions(data.sessions, data.costs)
+
+
 def channel_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend by channel and day over all sessions, credited or not."""
     data = SourceFolder(spark, data_dir)

@@ -1,6 +1,7 @@
 WITH
 members AS (
-    SELECT DISTINCT ON (user_id) user_id, channel_name, date_trunc('week', real_day)::DATE AS cohort_week, moment AS joined
+    SELECT DISTINCT ON (user_id)
+        user_id, channel_name, date_trunc('week', real_day)::DATE AS cohort_week, moment AS joined
     FROM all_sessions
     WHERE moment IS NOT NULL
     ORDER BY moment, session_id
@@ -21,5 +22,6 @@ weekly AS (
 SELECT channel_name, cohort_week, week_no, cohort_users, buyers, sum(cost) OVER so_far AS total_cost,
     sum(revenue) OVER so_far AS total_revenue
 FROM weekly
-JOIN (SELECT channel_name, cohort_week, count(*) AS cohort_users FROM members GROUP BY ALL) USING (channel_name, cohort_week)
+JOIN (SELECT channel_name, cohort_week, count(*) AS cohort_users FROM members GROUP BY ALL)
+    USING (channel_name, cohort_week)
 WINDOW so_far AS (PARTITION BY channel_name, cohort_week ORDER BY week_no)

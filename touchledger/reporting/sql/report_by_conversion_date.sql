@@ -1,5 +1,7 @@
 WITH orders AS (
-    SELECT conv_id, if(row_number() OVER (PARTITION BY user_id ORDER BY moment, conv_id) = 1, 'first', 'repeat') AS order_type
+    SELECT
+        conv_id,
+        if(row_number() OVER (PARTITION BY user_id ORDER BY moment, conv_id) = 1, 'first', 'repeat') AS order_type
     FROM all_conversions
     WHERE moment IS NOT NULL
 )

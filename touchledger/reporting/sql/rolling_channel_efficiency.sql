@@ -1,6 +1,7 @@
 WITH
 channel_days AS (
-    SELECT channel_name, event_date AS date, real_day, sum(cost) AS cost, sum(ihc) AS ihc, sum(ihc_revenue) AS ihc_revenue
+    SELECT channel_name, event_date AS date, real_day, sum(cost) AS cost, sum(ihc) AS ihc,
+        sum(ihc_revenue) AS ihc_revenue
     FROM equal_ledger
     WHERE real_day IS NOT NULL
     GROUP BY ALL

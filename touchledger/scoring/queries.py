@@ -12,6 +12,7 @@ from touchledger.journeys.build import Journeys, journey_sizes
 from touchledger.runtime.scratch import materialize
 from touchledger.scoring import batches, job, replies
 from touchledger.scoring.batches import DOCUMENTED_LIMITS, TRIAL_LIMITS, RequestLimits
+from touchledger.scoring.scorers import ENGAGEMENT_SCORER, Scorer
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.store import Store
 
@@ -30,10 +31,11 @@ def batch_journeys(
     data = SourceFolder(spark, data_dir)
     sizes = materialize(journey_sizes(data.sessions, data.conversions).select("conv_id", "sessions"))
     packings = [
-        batches.assign_batches(sizes, limit, skip_oversize=True).select(F.lit(limit.sessions).alias("max_sessions"), "*")
+        batches.assign_batches(sizes, limit, skip_oversize=True).withColumn("max_sessions", F.lit(limit.sessions))
         for limit in limits
     ]
-    return reduce(DataFrame.union, packings).withColumnRenamed("conv_id", "conversion_id")
+    conversion_id = F.col("conv_id").alias("conversion_id")
+    return reduce(DataFrame.union, packings).select("max_sessions", conversion_id, "sessions", "batch_no")
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +47,23 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("batch_no", "journeys", "sessions", first_conversion_id, "payload")
 
 
+def scored_weights(spark: SparkSession, data_dir: str, scorer: Scorer = ENGAGEMENT_SCORER) -> DataFrame:
+    """The weights that a scorer gives to the journeys that fit in a request, without storing or reporting them."""
+    data = SourceFolder(spark, data_dir)
+    journeys = Journeys.of(data.sessions, data.conversions)
+    return job.score_journeys(Store.temporary(spark), journeys, job.Scoring(scorer, skip_oversize=True)).fresh
+
+
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of the scorer's accepted replies, as weight rows."""
     return replies.reply_items(SourceFolder(spark, data_dir).replies)
 
 
+def attribution_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversion's latest usable answer in the reply log, as rows of the weights table."""
+    return replies.answered_weights(SourceFolder(spark, data_dir).replies)
+
+
 def response_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged scorer replies that count as failures, each with its reason."""
     return replies.failed_replies(SourceFolder(spark, data_dir).replies)

@@ -39,7 +39,7 @@ def distinct_replies(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["response_id"])
 
 
-def judge(replies: DataFrame) -> DataFrame:
+def with_verdict(replies: DataFrame) -> DataFrame:
     """Add `failure`, the first reason to reject each reply or null, and `items`, its list of weights."""
     # As in most JSON readers, the last of two members with the same name counts.
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -59,12 +59,13 @@ def judge(replies: DataFrame) -> DataFrame:
         .when(has_errors, "partial_failure")
     )
     items = F.try_variant_get(parsed, "$[0].value", "array<variant>")
-    return replies.withColumn("parsed", computed_once(enclosed)).withColumns({"failure": failure, "items": items}).drop("parsed")
+    with_parsed = replies.withColumn("parsed", computed_once(enclosed))
+    return with_parsed.withColumns({"failure": failure, "items": items}).drop("parsed")
 
 
 def failed_replies(log: DataFrame) -> DataFrame:
     """List the attempts that failed, with the reason and whether the request was not tried again."""
-    failed = judge(log).where(F.col("failure").isNotNull())
+    failed = with_verdict(log).where(F.col("failure").isNotNull())
     attempts = failed.select("response_id", "request_id", "attempt", "http_status", F.col("failure").alias("reason"))
     attempts = materialize(attempts.distinct())
     last_attempts = log.groupBy("request_id").agg(F.max("attempt").alias("last_attempt"))
@@ -74,7 +75,7 @@ def failed_replies(log: DataFrame) -> DataFrame:
 
 def _accepted(log: DataFrame) -> DataFrame:
     answered = distinct_replies(log.where(F.col("http_status") < FIRST_ERROR_STATUS))
-    return judge(answered).where(F.col("failure").isNull())
+    return with_verdict(answered).where(F.col("failure").isNull())
 
 
 def _item_fields(item: Column) -> list[Column]:
@@ -89,7 +90,8 @@ def _item_fields(item: Column) -> list[Column]:
 def reply_items(log: DataFrame) -> DataFrame:
     """Flatten the accepted replies into one row per item, numbered from 1 and otherwise unchecked."""
     items = _accepted(log).select("response_id", "request_id", F.posexplode("items").alias("place", "item"))
-    return items.select("response_id", (F.col("place") + 1).alias("item_no"), "request_id", *_item_fields(F.col("item")))
+    item_no = (F.col("place") + 1).alias("item_no")
+    return items.select("response_id", item_no, "request_id", *_item_fields(F.col("item")))
 
 
 def as_weights(items: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ reply AS (
             WHEN http_status IS NULL THEN 'no_reply'
             WHEN http_status >= 400 THEN 'http_error'
             WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'bad_body'
-            WHEN coalesce(try_cast((document -> 'statusCode')::VARCHAR AS DOUBLE), 0) NOT IN (200, 206) THEN 'bad_status'
+            WHEN coalesce(try_cast((document -> 'statusCode')::VARCHAR AS DOUBLE), 0) NOT IN (200, 206)
+                THEN 'bad_status'
             WHEN (document -> 'partialFailureErrors')::VARCHAR NOT IN ('null', 'false', '0', '0.0', '[]', '{}', '""')
                 THEN 'partial_failure'
         END AS failure

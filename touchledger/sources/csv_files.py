@@ -47,7 +47,7 @@ def write_csv_folder(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write an aggregate as one sorted file, in place of an earlier one. `path` changes only once the rows are ready."""
+    """Write an aggregate as one sorted file. An earlier file is overwritten only once the rows are ready."""
     spark = rows.sparkSession
     with scratch_scope(spark):
         staging = f"{scratch_folder(spark, 'export')}/csv"

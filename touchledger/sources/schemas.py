@@ -41,14 +41,14 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns from `rows`, in order and with their declared types."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.types.items()))
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items()))
 
     def single_row(self, spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
-        row = spark.range(1, numPartitions=1).select(*(F.lit(values.get(name)).alias(name) for name in self.types))
-        return self.conform(row)
+        cells = (F.lit(values[name]).alias(name) for name in self.types)
+        return self.conform(spark.range(1, numPartitions=1).select(*cells))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.single_row(spark, {}).limit(0)
+        return self.conform(spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.types))).limit(0)
 
 
 @dataclass(frozen=True, kw_only=True)

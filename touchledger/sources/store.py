@@ -96,7 +96,7 @@ class Store:
         cover them; a key without new rows disappears. Repeating an upsert changes nothing.
         """
         writes = self._live_writes(table)
-        if len(writes) <= 1 and self.read(table).isEmpty():
+        if not self.has(table) or (len(writes) <= 1 and self.read(table).isEmpty()):
             return self.replace(table, rows)
         if _starts_with_snapshot(writes) and len(writes) <= MAX_PATCHES:
             return self._write(table, PATCH, rows, keys)
@@ -138,7 +138,8 @@ class Store:
         for place, write in enumerate(writes):
             parts.append(self._scan(table.schema(), f"{write.folder}/rows").withColumn("_written", F.lit(place)))
             if write.kind == PATCH:
-                patches.append(self._scan(table.schema(*key), f"{write.folder}/keys").withColumn("_patch", F.lit(place)))
+                keys = self._scan(table.schema(*key), f"{write.folder}/keys")
+                patches.append(keys.withColumn("_patch", F.lit(place)))
         rows = reduce(DataFrame.union, parts)
         latest = reduce(DataFrame.union, patches).groupBy(*key).agg(F.max("_patch").alias("_patch"))
         joined = salted_join(rows, latest, key, "left") if table.replaced_by else rows.join(latest, key, "left")

@@ -15,7 +15,7 @@ from touchledger.streaming.runner import StreamRunner
 
 
 def land_deliveries(source: SourceFolder, runner: StreamRunner, feed: Feed = SESSION_FEED) -> list[StreamingQuery]:
-    """Write complete deliveries to `<feed>_landed`, in folders by UTC arrival date, and the rest to `<feed>_rejected`."""
+    """Write complete deliveries to `<feed>_landed`, by UTC arrival date, and the rest to `<feed>_rejected`."""
     deliveries = source.stream(feed).withColumn("arrival_date", utc_day(F.unix_seconds("arrived_at")))
     landed = complete_rows(deliveries, feed).dropDuplicates(["delivery_id"]).writeStream.partitionBy("arrival_date")
     rejected = incomplete_rows(deliveries, feed).dropDuplicates(["delivery_id"]).writeStream

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,15 @@ from touchledger.operators.keyed import newest_versions, prune_to_keys
 from touchledger.quality.constraints import complete_rows
 from touchledger.reporting.daily import channel_days, costed_sessions, sessions_on, sum_by_day, with_credit
 from touchledger.runtime.scratch import materialize
+from touchledger.runtime.threads import concurrently
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import (
     CONVERSION_FEED,
     CONVERSIONS,
     COST_FEED,
-    COSTS,
     INPUT_TABLES,
     REPORT,
     SESSION_FEED,
-    SESSIONS,
     WEIGHTS,
     Table,
 )
@@ -108,9 +107,12 @@ def track_report(source: SourceFolder, runner: StreamRunner) -> list[StreamingQu
 
 def _update_report(store: Store, batch: DataFrame) -> None:
     """Divide the credit of the batch's users again, and sum again the channel days that this touches."""
-    new_sessions, new_costs, new_conversions = (
-        store.upsert(table, batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")) for table in INPUT_TABLES
-    )
+
+    def add_rows(table: Table) -> DataFrame:
+        return store.upsert(table, batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*"))
+
+    added = concurrently(store.spark, (partial(add_rows, table) for table in INPUT_TABLES))
+    new_sessions, new_costs, new_conversions = added
     sessions, costs, conversions = map(store.read, INPUT_TABLES)
 
     users = new_sessions.select("user_id").union(new_conversions.select("user_id"))
@@ -119,5 +121,6 @@ def _update_report(store: Store, batch: DataFrame) -> None:
 
     touched = reduce(DataFrame.union, (rows.select("session_id") for rows in (credited, new_sessions, new_costs)))
     days = materialize(channel_days(sessions.join(touched, "session_id", "left_semi")))
-    ledger = with_credit(costed_sessions(sessions_on(sessions, days), costs), store.read(SESSION_CREDIT), ["session_id"])
+    spend = costed_sessions(sessions_on(sessions, days), costs)
+    ledger = with_credit(spend, store.read(SESSION_CREDIT), ["session_id"])
     store.upsert(REPORT, sum_by_day(ledger, "cost", "ihc", "ihc_revenue"))

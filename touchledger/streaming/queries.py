@@ -15,7 +15,9 @@ from touchledger.streaming import landing, live_reports, monitors, visitors
 from touchledger.streaming.runner import StreamRunner, await_all
 
 
-def _catch_up(spark: SparkSession, data_dir: str, job: Callable[[SourceFolder, StreamRunner], list[StreamingQuery]]) -> Store:
+def _catch_up(
+    spark: SparkSession, data_dir: str, job: Callable[[SourceFolder, StreamRunner], list[StreamingQuery]]
+) -> Store:
     store = Store.temporary(spark)
     await_all(job(SourceFolder(spark, data_dir), StreamRunner(store)))
     return store

@@ -17,8 +17,13 @@ from touchledger.runtime.scratch import materialize, scratch_scope
 from touchledger.sources.schemas import Table
 from touchledger.sources.store import Store
 
-_STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used unless the session has its own values. A stream takes a copy of the settings when it starts.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -35,13 +40,14 @@ class StreamRunner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{name}").trigger(**trigger)
         settings = self.store.spark.conf
-        if settings.get(_STATE_SETTING, None):
-            return writer.start()
-        settings.set(_STATE_SETTING, _ROCKSDB)
+        unset = [setting for setting in STATE_SETTINGS if settings.get(setting, None) is None]
+        for setting in unset:
+            settings.set(setting, STATE_SETTINGS[setting])
         try:
             return writer.start()
         finally:
-            settings.unset(_STATE_SETTING)
+            for setting in unset:
+                settings.unset(setting)
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
         """Call `handle` with each micro-batch's new or updated rows, materialized in the store's own session."""

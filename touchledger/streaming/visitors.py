@@ -37,7 +37,13 @@ BURST_CELLS = Table(
 
 BURSTS = Table(
     "session_bursts",
-    {"user_id": "string", "channel_name": "string", "first_at": "timestamp", "last_at": "timestamp", "sessions": "bigint"},
+    {
+        "user_id": "string",
+        "channel_name": "string",
+        "first_at": "timestamp",
+        "last_at": "timestamp",
+        "sessions": "bigint",
+    },
     key=(*_VISITOR, "first_at"),
     replaced_by=tuple(_VISITOR),
 )
@@ -63,7 +69,9 @@ OPEN_JOURNEYS = Table(
 )
 
 
-def detect_bursts(source: SourceFolder, runner: StreamRunner, gap: int = 1800, min_sessions: int = 3) -> list[StreamingQuery]:
+def detect_bursts(
+    source: SourceFolder, runner: StreamRunner, gap: int = 1800, min_sessions: int = 3
+) -> list[StreamingQuery]:
     """Keep a table of runs of sessions by one user on one channel, each at most `gap` seconds after the last.
 
     The stream counts sessions in cells of `gap` seconds. A cell's sessions are always in the same burst, so
@@ -112,7 +120,8 @@ def track_open_journeys(source: SourceFolder, runner: StreamRunner) -> list[Stre
 
 
 def _open_journeys(events: DataFrame) -> DataFrame:
-    buyers = events.where(is_conversion()).groupBy("user_id").agg(F.max("at").alias("last_order_at"), F.count("*").alias("orders"))
+    orders = events.where(is_conversion())
+    buyers = orders.groupBy("user_id").agg(F.max("at").alias("last_order_at"), F.count("*").alias("orders"))
     return (
         salted_join(events.where(is_session()), buyers, ["user_id"], "left")
         .where(F.col("last_order_at").isNull() | (F.col("at") >= F.col("last_order_at")))
