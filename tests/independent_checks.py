@@ -18,6 +18,17 @@ from tests.support import assert_same_rows, run_sql, select
 
 CHECKS = {}
 
+# The channels that each user met up to their next order, and whether there was one.
+PATHS = """
+    SELECT list(channel_name ORDER BY moment, session_id), next_order IS NOT NULL
+    FROM (
+        SELECT *, (SELECT min(c.moment) FROM all_conversions c WHERE c.user_id = s.user_id AND c.moment > s.moment)
+            AS next_order
+        FROM all_sessions s WHERE moment IS NOT NULL
+    )
+    GROUP BY user_id, next_order
+"""
+
 
 def check(function):
     CHECKS[function.__name__] = function
@@ -89,18 +100,7 @@ def init_tables(rows, folder):
 
 @check
 def markov_removal_attribution(rows, folder):
-    paths = select(
-        folder,
-        """
-        SELECT list(channel_name ORDER BY moment, session_id), next_order IS NOT NULL
-        FROM (
-            SELECT *, (SELECT min(c.moment) FROM all_conversions c WHERE c.user_id = s.user_id AND c.moment > s.moment)
-                AS next_order
-            FROM all_sessions s WHERE moment IS NOT NULL
-        )
-        GROUP BY user_id, next_order
-        """,
-    )
+    paths = select(folder, PATHS)
     start, success, failure = 0, 1, 2
     states = {name: 3 + place for place, name in enumerate({name for path, _ in paths for name in path})}
     counts = np.zeros((3 + len(states),) * 2)
@@ -341,32 +341,13 @@ def journey_segments(rows, folder):
 
 @check
 def channel_incrementality(rows, folder):
-    visits = select(
-        folder,
-        """
-        WITH events AS (
-            SELECT user_id, moment, true AS is_session, session_id AS id, channel_name, cost FROM all_sessions
-            UNION ALL SELECT user_id, moment, false, conv_id, NULL, NULL FROM all_conversions
-        )
-        SELECT channel_name, cost,
-            coalesce(NOT lead(is_session) OVER w AND lead(moment) OVER w - moment <= 604800, false),
-            floor(moment / 604800), ceil(log2(greatest(count(channel_name) OVER w, 1))),
-            least(count(*) FILTER (NOT is_session) OVER w, 2)
-        FROM events WHERE moment IS NOT NULL
-        WINDOW w AS (PARTITION BY user_id ORDER BY moment, is_session, id) QUALIFY is_session
-        """,
-    )
-    free = defaultdict(list)
-    for name, cost, ordered, *stratum in visits:
-        if cost <= 0:
-            free[tuple(stratum)].append((name, ordered))
-    lifts = {name: [] for name, *_ in visits}
-    for name, _, ordered, *stratum in visits:
-        if controls := [outcome for other, outcome in free[tuple(stratum)] if other != name]:
-            lifts[name].append(ordered - sum(controls) / len(controls))
-    assert_same_rows(
-        [(row["channel_name"], row["matched_sessions"], row["incremental_orders"]) for row in rows],
-        [(name, len(values), sum(values) if values else None) for name, values in lifts.items()],
-    )
-    estimated = [row for row in rows if row["matched_sessions"]]
-    assert all(row["incremental_low"] < row["incremental_orders"] < row["incremental_high"] for row in estimated)
+    outcomes = defaultdict(list)
+    for path, converts in select(folder, PATHS):
+        outcomes[frozenset(path)].append(converts)
+    rates = {frozenset(): 0.0, **{channels: np.mean(results) for channels, results in outcomes.items()}}
+    added = Counter()
+    for channels, results in outcomes.items():
+        for name in channels:
+            added[name] += len(results) * (rates[channels] - rates.get(channels - {name}, rates[channels]))
+    assert_same_rows([(row["channel_name"], row["incremental_orders"]) for row in rows], added.items())
+    assert all(row["incremental_low"] <= row["incremental_orders"] <= row["incremental_high"] for row in rows)

@@ -150,11 +150,11 @@ def test_propensity_features_ignore_everything_from_the_session_s_own_second_on(
 
 
 def test_incrementality_finds_a_planted_effect_and_none_where_there_is_none(spark):
-    outcomes = {"F": 10, "P": 30, "Q": 10}
-    routes = [channel + "!" * (number < orders) for channel, orders in outcomes.items() for number in range(100)]
+    outcomes = {"F": 10, "FP": 30, "FQ": 10}
+    routes = [route + "!" * (number < orders) for route, orders in outcomes.items() for number in range(100)]
     sessions, conversions = paths(spark, *routes)
     costs = sessions.where("channel_name <> 'F'").select("session_id", F.lit(2.0).alias("cost"))
     found = {row.channel_name: row for row in incremental_orders(sessions, costs, conversions).collect()}
     assert (found["P"].incremental_orders, found["P"].cost_per_incremental_order) == pytest.approx((20, 10))
     assert found["Q"].incremental_low < 0 < found["Q"].incremental_high and found["P"].incremental_low > 0
-    assert found["F"].incremental_orders is None
+    assert (found["F"].incremental_orders, found["F"].unmatched_paths) == (10, 200)

@@ -1,78 +1,73 @@
-"""The orders that a channel adds, estimated by comparing like visits with like."""
+"""The orders that a channel adds, estimated by comparing paths with it to the same paths without it.
+
+See Dalessandro et al., "Causally Motivated Attribution for Online Advertising" (2012).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import total, totals
-from touchledger.functions.times import WEEK, timed_conversions, timed_sessions
 from touchledger.journeys.timeline import Timeline, is_conversion
-from touchledger.operators.ordered import EARLIER, LATER
-from touchledger.reporting.daily import costed_sessions
+from touchledger.operators.ordered import EARLIER, OVERALL
+from touchledger.reporting.daily import channel_spend
 from touchledger.runtime.scratch import materialize
 
 
-def incremental_orders(
-    sessions: DataFrame, costs: DataFrame, conversions: DataFrame, horizon: int = WEEK, z: float = 1.96
-) -> DataFrame:
-    """Estimate each channel's orders beyond those that its visitors would have placed anyway.
+def incremental_orders(sessions: DataFrame, costs: DataFrame, conversions: DataFrame, z: float = 1.96) -> DataFrame:
+    """Estimate the orders that would be lost without each channel, give or take `z` standard errors.
 
-    A session leads to an order if that is its user's next event, within `horizon` seconds. What would have happened
-    anyway is read from free sessions on other channels, in the same week and by users with a like history of visits
-    and orders. Sessions with no such match count in `sessions` and `orders`, but not in the estimate.
+    A path is a user's sessions up to the next order, or up to none. Without the channel, a path is taken to
+    convert as often as the paths that have just its other channels; the orders beyond that are `assisted_lift`.
+    A path with no other channel would not exist, so its `sole_orders` all count. Paths that have nothing to
+    be compared with are counted as `unmatched_paths` and add nothing.
 
-    This is an observational estimate. It is causal only if that history explains who meets which channel, and if
-    the visitor would otherwise have come for free. Only a holdout experiment can show either.
+    This is an observational estimate. Keener users meet more channels, which inflates it, and an early order
+    cuts a path short, which deflates it. The interval covers chance only; bias takes a holdout experiment.
     """
-    strata = _count_by_stratum(sessions, costs, conversions, horizon)
-    alike = Window.partitionBy("stratum")
-    controls, control_orders = (F.sum(name).over(alike) - F.col(name) for name in ("free_sessions", "free_orders"))
-    compared = strata.withColumns({"controls": controls, "control_orders": control_orders})
-
-    visits, is_matched = F.col("sessions"), F.col("controls") > 0
-    expected = visits * F.try_divide("control_orders", "controls")
-    variance = visits**2 * (_rate_variance("orders", "sessions") + _rate_variance("control_orders", "controls"))
+    sets = materialize(_count_paths(sessions, conversions))
+    compared = (
+        sets.withColumn("channel_name", F.explode("channels"))
+        .withColumn("others", F.array_remove("channels", F.col("channel_name")))
+        .join(sets.toDF("others", "control_paths", "control_orders"), "others", "left")
+    )
+    paths, is_sole, is_matched = F.col("paths"), F.size("others") == 0, F.col("control_paths").isNotNull()
+    lift = F.col("orders") - paths * (F.col("control_orders") / F.col("control_paths"))
+    own_variance = total(paths**2 * _rate_variance("orders", "paths"), where=is_sole | is_matched)
+    control_variance = total(paths**2 * _rate_variance("control_orders", "control_paths"))
     channels = compared.groupBy("channel_name").agg(
-        *totals("sessions", "orders", "cost"),
-        total(visits, where=is_matched).alias("matched_sessions"),
-        total("cost", where=is_matched).alias("matched_cost"),
-        F.sum(F.col("orders") - expected).alias("incremental_orders"),
-        F.sqrt(F.sum(variance)).alias("standard_error"),
+        *totals("paths", "orders"),
+        total(paths, where=~is_sole & ~is_matched).alias("unmatched_paths"),
+        total("orders", where=is_sole).alias("sole_orders"),
+        total(lift).alias("assisted_lift"),
+        F.sqrt(own_variance + control_variance).alias("standard_error"),
     )
-    added, margin = F.col("incremental_orders"), z * F.col("standard_error")
-    return channels.withColumns(
+    added, margin = F.col("sole_orders") + F.col("assisted_lift"), z * F.col("standard_error")
+    return channels.join(channel_spend(sessions, costs), "channel_name").withColumns(
         {
+            "incremental_orders": added,
             "incremental_low": added - margin,
             "incremental_high": added + margin,
-            "cost_per_incremental_order": F.when(added > 0, F.col("matched_cost") / added),
+            "cost_per_incremental_order": F.when(added > 0, F.col("cost") / added),
         }
-    ).drop("matched_cost")
+    )
 
 
-def _count_by_stratum(sessions: DataFrame, costs: DataFrame, conversions: DataFrame, horizon: int) -> DataFrame:
-    priced = costed_sessions(timed_sessions(sessions).select("session_id", "user_id", "at", "channel_name"), costs)
-    visits = (
-        Timeline.of_timed(materialize(priced), timed_conversions(conversions))
-        .with_journey_sizes(orders=EARLIER.count(is_conversion()), next=LATER.min(F.struct("at", "is_session")))
+def _count_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Count the `paths` and their `orders` for each set of `channels`."""
+    timeline = Timeline.of(sessions, conversions)
+    return (
+        timeline.annotate(path_no=EARLIER.count(is_conversion()), all_orders=OVERALL.count(is_conversion()))
         .sessions()
-    )
-    stratum = F.struct(
-        F.floor(F.col("at") / WEEK).alias("week"),
-        F.ceil(F.log2(F.col("sessions") + 1)).alias("visit_class"),
-        F.least("orders", F.lit(2)).alias("order_class"),
-    )
-    ordered, is_free = ~F.col("next.is_session") & (F.col("next.at") - F.col("at") <= horizon), F.col("cost") <= 0
-    return visits.groupBy("channel_name", stratum.alias("stratum")).agg(
-        F.count("*").alias("sessions"),
-        F.count_if(ordered).alias("orders"),
-        F.count_if(is_free).alias("free_sessions"),
-        F.count_if(is_free & ordered).alias("free_orders"),
-        *totals("cost"),
+        .groupBy("user_id", "path_no", (F.col("path_no") < F.col("all_orders")).alias("converts"))
+        .agg(F.sort_array(F.collect_set("channel_name")).alias("channels"))
+        .groupBy("channels")
+        .agg(F.count("*").alias("paths"), F.count_if("converts").alias("orders"))
     )
 
 
 def _rate_variance(successes: str, trials: str) -> Column:
     """The variance of an observed rate, smoothed so that a few trials without success do not look certain."""
     rate = (F.col(successes) + 0.5) / (F.col(trials) + 1)
-    return F.try_divide(rate * (1 - rate), trials)
+    return rate * (1 - rate) / F.col(trials)

@@ -19,15 +19,18 @@ from touchledger.runtime.scratch import materialize
 # Channels are hashed, so an unseen one needs no special case and the model's size is fixed.
 _CHANNEL_SLOTS = 2048
 
+# The two history features level off here. Otherwise a few shared ids and robots would set their slopes.
+_MANY_VISITS = 30
+_MANY_ORDERS = 10
+
 
 def _signals() -> dict[str, Column]:
     visits, orders = F.col("past.sessions"), F.col("past.orders")
     signals = {
         "is_new": visits == 0,
         "has_ordered": orders > 0,
-        "visits": F.log1p(visits),
-        "very_many_visits": F.log1p(visits) ** 2,
-        "orders": F.log1p(orders),
+        "visits": F.log1p(F.least(visits, F.lit(_MANY_VISITS))),
+        "orders": F.log1p(F.least(orders, F.lit(_MANY_ORDERS))),
         "time_away": or_zero(F.log1p((F.col("at") - F.col("past.previous_at")) / HOUR)),
         **{flag: F.col(flag) == 1 for flag in ENGAGEMENT_FLAGS},
     }
