@@ -130,7 +130,7 @@ def _weights(chance: random.Random, sessions: list[tuple], conversions: list[tup
 
 
 def _replies(chance: random.Random) -> list[tuple]:
-    replies = [(200, ["c1", None, "c1"], body) for body in ODD_BODIES]
+    replies = [(["c1", None, "c1"], 200, body) for body in ODD_BODIES]
     for _ in range(120):
         asked = [f"c{chance.randrange(90, 160)}" for _ in range(chance.randrange(4))]
         items = [
@@ -139,7 +139,7 @@ def _replies(chance: random.Random) -> list[tuple]:
             for _ in range(2)
         ]
         status = chance.choice([200, 200, 206, 302, 401, 429, 429, 500, 501, 502, 503, 503, 504, None])
-        replies.append((status, asked, json.dumps({"statusCode": 200, "value": items})))
+        replies.append((asked, status, json.dumps({"statusCode": 200, "value": items})))
     start, tick = datetime(2025, 3, 1, tzinfo=timezone.utc), timedelta(seconds=450)
     log = [
         (number, chance.randrange(30), chance.randint(1, 5), start + tick * chance.randrange(60), *reply)

@@ -19,7 +19,7 @@ from touchledger.operators.components import connected_components
 from touchledger.operators.ordered import EARLIER, LATER, OVERALL, SLICE, OrderedGroups, with_row_number
 from touchledger.operators.packing import pack_next_fit
 from touchledger.operators.quantiles import weighted_quantiles
-from touchledger.operators.skew import PIECES_PER_PARTITION, HeavyGroups, salted_join
+from touchledger.operators.skew import PIECES_PER_PARTITION, HeavyGroups, explode_range, salted_join
 
 pytestmark = pytest.mark.usefixtures("split_groups")
 
@@ -86,6 +86,13 @@ def test_a_join_that_keeps_unmatched_lookup_rows_cannot_be_salted(skewed):
         salted_join(skewed, skewed, ["key"], "full")
 
 
+def test_a_long_range_is_exploded_in_pieces(skewed):
+    heavy = HeavyGroups.find(skewed, ["key"])
+    numbers = explode_range(skewed.where("id = 3").select("key", "id"), "number", F.col("id"), F.lit(1000), heavy)
+    assert_same_rows(numbers, [("hot", 3, number) for number in range(3, 1001)])
+    assert "hashpartitioning(key, _start" in plan_of(numbers)
+
+
 def test_pruning_keeps_every_row_when_the_keys_are_too_many_to_broadcast(skewed, monkeypatch):
     wanted = skewed.where(F.col("id").isin(0, 3))
     assert keyed.prune_to_keys(skewed, wanted, ["key"]).count() == 1000

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_same_rows, interrupted_at, rows_of, run_sql, session
+from tests.support import arrow_table, assert_same_rows, interrupted_at, rows_of, run_sql, session, settings
 from touchledger.catalog import sql_definition
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import (
@@ -40,7 +40,8 @@ JOBS = {
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    return SourceFolder(spark, str(tmp_path / "inbox"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield SourceFolder(spark, str(tmp_path / "inbox"))
 
 
 def deliver(inbox: SourceFolder, table, rows) -> None:

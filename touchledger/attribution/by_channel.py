@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.metrics import credit_totals, or_zero, total, totals
+from touchledger.functions.metrics import credit_totals, totals
 from touchledger.functions.times import timed_sessions, validly_timed
 from touchledger.journeys.mix import JOURNEY_KEY, channel_mix, over_journey
 from touchledger.journeys.timeline import Timeline
@@ -48,20 +48,15 @@ def distinct_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 def proportional_credit(mixes: DataFrame, channels: DataFrame, score: str) -> DataFrame:
     """Divide every journey among its sessions in proportion to their channel's `score`.
 
-    Returns `channels` with `ihc` and `ihc_revenue` added, both 0 for a channel in no journey.
+    Returns the materialized table `channels` with `ihc` and `ihc_revenue` added, both 0 for a channel in no journey.
     """
     pull = F.col("touches") * F.col(score)
-    credit = (
-        mixes.join(channels.select("channel_name", score), "channel_name")
-        .withColumn("share", pull / F.sum(pull).over(Window.partitionBy("mix_id")))
-        .groupBy("channel_name")
-        .agg(
-            total(F.col("share") * F.col("journeys")).alias("ihc"),
-            total(F.col("share") * F.col("revenue")).alias("ihc_revenue"),
-        )
+    share = pull / F.sum(pull).over(Window.partitionBy("mix_id"))
+    credit = mixes.join(channels, "channel_name").select(
+        *channels.columns, (share * F.col("journeys")).alias("ihc"), (share * F.col("revenue")).alias("ihc_revenue")
     )
-    joined = channels.join(credit, "channel_name", "left")
-    return joined.withColumns({"ihc": or_zero("ihc"), "ihc_revenue": or_zero("ihc_revenue")})
+    with_unused = credit.unionByName(channels, allowMissingColumns=True)
+    return with_unused.groupBy(*channels.columns).agg(*totals("ihc", "ihc_revenue"))
 
 
 def iterated_rate_credit(sessions: DataFrame, conversions: DataFrame, iterations: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 def totals(*names: str) -> list[Column]:
     """Sum each of the columns under its own name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in names]
 
 
 def credit_totals(weight: Column | str = "ihc") -> list[Column]:

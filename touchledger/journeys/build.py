@@ -75,7 +75,8 @@ class Journeys:
         wanted = summaries.withColumn("chunk", F.explode(F.sequence(F.lit(0), self._chunk("sessions"))))
         steps = self.steps.withColumn("chunk", self._chunk("step_no"))
         heavy_buyers = self.heavy_users.within(self.summaries, ["user_id"])
-        pairs = salted_join(wanted, steps, ["user_id", "chunk"], heavy=heavy_buyers)
+        # Small inputs can still make a huge output, so the join must shuffle even where it could broadcast.
+        pairs = salted_join(wanted, steps.hint("merge"), ["user_id", "chunk"], heavy=heavy_buyers)
         return pairs.where(F.col("step_no") <= F.col("sessions")).drop("chunk")
 
     def _chunk(self, step: str) -> Column:

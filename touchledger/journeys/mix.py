@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.journeys.timeline import Timeline, is_conversion
 from touchledger.operators.ordered import EARLIER, LATER, OVERALL, OrderedGroups
+from touchledger.operators.skew import explode_range
 from touchledger.runtime.scratch import materialize
 
 # These columns identify a journey, and the mix is already partitioned by them.
@@ -34,20 +35,19 @@ def channel_mix(timeline: Timeline, *conversion_columns: str) -> DataFrame:
     running = OrderedGroups.of(legs, by_channel, ["leg"], timeline.heavy.within(legs, by_channel)).annotate(
         earlier_touches=EARLIER.sum("leg_touches"), first_touch=OVERALL.min("first_touch"), next_leg=LATER.min("leg")
     )
-    per_order = running.rows.select(
-        "user_id",
-        F.explode(F.sequence("leg", F.coalesce(F.col("next_leg") - 1, "orders"))).alias("order_no"),
-        "channel_name",
-        (F.col("earlier_touches") + F.col("leg_touches")).alias("touches"),
-        "first_touch",
+    orders = timeline.where(is_conversion())
+    heavy_buyers = timeline.heavy.within(orders.rows, ["user_id"])
+    last_order = F.coalesce(F.col("next_leg") - 1, "orders")
+    per_order = explode_range(running.rows, "order_no", F.col("leg"), last_order, heavy_buyers).select(
+        *JOURNEY_KEY, "channel_name", (F.col("earlier_touches") + F.col("leg_touches")).alias("touches"), "first_touch"
     )
-    orders = (
-        timeline.where(is_conversion())
-        .annotate(earlier_orders=EARLIER.count())
+    numbered = (
+        orders.annotate(earlier_orders=EARLIER.count())
         .conversions()
         .select("user_id", (F.col("earlier_orders") + 1).alias("order_no"), "conv_id", "revenue", *conversion_columns)
     )
-    return per_order.join(orders, list(JOURNEY_KEY))
+    # The optimizer takes exploded rows to be as few as their source, and must not broadcast them on that belief.
+    return per_order.hint("merge").join(numbered, list(JOURNEY_KEY))
 
 
 def over_journey(aggregate: Column) -> Column:

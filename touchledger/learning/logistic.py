@@ -22,7 +22,7 @@ def odds_ratio_credit(sessions: DataFrame, conversions: DataFrame, penalty: floa
     """
     space = ChannelSpace(validly_timed(timed_sessions(sessions)))
     exposures = _exposures(sessions, conversions).withColumn("channel_name", F.explode("channels"))
-    examples = materialize(space.vectors(exposures, ["channels", "label", "users"], F.lit(1)).drop("channels"))
+    examples = materialize(space.vectors(exposures, ["example", "label", "users"], F.lit(1)))
 
     coefficients = np.zeros(space.size)
     if examples.select("label").distinct().count() == 2:
@@ -44,5 +44,5 @@ def _exposures(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         .groupBy("user_id", F.col("bought_at").isNotNull().cast("double").alias("label"))
         .agg(F.sort_array(F.collect_set("channel_name")).alias("channels"))
         .groupBy("channels", "label")
-        .agg(F.count("*").alias("users"))
+        .agg(F.count("*").alias("users"), F.min("user_id").alias("example"))
     )

@@ -50,20 +50,21 @@ def segment_journeys(sessions: DataFrame, conversions: DataFrame, segments: int
     # k-means can leave a segment empty. It then takes the point that fits its own segment worst.
     used = {row.segment for row in assigned.select("segment").distinct().collect()}
     for vacant in sorted(set(range(wanted)) - used):
-        outlier = _with_distance(assigned, _profiles(assigned)).orderBy(F.desc("distance"), "point").first().point
+        outlier = _distances(assigned, _profiles(assigned)).orderBy(F.desc("distance"), "point").first().point
         assigned = assigned.withColumn("segment", F.when(F.col("point") == outlier, vacant).otherwise(F.col("segment")))
 
     profiles = materialize(_profiles(assigned))
-    placed = salted_join(journeys, _with_distance(assigned, profiles), ["shares"])
+    located = _distances(assigned, profiles).join(points, "point")
+    placed = salted_join(journeys, located, ["shares"])
     return Segmentation(placed.select("conv_id", "sessions", "segment", "distance"), profiles)
 
 
 def _cluster(points: DataFrame, segments: int, seed: int) -> DataFrame:
     coordinates = points.select("*", F.inline("shares"))
-    vectors = materialize(ChannelSpace(coordinates).vectors(coordinates, points.columns, F.col("share")))
+    vectors = materialize(ChannelSpace(coordinates).vectors(coordinates, ["point", "journeys"], F.col("share")))
     k_means = KMeans(k=segments, weightCol="journeys", predictionCol="segment", seed=seed, maxIter=100, tol=1e-6)
     model = k_means.fit(vectors)
-    return materialize(model.transform(vectors).drop("features"))
+    return materialize(points.join(model.transform(vectors).select("point", "segment"), "point"))
 
 
 def _profiles(assigned: DataFrame) -> DataFrame:
@@ -77,16 +78,16 @@ def _profiles(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _with_distance(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
+def _distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     """Start from the mean's distance to the origin, and correct it for the channels that the point has."""
     share, mean = F.col("share"), F.col("mean_share")
     norms = profiles.groupBy("segment").agg(F.sum(mean * mean).alias("norm"))
     return (
         assigned.select("*", F.inline("shares"))
         .join(profiles, ["segment", "channel_name"])
-        .groupBy("point", "shares", "segment")
+        .groupBy("point", "segment")
         .agg(F.sum(share * (share - 2 * mean)).alias("correction"))
         .join(norms, "segment")
         .withColumn("distance", F.greatest(F.col("norm") + F.col("correction"), F.lit(0.0)))
-        .select("point", "shares", "segment", "distance")
+        .select("point", "segment", "distance")
     )

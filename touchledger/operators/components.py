@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.skew import HeavyGroups, salted_join
+from touchledger.operators.ordered import OVERALL, OrderedGroups
+from touchledger.operators.skew import HeavyGroups
 from touchledger.runtime.scratch import materialize
 
 
@@ -39,17 +40,19 @@ def _only_stars(both_ways: DataFrame) -> bool:
     return nodes.where((F.col("smaller") > 0) & (F.col("neighbours") > 1)).isEmpty()
 
 
+def _with_smallest(links: DataFrame, heavy: HeavyGroups) -> DataFrame:
+    """Add `smallest`, the least of each link's `node` and all that node's neighbours."""
+    neighbourhoods = OrderedGroups.of(links, ["node"], ["other"], heavy)
+    return neighbourhoods.annotate(smallest=OVERALL.min(F.least("node", "other"))).rows
+
+
 def _large_star(both_ways: DataFrame, heavy: HeavyGroups) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
-    is_larger = F.col("other") > F.col("node")
-    smallest = both_ways.where(~is_larger).groupBy("node").agg(F.min("other").alias("smallest"))
-    larger = salted_join(both_ways.where(is_larger), smallest, ["node"], "left", heavy)
-    return larger.select(F.col("other").alias("node"), F.coalesce("smallest", "node").alias("other"))
+    larger = _with_smallest(both_ways, heavy).where(F.col("other") > F.col("node"))
+    return larger.select("other", "smallest").toDF("node", "other").distinct()
 
 
 def _small_star(downward: DataFrame, heavy: HeavyGroups) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = downward.groupBy("node").agg(F.min("other").alias("smallest"))
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    joined = salted_join(downward, smallest, ["node"], heavy=heavy)
-    return joined.select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
+    return _with_smallest(downward, heavy).select(moved, "smallest").toDF("node", "other").distinct()

@@ -86,8 +86,8 @@ class OrderedGroups:
     ) -> Self:
         """Group `rows` on the non-null columns `by`, or as one group if there are none.
 
-        The `order` columns must be unique within a group. `rows` is read up to four times, though only
-        once in full, so materialize it first if it is costly to compute.
+        Rows that tie on all of `order` stay in one slice, in no fixed order. `rows` is read up to four times,
+        though shuffled only once, so materialize it first if it is costly to compute.
         """
         heavy = heavy or HeavyGroups.find(rows, by)
         sliced = _slice(rows, order, heavy) if heavy.pieces or not by else rows.withColumn(SLICE, F.lit(0))
@@ -137,20 +137,20 @@ def _carried(name: str) -> str:
 def _slice(rows: DataFrame, order: Sequence[str], heavy: HeavyGroups) -> DataFrame:
     """Add a slice number that never falls along a group's order and rises about once per piece."""
     position = F.struct(group_hash(heavy.by).alias("_group"), *order)
-    cuts_json = "[]"
+    cuts = []
     if heavy.pieces:
         sample, per_piece = sample_for_pieces(rows.where(heavy.holds_row()), heavy.piece_rows)
         evenly_spaced = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % per_piece == 0)
-        cuts_json = sample.agg(F.to_json(evenly_spaced)).first()[0]
+        cuts = json.loads(sample.agg(F.to_json(evenly_spaced)).first()[0])
 
-    # The cuts become a literal, so every task and every retry slices alike. A row's slice is the number of cuts
-    # before it, found by bisection with one projection per step, which unlike a loop compiles to plain code.
+    # The cuts become literals, so every task and every retry slices alike. A row's slice is the number of cuts
+    # before it. Bisection finds one binary digit of it per projection, which unlike a lambda compiles to plain code.
     kind = rows.select(position).schema[0].dataType.toNullable()
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(kind))
     sliced = rows.withColumns({"_position": F.when(heavy.holds_row(), position.cast(kind)), SLICE: F.lit(0)})
-    for power in reversed(range(max(1, len(json.loads(cuts_json)).bit_length()))):
-        is_past_cut = F.get(cuts, F.col(SLICE) + 2**power - 1) < F.col("_position")
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(is_past_cut, 2**power).otherwise(0))
+    for digit in reversed(range(max(1, len(cuts).bit_length()))):
+        midpoints = F.from_json(F.lit(json.dumps(cuts[2**digit - 1 :: 2 * 2**digit])), ArrayType(kind))
+        in_upper_half = F.get(midpoints, F.col(SLICE)) < F.col("_position")
+        sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + F.when(in_upper_half, 1).otherwise(0))
     return sliced.drop("_position")
 
 

@@ -28,7 +28,11 @@ _SEED = 1
 
 def group_hash(by: Sequence[str]) -> Column:
     """A number that stands for the row's group. Two groups with the same number are merely split alike."""
-    return F.xxhash64(*by) if by else F.lit(0).cast("long")
+    return F.expr(_hash_sql(by))
+
+
+def _hash_sql(by: Sequence[str]) -> str:
+    return f"xxhash64(`{'`, `'.join(by)}`)" if by else "0L"
 
 
 def sample_for_pieces(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, int]:
@@ -71,7 +75,10 @@ class HeavyGroups:
 
     def holds_row(self) -> Column:
         """Whether the row is in a heavy group. Without `by`, the one group that there is counts as heavy."""
-        return group_hash(self.by).isin(list(self.pieces)) if self.by else F.lit(True)
+        if not (self.by and self.pieces):
+            return F.lit(not self.by)
+        # As text, thousands of values reach the JVM in one call.
+        return F.expr(f"{_hash_sql(self.by)} IN ({', '.join(map(str, self.pieces))})")
 
     def piece_count(self) -> Column:
         """The number of pieces of the row's group; 1 for an ordinary group."""
@@ -101,3 +108,15 @@ def salted_join(
     scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), pieces).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(copied, [*on, _SALT], how).drop(_SALT)
+
+
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column, heavy: HeavyGroups) -> DataFrame:
+    """Repeat each row for every number `name` from `first` to `last`.
+
+    A range may be as long as its group in `heavy` is large, so such ranges are dealt out in pieces first.
+    """
+    if heavy.pieces:
+        starts = F.explode(F.sequence(first, last, F.lit(heavy.piece_rows)))
+        rows = rows.withColumn("_start", starts).repartition(*heavy.by, "_start")
+        first, last = F.col("_start"), F.least(last, F.col("_start") + heavy.piece_rows - 1)
+    return rows.withColumn(name, F.explode(F.sequence(first, last))).drop("_start")

@@ -106,8 +106,8 @@ class Store:
 
     def preview(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Return the table as it would be after `upsert`, without writing anything."""
-        keys = touched_keys(rows if keys is None else keys, table.replacement_key)
-        return retained_rows(self.read(table), keys, unique=not table.replaced_by).union(table.conform(rows))
+        retained = retained_rows(self.read(table), _replaced_keys(table, rows, keys), unique=not table.replaced_by)
+        return retained.union(table.conform(rows))
 
     def compact(self, table: Table) -> str:
         """Return one plain Parquet folder with the whole table, for other tools to read."""
@@ -127,7 +127,7 @@ class Store:
         table.conform(rows).write.parquet(f"{folder}/rows")
         stored = self._scan(table.schema(), f"{folder}/rows")
         if kind == PATCH:
-            touched_keys(stored if keys is None else keys, table.replacement_key).write.parquet(f"{folder}/keys")
+            _replaced_keys(table, stored, keys).write.parquet(f"{folder}/keys")
         SharedPath(self.spark, f"{folder}.{kind}").make_marker()
         return stored
 
@@ -169,5 +169,11 @@ class Store:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
+def _replaced_keys(table: Table, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    if keys is None and not table.replaced_by:
+        return rows.select(*table.key)
+    return touched_keys(rows if keys is None else keys, table.replacement_key)
+
+
 def _starts_with_snapshot(writes: list[_Write]) -> bool:
     return bool(writes) and writes[0].kind == SNAPSHOT
