@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import date, timedelta
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,20 +74,22 @@ def test_decay_weights_stay_exact_over_forty_years_of_weekly_visits(spark):
         assert math.isclose(credit[day], expected, rel_tol=1e-12, abs_tol=1e-300), day
 
 
-def test_lag_quantiles_of_long_journeys_keep_their_error_bound(spark):
+def test_lag_quantiles_keep_their_error_bound_for_a_user_with_many_sessions_and_orders(spark):
     chance = random.Random(0)
-    visits, orders = ([int(86_399 * chance.random() ** 2) for _ in range(count)] for count in (3000, 7))
+    visits, orders = ([int(86_399 * chance.random() ** 2) for _ in range(count)] for count in (3000, 6000))
 
     def when(second: int) -> str:
         return f"2025-01-01 {second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}"
 
     sessions = frame(spark, SESSIONS, [session(f"s{n}", "u", when(second)) for n, second in enumerate(visits)])
     conversions = frame(spark, CONVERSIONS, [conversion(f"c{n}", "u", when(second)) for n, second in enumerate(orders)])
-    lags = sorted(order - visit for order in orders for visit in visits if visit < order)
+    gaps = np.subtract.outer(orders, visits)
+    lags = gaps[gaps > 0]
     ((_, pairs, *estimates),) = rows_of(conversion_lag_quantiles(sessions, conversions))
     assert pairs == len(lags)
     for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-        assert lags[int((share - 0.002) * pairs)] <= estimate <= lags[int((share + 0.002) * pairs)]
+        low, high = np.quantile(lags, [share - 0.002, share + 0.002], method="inverted_cdf")
+        assert low <= estimate <= high
 
 
 def test_sketches_keep_their_bounds_on_audiences_far_larger_than_a_sketch(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.metrics import totals
 from touchledger.functions.times import calendar_day
 from touchledger.operators.ordered import with_row_number
+from touchledger.operators.skew import join_exploded
 from touchledger.runtime.scratch import materialize
 from touchledger.sources.schemas import Table
 
@@ -51,7 +52,8 @@ def audience_overlap(sessions: DataFrame) -> DataFrame:
     sketches = materialize(sessions.groupBy("channel_name").agg(sketch.alias("users")))
     channels = with_row_number(sketches, "place", ["channel_name"])
     later = channels.where(F.col("place") > 1).withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
-    pairs = channels.toDF("channel_a", "users_a", "place").join(later.toDF("channel_b", "users_b", "place"), "place")
+    earlier = channels.toDF("channel_a", "users_a", "place")
+    pairs = join_exploded(later.toDF("channel_b", "users_b", "place"), earlier, ["place"])
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     estimates = {"either_users": either, "shared_users": F.least(shared, either)}

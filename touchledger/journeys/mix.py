@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.journeys.timeline import Timeline, is_conversion
 from touchledger.operators.ordered import EARLIER, LATER, OVERALL, OrderedGroups
-from touchledger.operators.skew import explode_range
+from touchledger.operators.skew import explode_range, join_exploded
 from touchledger.runtime.scratch import materialize
 
 # These columns identify a journey, and the mix is already partitioned by them.
@@ -46,8 +46,7 @@ def channel_mix(timeline: Timeline, *conversion_columns: str) -> DataFrame:
         .conversions()
         .select("user_id", (F.col("earlier_orders") + 1).alias("order_no"), "conv_id", "revenue", *conversion_columns)
     )
-    # The optimizer takes exploded rows to be as few as their source, and must not broadcast them on that belief.
-    return per_order.hint("merge").join(numbered, list(JOURNEY_KEY))
+    return join_exploded(per_order, numbered, JOURNEY_KEY)
 
 
 def over_journey(aggregate: Column) -> Column:

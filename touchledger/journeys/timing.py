@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import timed_sessions, validly_timed
 from touchledger.journeys.mix import channel_mix
 from touchledger.journeys.timeline import Timeline
-from touchledger.operators.ordered import EARLIER, OrderedGroups, with_row_number
+from touchledger.operators.ordered import EARLIER, OVERALL, OrderedGroups, with_row_number
 from touchledger.operators.quantiles import weighted_quantiles
-from touchledger.operators.skew import HeavyGroups, salted_join
+from touchledger.operators.skew import HeavyGroups, join_exploded
 from touchledger.runtime.scratch import materialize
 
 LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -42,24 +40,45 @@ def visit_transitions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def conversion_lag_quantiles(sessions: DataFrame, conversions: DataFrame, rank_error: float = 0.002) -> DataFrame:
+def conversion_lag_quantiles(sessions: DataFrame, conversions: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """Estimate per channel the quantiles of the time from a session to each order whose journey holds it.
 
-    A channel's sessions in one journey are cut into at most 1 / `rank_error` equal stretches, and the middle
-    session of each counts for its whole stretch. That is exact for ordinary journeys, moves no quantile by
-    more than `rank_error` in rank, and keeps the work linear for users with many sessions and many orders.
+    Every pair of a session and an order is counted, but as in a quantile sketch, long sorted sequences are cut into
+    stretches whose middle member carries the stretch's weight. That is done to a channel's sessions in a journey and
+    to a user's orders, so even a user with millions of both yields a bounded number of lags. Ordinary users stay
+    exact, and in the worst case no quantile from the median up moves by more than `rank_error` in rank.
     """
-    valid = validly_timed(timed_sessions(sessions))
-    numbered = with_row_number(valid, "touch_no", ["at", "session_id"], by=["user_id", "channel_name"])
-    touches = numbered.select("user_id", "channel_name", "touch_no", F.col("at").alias("touch_at"))
-
-    stretches = F.least("touches", F.lit(math.ceil(1 / rank_error)))
-    before, through = (F.floor((F.col("stretch") - back) * F.col("touches") / stretches) for back in (1, 0))
-    middles = (
-        materialize(channel_mix(Timeline.of(sessions, conversions), "at").drop("first_touch", "conv_id", "revenue"))
-        .withColumn("stretch", F.explode(F.sequence(F.lit(1), stretches)))
-        .withColumns({"touch_no": F.floor((before + 1 + through) / 2), "pairs": through - before})
+    visitor = ["user_id", "channel_name"]
+    timeline = Timeline.of(sessions, conversions)
+    mix = materialize(channel_mix(timeline, "at").select(*visitor, "order_no", "at", "touches"))
+
+    # Orders stand in for one another only if their journeys differ by less than a factor of two. Their error then
+    # counts at most three times over, which leaves a third of the allowance for the sessions.
+    bands = OrderedGroups.of(mix.withColumn("band", F.floor(F.log2("touches"))), [*visitor, "band"], ["order_no"])
+    orders = bands.annotate(place=EARLIER.count(), alike=OVERALL.count())
+    stride = _stride("alike", rank_error / 5)
+    middle, order_weight = _stretch(F.col("place") - F.col("place") % stride, stride, "alike")
+    standing = orders.rows.where(F.col("place") == middle).withColumn("orders", order_weight)
+
+    stride = _stride("touches", rank_error / 3)
+    middle, session_weight = _stretch(F.col("start"), stride, "touches")
+    wanted = standing.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("touches") - 1, stride))).select(
+        *visitor, (middle + 1).alias("touch_no"), "at", (F.col("orders") * session_weight).alias("weight")
     )
-    matched = salted_join(middles, touches, ["user_id", "channel_name", "touch_no"])
-    lags = matched.withColumn("lag", F.col("at") - F.col("touch_at"))
-    return weighted_quantiles(lags, ["channel_name"], "lag", "pairs", LAG_QUANTILES)
+    numbered = with_row_number(validly_timed(timed_sessions(sessions)), "touch_no", ["at", "session_id"], by=visitor)
+    touches = numbered.select(*visitor, "touch_no", F.col("at").alias("touch_at"))
+    lags = join_exploded(wanted, touches, [*visitor, "touch_no"]).withColumn("lag", F.col("at") - F.col("touch_at"))
+
+    quantiles = weighted_quantiles(lags, ["channel_name"], "lag", "weight", LAG_QUANTILES).drop("weight")
+    return mix.groupBy("channel_name").agg(F.sum("touches").alias("pairs")).join(quantiles, "channel_name")
+
+
+def _stride(count: str, error: float) -> Column:
+    """The longest stretch whose members are all within `error` times `count` places of its middle."""
+    return 2 * F.floor(error * F.col(count)) + 1
+
+
+def _stretch(start: Column, stride: Column, count: str) -> tuple[Column, Column]:
+    """The middle place and the length of the stretch that begins at place `start`, counting from 0."""
+    length = F.least(stride, F.col(count) - start)
+    return start + F.floor((length - 1) / 2), length

@@ -110,6 +110,14 @@ def salted_join(
     return scattered.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def join_exploded(exploded: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join that always shuffles.
+
+    The optimizer takes exploded rows to be as few as their source, and would broadcast them on that belief.
+    """
+    return exploded.hint("merge").join(other, list(on))
+
+
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column, heavy: HeavyGroups) -> DataFrame:
     """Repeat each row for every number `name` from `first` to `last`.
 

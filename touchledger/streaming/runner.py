@@ -7,17 +7,19 @@ restarts from its checkpoint neither loses nor doubles a row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchledger.runtime.scratch import materialize, scratch_scope
+from touchledger.runtime.session import is_local
 from touchledger.sources.schemas import Table
 from touchledger.sources.store import Store
 
-# Used unless the session has its own values. A stream takes a copy of the settings when it starts.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -39,15 +43,8 @@ class StreamRunner:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{name}").trigger(**trigger)
-        settings = self.store.spark.conf
-        unset = [setting for setting in STATE_SETTINGS if settings.get(setting, None) is None]
-        for setting in unset:
-            settings.set(setting, STATE_SETTINGS[setting])
-        try:
+        with _stream_settings(self.store.spark):
             return writer.start()
-        finally:
-            for setting in unset:
-                settings.unset(setting)
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
         """Call `handle` with each micro-batch's new or updated rows, materialized in the store's own session."""
@@ -63,6 +60,24 @@ class StreamRunner:
         return self.for_each_batch(table.name, rows, lambda changed: self.store.upsert(table, changed))
 
 
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A stream takes a copy of them when it starts."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
