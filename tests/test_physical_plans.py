@@ -35,9 +35,10 @@ def test_journey_sizes_take_one_shuffle_and_read_only_ids_and_times(data):
     assert "struct<session_id:string,user_id:string,event_date:string,event_time:string>" in plan
 
 
-def test_session_credit_takes_one_shuffle_and_no_join(data):
+def test_session_credit_takes_one_shuffle_and_joins_only_to_skip_non_buyers(data):
     plan = plan_of(equal_session_credit(data.sessions, data.conversions))
-    assert plan.count("hashpartitioning(") == 1 and "Join" not in plan
+    assert plan.count("hashpartitioning(") == 1
+    assert re.findall(r"Join type: (\w+)", plan) == ["LeftSemi"]
 
 
 def test_the_report_scans_the_sessions_once(data):

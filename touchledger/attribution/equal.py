@@ -11,7 +11,7 @@ from touchledger.functions.metrics import credit_totals, total, totals
 from touchledger.functions.times import DAY, timed_conversions, timed_sessions
 from touchledger.journeys.build import Journeys
 from touchledger.journeys.mix import channel_mix
-from touchledger.journeys.timeline import Timeline, has_journey, is_conversion
+from touchledger.journeys.timeline import Timeline, buyers_sessions, has_journey, is_conversion
 from touchledger.operators.ordered import EARLIER, LATER
 
 
@@ -80,7 +80,8 @@ def lookback_credit(sessions: DataFrame, conversions: DataFrame, lookbacks: Sequ
         .withColumn("days_back", F.explode(F.lit(sorted({0, *lookbacks}))))
         .withColumn("at", F.col("at") - F.col("days_back").cast("long") * DAY)
     )
-    mix = channel_mix(Timeline.of_timed(timed_sessions(sessions), copies), "days_back")
+    visits = timed_sessions(buyers_sessions(sessions, conversions))
+    mix = channel_mix(Timeline.of_timed(visits, copies), "days_back")
 
     def touches_before(days: int) -> Column:
         return total("touches", where=F.col("days_back") == days)

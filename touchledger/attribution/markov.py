@@ -68,7 +68,8 @@ def removal_credit(
 def _transition_counts(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Count each channel's sessions by what comes next: a channel, an order or nothing."""
     row = F.struct("at", "is_session", "id", "channel_name")
-    visits = Timeline.of(sessions, conversions).annotate(previous=EARLIER.max(row), next=LATER.min(row)).sessions()
+    timeline = Timeline.of_all_users(sessions, conversions)
+    visits = timeline.annotate(previous=EARLIER.max(row), next=LATER.min(row)).sessions()
     opens_path = ~F.col("previous.is_session").eqNullSafe(True)
     converts = F.col("next.is_session").eqNullSafe(False)
     next_channel = F.col("next.channel_name").alias("next_channel")

@@ -9,7 +9,15 @@ from touchledger.attribution.equal import credit_by_day
 from touchledger.functions.metrics import total
 from touchledger.functions.times import timed_conversions, timed_sessions
 from touchledger.journeys.mix import channel_mix
-from touchledger.journeys.timeline import Timeline, first_touch, has_journey, is_conversion, is_session, last_touch
+from touchledger.journeys.timeline import (
+    Timeline,
+    buyers_sessions,
+    first_touch,
+    has_journey,
+    is_conversion,
+    is_session,
+    last_touch,
+)
 from touchledger.operators.ordered import EARLIER, LATER
 from touchledger.runtime.scratch import materialize
 
@@ -77,7 +85,7 @@ def last_paid_click(sessions: DataFrame, costs: DataFrame, conversions: DataFram
     """
     is_paid_click = F.col("cost").isNotNull() & (F.col("impression_interaction") != 1)
     clicks = materialize(
-        timed_sessions(sessions)
+        timed_sessions(buyers_sessions(sessions, conversions))
         .join(costs.where(F.col("cost") > 0), "session_id", "left")
         .select("session_id", "user_id", "at", "channel_name", is_paid_click.alias("is_paid"))
     )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import totals
@@ -20,6 +20,8 @@ from touchledger.sources.schemas import Table
 # Sketches of 2^14 entries have a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_MERGE_PARTS = 512
+
 REACH_SKETCHES = Table(
     "reach_sketches",
     {"channel_name": "string", "date": "string", "sessions": "bigint", "users": "binary"},
@@ -27,6 +29,11 @@ REACH_SKETCHES = Table(
 )
 
 
+def _by_channel_in_parts(sessions: DataFrame) -> GroupedData:
+    """Group for a first level of merging, so that no task receives a large sketch from every input partition."""
+    return sessions.withColumn("part", F.spark_partition_id() % _MERGE_PARTS).groupBy("channel_name", "part")
+
+
 def daily_reach_sketches(sessions: DataFrame) -> DataFrame:
     """Summarize the users of each channel and real day in a HyperLogLog sketch."""
     return (
@@ -49,7 +56,8 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 def audience_overlap(sessions: DataFrame) -> DataFrame:
     """Estimate, for each two channels, the users whom either reached and whom both did, from theta sketches."""
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
-    sketches = materialize(sessions.groupBy("channel_name").agg(sketch.alias("users")))
+    partial = _by_channel_in_parts(sessions).agg(sketch.alias("users"))
+    sketches = materialize(partial.groupBy("channel_name").agg(F.theta_union_agg("users", SKETCH_BITS).alias("users")))
     channels = with_row_number(sketches, "place", ["channel_name"])
     later = channels.where(F.col("place") > 1).withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
     earlier = channels.toDF("channel_a", "users_a", "place")
@@ -65,11 +73,14 @@ def heavy_users(sessions: DataFrame, share: float = 0.01) -> DataFrame:
 
     The frequent-items sketch is sized so that its worst error is far below a quarter of `share`.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    top = F.call_function("approx_top_k", F.col("user_id"), F.lit(candidates), F.lit(tracked))
+    candidates, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(60 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", F.col("sketch")), candidates)
     return (
-        sessions.groupBy("channel_name")
-        .agg(top.alias("top"), F.count("*").alias("channel_sessions"))
+        _by_channel_in_parts(sessions)
+        .agg(sketch.alias("sketch"), F.count("*").alias("channel_sessions"))
+        .groupBy("channel_name")
+        .agg(top.alias("top"), *totals("channel_sessions"))
         .select("channel_name", F.inline("top").alias("user_id", "sessions"), "channel_sessions")
         .where(F.col("sessions") >= 0.75 * share * F.col("channel_sessions"))
     )

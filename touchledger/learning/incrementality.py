@@ -56,7 +56,7 @@ def incremental_orders(sessions: DataFrame, costs: DataFrame, conversions: DataF
 
 def _count_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Count the `paths` and their `orders` for each set of `channels`."""
-    timeline = Timeline.of(sessions, conversions)
+    timeline = Timeline.of_all_users(sessions, conversions)
     return (
         timeline.annotate(path_no=EARLIER.count(is_conversion()), all_orders=OVERALL.count(is_conversion()))
         .sessions()

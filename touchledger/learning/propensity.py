@@ -43,7 +43,7 @@ def labelled_sessions(sessions: DataFrame, conversions: DataFrame, horizon: int
     opens_second = ~F.col("previous_at").eqNullSafe(F.col("at"))
     past = F.when(opens_second, F.struct("at", "sessions", "orders", "previous_at"))
     visits = (
-        Timeline.of(sessions, conversions)
+        Timeline.of_all_users(sessions, conversions)
         .with_journey_sizes(orders=EARLIER.count(is_conversion()), previous_at=EARLIER.max("at"))
         .annotate(inherited=EARLIER.max(past), next_order_at=LATER.min(F.when(is_conversion(), F.col("at"))))
         .sessions()

@@ -58,7 +58,9 @@ class HeavyGroups:
         """Estimate the group sizes of `rows` in one pass over the `by` columns."""
         settings = rows.sparkSession.conf
         smallest_piece = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        budget = min(MAX_PIECES, PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+        adaptive_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        partitions = int(adaptive_partitions or settings.get("spark.sql.shuffle.partitions"))
+        budget = min(MAX_PIECES, PIECES_PER_PARTITION * partitions)
 
         sample, per_piece = sample_for_pieces(rows, smallest_piece)
         counts = sample.groupBy(group_hash(by).alias("group")).count()

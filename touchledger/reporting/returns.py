@@ -9,7 +9,7 @@ from touchledger.attribution.equal import session_weight
 from touchledger.functions.metrics import return_on_ad_spend, total, totals
 from touchledger.functions.times import DAY, timed_sessions
 from touchledger.journeys.mix import channel_mix, equal_share
-from touchledger.journeys.timeline import Timeline
+from touchledger.journeys.timeline import Timeline, buyers_sessions
 from touchledger.operators.ordered import LATER, OVERALL, OrderedGroups
 from touchledger.reporting.daily import CHANNEL_DAY, channel_spend, daily_spend, sum_by_day, with_credit
 from touchledger.runtime.scratch import materialize
@@ -41,7 +41,8 @@ def revenue_maturity(sessions: DataFrame, costs: DataFrame, conversions: DataFra
         # With no order in reach the sum is exactly 0, whatever adding and subtracting has left behind.
         matured[f"revenue_{days}d"] = F.when(F.col(f"orders_{days}d") > 0, F.col(f"shares_{days}d"))
 
-    credited = Timeline.of_timed(timed_sessions(sessions), markers, derived_from=timeline).annotate(**measures)
+    visits = timed_sessions(buyers_sessions(sessions, conversions))
+    credited = Timeline.of_timed(visits, markers, derived_from=timeline).annotate(**measures)
     credit = sum_by_day(credited.sessions().withColumns(matured), *matured, "ihc_revenue")
     report = with_credit(daily_spend(sessions, costs), credit, CHANNEL_DAY)
     return report.withColumns({"roas_7d": return_on_ad_spend("revenue_7d"), "roas": return_on_ad_spend()})

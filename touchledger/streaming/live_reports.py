@@ -90,8 +90,7 @@ def attribute_orders(source: SourceFolder, runner: StreamRunner) -> list[Streami
     orders = newest_versions(deliveries.select("delivery_id", *CONVERSIONS.columns), ["conv_id"], "delivery_id")
 
     def update(changed: DataFrame) -> None:
-        sessions = prune_to_keys(source.sessions, changed, ["user_id"])
-        runner.store.upsert(WEIGHTS, equal_weights(sessions, changed), keys=changed)
+        runner.store.upsert(WEIGHTS, equal_weights(source.sessions, changed), keys=changed)
 
     return [runner.for_each_batch(WEIGHTS.name, orders, update)]
 
@@ -116,8 +115,8 @@ def _update_report(store: Store, batch: DataFrame) -> None:
     sessions, costs, conversions = map(store.read, INPUT_TABLES)
 
     users = new_sessions.select("user_id").union(new_conversions.select("user_id"))
-    histories = (prune_to_keys(rows, users, ["user_id"]) for rows in (sessions, conversions))
-    credited = store.upsert(SESSION_CREDIT, equal_session_credit(*histories))
+    their_orders = prune_to_keys(conversions, users, ["user_id"])
+    credited = store.upsert(SESSION_CREDIT, equal_session_credit(sessions, their_orders))
 
     touched = reduce(DataFrame.union, (rows.select("session_id") for rows in (credited, new_sessions, new_costs)))
     days = materialize(channel_days(sessions.join(touched, "session_id", "left_semi")))
