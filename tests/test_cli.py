@@ -13,7 +13,9 @@ from touchledger.catalog import all_queries
 from touchledger.cli import SCORER_VARIABLES, main
 from touchledger.plans.attribution_run import default_csv_path
 from touchledger.reporting.export import read_export
-from touchledger.sources.schemas import WEIGHTS
+from touchledger.sources.csv_files import write_csv_folder
+from touchledger.sources.folder import SourceFolder
+from touchledger.sources.schemas import INPUT_TABLES, WEIGHTS
 from touchledger.streaming.visitors import OPEN_JOURNEYS
 
 
@@ -28,6 +30,19 @@ def test_run_attributes_a_date_range_and_refresh_restates_its_spend(spark, shop,
     assert read_export(spark, default_csv_path(store)).where("channel_name = 'Direct'").first().cost == 3.0
 
 
+def test_imported_extracts_can_be_backfilled_through_a_scorer(spark, shop, store, tmp_path):
+    extracts = SourceFolder(spark, str(tmp_path / "extracts"), "csv")
+    for table in INPUT_TABLES:
+        write_csv_folder(shop.read(table), extracts.location(table))
+    locations = ["--input", extracts.path, "--format", "csv", "--output", store.root]
+    assert main(["import", *locations], spark) == 0
+
+    scoring = ["--scorer", "engagement", "--max-sessions", "3", "--skip-oversize"]
+    assert main(["backfill", *locations, *scoring, "2023-09-03"], spark) == 0
+    assert_same_rows(store.read(WEIGHTS), [("k1", "e1", 0.4), ("k1", "e2", 0.4), ("k1", "e3", 0.2)])
+    assert read_export(spark, default_csv_path(store)).count() == len(EQUAL_REPORT)
+
+
 def test_the_hosted_scorer_is_the_default_and_is_refused_without_credentials(spark, shop, store, monkeypatch, caplog):
     for name in SCORER_VARIABLES:
         monkeypatch.delenv(name, raising=False)

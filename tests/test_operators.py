@@ -100,6 +100,11 @@ def test_pruning_keeps_every_row_when_the_keys_are_too_many_to_broadcast(skewed,
     assert keyed.prune_to_keys(skewed, wanted, ["key"]).count() == 3000
 
 
+def test_pruning_matches_keys_of_different_widths(skewed):
+    wanted = skewed.where("id < 5").select(F.col("id").cast("int"))
+    assert keyed.prune_to_keys(skewed, wanted, ["id"]).count() == 5
+
+
 def test_the_median_of_an_even_weight_is_the_lower_middle_value(spark):
     rows = spark.createDataFrame(pa.table({"key": [0, 0, 0, 1], "value": [1, 2, 9, 4], "weight": [1, 2, 3, 5]}))
     quantiles = weighted_quantiles(rows, ["key"], "value", "weight", {"median": 0.5, "top": 1.0})

@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import grand_total, total, totals
@@ -117,7 +117,7 @@ def frequent_sets(
 
 def _extend_by_one(sets: DataFrame) -> DataFrame:
     """Add each channel of `rest` to `members` in turn, leaving the channels after it as the new `rest`."""
-    after: Column = F.slice("rest", F.col("place") + 2, F.size("rest"))
+    after = F.slice("rest", F.col("place") + 2, F.size("rest"))
     return (
         sets.select("*", F.posexplode("rest").alias("place", "channel"))
         .groupBy(F.array_append("members", F.col("channel")).alias("members"), after.alias("rest"))

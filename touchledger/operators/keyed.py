@@ -40,5 +40,6 @@ def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Dat
     """
     if wanted.count() > MAX_BROADCAST_KEYS:
         return rows
-    hashes = wanted.select(F.xxhash64(*key).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    # Equal values hash alike only if they have the same type, which the two tables need not agree on.
+    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in key))
+    return rows.join(F.broadcast(wanted.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import credit_totals, total, totals, with_efficiency
@@ -69,7 +69,7 @@ def cohort_payback(sessions: DataFrame, costs: DataFrame, conversions: DataFrame
     A cohort is the users whom one channel first brought in during one Monday-based week. Their later
     sessions count whatever the channel, and so do their orders strictly after that first session.
     """
-    week: Column = F.trunc(utc_day(F.col("at")), "week").alias("week")
+    week = F.trunc(utc_day(F.col("at")), "week").alias("week")
     visits = materialize(
         costed_sessions(validly_timed(timed_sessions(sessions)), costs)
         .groupBy("user_id", week)
