@@ -5,6 +5,7 @@ from __future__ import annotations
 import http.client
 import io
 import json
+import os
 import urllib.error
 import urllib.response
 from dataclasses import replace
@@ -119,6 +120,20 @@ def test_the_key_is_never_sent_in_the_clear():
         HostedScorer("http://scorer.example/score", "key", "shop")
 
 
+def test_a_worker_that_dies_while_scoring_neither_loses_nor_doubles_weights(shop_store, tmp_path):
+    crashed = tmp_path / "crashed"
+
+    def dies_once(payload):
+        if "k2" in payload and not crashed.exists():
+            crashed.touch()
+            os._exit(1)
+        return EQUAL_SCORER(payload)
+
+    attribute(shop_store, EVERYTHING, Scoring(dies_once, ONE_JOURNEY_EACH))
+    assert crashed.exists() and shop_store.read(REPLIES).count() == 2
+    assert_same_rows(shop_store.read(WEIGHTS), EQUAL_WEIGHTS)
+
+
 def test_an_oversize_journey_stops_the_job_before_any_request_unless_set_aside(shop_store):
     scoring = Scoring(EQUAL_SCORER, RequestLimits(sessions=3))
     with pytest.raises(OversizeJourneyError, match=r"k2 \(4\)"):

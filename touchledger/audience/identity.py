@@ -26,3 +26,9 @@ def stitch_ids(sightings: DataFrame) -> DataFrame:
     people = materialize(connected_components(links).toDF("user_id", "person_id"))
     sized = OrderedGroups.of(people, ["person_id"], ["user_id"]).annotate(group_size=OVERALL.count())
     return sized.rows.select("user_id", "person_id", "group_size")
+
+
+def as_people(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Replace each stitched `user_id` by its `person_id`, so that a journey can span changed ids."""
+    joined = salted_join(rows, people.select("user_id", "person_id"), ["user_id"], "left")
+    return joined.withColumn("user_id", F.coalesce("person_id", "user_id")).select(*rows.columns)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.audience import identity, sampling, sketches
+from touchledger.functions.metrics import with_efficiency
+from touchledger.reporting.daily import equal_split_report
+from touchledger.runtime.scratch import materialize
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import INPUT_TABLES, SESSION_FEED, SESSIONS
 from touchledger.sources.store import Store
@@ -16,6 +19,15 @@ def stitch_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.stitch_ids(data.sessions.union(SESSIONS.conform(data.read(SESSION_FEED))))
 
 
+def stitched_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily equal-split report when a journey covers all the ids of its buyer."""
+    data = SourceFolder(spark, data_dir)
+    people = materialize(stitch_user_ids(spark, data_dir))
+    sessions = materialize(identity.as_people(data.sessions, people))
+    conversions = materialize(identity.as_people(data.conversions, people))
+    return with_efficiency(equal_split_report(sessions, data.costs, conversions))
+
+
 def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's estimated distinct users per day, per month and overall, from stored daily sketches."""
     daily = sketches.daily_reach_sketches(SourceFolder(spark, data_dir).sessions)

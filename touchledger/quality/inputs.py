@@ -13,6 +13,9 @@ from touchledger.operators.ordered import OVERALL, OrderedGroups
 from touchledger.reporting.daily import costed_sessions
 from touchledger.runtime.scratch import materialize
 
+# Sessions that agree on these are copies of each other.
+_SAME_VISIT = ("user_id", "event_date", "event_time", "channel_name")
+
 
 def _time_texts(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """`kind`, `id`, `date_text` and `time_text` of every session and conversion."""
@@ -45,7 +48,7 @@ def implausible_times(sessions: DataFrame, conversions: DataFrame, start: str, e
 
 def session_copies(sessions: DataFrame, costs: DataFrame) -> DataFrame:
     """List the sessions that repeat another's user, time and channel, with the smallest id as the one to keep."""
-    alike = OrderedGroups.of(sessions, ["user_id", "event_date", "event_time", "channel_name"], ["session_id"])
+    alike = OrderedGroups.of(sessions, _SAME_VISIT, ["session_id"])
     grouped = alike.annotate(kept_session_id=OVERALL.min("session_id"), group_size=OVERALL.count()).rows
     copies = grouped.where(F.col("session_id") != F.col("kept_session_id"))
     return costed_sessions(copies.select("session_id", "kept_session_id", "group_size"), costs)
@@ -97,3 +100,10 @@ def label_variants(sessions: DataFrame, costs: DataFrame) -> DataFrame:
     most_used = F.min_by("channel_name", F.struct(-F.col("sessions"), "channel_name"))
     main_labels = labels.groupBy("folded").agg(most_used.alias("main_label"))
     return labels.join(main_labels, "folded").select("channel_name", "folded", "main_label", "sessions", "cost")
+
+
+def cleaned_sessions(sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    """Give every session its channel's main label, then keep the smallest id of those that are copies."""
+    main_labels = materialize(label_variants(sessions, costs).select("channel_name", "main_label"))
+    relabelled = sessions.join(main_labels, "channel_name").withColumn("channel_name", F.col("main_label"))
+    return materialize(relabelled.groupBy(*_SAME_VISIT).agg(F.min("session_id").alias("session_id")))

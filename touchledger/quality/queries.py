@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.functions.metrics import with_efficiency
 from touchledger.quality import constraints, coverage, inputs, weights
+from touchledger.reporting.daily import equal_split_report
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import FEEDS
 
@@ -54,6 +56,13 @@ def channel_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.label_variants(data.sessions, data.costs)
 
 
+def cleaned_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily equal-split report as it would be with label variants merged and duplicate sessions left out."""
+    data = SourceFolder(spark, data_dir)
+    sessions = inputs.cleaned_sessions(data.sessions, data.costs)
+    return with_efficiency(equal_split_report(sessions, data.costs, data.conversions))
+
+
 def conversions_without_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversions that no channel can be credited with, and why."""
     data = SourceFolder(spark, data_dir)
