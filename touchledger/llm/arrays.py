@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +91,16 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Re-cut batches that are sorted by `key` into batches of about `rows` rows which never part a key's rows."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        groups = run_offsets(held[key].to_numpy())
+        *complete, last = list(bounded_slices(np.diff(groups), rows)) or [slice(0, 0)]
+        yield from (held[groups[part.start] : groups[part.stop]] for part in complete)
+        held = held[groups[last.start] :]
+    if held:
+        yield held

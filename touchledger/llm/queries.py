@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.llm.decontamination import find_contamination
+from touchledger.llm.kneser_ney import train_trigram_model
+from touchledger.llm.near_duplicates import near_duplicate_groups
+from touchledger.llm.perplexity import filter_by_perplexity
 from touchledger.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from touchledger.llm.repeated_passages import remove_repeated_passages
+from touchledger.llm.secret_examples import planted_examples
+from touchledger.llm.secret_patterns import PATTERNS
+from touchledger.llm.secret_scan import TAGGED, find_secrets, fit_secret_tagger
 from touchledger.llm.tables import read_table
 from touchledger.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -19,6 +26,43 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when all 100-byte strings seen before are removed."""
+    cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+    n_spans, kept = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, kept)
+
+
+def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all documents labelled as good, and its language's threshold."""
+    docs = read_table(spark, sf_dir, "documents")
+    trusted = docs.join(read_table(spark, sf_dir, "labels").where(F.col("quality") == 1), "doc_id", "semi")
+    return filter_by_perplexity(docs, train_trigram_model(trusted))
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets that the fixed patterns find in each document, and those together with the tagger's."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = find_secrets(docs, fit_secret_tagger(planted_examples(docs)))
+
+    def listed(*kinds: str) -> Column:
+        chosen = F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+        return F.transform(chosen, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+
+    return found.select(
+        "doc_id",
+        *(F.size(listed(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        _digest(listed(*PATTERNS)).alias("base_sha256"),
+        F.array_join(listed(*PATTERNS, TAGGED), ",").alias("spans"),
+        F.size(listed(TAGGED)).cast("long").alias("n_tagged"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.75 on five-word shingles."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being toxic, from a model that never saw the labels of a held-out third."""
     docs = read_table(spark, sf_dir, "documents")
