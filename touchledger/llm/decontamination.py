@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import covered, list_array, piece_sums, run_offsets, struct_array, true_runs
 from touchledger.llm.suffix_automaton import WindowMatcher
-from touchledger.llm.tables import PerWorker, batch_function, private_name, whole_text, with_fields
+from touchledger.llm.tables import PerWorker, batch_function, private_name, restored, set_aside, whole_text, with_fields
 from touchledger.llm.text import ALPHANUMERIC, Texts, Words, text_slices
 from touchledger.operators.ordered import EARLIER, OrderedGroups
 from touchledger.runtime.scratch import materialize
@@ -58,10 +58,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_span_words: int = 1
     The result has the columns of `docs`, and a text without such a span, null or not, stays as it is. `options` go to
     `find_contamination`.
     """
-    found = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, **options)
+    found = find_contamination(set_aside(docs), benchmark, **options)
     too_long = F.filter("spans", lambda span: span["n_words"] > max_span_words)
-    cleaned = F.col("row").withField("text", _without_spans(F.col("text"), too_long))
-    return found.where(~F.col("contaminated")).select(cleaned.alias("row")).select("row.*")
+    return restored(found.where(~F.col("contaminated")), _without_spans(F.col("text"), too_long))
 
 
 def _without_spans(text: Column, spans: Column) -> Column:

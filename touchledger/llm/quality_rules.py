@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.decision_list import DecisionList, learn_decision_list
-from touchledger.llm.tables import labelled_sample
+from touchledger.llm.tables import labelled_sample, restored, set_aside
 from touchledger.llm.text_statistics import RATIOS, with_statistics
 
 FEATURES = (*RATIOS, "n_words")
@@ -38,3 +38,8 @@ def apply_quality_rules(
     verdicts = {"base_failed": (F.col("n_words") < min_words) | too_repetitive, "rejected_by": rules.first_match()}
     judged = with_statistics(docs).withColumns(verdicts)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+
+
+def drop_low_quality(docs: DataFrame, rules: DecisionList, **limits: int) -> DataFrame:
+    """Return, unchanged, the rows that `apply_quality_rules` keeps."""
+    return restored(apply_quality_rules(set_aside(docs), rules, **limits).where("kept"))

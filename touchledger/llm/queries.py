@@ -14,8 +14,12 @@ from touchledger.llm.repeated_passages import remove_repeated_passages
 from touchledger.llm.secret_examples import planted_examples
 from touchledger.llm.secret_patterns import PATTERNS
 from touchledger.llm.secret_scan import TAGGED, find_secrets, fit_secret_tagger
-from touchledger.llm.tables import read_table
+from touchledger.llm.sentence_pieces import decode_pieces, encode_pieces
+from touchledger.llm.tables import read_table, whole_text
+from touchledger.llm.token_files import read_token_files, token_manifest, write_token_files
+from touchledger.llm.tokenizing import tokenizer_file
 from touchledger.llm.toxicity import fit_toxicity, score_toxicity
+from touchledger.runtime.scratch import scratch_folder
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,6 +67,13 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
 
 
+def token_file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' token ids to Parquet, and list each one's offset, length and checksum from those files."""
+    path, tokenizer = f"{scratch_folder(spark, 'tokens')}/ids", tokenizer_file("word_bpe_49k.json")
+    write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer, end_id=2, word_by_word=True)
+    return token_manifest(read_token_files(spark, path))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being toxic, from a model that never saw the labels of a held-out third."""
     docs = read_table(spark, sf_dir, "documents")
@@ -71,6 +82,19 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, with a digest of what they decode to and whether that is the text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    both = decode_pieces(encode_pieces(read_table(spark, sf_dir, "documents"), model), model)
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == whole_text()).alias("round_trip"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, and of which items."""
     found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -16,10 +16,11 @@ from touchledger.llm.arrays import covered, offsets_of, struct_array
 from touchledger.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain_model
 from touchledger.llm.secret_features import FEATURE_COUNT, TokenChain
 from touchledger.llm.secret_patterns import ANY_PATTERN, Span, pattern_spans
-from touchledger.llm.tables import text_function, valid_text, with_fields
+from touchledger.llm.tables import restored, set_aside, text_function, valid_text, with_fields
 from touchledger.llm.text import CHARACTER_START, Texts
 
 TAGGED = "tagged"
+MASK = "<SECRET>"
 _CHAIN_TOKENS = 40
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -40,7 +41,7 @@ def fit_secret_tagger(examples: DataFrame, max_examples: int = 5_000, max_chars:
     return fit_chain_model(features, tags, FEATURE_COUNT)
 
 
-def find_secrets(docs: DataFrame, tagger: ChainModel, mask: str = "<SECRET>") -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: ChainModel, mask: str = MASK) -> DataFrame:
     """Add `secrets` and `redacted`, the text with `mask` in place of each secret or group of overlapping ones.
 
     This is a row operator. A secret has a `kind`, a `start` and an exclusive `end` in code points. All that the
@@ -52,6 +53,11 @@ def find_secrets(docs: DataFrame, tagger: ChainModel, mask: str = "<SECRET>") ->
     return found.withColumn("redacted", F.coalesce("redacted", "text"))
 
 
+def redact_secrets(docs: DataFrame, tagger: ChainModel, mask: str = MASK) -> DataFrame:
+    """Return all rows with their own columns, and the redacted text as `text`."""
+    return restored(find_secrets(set_aside(docs), tagger, mask), F.col("redacted"))
+
+
 def _true_tags(chain: TokenChain, spans: pa.ListArray) -> np.ndarray:
     tokens, texts = chain.tokens, chain.tokens.texts
     byte_of = np.append(np.flatnonzero(texts.flags(CHARACTER_START)), len(texts.data))

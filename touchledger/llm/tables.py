@@ -92,6 +92,22 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Return `text` and the whole `row` as a struct, so that working columns cannot replace any of its own."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
+def restored(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
+    """Undo `set_aside`. Where `new_text` differs from the text it replaces it, and `n_chars`, if there is one, follows."""
+    row, columns = F.col("row"), rows.schema["row"].dataType
+    if new_text is not None:
+        rows, row = rows.withColumn("new_text", new_text), row.withField("text", F.col("new_text"))
+        if "n_chars" in columns.names:
+            length = F.length("new_text").cast(columns["n_chars"].dataType)
+            row = row.withField("n_chars", F.when(F.expr("new_text != text"), length).otherwise(F.col("row.n_chars")))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Return `doc_id`, `text` and a 0/1 `label` for at most `max_rows` labelled documents, chosen by a hash of the id.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchledger.llm import text
 from touchledger.llm.arrays import list_array, piece_sums
-from touchledger.llm.tables import labelled_sample, text_function, whole_text
+from touchledger.llm.tables import labelled_sample, restored, set_aside, text_function, whole_text
 from touchledger.llm.text import Texts, Words, byte_class
 from touchledger.runtime.scratch import materialize
 
@@ -117,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     This is a row operator that reads only `text`. A null or empty text is scored with all features at 0.
     """
-    rows = docs.select("text", F.struct("*").alias("row"))
+    rows = set_aside(docs)
     if model.trees:
         rows = _with_features(rows, model.lexicon).withColumn("features", array_to_vector("values"))
         rows = model.calibration.transform(_with_margin(rows, model.trees))
@@ -125,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
         rows = rows.withColumn("score", F.lit(model.base_rate))
     predicted = (F.col("score") >= threshold).cast("int")
     scored = F.col("row").withField("score", F.col("score")).withField("predicted", predicted)
-    return rows.select(scored.alias("row")).select("row.*")
+    return restored(rows.withColumn("row", scored))
 
 
 def _with_margin(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
