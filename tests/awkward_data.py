@@ -14,6 +14,7 @@ from touchledger.sources.schemas import (
     CONVERSIONS,
     COST_FEED,
     COSTS,
+    HOLDOUTS,
     REPLIES,
     SESSION_FEED,
     SESSIONS,
@@ -88,6 +89,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         SESSION_FEED.name: _deliveries(chance, session_feed),
         CONVERSION_FEED.name: _deliveries(chance, conversion_feed),
         COST_FEED.name: _deliveries(chance, cost_feed),
+        HOLDOUTS.name: _assignments(chance),
     }
 
 
@@ -161,3 +163,14 @@ def _deliveries(chance: random.Random, rows: list[tuple]) -> list[tuple]:
     ]
     deliveries += chance.choices(deliveries, k=15) + deliveries[:1] * 30
     return chance.sample(deliveries, len(deliveries))
+
+
+def _assignments(chance: random.Random) -> list[tuple]:
+    bounds = [datetime(2025, 2, 10, 12, tzinfo=timezone.utc) + timedelta(days=days) for days in (0, 14, 28, 40)]
+    tests = [(channel, *bounds[place : place + 3 : 2]) for channel in [*CHANNELS[:3], "Radio"] for place in (0, 1)]
+    listed = [(user, *test, chance.random() < 0.4) for test in tests for user in [SHARED_USER, "stranger", *USERS]]
+    listed += [(*row[:4], chance.random() < 0.5) for row in chance.sample(listed, 40)]
+    listed += [(user, "Video", *bounds[:2], user == "u3") for user in ("u1", "u2", "u3")]
+    listed += [("u1", "Direct", bounds[1], bounds[0], True)]
+    rows = [(number, *(None if chance.random() < 0.01 else cell for cell in row)) for number, row in enumerate(listed)]
+    return rows + chance.choices(rows, k=20)

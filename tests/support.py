@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.catalog import with_shared_relations
 from touchledger.operators.skew import PIECE_ROWS_SETTING
 from touchledger.runtime.files import SharedPath
-from touchledger.sources.schemas import FEEDS, INPUT_TABLES, REPLIES, WEIGHTS, Table
+from touchledger.sources.schemas import FEEDS, HOLDOUTS, INPUT_TABLES, REPLIES, WEIGHTS, Table
 
-ALL_INPUTS = (*INPUT_TABLES, WEIGHTS, REPLIES, *FEEDS)
+ALL_INPUTS = (*INPUT_TABLES, WEIGHTS, REPLIES, HOLDOUTS, *FEEDS)
 
 # With these settings even a few hundred rows take the paths that heavy groups take on a cluster.
 SPLIT_EVERYTHING = {PIECE_ROWS_SETTING: "4"}
@@ -33,6 +33,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
@@ -64,6 +65,15 @@ def conversion(conv_id: str, user: str, when: str, revenue: float = 10.0) -> tup
     return (conv_id, user, *when.split(" "), revenue)
 
 
+def deliveries(spark: SparkSession, feed: Table, rows_by_id: Mapping[int, tuple]) -> DataFrame:
+    return frame(spark, feed, [(delivery_id, datetime(2023, 9, 9), *row) for delivery_id, row in rows_by_id.items()])
+
+
+def rows_written(root: str, table: Table) -> int:
+    """How many rows all of a stored table's files hold, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(root, table.name).glob("*/rows/*.parquet"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -93,16 +93,16 @@ def test_a_long_range_is_exploded_in_pieces(skewed):
     assert "hashpartitioning(key, _start" in plan_of(numbers)
 
 
-def test_pruning_keeps_every_row_when_the_keys_are_too_many_to_broadcast(skewed, monkeypatch):
-    wanted = skewed.where(F.col("id").isin(0, 3))
-    assert keyed.prune_to_keys(skewed, wanted, ["key"]).count() == 1000
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 1)
-    assert keyed.prune_to_keys(skewed, wanted, ["key"]).count() == 3000
+def test_exactly_the_rows_of_the_wanted_keys_are_kept(spark, skewed):
+    one_key_very_often = spark.range(2_500_000).select(F.lit("hot").alias("key"))
+    assert_same_rows(keyed.rows_with_keys(skewed, one_key_very_often, ["key"]), skewed.where("key = 'hot'"))
 
 
-def test_pruning_matches_keys_of_different_widths(skewed):
+def test_wanted_keys_match_across_widths(skewed):
     wanted = skewed.where("id < 5").select(F.col("id").cast("int"))
-    assert keyed.prune_to_keys(skewed, wanted, ["id"]).count() == 5
+    assert keyed.rows_with_keys(skewed, wanted, ["id"]).count() == 5
+    heavy_key = skewed.where("time = 5")
+    assert_same_rows(keyed.rows_with_keys(skewed, heavy_key.select(F.col("time").cast("int")), ["time"]), heavy_key)
 
 
 def test_the_median_of_an_even_weight_is_the_lower_middle_value(spark):

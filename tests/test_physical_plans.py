@@ -35,10 +35,16 @@ def test_journey_sizes_take_one_shuffle_and_read_only_ids_and_times(data):
     assert "struct<session_id:string,user_id:string,event_date:string,event_time:string>" in plan
 
 
-def test_session_credit_takes_one_shuffle_and_joins_only_to_skip_non_buyers(data):
+def test_session_credit_takes_one_shuffle_and_no_join(data):
     plan = plan_of(equal_session_credit(data.sessions, data.conversions))
     assert plan.count("hashpartitioning(") == 1
-    assert re.findall(r"Join type: (\w+)", plan) == ["LeftSemi"]
+    assert "Join" not in plan
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_heavy_users_cost_no_further_scan_of_the_sessions(data):
+    plan = plan_of(equal_session_credit(data.sessions, data.conversions))
+    assert "BroadcastHashJoin" in plan and plan.count("session_sources.parquet") == 1
 
 
 def test_the_report_scans_the_sessions_once(data):
@@ -56,14 +62,24 @@ def test_each_reply_is_parsed_once(data):
     assert plan_of(reply_items(data.replies)).count("parseJson") == 1
 
 
+def one_user(spark, table, count: int, step: int, first: int = 0):
+    second = first + F.col("id") * step
+    day = F.date_from_unix_date((20_000 + second / 86_400).cast("int")).cast("string")
+    time = F.format_string("%02d:%02d:%02d", F.floor(second / 3600) % 24, F.floor(second / 60) % 60, second % 60)
+    rows = spark.range(1, count + 1).select(F.col("id").cast("string"), F.lit("shared"), day, time)
+    return rows.toDF(*table.columns[:4])
+
+
+def test_few_sessions_in_very_many_journeys_are_written_by_many_tasks(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        orders = one_user(spark, CONVERSIONS, 20_000, 1, first=2_000)
+        weights = equal_weights(one_user(spark, SESSIONS, 1_500, 1), orders)
+        by_task = dict(weights.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(by_task.values()) == 30_000_000 and max(by_task.values()) < 3_000_000
+
+
 def test_a_user_with_billions_of_journey_rows_is_reported_without_listing_them(spark):
-    def events(count: int, step: int):
-        second = F.col("id") * step
-        day = F.date_from_unix_date((20_000 + second / 86_400).cast("int")).cast("string")
-        time = F.format_string("%02d:%02d:%02d", F.floor(second / 3600) % 24, F.floor(second / 60) % 60, second % 60)
-        return spark.range(1, count + 1).select(F.col("id").cast("string"), F.lit("shared"), day, time)
-
-    sessions = events(150_000, 1).toDF(*SESSIONS.columns[:4]).withColumn("channel_name", F.lit("A"))
-    conversions = events(50_000, 3).toDF(*CONVERSIONS.columns[:4]).withColumn("revenue", F.lit(2.0))
+    sessions = one_user(spark, SESSIONS, 150_000, 1).withColumn("channel_name", F.lit("A"))
+    conversions = one_user(spark, CONVERSIONS, 50_000, 3).withColumn("revenue", F.lit(2.0))
     report = equal_split_report(sessions, COSTS.empty(spark), conversions)
     assert tuple(report.select(F.sum("ihc"), F.sum("ihc_revenue")).first()) == pytest.approx((50_000, 100_000))

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, frame, interrupted_at
+from tests.support import assert_same_rows, frame, interrupted_at, rows_written
 from touchledger.runtime.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_root
-from touchledger.sources import store as store_module
 from touchledger.sources.schemas import CORE_TABLES, COSTS, REPORT, SESSIONS, WEIGHTS
+from touchledger.sources.store import Store
 
 STORED = [("a", "x", 0.5), ("a", "y", 0.5), ("b", "z", 1.0)]
 
@@ -47,13 +47,29 @@ def test_a_stopped_write_leaves_the_table_as_it_was_and_can_be_repeated(store, w
     assert_same_rows(store.read(WEIGHTS), [("c", "x", 1.0), *([] if write == "replace" else STORED)])
 
 
-def test_many_patches_are_folded_into_a_snapshot(spark, store, weights, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    for session_id in "pqrs":
-        store.upsert(WEIGHTS, weights(("a", session_id, 1.0)))
-    assert len(store.superseded(WEIGHTS)) == 3
-    assert_same_rows(spark.read.parquet(store.compact(WEIGHTS)), [("a", "s", 1.0), ("b", "z", 1.0)])
-    assert all(Path(folder).exists() for folder in store.superseded(WEIGHTS))
+def test_every_upsert_writes_only_its_own_rows_until_the_table_is_compacted(spark, store, weights):
+    for number in range(1, 19):
+        store.upsert(WEIGHTS, weights(("a", f"s{number}", 1.0)))
+        assert rows_written(store.root, WEIGHTS) == len(STORED) + number
+    assert_same_rows(spark.read.parquet(store.compact(WEIGHTS)), [("a", "s18", 1.0), ("b", "z", 1.0)])
+    assert len(store.superseded(WEIGHTS)) == 19 and all(Path(folder).exists() for folder in store.superseded(WEIGHTS))
+
+
+def test_an_inherited_table_is_not_copied_by_an_upsert(spark, shop_store):
+    shop_store.upsert(COSTS, COSTS.empty(spark))
+    assert shop_store.writes(COSTS) == rows_written(shop_store.root, COSTS) == 0
+    shop_store.upsert(COSTS, frame(spark, COSTS, [("e1", 7.0)]))
+    assert rows_written(shop_store.root, COSTS) == 1
+    with pytest.raises(FileNotFoundError, match="input folder"):
+        Store(spark, shop_store.root).read(COSTS)
+
+
+def test_a_store_deletes_only_superseded_folders_that_it_wrote_itself(spark, store, weights):
+    later = Store(spark, store.root)
+    later.upsert(WEIGHTS, weights(("a", "x", 1.0)))
+    later.compact(WEIGHTS)
+    assert [Path(folder).name for folder in later.drop_superseded(WEIGHTS)] == ["000000001"]
+    assert_same_rows(later.read(WEIGHTS), [("a", "x", 1.0), ("b", "z", 1.0)])
 
 
 def test_an_inherited_table_changes_in_the_store_only(spark, shop, shop_store):

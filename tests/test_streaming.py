@@ -9,7 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_same_rows, interrupted_at, rows_of, run_sql, session, settings
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    interrupted_at,
+    rows_of,
+    rows_written,
+    run_sql,
+    session,
+    settings,
+)
 from touchledger.catalog import sql_definition
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import (
@@ -93,3 +102,13 @@ def test_a_running_stream_joins_two_bursts_when_the_session_between_them_comes_l
         assert rows_of(store.read(visitors.BURSTS).select("sessions")) == [(7,)]
     finally:
         query.stop()
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_a_batch_of_one_user_rewrites_only_that_user_s_row(inbox, store):
+    for batch, users in enumerate([range(50), [0] * 200]):
+        visits = [session(f"s{batch}-{n}", f"u{user}", "2025-01-01 10:00:00") for n, user in enumerate(users)]
+        deliver(inbox, SESSIONS, visits)
+        deliver(inbox, CONVERSIONS, [])
+        await_all(visitors.track_open_journeys(inbox, StreamRunner(store)))
+    assert rows_written(store.root, visitors.OPEN_JOURNEYS) == 51

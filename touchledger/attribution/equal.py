@@ -11,14 +11,17 @@ from touchledger.functions.metrics import credit_totals, total, totals
 from touchledger.functions.times import DAY, timed_conversions, timed_sessions
 from touchledger.journeys.build import Journeys
 from touchledger.journeys.mix import channel_mix
-from touchledger.journeys.timeline import Timeline, buyers_sessions, has_journey, is_conversion
+from touchledger.journeys.timeline import Timeline, has_journey, is_conversion
 from touchledger.operators.ordered import EARLIER, LATER
 
 
 def equal_weights(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Return `conv_id`, `session_id` and the unrounded weight `ihc` for every session of every journey."""
-    pairs = Journeys.of(sessions, conversions, ids_only=True).expand()
-    return pairs.select("conv_id", "session_id", (1.0 / F.col("sessions")).alias("ihc"))
+    return split_equally(Journeys.of(sessions, conversions, ids_only=True))
+
+
+def split_equally(journeys: Journeys) -> DataFrame:
+    return journeys.expand().select("conv_id", "session_id", (1.0 / F.col("sessions")).alias("ihc"))
 
 
 def session_weight() -> Column:
@@ -80,7 +83,7 @@ def lookback_credit(sessions: DataFrame, conversions: DataFrame, lookbacks: Sequ
         .withColumn("days_back", F.explode(F.lit(sorted({0, *lookbacks}))))
         .withColumn("at", F.col("at") - F.col("days_back").cast("long") * DAY)
     )
-    visits = timed_sessions(buyers_sessions(sessions, conversions))
+    visits = timed_sessions(sessions)
     mix = channel_mix(Timeline.of_timed(visits, copies), "days_back")
 
     def touches_before(days: int) -> Column:

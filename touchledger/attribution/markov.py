@@ -1,12 +1,11 @@
 """Removal effects in a first-order Markov chain of converting and non-converting paths.
 
-Spark counts the transitions. What remains is a linear system with one unknown per channel.
+The transitions are counted on the timeline. What remains is a linear system with one unknown per channel, which is
+solved by joins and takes up to a row per pair of channels.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +14,13 @@ from touchledger.journeys.timeline import Timeline
 from touchledger.operators.ordered import EARLIER, LATER
 from touchledger.runtime.scratch import materialize
 
-# The dense matrix for this many channels takes 32 MB.
-MAX_DENSE_CHANNELS = 2_000
-
 _CONVERGED = 1e-16
 
 
-def removal_credit(
-    sessions: DataFrame, conversions: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS
-) -> DataFrame:
+def removal_credit(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Divide the converting paths by how far the chance of an order falls without each channel.
 
-    A path is a user's sessions up to the next order or, after the last order, to no order at all. Up to
-    `max_dense_channels` the chain is solved with NumPy, and beyond that with joins.
+    A path is a user's sessions up to the next order or, after the last order, to no order at all.
     """
     counts = materialize(_transition_counts(sessions, conversions))
     states = materialize(
@@ -46,8 +39,7 @@ def removal_credit(
             (F.col("moves") / F.col("visits")).alias("value"),
         )
     )
-    solve = _solve_dense if states.count() <= max_dense_channels else _solve_by_squaring
-    solved = states.join(solve(states, steps), "channel_name")
+    solved = states.join(_solve(states, steps), "channel_name")
 
     # The chain is fitted to whole paths, so it reproduces their share of orders and their visits per channel.
     # Those visits, over the visits that follow from one entry, give the chance of entering the channel at all.
@@ -68,7 +60,7 @@ def removal_credit(
 def _transition_counts(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Count each channel's sessions by what comes next: a channel, an order or nothing."""
     row = F.struct("at", "is_session", "id", "channel_name")
-    timeline = Timeline.of_all_users(sessions, conversions)
+    timeline = Timeline.of(sessions, conversions)
     visits = timeline.annotate(previous=EARLIER.max(row), next=LATER.min(row)).sessions()
     opens_path = ~F.col("previous.is_session").eqNullSafe(True)
     converts = F.col("next.is_session").eqNullSafe(False)
@@ -78,30 +70,11 @@ def _transition_counts(sessions: DataFrame, conversions: DataFrame) -> DataFrame
     )
 
 
-def _solve_dense(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Return, from each channel on, the chance of an order and the expected visits to that same channel."""
-    channels = states.toPandas().set_index("channel_name")
-    links = steps.toPandas()
-    matrix = np.zeros((len(channels), len(channels)))
-    matrix[channels.index.get_indexer(links["source"]), channels.index.get_indexer(links["target"])] = links["value"]
-    exits = (channels["orders"] / channels["visits"]).to_numpy(dtype=float)
-    expected_visits = np.linalg.inv(np.eye(len(channels)) - matrix)
-
-    # Rounding must not leave a trace of a chance on channels from which no order can be reached.
-    can_convert = exits > 0
-    while (newly := ~can_convert & (matrix @ can_convert > 0)).any():
-        can_convert |= newly
-
-    solution = {
-        "channel_name": pa.array(channels.index, pa.string()),
-        "order_chance": np.where(can_convert, expected_visits @ exits, 0.0),
-        "visits_per_entry": expected_visits.diagonal(),
-    }
-    return states.sparkSession.createDataFrame(pa.table(solution))
+def _solve(states: DataFrame, steps: DataFrame) -> DataFrame:
+    """Return, from each channel on, the chance of an order and the expected visits to that same channel.
 
-
-def _solve_by_squaring(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Like `_solve_dense`, summing the powers of the sparse matrix Q as (I + Q)(I + Q^2)(I + Q^4)..."""
+    The powers of the sparse matrix Q of steps are summed as (I + Q)(I + Q^2)(I + Q^4)...
+    """
     channel = F.col("channel_name")
     visits = states.select(channel.alias("source"), channel.alias("target"), F.lit(1.0).alias("value"))
     power = materialize(steps)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.components import connected_components
-from touchledger.operators.keyed import prune_to_keys
 from touchledger.operators.ordered import OVERALL, OrderedGroups
 from touchledger.operators.skew import salted_join
 from touchledger.runtime.scratch import materialize
@@ -21,8 +20,7 @@ def stitch_ids(sightings: DataFrame) -> DataFrame:
     seen = sightings.select("session_id", "user_id").dropna()
     ends = seen.groupBy("session_id").agg(F.min("user_id").alias("anchor"), F.max("user_id").alias("largest"))
     moved = materialize(ends.where(F.col("anchor") != F.col("largest")).drop("largest"))
-    candidates = materialize(prune_to_keys(seen, moved, ["session_id"]).distinct())
-    links = salted_join(candidates, moved, ["session_id"]).select("user_id", "anchor")
+    links = salted_join(seen, moved, ["session_id"]).select("user_id", "anchor")
     people = materialize(connected_components(links).toDF("user_id", "person_id"))
     sized = OrderedGroups.of(people, ["person_id"], ["user_id"]).annotate(group_size=OVERALL.count())
     return sized.rows.select("user_id", "person_id", "group_size")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.journeys.timeline import Timeline, is_conversion, is_session, last_touch
-from touchledger.operators.skew import HeavyGroups, salted_join
+from touchledger.operators.skew import HeavyGroups, partition_count, salted_join
 from touchledger.runtime.scratch import materialize
 
 ENGAGEMENT_FLAGS = ("holder_engagement", "closer_engagement", "impression_interaction")
@@ -68,20 +68,19 @@ class Journeys:
     def expand(self, summaries: DataFrame | None = None) -> DataFrame:
         """Join the given summaries, or all, to their steps.
 
-        The join is on user and chunk of steps, so a huge journey is written by many tasks and a
-        conversion meets no chunk beyond its journey. Users with very many conversions are salted too.
+        The join is on user and chunk of steps, so a huge journey is written by many tasks and a conversion
+        meets no chunk beyond its journey. A chunk that very many conversions meet is salted too. Both the salts
+        and the number of tasks follow from the size of the output, which may dwarf that of the inputs.
         """
         summaries = self.summaries if summaries is None else summaries
-        wanted = summaries.withColumn("chunk", F.explode(F.sequence(F.lit(0), self._chunk("sessions"))))
-        steps = self.steps.withColumn("chunk", self._chunk("step_no"))
-        heavy_buyers = self.heavy_users.within(self.summaries, ["user_id"])
-        # Small inputs can still make a huge output, so the join must shuffle even where it could broadcast.
-        pairs = salted_join(wanted, steps.hint("merge"), ["user_id", "chunk"], heavy=heavy_buyers)
+        size, key = 1 + self.heavy_users.piece_rows // _CHUNKS_PER_PIECE, ["user_id", "chunk"]
+        wanted = summaries.withColumn("chunk", F.expr(f"explode(sequence(0, (sessions - 1) DIV {size}))"))
+        steps = self.steps.withColumn("chunk", F.expr(f"(step_no - 1) DIV {size}"))
+        heavy, output = HeavyGroups.weigh(wanted, key, F.expr(f"least(sessions - chunk * {size}, {size})"))
+        tasks = min(partition_count(steps), 1 + output.weight // heavy.piece_rows)
+        pairs = salted_join(wanted, steps, key, heavy=heavy, partitions=tasks)
         return pairs.where(F.col("step_no") <= F.col("sessions")).drop("chunk")
 
-    def _chunk(self, step: str) -> Column:
-        return F.floor((F.col(step) - 1) / (1 + self.heavy_users.piece_rows // _CHUNKS_PER_PIECE))
-
 
 def scorer_rows(pairs: DataFrame, *keep: str) -> DataFrame:
     """Put expanded journeys into a scorer's vocabulary, followed by `step_no` and the columns in `keep`.

@@ -15,16 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import timed_conversions, timed_sessions, validly_timed
-from touchledger.operators.keyed import prune_to_keys
 from touchledger.operators.ordered import EARLIER, OVERALL, Measure, OrderedGroups
 from touchledger.operators.skew import HeavyGroups
 
 
-def buyers_sessions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Skip the sessions of users without a conversion, who are most users, where that takes no shuffle."""
-    return prune_to_keys(sessions, conversions, ["user_id"])
-
-
 def is_session() -> Column:
     return F.col("is_session")
 
@@ -61,11 +55,6 @@ class Timeline:
 
     @classmethod
     def of(cls, sessions: DataFrame, conversions: DataFrame) -> Timeline:
-        """The timelines of the users who have a conversion, which are all that journeys need. Others may be missing."""
-        return cls.of_all_users(buyers_sessions(sessions, conversions), conversions)
-
-    @classmethod
-    def of_all_users(cls, sessions: DataFrame, conversions: DataFrame) -> Timeline:
         return cls.of_timed(timed_sessions(sessions), timed_conversions(conversions))
 
     @classmethod
@@ -85,7 +74,7 @@ class Timeline:
         rows = touches.unionByName(orders, allowMissingColumns=True)
         # Looking for heavy users before the time filter spares that pass from parsing any time.
         heavy = derived_from.heavy.within(rows, by) if derived_from else HeavyGroups.find(rows, by)
-        return cls(OrderedGroups.of(validly_timed(rows), by, ["at", "is_session", "id"], heavy))
+        return cls(OrderedGroups.of(validly_timed(rows), by, ["at", "is_session", "id"], heavy, copy_heavy=True))
 
     @property
     def rows(self) -> DataFrame:

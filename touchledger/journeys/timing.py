@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.times import timed_sessions, validly_timed
 from touchledger.journeys.mix import channel_mix
-from touchledger.journeys.timeline import Timeline, buyers_sessions
+from touchledger.journeys.timeline import Timeline
 from touchledger.operators.ordered import EARLIER, OVERALL, OrderedGroups, with_row_number
 from touchledger.operators.quantiles import weighted_quantiles
 from touchledger.operators.skew import HeavyGroups, join_exploded
@@ -65,7 +65,7 @@ def conversion_lag_quantiles(sessions: DataFrame, conversions: DataFrame, rank_e
     wanted = standing.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("touches") - 1, stride))).select(
         *visitor, (middle + 1).alias("touch_no"), "at", (F.col("orders") * session_weight).alias("weight")
     )
-    visits = validly_timed(timed_sessions(buyers_sessions(sessions, conversions)))
+    visits = validly_timed(timed_sessions(sessions))
     numbered = with_row_number(visits, "touch_no", ["at", "session_id"], by=visitor)
     touches = numbered.select(*visitor, "touch_no", F.col("at").alias("touch_at"))
     lags = join_exploded(wanted, touches, [*visitor, "touch_no"]).withColumn("lag", F.col("at") - F.col("touch_at"))

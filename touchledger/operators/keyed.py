@@ -1,4 +1,4 @@
-"""Operators on keyed rows: newest versions, replacement by key, and pruning by a small set of keys."""
+"""Operators on keyed rows: newest versions, replacement by key, and restriction to some keys."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.skew import salted_join
 
-# Key hashes take eight bytes each, so this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def newest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Keep the row with the highest `version` for each key, in a table or a stream.
@@ -33,13 +30,8 @@ def retained_rows(stored: DataFrame, keys: DataFrame, unique: bool = False) -> D
     return join(stored, keys, keys.columns, "left_anti").select(*stored.columns)
 
 
-def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Discard, before any shuffle, rows whose key does not occur in `wanted`.
-
-    This only saves work. Other rows may remain, and all do if `wanted` is too large to broadcast.
-    """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    # Equal values hash alike only if they have the same type, which the two tables need not agree on.
-    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in key))
-    return rows.join(F.broadcast(wanted.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep exactly the rows whose key occurs in `wanted`, however often it does so in either table."""
+    # Heavy keys are known by their hash, which is the same on both sides only if the types are.
+    keys = touched_keys(wanted, key).to(rows.select(*key).schema.toNullable())
+    return salted_join(rows, keys, key, "left_semi").select(*rows.columns)

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from touchledger.functions.metrics import or_zero
 from touchledger.operators.skew import HeavyGroups, group_hash, sample_for_pieces
+from touchledger.runtime.scratch import materialize
 
 SLICE = "_slice"
 
@@ -77,51 +78,68 @@ class OrderedGroups:
     """
 
     sliced: DataFrame
+    heavy_rows: DataFrame | None
     order: tuple[str, ...]
     heavy: HeavyGroups
 
     @classmethod
     def of(
-        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], heavy: HeavyGroups | None = None
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        heavy: HeavyGroups | None = None,
+        copy_heavy: bool = False,
     ) -> Self:
         """Group `rows` on the non-null columns `by`, or as one group if there are none.
 
-        Rows that tie on all of `order` stay in one slice, in no fixed order. `rows` is read up to four times,
-        though shuffled only once, so materialize it first if it is costly to compute.
+        Rows that tie on all of `order` stay in one slice, in no fixed order. `rows` is shuffled only once, but its
+        heavy groups are read again for the cuts and for each `annotate`. With `copy_heavy` they are written out
+        once for that, which pays unless `rows` is a small, materialized table.
         """
         heavy = heavy or HeavyGroups.find(rows, by)
-        sliced = _slice(rows, order, heavy) if heavy.pieces or not by else rows.withColumn(SLICE, F.lit(0))
-        return cls(sliced, tuple(order), heavy)
+        if not heavy.pieces:
+            sliced = rows.withColumn(SLICE, F.lit(0)) if by else _slice(rows, order, heavy, [])
+            return cls(sliced, None, tuple(order), heavy)
+        heavy_rows = rows.where(heavy.holds_row())
+        heavy_rows = materialize(heavy_rows) if copy_heavy else heavy_rows
+        cuts = _cuts(heavy_rows, order, heavy)
+        return cls(_slice(rows, order, heavy, cuts), _slice(heavy_rows, order, heavy, cuts), tuple(order), heavy)
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(SLICE)
 
     def where(self, condition: Column) -> Self:
-        return replace(self, sliced=self.sliced.where(condition))
+        return self._changed(lambda rows: rows.where(condition))
 
     def annotate(self, **measures: Measure) -> Self:
         """Add a column for each measure. Chained calls share one shuffle."""
         within = [*self.heavy.by, SLICE]
         windows = {reach: reach.window(within, self.order) for reach in {m.reach for m in measures.values()}}
-        rows = self.sliced
-        parts = {name: [m.aggregate(m.value).over(windows[m.reach])] for name, m in measures.items()}
-        if self.heavy.pieces:
+        own = {name: m.aggregate(m.value).over(windows[m.reach]) for name, m in measures.items()}
+        if self.heavy_rows is None:
+            return self._changed(lambda rows: rows.withColumns({n: m.combine([own[n]]) for n, m in measures.items()}))
+
+        # The broadcast has one row per slice of a heavy group, which MAX_PIECES bounds.
+        carry = F.broadcast(self._carry(measures))
+        columns = {name: m.combine([own[name], F.col(_carried(name))]) for name, m in measures.items()}
+
+        def annotated(rows: DataFrame) -> DataFrame:
             # Without the explicit shuffle, input partitioned by group alone would be used as it is.
-            # The broadcast has one row per slice of a heavy group, which MAX_PIECES bounds.
-            rows = rows.repartition(*within).join(F.broadcast(self._carry(measures)), within, "left")
-            parts = {name: [*own, F.col(_carried(name))] for name, own in parts.items()}
-        columns = {name: m.combine(parts[name]) for name, m in measures.items()}
-        return replace(self, sliced=rows.withColumns(columns).drop(*map(_carried, measures)))
+            joined = rows.repartition(*within).join(carry, within, "left")
+            return joined.withColumns(columns).drop(*map(_carried, measures))
+
+        return self._changed(annotated)
+
+    def _changed(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        heavy_rows = None if self.heavy_rows is None else change(self.heavy_rows)
+        return replace(self, sliced=change(self.sliced), heavy_rows=heavy_rows)
 
     def _carry(self, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a heavy group, the measures over the other slices within their reach."""
         by = self.heavy.by
-        slices = (
-            self.sliced.where(self.heavy.holds_row())
-            .groupBy(*by, SLICE)
-            .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-        )
+        slices = self.heavy_rows.groupBy(*by, SLICE).agg(*(m.aggregate(m.value).alias(n) for n, m in measures.items()))
         carried = []
         for name, m in measures.items():
             before, after = (m.aggregate(name).over(side.window(by, [SLICE])) for side in (EARLIER, LATER))
@@ -134,15 +152,20 @@ def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _slice(rows: DataFrame, order: Sequence[str], heavy: HeavyGroups) -> DataFrame:
-    """Add a slice number that never falls along a group's order and rises about once per piece."""
-    position = F.struct(group_hash(heavy.by).alias("_group"), *order)
-    cuts = []
-    if heavy.pieces:
-        sample, per_piece = sample_for_pieces(rows.where(heavy.holds_row()), heavy.piece_rows)
-        evenly_spaced = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % per_piece == 0)
-        cuts = json.loads(sample.agg(F.to_json(evenly_spaced)).first()[0])
+def _position(order: Sequence[str], heavy: HeavyGroups) -> Column:
+    return F.struct(group_hash(heavy.by).alias("_group"), *order)
 
+
+def _cuts(heavy_rows: DataFrame, order: Sequence[str], heavy: HeavyGroups) -> list:
+    """Positions that lie about a piece apart, in rising order, as JSON values."""
+    sample, per_piece = sample_for_pieces(heavy_rows, heavy.piece_rows)
+    positions = F.sort_array(F.collect_list(_position(order, heavy)))
+    return json.loads(sample.agg(F.to_json(F.filter(positions, lambda _, i: (i + 1) % per_piece == 0))).first()[0])
+
+
+def _slice(rows: DataFrame, order: Sequence[str], heavy: HeavyGroups, cuts: list) -> DataFrame:
+    """Add a slice number that never falls along a group's order and rises about once per piece."""
+    position = _position(order, heavy)
     # The cuts become literals, so every task and every retry slices alike. A row's slice is the number of cuts
     # before it. Bisection finds one binary digit of it per projection, which unlike a lambda compiles to plain code.
     kind = rows.select(position).schema[0].dataType.toNullable()

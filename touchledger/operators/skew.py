@@ -13,7 +13,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 PIECE_ROWS_SETTING = "spark.touchledger.minPieceRows"
@@ -35,6 +35,19 @@ def _hash_sql(by: Sequence[str]) -> str:
     return f"xxhash64(`{'`, `'.join(by)}`)" if by else "0L"
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+
+
+def _piece_limits(rows: DataFrame) -> tuple[int, int]:
+    """The fewest rows that are worth a piece, and the most pieces to make."""
+    smallest_piece = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    return smallest_piece, min(MAX_PIECES, PIECES_PER_PARTITION * partition_count(rows))
+
+
 def sample_for_pieces(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, int]:
     """Return a thin sample of `rows`, and how many of its rows stand for one piece."""
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
@@ -56,17 +69,28 @@ class HeavyGroups:
     @classmethod
     def find(cls, rows: DataFrame, by: Sequence[str]) -> HeavyGroups:
         """Estimate the group sizes of `rows` in one pass over the `by` columns."""
-        settings = rows.sparkSession.conf
-        smallest_piece = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        adaptive_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        partitions = int(adaptive_partitions or settings.get("spark.sql.shuffle.partitions"))
-        budget = min(MAX_PIECES, PIECES_PER_PARTITION * partitions)
-
+        smallest_piece, budget = _piece_limits(rows)
         sample, per_piece = sample_for_pieces(rows, smallest_piece)
         counts = sample.groupBy(group_hash(by).alias("group")).count()
         largest = counts.where(F.col("count") >= 2 * per_piece).orderBy(F.desc("count")).limit(budget)
         sizes = {group: count * smallest_piece / per_piece for group, count in largest.collect()}
+        return cls._of_sizes(by, sizes, smallest_piece, budget)
 
+    @classmethod
+    def weigh(cls, rows: DataFrame, by: Sequence[str], weight: Column, *others: Column) -> tuple[HeavyGroups, Row]:
+        """Find the heavy groups where each row stands for `weight` rows, which no sample of the rows would show.
+
+        The same pass gives the whole table's `weight` and `others`, which are further aggregates.
+        """
+        smallest_piece, budget = _piece_limits(rows)
+        sums = rows.withColumn("group", group_hash(by)).rollup("group").agg(F.sum(weight).alias("weight"), *others)
+        largest = sums.where(F.isnull("group") | (F.col("weight") >= 2 * smallest_piece))
+        found = largest.orderBy(F.desc("weight"), "group").limit(1 + budget).collect()
+        overall, *groups = found or [Row(**dict.fromkeys(sums.columns, 0))]
+        return cls._of_sizes(by, {row.group: row.weight for row in groups}, smallest_piece, budget), overall
+
+    @classmethod
+    def _of_sizes(cls, by: Sequence[str], sizes: Mapping[int, float], smallest_piece: int, budget: int) -> HeavyGroups:
         piece_rows = max(smallest_piece, math.ceil(sum(sizes.values()) / budget))
         pieces = {group: math.ceil(size / piece_rows) for group, size in sizes.items() if size > piece_rows}
         return cls(tuple(by), pieces, piece_rows)
@@ -94,22 +118,25 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     heavy: HeavyGroups | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Equi-join that scatters the heavy groups of `rows` and copies their `lookup` rows to each piece.
 
     Finding those groups reads `rows` once more, so where `rows` is costly to compute, pass `heavy` as
     found on a table with the same skew. It may group by fewer columns than `on`. The salt is a hash of
-    the whole row, so that a retried task sends every row to the same place.
+    the whole row, so that a retried task sends every row to the same place. Give `partitions` where the
+    output is much larger than the inputs, whose small partitions Spark would otherwise merge.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted: it would return the copied lookup rows.")
     heavy = heavy or HeavyGroups.find(rows, on)
-    if not heavy.pieces:
-        return rows.join(lookup, list(on), how)
-    pieces = heavy.piece_count()
-    scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), pieces).cast("int"))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return scattered.join(copied, [*on, _SALT], how).drop(_SALT)
+    if heavy.pieces:
+        pieces, on = heavy.piece_count(), [*on, _SALT]
+        rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), pieces).cast("int"))
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if partitions:
+        rows, lookup = rows.repartition(partitions, *on), lookup.repartition(partitions, *on).hint("merge")
+    return rows.join(lookup, list(on), how).drop(_SALT)
 
 
 def join_exploded(exploded: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -32,20 +32,38 @@ class SharedPath:
         self._system.create(self._path, False).close()
 
     def copy_to(self, target: str) -> None:
-        """Write this file's content to `target`, creating parent folders and overwriting an earlier file."""
-        destination = SharedPath(self._spark, target)
-        source = self._system.open(self._path)
-        sink = destination._system.create(destination._path, True)
+        """Put this file's content at `target`. It is written beside it first, so an earlier file stays whole."""
+        draft = SharedPath(self._spark, f"{target}.{uuid.uuid4().hex}.partial")
+        source, sink = self._system.open(self._path), draft._system.create(draft._path, False)
         self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, sink, self._settings, True)
+        draft.rename_to(target)
+
+    def rename_to(self, target: str) -> None:
+        """Give this file or folder another name on its file system, in place of any file of that name."""
+        destination = self._hadoop.Path(target)
+        if self._system.isDirectory(destination):
+            raise IsADirectoryError(target)
+        # A plain rename replaces a file on a local disk, but is refused on HDFS and object stores.
+        if not self._system.rename(self._path, destination):
+            options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+            context.rename(self._path, destination, options)
 
 
 class NewFolder(SharedPath):
-    """A folder that is created here under a unique name: the only kind of path that can be removed."""
+    """A folder that is created here: the only kind of path that can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
         self._system.mkdirs(self._path)
 
+    @classmethod
+    def under(cls, spark: SparkSession, parent: str, label: str) -> NewFolder:
+        return cls(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

@@ -36,7 +36,7 @@ def _local_root() -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new folder that lasts until the enclosing `scratch_scope` or else the application ends."""
     scope = _scope_folder.get()
-    folder = NewFolder(spark, scope or shared_root(spark), label)
+    folder = NewFolder.under(spark, scope or shared_root(spark), label)
     if scope is None:
         folder.remove_on_exit()
     return folder.path
@@ -45,7 +45,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch folders made inside the block. DataFrames over them must not be used after it."""
-    folder = NewFolder(spark, shared_root(spark), "scope")
+    folder = NewFolder.under(spark, shared_root(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
         yield

@@ -6,7 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# With this setting, as in most JSON readers, the last of two members with the same name counts.
+REPEATED_JSON_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
+    REPEATED_JSON_NAMES: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,11 +28,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def accept_repeated_json_names(spark: SparkSession) -> SparkSession:
+    """Set up a session that was built elsewhere for reading scorer replies, unless its owner has chosen otherwise."""
+    if spark.conf.get(REPEATED_JSON_NAMES, None) is None:
+        spark.conf.set(REPEATED_JSON_NAMES, "true")
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the default settings, overridden by `settings`.
 
-    Leave `master` out under spark-submit. No result depends on these settings, so any other session
-    works too.
+    Leave `master` out under spark-submit. Any other session works too, after `accept_repeated_json_names`
+    if it is to read scorer replies.
     """
     builder = SparkSession.builder.appName("touchledger").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -68,6 +68,12 @@ class Feed(Table):
         types = {**self.types, "rejected_for": "string"}
         return Table(f"{self.name}_quarantine", types, self.key, tuple(self.target.columns))
 
+    @property
+    def applied(self) -> Table:
+        """The highest delivery that has been merged for each key of the target."""
+        types = {name: self.types[name] for name in (*self.target.key, "delivery_id")}
+        return Table(f"{self.name}_applied", types, self.target.key)
+
 
 SESSIONS = Table(
     "session_sources",
@@ -137,6 +143,20 @@ REPLIES = Table(
     optional=("http_status", "body"),
 )
 
+# Who was kept from a channel, or free to meet it, during a holdout test. The start is inclusive and the end exclusive.
+HOLDOUTS = Table(
+    "holdout_assignments",
+    {
+        "assignment_id": "bigint",
+        "user_id": "string",
+        "channel_name": "string",
+        "starts_at": "timestamp",
+        "ends_at": "timestamp",
+        "withheld": "boolean",
+    },
+    key=("assignment_id",),
+)
+
 SESSION_FEED = Feed.of("session_feed", SESSIONS)
 CONVERSION_FEED = Feed.of("conversion_feed", CONVERSIONS)
 COST_FEED = Feed.of("cost_feed", COSTS)

@@ -8,13 +8,15 @@ numbered folder and counts only once an empty marker file appears beside it:
     <root>/<table>/000003/rows/       000003.patch      rows that replace all earlier rows
     <root>/<table>/000003/keys/                         of these keys
 
-A table has one writer at a time. Nothing is deleted; `Store.superseded` lists what a retention job may clear.
+A write costs only the rows that it changes, and a read pays one join for all patches together, until `compact`
+folds them into a snapshot. A table has one writer at a time. A store object deletes nothing that it did not write
+itself; `superseded` lists what a retention job may clear.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,16 +25,13 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.keyed import retained_rows, touched_keys
 from touchledger.operators.skew import salted_join
-from touchledger.runtime.files import SharedPath
-from touchledger.runtime.scratch import materialize, scratch_folder
+from touchledger.runtime.files import NewFolder, SharedPath
+from touchledger.runtime.scratch import scratch_folder
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import INPUT_TABLES, Table
 
 SNAPSHOT, APPEND, PATCH = "snapshot", "append", "patch"
 
-# After this many patches, the next one is folded into a snapshot so that reads stay cheap.
-MAX_PATCHES = 16
-
 
 class _Write(NamedTuple):
     folder: str
@@ -51,6 +50,7 @@ class Store:
     root: str
     source: SourceFolder | None = None
     inherited: tuple[Table, ...] = INPUT_TABLES
+    _own_folders: dict[str, NewFolder] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -74,13 +74,26 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """Return the table as it is now, empty if it does not exist. Later writes do not affect the result."""
         writes = self._live_writes(table)
-        if any(write.kind == PATCH for write in writes):
-            return self._read_patched(table, writes)
-        parts = [self._scan(table.schema(), *(f"{write.folder}/rows" for write in writes))] if writes else []
-        if not _starts_with_snapshot(writes) and self._in_source(table):
-            parts.append(self.source.read(table))
+        parts = [] if _starts_with_snapshot(writes) or not self._in_source(table) else [self.source.read(table)]
+        patches = [write for write in writes if write.kind == PATCH]
+        if patches:
+            if not parts and writes[0].kind == PATCH:
+                raise FileNotFoundError(f"The store has only changes to {table.name}; open it with its input folder.")
+            last = writes.index(patches[-1])
+            parts, writes = [self._unpatched(table, parts, writes[:last], patches)], writes[last:]
+        if writes:
+            parts.append(self._scan(table.schema(), "rows", writes))
         return reduce(DataFrame.union, parts) if parts else table.empty(self.spark)
 
+    def writes(self, table: Table) -> int:
+        """How many writes the table consists of."""
+        return len(self._live_writes(table))
+
+    def appended_after(self, table: Table, writes: int) -> DataFrame:
+        """Return the rows that have been appended since the table consisted of that many `writes`."""
+        later = self._live_writes(table)[writes:]
+        return self._scan(table.schema(), "rows", later) if later else table.empty(self.spark)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._write(table, SNAPSHOT, rows)
@@ -93,16 +106,10 @@ class Store:
         """Replace all stored rows of `keys` with `rows`, and return those as stored.
 
         `keys` holds the table's replacement key and defaults to the values in `rows`. If given, it must
-        cover them; a key without new rows disappears. Repeating an upsert changes nothing.
+        cover them; a key without new rows disappears. Repeating an upsert changes nothing, and one
+        without any key leaves no trace in an existing table.
         """
-        writes = self._live_writes(table)
-        if not self.has(table) or (len(writes) <= 1 and self.read(table).isEmpty()):
-            return self.replace(table, rows)
-        if _starts_with_snapshot(writes) and len(writes) <= MAX_PATCHES:
-            return self._write(table, PATCH, rows, keys)
-        rows = materialize(table.conform(rows))
-        self.replace(table, self.preview(table, rows, keys))
-        return rows
+        return self._write(table, PATCH, rows, keys) if self.has(table) else self.replace(table, rows)
 
     def preview(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Return the table as it would be after `upsert`, without writing anything."""
@@ -110,9 +117,9 @@ class Store:
         return retained.union(table.conform(rows))
 
     def compact(self, table: Table) -> str:
-        """Return one plain Parquet folder with the whole table, for other tools to read."""
+        """Return one plain Parquet folder with the whole table. Patches are folded into it in key order."""
         if [write.kind for write in self._live_writes(table)] != [SNAPSHOT]:
-            self.replace(table, self.read(table))
+            self.replace(table, self.read(table).orderBy(*table.key))
         return f"{self._live_writes(table)[0].folder}/rows"
 
     def superseded(self, table: Table) -> list[str]:
@@ -121,27 +128,37 @@ class Store:
         folders = [f"{self._home(table)}/{name}" for name in self._names(table) if name.isdigit()]
         return [folder for folder in folders if live and folder < live[0].folder]
 
+    def drop_superseded(self, table: Table) -> list[str]:
+        """Delete the superseded folders that this object wrote, and return the others."""
+        for folder in self._own_folders.keys() & set(self.superseded(table)):
+            self._own_folders.pop(folder).remove()
+        return self.superseded(table)
+
     def _write(self, table: Table, kind: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         number = 1 + max((int(name) for name in self._names(table) if name.isdigit()), default=0)
-        folder = f"{self._home(table)}/{number:09d}"
-        table.conform(rows).write.parquet(f"{folder}/rows")
-        stored = self._scan(table.schema(), f"{folder}/rows")
+        write = _Write(f"{self._home(table)}/{number:09d}", kind)
+        self._own_folders[write.folder] = NewFolder(self.spark, write.folder)
+        table.conform(rows).write.parquet(f"{write.folder}/rows")
+        stored = self._scan(table.schema(), "rows", [write])
         if kind == PATCH:
-            _replaced_keys(table, stored, keys).write.parquet(f"{folder}/keys")
-        SharedPath(self.spark, f"{folder}.{kind}").make_marker()
+            if (stored if keys is None else keys).isEmpty():
+                self._own_folders.pop(write.folder).remove()
+                return table.empty(self.spark)
+            _replaced_keys(table, stored, keys).write.parquet(f"{write.folder}/keys")
+        SharedPath(self.spark, f"{write.folder}.{kind}").make_marker()
         return stored
 
-    def _read_patched(self, table: Table, writes: list[_Write]) -> DataFrame:
-        """Keep each row unless a later patch names its key."""
+    def _unpatched(
+        self, table: Table, inherited: list[DataFrame], writes: list[_Write], patches: list[_Write]
+    ) -> DataFrame:
+        """Keep each inherited or written row unless a later patch names its key."""
         key = table.replacement_key
-        parts, patches = [], []
-        for place, write in enumerate(writes):
-            parts.append(self._scan(table.schema(), f"{write.folder}/rows").withColumn("_written", F.lit(place)))
-            if write.kind == PATCH:
-                keys = self._scan(table.schema(*key), f"{write.folder}/keys")
-                patches.append(keys.withColumn("_patch", F.lit(place)))
+        number = F.element_at(F.split("_metadata.file_path", "/"), -3).cast("int")
+        parts = [rows.withColumn("_written", F.lit(0)) for rows in inherited]
+        if writes:
+            parts.append(self._scan(table.schema(), "rows", writes).withColumn("_written", number))
         rows = reduce(DataFrame.union, parts)
-        latest = reduce(DataFrame.union, patches).groupBy(*key).agg(F.max("_patch").alias("_patch"))
+        latest = self._scan(table.schema(*key), "keys", patches).groupBy(*key).agg(F.max(number).alias("_patch"))
         joined = salted_join(rows, latest, key, "left") if table.replaced_by else rows.join(latest, key, "left")
         return joined.where(F.col("_patch").isNull() | (F.col("_written") >= F.col("_patch"))).select(*table.columns)
 
@@ -165,8 +182,8 @@ class Store:
     def _in_source(self, table: Table) -> bool:
         return self.source is not None and table in self.inherited and self.source.has(table)
 
-    def _scan(self, schema: str, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _scan(self, schema: str, part: str, writes: Iterable[_Write]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{write.folder}/{part}" for write in writes))
 
 
 def _replaced_keys(table: Table, rows: DataFrame, keys: DataFrame | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchledger.attribution.equal import equal_session_credit, equal_weights
-from touchledger.operators.keyed import newest_versions, prune_to_keys
+from touchledger.operators.keyed import newest_versions, rows_with_keys
 from touchledger.quality.constraints import complete_rows
 from touchledger.reporting.daily import channel_days, costed_sessions, sessions_on, sum_by_day, with_credit
 from touchledger.runtime.scratch import materialize
@@ -90,7 +90,8 @@ def attribute_orders(source: SourceFolder, runner: StreamRunner) -> list[Streami
     orders = newest_versions(deliveries.select("delivery_id", *CONVERSIONS.columns), ["conv_id"], "delivery_id")
 
     def update(changed: DataFrame) -> None:
-        runner.store.upsert(WEIGHTS, equal_weights(source.sessions, changed), keys=changed)
+        histories = rows_with_keys(source.sessions, changed, ["user_id"])
+        runner.store.upsert(WEIGHTS, equal_weights(materialize(histories), changed), keys=changed)
 
     return [runner.for_each_batch(WEIGHTS.name, orders, update)]
 
@@ -115,8 +116,8 @@ def _update_report(store: Store, batch: DataFrame) -> None:
     sessions, costs, conversions = map(store.read, INPUT_TABLES)
 
     users = new_sessions.select("user_id").union(new_conversions.select("user_id"))
-    their_orders = prune_to_keys(conversions, users, ["user_id"])
-    credited = store.upsert(SESSION_CREDIT, equal_session_credit(sessions, their_orders))
+    theirs = (partial(materialize, rows_with_keys(rows, users, ["user_id"])) for rows in (sessions, conversions))
+    credited = store.upsert(SESSION_CREDIT, equal_session_credit(*concurrently(store.spark, theirs)))
 
     touched = reduce(DataFrame.union, (rows.select("session_id") for rows in (credited, new_sessions, new_costs)))
     days = materialize(channel_days(sessions.join(touched, "session_id", "left_semi")))

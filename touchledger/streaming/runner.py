@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchledger.runtime.scratch import materialize, scratch_scope
-from touchledger.runtime.session import is_local
 from touchledger.sources.schemas import Table
 from touchledger.sources.store import Store
 
@@ -63,14 +62,10 @@ class StreamRunner:
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream takes a copy of them when it starts."""
-    defaults = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, defaults[name])
+            spark.conf.set(name, STATE_SETTINGS[name])
         try:
             yield
         finally:

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from touchledger.functions.metrics import or_zero, totals
 from touchledger.functions.times import timed_conversions, timed_sessions, validly_timed
 from touchledger.journeys.timeline import is_conversion, is_session
-from touchledger.operators.keyed import prune_to_keys
+from touchledger.operators.keyed import rows_with_keys
 from touchledger.operators.ordered import EARLIER, OrderedGroups
 from touchledger.operators.skew import salted_join
+from touchledger.runtime.scratch import materialize
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import CONVERSIONS, SESSIONS, Table
 from touchledger.streaming.runner import StreamRunner
@@ -86,7 +87,7 @@ def detect_bursts(
 
     def update(changed: DataFrame) -> None:
         store.upsert(BURST_CELLS, changed)
-        affected = prune_to_keys(store.read(BURST_CELLS), changed, _VISITOR)
+        affected = materialize(rows_with_keys(store.read(BURST_CELLS), changed, _VISITOR))
         store.upsert(BURSTS, _join_cells(affected, gap).where(F.col("sessions") >= min_sessions))
 
     return [runner.for_each_batch(BURSTS.name, cells, update)]
@@ -113,8 +114,8 @@ def track_open_journeys(source: SourceFolder, runner: StreamRunner) -> list[Stre
 
     def update(arrived: DataFrame) -> None:
         store.upsert(USER_EVENTS, arrived)
-        affected = prune_to_keys(store.read(USER_EVENTS), arrived, ["user_id"])
-        store.upsert(OPEN_JOURNEYS, _open_journeys(affected), keys=affected)
+        affected = materialize(rows_with_keys(store.read(USER_EVENTS), arrived, ["user_id"]))
+        store.upsert(OPEN_JOURNEYS, _open_journeys(affected), keys=arrived)
 
     return [runner.for_each_batch(OPEN_JOURNEYS.name, events, update)]
 
