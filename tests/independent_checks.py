@@ -232,7 +232,7 @@ def logistic_attribution(rows, folder):
 
 
 @check
-def media_mix_regression(rows, folder, tolerance=1e-7):
+def media_mix_regression(rows, folder):
     days = select(
         folder,
         """
@@ -252,7 +252,7 @@ def media_mix_regression(rows, folder, tolerance=1e-7):
     *slopes, baseline = np.linalg.solve(design.T @ design + penalty, design.T @ [revenue for _, revenue in days])
     fitted = zip(spend, slopes, strict=True)
     expected = [(name, spend[name].total(), slope, baseline, len(days)) for name, slope in fitted]
-    assert_same_rows(_tuples(rows), expected, tolerance)
+    assert_same_rows(_tuples(rows), expected, 1e-7)
 
 
 @check
@@ -342,9 +342,13 @@ def journey_segments(rows, folder):
 @check
 def channel_incrementality(rows, folder):
     outcomes = defaultdict(list)
-    for path, converts in select(folder, PATHS):
-        outcomes[frozenset(path)].append(converts)
-    rates = {frozenset(): 0.0, **{channels: np.mean(results) for channels, results in outcomes.items()}}
+    histories = """
+        SELECT list(channel_name), (SELECT count(moment) FROM all_conversions c WHERE c.user_id = s.user_id)
+        FROM all_sessions s WHERE moment IS NOT NULL GROUP BY user_id
+    """
+    for channels, orders in select(folder, histories):
+        outcomes[frozenset(channels)].append(orders)
+    rates = {channels: np.mean(results) for channels, results in outcomes.items()}
     added = Counter()
     for channels, results in outcomes.items():
         for name in channels:

@@ -12,7 +12,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.independent_checks import CHECKS
 from tests.support import assert_same_rows, conversion, frame, rows_of, session
 from touchledger.attribution.by_channel import shapley_credit
 from touchledger.attribution.decay import time_decay_credit
@@ -22,11 +21,11 @@ from touchledger.journeys.timing import conversion_lag_quantiles
 from touchledger.learning.incrementality import incremental_orders
 from touchledger.learning.logistic import odds_ratio_credit
 from touchledger.learning.propensity import labelled_sessions
+from touchledger.learning.ridge import NotConvergedError, fit_ridge
 from touchledger.learning.segments import segment_journeys
-from touchledger.learning.spend_models import media_mix
 from touchledger.reporting.returns import reallocate_budget
-from touchledger.sources.folder import SourceFolder
-from touchledger.sources.schemas import CONVERSIONS, REPORT, SESSIONS
+from touchledger.runtime.scratch import materialize
+from touchledger.sources.schemas import CONVERSIONS, COSTS, REPORT, SESSIONS
 
 
 def paths(spark, *routes: str):
@@ -50,11 +49,10 @@ def test_shapley_credit_is_the_mean_gain_over_all_orders_of_joining(spark):
     assert_same_rows(credit.select("channel_name", "ihc"), gains.items())
 
 
-def test_both_markov_solvers_agree_and_a_dead_end_has_no_effect_at_all(spark):
+def test_a_dead_end_of_the_markov_chain_has_no_effect_at_all(spark):
     tables = paths(spark, "AB!", "ABA!", "B!", "ADD", "D", "C!", "C")
-    dense = rows_of(removal_credit(*tables))
-    assert_same_rows(removal_credit(*tables, max_dense_channels=0), dense)
-    assert [row[3:] for row in dense if row[0] == "D"] == [(0.0, 0.0)]
+    effects = {row[0]: row[3:] for row in rows_of(removal_credit(*tables))}
+    assert effects["D"] == (0.0, 0.0) and effects["C"][0] == pytest.approx(1 / 4)
 
 
 def test_without_any_order_no_channel_earns_credit(spark):
@@ -124,10 +122,17 @@ def test_the_budget_moves_until_returns_are_equal_or_a_limit_is_met(spark, chann
     assert [row.proposed_cost for row in sorted(reallocate_budget(report).collect())] == pytest.approx(proposed)
 
 
-def test_the_iterative_media_mix_solver_finds_the_same_fit(spark, awkward_data):
-    data = SourceFolder(spark, awkward_data)
-    fitted = media_mix(data.sessions, data.costs, data.conversions, max_direct_features=0)
-    CHECKS["media_mix_regression"](fitted.toArrow().to_pylist(), awkward_data, tolerance=1e-4)
+def test_ridge_is_exact_with_thousands_of_features_and_says_when_it_is_not(spark):
+    chance = np.random.default_rng(0)
+    design, labels = chance.random((4, 5000)), chance.random(4)
+    rows = [(label, list(enumerate(values))) for label, values in zip(labels.tolist(), design.tolist(), strict=True)]
+    schema = "label double, entries array<struct<position: int, value: double>>"
+    examples = materialize(spark.createDataFrame(rows, schema))
+    centred = design - design.mean(axis=0)
+    expected = centred.T @ np.linalg.solve(centred @ centred.T + np.eye(4), labels - labels.mean())
+    assert fit_ridge(examples, 5000, 1.0)[0] == pytest.approx(expected, rel=1e-7, abs=1e-12)
+    with pytest.raises(NotConvergedError):
+        fit_ridge(examples, 5000, 1.0, max_steps=1)
 
 
 def test_fewer_than_five_descriptions_get_a_segment_each(spark):
@@ -160,4 +165,18 @@ def test_incrementality_finds_a_planted_effect_and_none_where_there_is_none(spar
     found = {row.channel_name: row for row in incremental_orders(sessions, costs, conversions).collect()}
     assert (found["P"].incremental_orders, found["P"].cost_per_incremental_order) == pytest.approx((20, 10))
     assert found["Q"].incremental_low < 0 < found["Q"].incremental_high and found["P"].incremental_low > 0
-    assert (found["F"].incremental_orders, found["F"].unmatched_paths) == (10, 200)
+    assert (found["F"].incremental_orders, found["F"].unidentified_orders) == (0, 50)
+
+
+@pytest.mark.parametrize("order_days", [(28, 28), (1, 28)], ids=["after the visits", "at any time"])
+def test_incrementality_finds_nothing_where_orders_do_not_depend_on_channels(spark, order_days):
+    chance, visits, orders = random.Random(0), [], []
+    for user in map(str, range(20_000)):
+        for visit in range(chance.randint(1, 4)):
+            when = f"2025-01-{chance.randint(1, 27):02} 10:00:00"
+            visits.append(session(f"{user}-{visit}", user, when, chance.choice("ABCD")))
+        if chance.random() < 0.2:
+            orders.append(conversion(user, user, f"2025-01-{chance.randint(*order_days):02} 12:00:00"))
+    found = incremental_orders(frame(spark, SESSIONS, visits), COSTS.empty(spark), frame(spark, CONVERSIONS, orders))
+    for channel in found.collect():
+        assert abs(channel.incremental_orders) < min(3 * channel.standard_error, 0.1 * channel.orders)

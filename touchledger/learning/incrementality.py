@@ -1,16 +1,15 @@
-"""The orders that a channel adds, estimated by comparing paths with it to the same paths without it.
+"""The orders that a channel adds, estimated by comparing users who met it with users who met just their other channels.
 
 See Dalessandro et al., "Causally Motivated Attribution for Online Advertising" (2012).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import total, totals
-from touchledger.journeys.timeline import Timeline, is_conversion
-from touchledger.operators.ordered import EARLIER, OVERALL
+from touchledger.functions.times import timed_conversions, timed_sessions, validly_timed
 from touchledger.reporting.daily import channel_spend
 from touchledger.runtime.scratch import materialize
 
@@ -18,35 +17,32 @@ from touchledger.runtime.scratch import materialize
 def incremental_orders(sessions: DataFrame, costs: DataFrame, conversions: DataFrame, z: float = 1.96) -> DataFrame:
     """Estimate the orders that would be lost without each channel, give or take `z` standard errors.
 
-    A path is a user's sessions up to the next order, or up to none. Without the channel, a path is taken to
-    convert as often as the paths that have just its other channels; the orders beyond that are `assisted_lift`.
-    A path with no other channel would not exist, so its `sole_orders` all count. Paths that have nothing to
-    be compared with are counted as `unmatched_paths` and add nothing.
+    Without the channel, its users are taken to order as often as the users who met just their other channels. For a
+    user with no other channel, or whose other channels nobody met alone, there is nothing to compare with. Such users'
+    orders are listed as `unidentified_orders`, and count neither in the estimate nor in its interval.
 
-    This is an observational estimate. Keener users meet more channels, which inflates it, and an early order
-    cuts a path short, which deflates it. The interval covers chance only; bias takes a holdout experiment.
+    Whole histories are compared, since paths that end at an order would be short because they converted. The estimate
+    is still observational: keener users and earlier buyers meet more channels, which inflates it. The interval covers
+    chance only; `holdouts.holdout_lift` has no such bias.
     """
-    sets = materialize(_count_paths(sessions, conversions))
+    sets = materialize(_channel_sets(sessions, conversions))
+    controls = sets.select("channels", "rate", "variance").toDF("others", "control_rate", "control_variance")
     compared = (
         sets.withColumn("channel_name", F.explode("channels"))
         .withColumn("others", F.array_remove("channels", F.col("channel_name")))
-        .join(sets.toDF("others", "control_paths", "control_orders"), "others", "left")
+        .join(controls, "others", "left")
     )
-    paths, is_sole, is_matched = F.col("paths"), F.size("others") == 0, F.col("control_paths").isNotNull()
-    lift = F.col("orders") - paths * (F.col("control_orders") / F.col("control_paths"))
-    own_variance = total(paths**2 * _rate_variance("orders", "paths"), where=is_sole | is_matched)
-    control_variance = total(paths**2 * _rate_variance("control_orders", "control_paths"))
+    users, unmatched = F.col("users"), F.col("control_rate").isNull()
     channels = compared.groupBy("channel_name").agg(
-        *totals("paths", "orders"),
-        total(paths, where=~is_sole & ~is_matched).alias("unmatched_paths"),
-        total("orders", where=is_sole).alias("sole_orders"),
-        total(lift).alias("assisted_lift"),
-        F.sqrt(own_variance + control_variance).alias("standard_error"),
+        *totals("users", "orders"),
+        total(users, where=unmatched).alias("unidentified_users"),
+        total("orders", where=unmatched).alias("unidentified_orders"),
+        total(users * (F.col("rate") - F.col("control_rate"))).alias("incremental_orders"),
+        F.sqrt(total(users**2 * (F.col("variance") + F.col("control_variance")))).alias("standard_error"),
     )
-    added, margin = F.col("sole_orders") + F.col("assisted_lift"), z * F.col("standard_error")
+    added, margin = F.col("incremental_orders"), z * F.col("standard_error")
     return channels.join(channel_spend(sessions, costs), "channel_name").withColumns(
         {
-            "incremental_orders": added,
             "incremental_low": added - margin,
             "incremental_high": added + margin,
             "cost_per_incremental_order": F.when(added > 0, F.col("cost") / added),
@@ -54,20 +50,17 @@ def incremental_orders(sessions: DataFrame, costs: DataFrame, conversions: DataF
     )
 
 
-def _count_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Count the `paths` and their `orders` for each set of `channels`."""
-    timeline = Timeline.of_all_users(sessions, conversions)
-    return (
-        timeline.annotate(path_no=EARLIER.count(is_conversion()), all_orders=OVERALL.count(is_conversion()))
-        .sessions()
-        .groupBy("user_id", "path_no", (F.col("path_no") < F.col("all_orders")).alias("converts"))
-        .agg(F.sort_array(F.collect_set("channel_name")).alias("channels"))
-        .groupBy("channels")
-        .agg(F.count("*").alias("paths"), F.count_if("converts").alias("orders"))
+def _channel_sets(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """For each set of `channels`: its `users`, their `orders`, the `rate` of orders per user and its `variance`."""
+    visits = validly_timed(timed_sessions(sessions)).select("user_id", "channel_name", F.lit(0).alias("orders"))
+    orders = validly_timed(timed_conversions(conversions)).select("user_id", F.lit(None), F.lit(1))
+    channels = F.sort_array(F.collect_set("channel_name")).alias("channels")
+    users = visits.union(orders).groupBy("user_id").agg(channels, *totals("orders")).where(F.size("channels") > 0)
+    # The spread is smoothed, so that a few users who all ordered alike do not look certain.
+    spread = "(sum(orders * orders) + 0.5D) / (count(*) + 1) - pow(sum(orders) / (count(*) + 1), 2)"
+    return users.groupBy("channels").agg(
+        F.count("*").alias("users"),
+        *totals("orders"),
+        F.avg("orders").alias("rate"),
+        F.expr(f"({spread}) / count(*)").alias("variance"),
     )
-
-
-def _rate_variance(successes: str, trials: str) -> Column:
-    """The variance of an observed rate, smoothed so that a few trials without success do not look certain."""
-    rate = (F.col(successes) + 0.5) / (F.col(trials) + 1)
-    return rate * (1 - rate) / F.col(trials)

@@ -38,7 +38,7 @@ def odds_ratio_credit(sessions: DataFrame, conversions: DataFrame, penalty: floa
 def _exposures(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Count users by whether they have a journey, and by the channels of their first one or else of all visits."""
     first_order = OVERALL.min(F.when(has_journey(), F.col("at")))
-    timeline = Timeline.of_all_users(sessions, conversions).with_journey_sizes()
+    timeline = Timeline.of(sessions, conversions).with_journey_sizes()
     visits = timeline.annotate(bought_at=first_order).sessions()
     return (
         visits.where(F.col("bought_at").isNull() | (F.col("at") < F.col("bought_at")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,9 @@ from touchledger.journeys.timeline import Timeline, is_conversion
 from touchledger.operators.ordered import EARLIER, LATER
 from touchledger.runtime.scratch import materialize
 
-# Channels are hashed, so an unseen one needs no special case and the model's size is fixed.
-_CHANNEL_SLOTS = 2048
-
-# The two history features level off here. Otherwise a few shared ids and robots would set their slopes.
-_MANY_VISITS = 30
-_MANY_ORDERS = 10
+# Counts enter as n / (n + half), which keeps rising but stays below 1, so that no shared id or robot sets a slope.
+_HALF_VISITS = 5
+_HALF_ORDERS = 2
 
 
 def _signals() -> dict[str, Column]:
@@ -29,8 +26,8 @@ def _signals() -> dict[str, Column]:
     signals = {
         "is_new": visits == 0,
         "has_ordered": orders > 0,
-        "visits": F.log1p(F.least(visits, F.lit(_MANY_VISITS))),
-        "orders": F.log1p(F.least(orders, F.lit(_MANY_ORDERS))),
+        "visits": visits / (visits + _HALF_VISITS),
+        "orders": orders / (orders + _HALF_ORDERS),
         "time_away": or_zero(F.log1p((F.col("at") - F.col("past.previous_at")) / HOUR)),
         **{flag: F.col(flag) == 1 for flag in ENGAGEMENT_FLAGS},
     }
@@ -43,7 +40,7 @@ def labelled_sessions(sessions: DataFrame, conversions: DataFrame, horizon: int
     opens_second = ~F.col("previous_at").eqNullSafe(F.col("at"))
     past = F.when(opens_second, F.struct("at", "sessions", "orders", "previous_at"))
     visits = (
-        Timeline.of_all_users(sessions, conversions)
+        Timeline.of(sessions, conversions)
         .with_journey_sizes(orders=EARLIER.count(is_conversion()), previous_at=EARLIER.max("at"))
         .annotate(inherited=EARLIER.max(past), next_order_at=LATER.min(F.when(is_conversion(), F.col("at"))))
         .sessions()
@@ -61,7 +58,10 @@ def train(labelled: DataFrame, model_path: str) -> None:
     # One blank example of each label acts as a prior, so the fit is defined even if a label never occurs.
     prior = labelled.sparkSession.range(2, numPartitions=1).select("id", F.lit(None), *[F.lit(0.0)] * len(signals))
     stages = [
-        FeatureHasher(inputCols=["channel_name"], outputCol="channel", numFeatures=_CHANNEL_SLOTS),
+        # A category needs a name, which an empty label and the prior's examples lack.
+        SQLTransformer(statement="SELECT *, concat_ws(':', 'channel', channel_name) AS category FROM __THIS__"),
+        StringIndexer(inputCol="category", outputCol="channel_no", handleInvalid="keep"),
+        OneHotEncoder(inputCol="channel_no", outputCol="channel"),
         VectorAssembler(inputCols=["channel", *signals], outputCol="features"),
         LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5),
     ]

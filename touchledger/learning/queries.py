@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import parse_instant
-from touchledger.learning import incrementality, logistic, propensity, segments, spend_models, weight_model
+from touchledger.learning import holdouts, incrementality, logistic, propensity, segments, spend_models, weight_model
 from touchledger.reporting import daily
 from touchledger.runtime.scratch import scratch_folder
 from touchledger.sources.folder import SourceFolder
+from touchledger.sources.schemas import HOLDOUTS
 from touchledger.sources.store import Store
 
 
@@ -77,3 +78,22 @@ def channel_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An observational estimate, with a 95% interval, of the orders that each channel adds."""
     data = SourceFolder(spark, data_dir)
     return incrementality.incremental_orders(data.sessions, data.costs, data.conversions)
+
+
+def audit_holdout_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each holdout test can be trusted: its arms, users reached against the plan, and earlier differences."""
+    data = SourceFolder(spark, data_dir)
+    return holdouts.audit_tests(data.read(HOLDOUTS), data.sessions, data.conversions)
+
+
+def holdout_test_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that each holdout test's channel caused, with their standard error and equal-split credit."""
+    data = SourceFolder(spark, data_dir)
+    return holdouts.holdout_lift(data.read(HOLDOUTS), data.sessions, data.conversions)
+
+
+def calibrate_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily equal-split report, with each channel's credit rescaled to the lift that its holdout tests measured."""
+    data = SourceFolder(spark, data_dir)
+    report = daily.equal_split_report(data.sessions, data.costs, data.conversions)
+    return holdouts.calibrated_report(report, holdout_test_lift(spark, data_dir))

@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.metrics import grand_total, or_zero, totals
 from touchledger.functions.times import DAY, parse_instant
+from touchledger.learning.ridge import fit_ridge
 from touchledger.learning.vectors import ChannelSpace
 from touchledger.reporting.daily import costed_sessions, sum_by_day
 from touchledger.reporting.trends import on_real_days
 from touchledger.runtime.scratch import materialize
 
-# MLlib solves the normal equations for up to this many features.
-MAX_DIRECT_FEATURES = 4096
 
-
-def media_mix(
-    sessions: DataFrame,
-    costs: DataFrame,
-    conversions: DataFrame,
-    penalty: float = 1.0,
-    max_direct_features: int = MAX_DIRECT_FEATURES,
-) -> DataFrame:
+def media_mix(sessions: DataFrame, costs: DataFrame, conversions: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Regress each day's revenue on the channels' spend that day, using no journeys at all.
 
     The fit minimizes the squared errors plus `penalty` times the squared coefficients, with a free baseline.
@@ -37,28 +27,14 @@ def media_mix(
     revenue = on_real_days(takings.groupBy("date").agg(F.sum("revenue").alias("label")))
 
     space = ChannelSpace(spend)
-    joined = revenue.join(space.vectors(spend, ["date"], F.col("cost")), "date", "left")
-    examples = materialize(joined.select("label", F.coalesce("features", space.zero()).alias("features")))
-    coefficients, baseline, days = _fit_ridge(examples, space.size, penalty, direct=space.size <= max_direct_features)
+    examples = materialize(revenue.join(space.entries(spend, ["date"], F.col("cost")), "date", "left"))
+    coefficients, baseline, days = fit_ridge(examples, space.size, penalty)
 
     channels = spend.groupBy("channel_name").agg(*totals("cost"))
     fitted = channels.join(space.as_rows(coefficients, "coefficient"), "channel_name")
     return fitted.withColumns({"baseline": F.lit(baseline).cast("double"), "days": F.lit(days).cast("long")})
 
 
-def _fit_ridge(examples: DataFrame, features: int, penalty: float, direct: bool) -> tuple[np.ndarray, float, int]:
-    # MLlib averages the errors and divides the penalty by the label's spread, which each solver measures its own way.
-    measure_spread = F.stddev_pop if direct else F.stddev_samp
-    count, mean, spread = examples.select(F.count("*"), F.avg("label"), measure_spread("label")).first()
-    if not features or not spread:
-        return np.zeros(features), mean, count
-    solver = "auto" if direct else "l-bfgs"
-    strength = penalty * spread / count
-    ridge = LinearRegression(regParam=strength, standardization=False, solver=solver, tol=1e-15, maxIter=1000)
-    model = ridge.fit(examples)
-    return model.coefficients.toArray(), model.intercept, count
-
-
 def response_curves(report: DataFrame, min_days: int = 10, threshold: float = 0.0001) -> DataFrame:
     """Fit revenue = multiplier * cost ^ elasticity to each channel's days. Returns diminish below an elasticity of 1.
 
@@ -94,11 +70,11 @@ def forecast_spend(
 
     recent_cost = F.when(age <= 7 * level_weeks, F.col("cost"))
     levels = history.groupBy("channel_name").agg((or_zero(F.sum(recent_cost)) / (7 * level_weeks)).alias("level"))
-    # A day whose prices jumped would pass for a weekday effect, so it counts as twice the channel's usual day at most.
-    usual = F.median("cost").over(Window.partitionBy("channel_name"))
+    # Days are compared with their channel's median in logarithms, where one whose prices jumped carries little weight.
     paid_days = history.where((age <= 7 * pattern_weeks) & (F.col("cost") > 0))
-    steady = paid_days.withColumn("cost", F.least("cost", 2 * usual))
-    weekdays = materialize(steady.groupBy(weekday.alias("weekday")).agg(*totals("cost")))
+    paid_days = paid_days.withColumn("usual", F.median("cost").over(Window.partitionBy("channel_name")))
+    typical = F.expr("exp(sum(usual * log(cost / usual)) / sum(usual))").alias("cost")
+    weekdays = materialize(paid_days.groupBy(weekday.alias("weekday")).agg(typical))
     factor = F.try_divide(F.col("cost") * grand_total(weekdays, F.lit(1)), grand_total(weekdays, "cost"))
 
     return (

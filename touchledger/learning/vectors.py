@@ -24,10 +24,14 @@ class ChannelSpace:
         self.positions = numbered.select("channel_name", (F.col("place") - 1).cast("int").alias("position"))
         self.size = channels.count()
 
-    def vectors(self, rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
-        """Gather rows that are unique in `by` and `channel_name` into one `features` vector per group."""
+    def entries(self, rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+        """Gather rows that are unique in `by` and `channel_name` into a list of positions and values per group."""
         entries = F.sort_array(F.collect_list(F.struct("position", value.cast("double").alias("value"))))
-        gathered = rows.join(self.positions, "channel_name").groupBy(*by).agg(entries.alias("entries"))
+        return rows.join(self.positions, "channel_name").groupBy(*by).agg(entries.alias("entries"))
+
+    def vectors(self, rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+        """Like `entries`, as one `features` vector per group."""
+        gathered = self.entries(rows, by, value)
         return gathered.select(*by, self._sparse(F.col("entries.position"), F.col("entries.value")).alias("features"))
 
     def zero(self) -> Column:

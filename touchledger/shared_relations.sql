@@ -155,4 +155,35 @@ merged_conversion AS (
 ),
 merged_cost AS (
     FROM delivered_cost UNION ALL FROM session_costs ANTI JOIN delivered_cost USING (session_id)
+),
+-- Each holdout test's users once, with `withheld` null for those listed in both arms.
+test_member AS (
+    SELECT channel_name, starts_at, ends_at, user_id, if(min(withheld) = max(withheld), min(withheld), NULL) AS withheld
+    FROM (FROM holdout_assignments WHERE COLUMNS(*) IS NOT NULL)
+    GROUP BY ALL
+),
+test_outcome AS (
+    SELECT m.*, count(c.conv_id) AS orders, coalesce(sum(touches / n), 0) AS credit
+    FROM test_member m
+    LEFT JOIN all_conversions c ON c.user_id = m.user_id AND moment >= epoch(starts_at) AND moment < epoch(ends_at)
+    LEFT JOIN journey_channel j ON j.conv_id = c.conv_id AND j.channel_name = m.channel_name
+    GROUP BY ALL
+),
+test_lift AS (
+    SELECT
+        channel_name,
+        starts_at,
+        ends_at,
+        count(*) FILTER (NOT withheld) AS served_users,
+        count(*) FILTER (withheld) AS withheld_users,
+        (sum(orders) FILTER (NOT withheld))::BIGINT AS served_orders,
+        (sum(orders) FILTER (withheld))::BIGINT AS withheld_orders,
+        sum(credit) FILTER (NOT withheld) AS credit,
+        served_users * sqrt(
+            var_samp(orders) FILTER (NOT withheld) / served_users + var_samp(orders) FILTER (withheld) / withheld_users
+        ) AS standard_error,
+        served_orders - withheld_orders * (served_users / withheld_users) AS lift
+    FROM test_outcome
+    GROUP BY channel_name, starts_at, ends_at
+    HAVING least(served_users, withheld_users) >= 2
 )
