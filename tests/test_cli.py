@@ -29,6 +29,12 @@ def test_run_attributes_a_date_range_and_refresh_restates_its_spend(spark, shop,
     assert main(["refresh", *locations, "--deliveries", arrived], spark) == 0
     assert read_export(spark, default_csv_path(store)).where("channel_name = 'Direct'").first().cost == 3.0
 
+    assert main(["compact", *locations], spark) == 0
+    folders = {line["table"]: line["folder"] for line in map(json.loads, capsys.readouterr().out.splitlines())}
+    assert dict(spark.read.parquet(folders["session_costs"]).collect()) == {**dict(shop.costs.collect()), "e7": 3.0}
+    assert main(["publish", *locations, "--to", str(tmp_path / "published")], spark) == 0
+    assert_same_rows(SourceFolder(spark, capsys.readouterr().out.strip()).weights, FIRST_ORDER_WEIGHTS)
+
 
 def test_imported_extracts_can_be_backfilled_through_a_scorer(spark, shop, store, tmp_path):
     extracts = SourceFolder(spark, str(tmp_path / "extracts"), "csv")

@@ -15,16 +15,18 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tests.small_shop import EQUAL_WEIGHTS, FIRST_ORDER_WEIGHTS
+from tests.small_shop import EQUAL_WEIGHTS, FIRST_ORDER_WEIGHTS, SECOND_ORDER_WEIGHTS
 from tests.support import assert_same_rows, frame, rows_of
 from touchledger.journeys.window import ConversionWindow
 from touchledger.plans.attribution_run import attribute
 from touchledger.quality.constraints import ConstraintError
 from touchledger.scoring.batches import OversizeJourneyError, RequestLimits
-from touchledger.scoring.job import OVERSIZE_JOURNEYS, REQUESTS, Scoring, ScoringError
-from touchledger.scoring.replies import reply_items
+from touchledger.scoring.job import ATTEMPTS, OVERSIZE_JOURNEYS, REQUESTS, Scoring, ScoringError
+from touchledger.scoring.replies import reply_items, with_verdict
 from touchledger.scoring.scorers import EQUAL_SCORER, HostedScorer, MissingCredentialsError
 from touchledger.scoring.sending import SendPolicy, send_requests
+from touchledger.scoring.verdicts import judge_reply
+from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import REPLIES, WEIGHTS
 
 EVERYTHING = ConversionWindow()
@@ -51,7 +53,7 @@ def send(spark, scripts: list[list], policy: SendPolicy):
         status = pending.setdefault(payload, json.loads(payload)).pop(0)
         if status is None:
             raise TimeoutError
-        return status, f"status {status}"
+        return status, json.dumps({"statusCode": status})
 
     requests = pa.table({"request_id": list(range(len(scripts))), "payload": list(map(json.dumps, scripts))})
     ended = send_requests(spark.createDataFrame(requests).coalesce(1), scorer, policy)
@@ -150,8 +152,8 @@ def test_a_failed_job_stores_no_weights_and_a_restart_sends_only_what_is_left(sh
         failure = '{"statusCode": 200, "partialFailureErrors": ["k2"]}'
         return (200, failure) if "k2" in payload else EQUAL_SCORER(payload)
 
-    with pytest.raises(ScoringError, match=r"partial_failure \(1\)"):
-        attribute(shop_store, EVERYTHING, Scoring(fails_on_second_order, ONE_JOURNEY_EACH, requests_per_wave=1))
+    with pytest.raises(ScoringError, match=r"request 2 with partial_failure \(HTTP status 200\).*k2"):
+        attribute(shop_store, EVERYTHING, Scoring(fails_on_second_order, ONE_JOURNEY_EACH, requests_per_task=1))
     assert not shop_store.has(WEIGHTS)
 
     record = recorder(tmp_path / "sent")
@@ -179,3 +181,67 @@ def test_of_two_json_members_with_one_name_the_last_counts(spark):
     body = '{"statusCode": 500, "statusCode": 200, "value": [{"conversion_id": "c", "ihc": 0, "ihc": 1}]}'
     log = frame(spark, REPLIES, [(7, 3, 1, datetime(2025, 1, 1), ["c"], 200, body)])
     assert rows_of(reply_items(log)) == [(7, 1, 3, "c", None, 1.0)]
+
+
+def test_a_bad_body_stops_its_task_after_one_request(shop_store, tmp_path):
+    record = recorder(tmp_path / "sent")
+
+    def broken(payload):
+        record("sent")
+        return 200, '{"statusCode": 500}'
+
+    with pytest.raises(ScoringError, match="bad_status"):
+        attribute(shop_store, EVERYTHING, Scoring(broken, ONE_JOURNEY_EACH, SendPolicy(concurrency=1)))
+    assert (tmp_path / "sent").read_text().split() == ["sent"]
+
+
+def test_every_attempt_is_logged_with_its_cause_and_message(shop_store):
+    tried = set()
+
+    def unreliable(payload):
+        if payload not in tried:
+            tried.add(payload)
+            return 429, "slow down"
+        if "k2" in payload:
+            raise urllib.error.URLError("no such host")
+        return EQUAL_SCORER(payload)
+
+    with pytest.raises(ScoringError, match="request 2 with connection_error.*no such host"):
+        attribute(shop_store, EVERYTHING, Scoring(unreliable, ONE_JOURNEY_EACH, SendPolicy(first_wait=0)))
+    logged = shop_store.read(ATTEMPTS).orderBy("response_id").select("request_id", "attempt", "cause", "is_final")
+    expected = [(1, 1, "http_error", False), (1, 2, None, True)]
+    expected += [(2, 1, "http_error", False), (2, 2, "connection_error", True)]
+    assert rows_of(logged) == expected
+
+
+def test_a_lost_task_sends_only_its_own_wave_again(shop_store, tmp_path):
+    record, crashed = recorder(tmp_path / "sent"), tmp_path / "crashed"
+
+    def dies_once(payload):
+        record("k2" if "k2" in payload else "k1")
+        if "k2" in payload and not crashed.exists():
+            crashed.touch()
+            os._exit(1)
+        return EQUAL_SCORER(payload)
+
+    scoring = Scoring(dies_once, ONE_JOURNEY_EACH, SendPolicy(concurrency=1), requests_per_task=1)
+    attribute(shop_store, EVERYTHING, scoring)
+    assert (tmp_path / "sent").read_text().split() == ["k1", "k2", "k2"]
+    assert_same_rows(shop_store.read(WEIGHTS), EQUAL_WEIGHTS)
+
+
+def test_resuming_a_date_range_changes_no_weight_outside_it(spark, shop_store):
+    attribute(shop_store, EVERYTHING, Scoring(EQUAL_SCORER))
+    shop_store.upsert(WEIGHTS, frame(spark, WEIGHTS, [("k1", "e1", 1.0), ("k2", "e1", 1.0)]))
+    assert attribute(shop_store, ConversionWindow("2023-09-03"), Scoring(EQUAL_SCORER, resume=True)) == (0, 0, 4)
+    assert_same_rows(shop_store.read(WEIGHTS), [("k1", "e1", 1.0), *SECOND_ORDER_WEIGHTS])
+
+
+def test_a_reply_gets_the_same_verdict_and_items_on_arrival_as_in_the_log(spark, awkward_data):
+    log = SourceFolder(spark, awkward_data).replies.where("http_status IS NOT NULL").distinct()
+    items = []
+    for reply in with_verdict(log).drop("items").collect():
+        cause, found = judge_reply(reply.http_status, reply.body)
+        assert cause == reply.failure, reply.body
+        items += [(reply.response_id, *item.values()) for item in found or []]
+    assert_same_rows(reply_items(log).drop("item_no", "request_id"), items)

@@ -12,19 +12,28 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from touchledger.catalog import all_queries
-from touchledger.plans.attribution_run import InvalidWeightsError, default_csv_path, open_store, run_attribution
+from touchledger.plans.attribution_run import (
+    InvalidWeightsError,
+    OtherModelError,
+    default_csv_path,
+    open_store,
+    run_attribution,
+)
 from touchledger.plans.backfill import backfill
+from touchledger.plans.feeds import CONVERSION_HISTORY, CONVERSION_RECORDS
 from touchledger.plans.incremental import apply_deliveries
 from touchledger.plans.loading import import_extracts
+from touchledger.plans.publishing import keep_edition, publish_results
+from touchledger.plans.retention import purge_inactive
 from touchledger.quality.constraints import ConstraintError
 from touchledger.reporting.export import export_report
 from touchledger.runtime.session import build_session
 from touchledger.scoring.batches import TRIAL_LIMITS, OversizeJourneyError, RequestLimits
-from touchledger.scoring.job import Scoring, ScoringError
+from touchledger.scoring.job import OVERSIZE_JOURNEYS, Scoring, ScoringError
 from touchledger.scoring.scorers import ENGAGEMENT_SCORER, HostedScorer, MissingCredentialsError
 from touchledger.scoring.sending import SendPolicy
 from touchledger.sources.folder import FORMAT_OPTIONS, SourceFolder
-from touchledger.sources.schemas import FEEDS, REPORT
+from touchledger.sources.schemas import CORE_TABLES, FEEDS, REPORT
 from touchledger.sources.store import Store
 from touchledger.streaming import landing, live_reports, monitors, visitors
 from touchledger.streaming.runner import StreamRunner, await_all
@@ -45,11 +54,30 @@ STREAMS = {
     "bursts": visitors.detect_bursts,
 }
 
+# The tables that jobs and streams write patches to.
+PATCHED_TABLES = (
+    *CORE_TABLES,
+    *(table for feed in FEEDS for table in (feed.quarantine, feed.applied)),
+    CONVERSION_RECORDS,
+    CONVERSION_HISTORY,
+    OVERSIZE_JOURNEYS,
+    live_reports.CURRENT_SESSIONS,
+    live_reports.CHANNEL_SPEND,
+    live_reports.SESSION_CREDIT,
+    monitors.HOURLY_TRAFFIC,
+    monitors.SCORER_HEALTH,
+    visitors.BURST_CELLS,
+    visitors.BURSTS,
+    visitors.USER_EVENTS,
+    visitors.OPEN_JOURNEYS,
+)
+
 _JOB_FAILURES = (
     ConstraintError,
     FileNotFoundError,
     InvalidWeightsError,
     MissingCredentialsError,
+    OtherModelError,
     OversizeJourneyError,
     ScoringError,
 )
@@ -82,6 +110,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         scoring=_scoring(options),
         csv_path=options.csv,
         input_format=options.format,
+        check_inputs=options.check_inputs,
     )
     print(json.dumps(asdict(stats)))
 
@@ -95,15 +124,35 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge new deliveries after an offline run, and update only the weights and report rows that they affect."""
+    """Merge deliveries after a run with the same model, and update the weights and report rows that they affect."""
     store = open_store(spark, options.input, options.output, options.format)
     folder = SourceFolder(spark, options.deliveries or options.input, options.format)
     if not any(folder.has(feed) for feed in FEEDS):
         raise FileNotFoundError(f"There is no feed in {folder.path}.")
-    apply_deliveries(store, *(folder.read(feed) if folder.has(feed) else feed.empty(spark) for feed in FEEDS))
+    deliveries = (folder.read(feed) if folder.has(feed) else feed.empty(spark) for feed in FEEDS)
+    apply_deliveries(store, *deliveries, _scoring(options))
+    if options.edition is not None:
+        keep_edition(store, options.edition)
     export_report(store.read(REPORT), default_csv_path(store))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold each changed table into one plain Parquet folder, and print it with the folders no longer read."""
+    store = open_store(spark, options.input, options.output, options.format)
+    for table in filter(store.writes, PATCHED_TABLES):
+        print(json.dumps({"table": table.name, "folder": store.compact(table), "superseded": store.superseded(table)}))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the weights and the report as plain Parquet to a new numbered subfolder, and print its path."""
+    print(publish_results(open_store(spark, options.input, options.output, options.format), options.to).path)
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete inactive users from the store, and print the folders with earlier versions that still hold their rows."""
+    print(*purge_inactive(open_store(spark, options.input, options.output, options.format), options.cutoff), sep="\n")
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check extracts of the three input tables and load them into the store."""
     import_extracts(Store(spark, options.output), SourceFolder(spark, options.input, options.format))
@@ -132,7 +181,7 @@ def _list() -> int:
 
 
 def _scoring(options: argparse.Namespace) -> Scoring | None:
-    if options.offline:
+    if options.offline or options.scorer is None:
         return None
     if options.scorer == "hosted":
         scorer = HostedScorer(*(os.environ.get(name, "") for name in SCORER_VARIABLES))
@@ -161,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--start", help="first conversion time to attribute: a date or a timestamp, in UTC")
     run.add_argument("--end", help="first conversion time to leave out")
     run.add_argument("--csv", help="file for the exported report; by default inside the store")
+    run.add_argument("--check-inputs", action="store_true", help="refuse inputs with repeated keys or missing values")
     _add_model_options(run)
 
     history = command("backfill", _backfill)
@@ -168,7 +218,14 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--label", default="backfill", help="name under which finished ranges are remembered")
     _add_model_options(history)
 
-    command("refresh", _refresh).add_argument("--deliveries", help="folder with the feeds; by default --input")
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--deliveries", help="folder with the feeds; by default --input")
+    refresh.add_argument("--edition", type=int, help="also keep the updated report for good under this number")
+    _add_model_options(refresh, default_scorer=None)
+
+    command("compact", _compact)
+    command("publish", _publish).add_argument("--to", required=True, help="folder that other tools read")
+    command("purge", _purge).add_argument("--cutoff", required=True, help="delete users not seen from this date on")
     command("import", _import)
 
     stream = command("stream", _stream)
@@ -185,10 +242,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_model_options(parser: argparse.ArgumentParser) -> None:
+def _add_model_options(parser: argparse.ArgumentParser, default_scorer: str | None = "hosted") -> None:
     model = parser.add_mutually_exclusive_group()
     model.add_argument("--offline", action="store_true", help="split credit equally and call no scorer")
-    model.add_argument("--scorer", choices=("hosted", "engagement"), default="hosted", help="the scorer to call")
+    model.add_argument("--scorer", choices=("hosted", "engagement"), default=default_scorer, help="the scorer to call")
 
     usual = SendPolicy()
     option = parser.add_argument_group("scoring").add_argument

@@ -12,14 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.functions.times import parse_moment
 from touchledger.journeys.build import Journeys
 from touchledger.journeys.window import ConversionWindow
 from touchledger.operators.keyed import retained_rows, touched_keys
-from touchledger.plans import attribution_run, feeds, incremental, loading
+from touchledger.plans import altered, attribution_run, feeds, incremental, loading, publishing, retention
 from touchledger.plans.attribution_run import InvalidWeightsError, default_csv_path, run_attribution, run_in_store
 from touchledger.plans.backfill import backfill
 from touchledger.quality.constraints import complete_rows
 from touchledger.reporting import daily, export
+from touchledger.runtime.scratch import materialize, scratch_folder
+from touchledger.runtime.session import accept_repeated_json_names
 from touchledger.scoring.job import Scoring, score_journeys
 from touchledger.scoring.replies import answered_weights
 from touchledger.scoring.scorers import ENGAGEMENT_SCORER, EQUAL_SCORER, Scorer
@@ -71,10 +74,7 @@ def run_date_range(
     The report is returned even if older weights then fail validation, which is logged.
     """
     store = Store.working_copy(spark, data_dir, WEIGHTS)
-    try:
-        run_in_store(store, ConversionWindow(start, end), csv_path=default_csv_path(store))
-    except InvalidWeightsError as error:
-        log.warning("The run is marked failed. %s", error)
+    _run_despite_old_faults(store, ConversionWindow(start, end))
     return export.read_export(spark, default_csv_path(store))
 
 
@@ -87,7 +87,7 @@ def backfill_adjacent_ranges(
 
 def resume_scoring_run(spark: SparkSession, data_dir: str, scorer: Scorer = EQUAL_SCORER) -> DataFrame:
     """Finish a stopped scoring run from its saved replies; returns the weights and whether each was reused."""
-    store = Store.working_copy(spark, data_dir, REPLIES)
+    store = Store.working_copy(accept_repeated_json_names(spark), data_dir, REPLIES)
     journeys = Journeys.of(store.read(SESSIONS), store.read(CONVERSIONS))
     scores = score_journeys(store, journeys, Scoring(scorer, skip_oversize=True, resume=True))
     attribution_run.store_scores(store, scores)
@@ -96,14 +96,15 @@ def resume_scoring_run(spark: SparkSession, data_dir: str, scorer: Scorer = EQUA
 
 def upsert_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the scorer's logged answers into the stored weights, a whole conversion at a time; returns the table."""
-    store = Store.working_copy(spark, data_dir, WEIGHTS, REPLIES)
+    store = Store.working_copy(accept_repeated_json_names(spark), data_dir, WEIGHTS, REPLIES)
     store.upsert(WEIGHTS, answered_weights(store.read(REPLIES)))
     return store.read(WEIGHTS)
 
 
 def touched_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversions whose weights a merge of the scorer's logged answers would replace or add."""
-    return touched_keys(answered_weights(SourceFolder(spark, data_dir).replies), WEIGHTS.replacement_key)
+    replies = SourceFolder(accept_repeated_json_names(spark), data_dir).replies
+    return touched_keys(answered_weights(replies), WEIGHTS.replacement_key)
 
 
 def retained_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +166,9 @@ def restate_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversions_to_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversions whose journeys the session feed would alter, so that only they are scored again."""
     data = SourceFolder(spark, data_dir)
-    changes = feeds.pending_changes(data.sessions, SESSIONS, complete_rows(data.read(SESSION_FEED), SESSION_FEED))
-    return incremental.altered_journeys(data.sessions, data.conversions, changes)
+    newest = feeds.newest_deliveries(complete_rows(data.read(SESSION_FEED), SESSION_FEED), SESSION_FEED)
+    changes = materialize(feeds.changed(feeds.with_outcome(newest, data.sessions, SESSIONS)))
+    return altered.altered_journeys(data.sessions, data.conversions, changes)
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +177,58 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_in_store(store)
     incremental.apply_deliveries(store, *map(store.read, FEEDS))
     return store.read(REPORT)
+
+
+def incremental_scored_refresh(spark: SparkSession, data_dir: str, scorer: Scorer = ENGAGEMENT_SCORER) -> DataFrame:
+    """A scored run and an update that sends only new and altered journeys; returns the report with their count."""
+    store, scoring = Store.working_copy(spark, data_dir, *FEEDS), Scoring(scorer, skip_oversize=True)
+    run_in_store(store, scoring=scoring)
+    rescored = incremental.apply_deliveries(store, *map(store.read, FEEDS), scoring)
+    by_session = rescored.groupBy("session_id").agg(F.count("*").alias("rescored_weights"))
+    by_day = daily.sum_by_day(store.read(SESSIONS).join(by_session, "session_id"), "rescored_weights")
+    return daily.with_credit(store.read(REPORT), by_day, daily.CHANNEL_DAY)
+
+
+def report_editions(
+    spark: SparkSession, data_dir: str, delayed_from: str = "2025-04-04", delayed_until: str = "2025-04-08"
+) -> DataFrame:
+    """Load the feeds in batches, one delayed and one repeated; returns the report as it stood after each."""
+    store = Store.working_copy(spark, data_dir)
+    run_in_store(store)
+    publishing.keep_edition(store, 0)
+    early, late = F.col("arrived_at") < parse_moment(delayed_from), F.col("arrived_at") >= parse_moment(delayed_until)
+    for edition, batch in enumerate([early, late, ~early & ~late, early], start=1):
+        publishing.load_edition(store, edition, *(store.source.read(feed).where(batch) for feed in FEEDS))
+    return store.read(publishing.REPORT_EDITIONS)
+
+
+def publish_result_tables(
+    spark: SparkSession,
+    data_dir: str,
+    ranges: Sequence[tuple[str, str]] = (("2025-03-01", "2025-03-15"), ("2025-03-08", "")),
+) -> DataFrame:
+    """Rerun date ranges on the stored weights, then compact and publish; returns the rows of the published files."""
+    store = Store.working_copy(spark, data_dir, WEIGHTS)
+    for bounds in ranges:
+        _run_despite_old_faults(store, ConversionWindow(*bounds))
+    published = publishing.publish_results(store, scratch_folder(spark, "published"))
+    weights, report = (
+        spark.read.parquet(published.location(table)).withColumn("table_name", F.lit(table.name))
+        for table in publishing.RESULT_TABLES
+    )
+    return weights.unionByName(report, allowMissingColumns=True).select("table_name", *WEIGHTS.key, *REPORT.columns)
+
+
+def purge_inactive_users(spark: SparkSession, data_dir: str, cutoff: str = "2025-02-01") -> DataFrame:
+    """Delete the users who have been inactive since the cutoff; returns the rebuilt report with its archived parts."""
+    store = Store.working_copy(spark, data_dir, WEIGHTS)
+    retention.purge_inactive(store, cutoff)
+    attribution_run.refresh_report(store)
+    return retention.report_with_archive(store)
+
+
+def _run_despite_old_faults(store: Store, window: ConversionWindow) -> None:
+    try:
+        run_in_store(store, window, csv_path=default_csv_path(store))
+    except InvalidWeightsError as error:
+        log.warning("The run is marked failed. %s", error)

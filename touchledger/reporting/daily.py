@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchledger.attribution.equal import credit_by_day, equal_session_credit
 from touchledger.functions.metrics import credit_totals, or_zero, totals
 from touchledger.operators.skew import HeavyGroups, salted_join
+from touchledger.runtime.scratch import materialize
 
 CHANNEL_DAY = ["channel_name", "date"]
 
@@ -50,8 +51,8 @@ def with_credit(spend: DataFrame, credit: DataFrame, key: list[str]) -> DataFram
     return spend.join(credit, key, "left").withColumns({name: or_zero(name) for name in measures})
 
 
-def _with_revenue(weights: DataFrame, conversions: DataFrame) -> DataFrame:
-    return salted_join(weights, conversions.select("conv_id", "revenue"), ["conv_id"])
+def _with_revenue(weights: DataFrame, conversions: DataFrame, long_journeys: HeavyGroups | None = None) -> DataFrame:
+    return salted_join(weights, conversions.select("conv_id", "revenue"), ["conv_id"], heavy=long_journeys)
 
 
 def touchpoints(sessions: DataFrame, conversions: DataFrame, weights: DataFrame) -> DataFrame:
@@ -63,18 +64,41 @@ def touchpoints(sessions: DataFrame, conversions: DataFrame, weights: DataFrame)
     return detail.select("conv_id", "session_id", *CHANNEL_DAY, "revenue", "ihc", ihc_revenue)
 
 
-def session_ledger(sessions: DataFrame, costs: DataFrame, conversions: DataFrame, weights: DataFrame) -> DataFrame:
+def session_ledger(
+    sessions: DataFrame,
+    costs: DataFrame,
+    conversions: DataFrame,
+    weights: DataFrame,
+    long_journeys: HeavyGroups | None = None,
+) -> DataFrame:
     """Add `cost` and the total `ihc` and `ihc_revenue` from `weights` to every session.
 
-    Both joins are on the session id, so the sessions are shuffled once.
+    Both joins are on the session id, so the sessions are shuffled once. Passing `long_journeys`, the weights' heavy
+    groups by `conv_id`, spares a pass over the weights.
     """
-    credit = _with_revenue(weights, conversions).groupBy("session_id").agg(*credit_totals())
+    credit = _with_revenue(weights, conversions, long_journeys).groupBy("session_id").agg(*credit_totals())
     return with_credit(costed_sessions(sessions, costs), credit, ["session_id"])
 
 
-def channel_report(sessions: DataFrame, costs: DataFrame, conversions: DataFrame, weights: DataFrame) -> DataFrame:
+def channel_report(
+    sessions: DataFrame,
+    costs: DataFrame,
+    conversions: DataFrame,
+    weights: DataFrame,
+    long_journeys: HeavyGroups | None = None,
+) -> DataFrame:
     """The report for weights from any model. Those whose session or conversion is unknown are ignored."""
-    return sum_by_day(session_ledger(sessions, costs, conversions, weights), "cost", "ihc", "ihc_revenue")
+    ledger = session_ledger(sessions, costs, conversions, weights, long_journeys)
+    return sum_by_day(ledger, "cost", "ihc", "ihc_revenue")
+
+
+def report_for_days(
+    days: DataFrame, sessions: DataFrame, costs: DataFrame, conversions: DataFrame, weights: DataFrame
+) -> DataFrame:
+    """The report's rows for the materialized channel `days`. Other days' costs and weights are not joined or summed."""
+    sessions = materialize(sessions_on(sessions, days).select("session_id", "channel_name", "event_date"))
+    costs, their_weights = (rows.join(sessions, "session_id", "left_semi") for rows in (costs, weights))
+    return channel_report(sessions, costs, conversions, their_weights, HeavyGroups.find(weights, ["conv_id"]))
 
 
 def equal_split_ledger(sessions: DataFrame, costs: DataFrame, conversions: DataFrame) -> DataFrame:

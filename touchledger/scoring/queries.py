@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchledger.journeys.build import Journeys, journey_sizes
 from touchledger.runtime.scratch import materialize
+from touchledger.runtime.session import accept_repeated_json_names
 from touchledger.scoring import batches, job, replies
 from touchledger.scoring.batches import DOCUMENTED_LIMITS, TRIAL_LIMITS, RequestLimits
 from touchledger.scoring.scorers import ENGAGEMENT_SCORER, Scorer
@@ -56,19 +57,23 @@ def scored_weights(spark: SparkSession, data_dir: str, scorer: Scorer = ENGAGEME
 
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of the scorer's accepted replies, as weight rows."""
-    return replies.reply_items(SourceFolder(spark, data_dir).replies)
+    return replies.reply_items(_reply_log(spark, data_dir))
 
 
 def attribution_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversion's latest usable answer in the reply log, as rows of the weights table."""
-    return replies.answered_weights(SourceFolder(spark, data_dir).replies)
+    return replies.answered_weights(_reply_log(spark, data_dir))
 
 
 def response_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged scorer replies that count as failures, each with its reason."""
-    return replies.failed_replies(SourceFolder(spark, data_dir).replies)
+    return replies.failed_replies(_reply_log(spark, data_dir))
 
 
 def scorer_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults in accepted replies, including those that a check of the stored sums cannot see."""
-    return replies.audit_answers(SourceFolder(spark, data_dir).replies)
+    return replies.audit_answers(_reply_log(spark, data_dir))
+
+
+def _reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SourceFolder(accept_repeated_json_names(spark), data_dir).replies

@@ -1,7 +1,8 @@
 """Reading the scorer's logged replies.
 
 A sound reply is `{"statusCode": 200, "value": [{"conversion_id": ..., "session_id": ..., "ihc": ...}]}`.
-Bodies are parsed as VARIANT, which unlike a fixed schema tells the number 200 from the text "200".
+Bodies are parsed as VARIANT, which unlike a fixed schema tells the number 200 from the text "200". A body
+that repeats a member's name is a bad one, unless the session has `runtime.session.REPEATED_JSON_NAMES` set.
 """
 
 from __future__ import annotations
@@ -14,10 +15,7 @@ from touchledger.functions.metrics import total
 from touchledger.operators.skew import salted_join
 from touchledger.quality.weights import misses_one
 from touchledger.runtime.scratch import materialize
-
-# The lowest HTTP status that is an error, and the values of a body's statusCode that mean success.
-FIRST_ERROR_STATUS = 400
-SUCCESS_CODES = (200, 206)
+from touchledger.scoring.verdicts import FIRST_ERROR_STATUS, SUCCESS_CODES
 
 # The values of partialFailureErrors, as JSON, that report no error.
 NO_ERRORS = ("null", "false", "[]", "{}", '""')
@@ -41,8 +39,6 @@ def distinct_replies(log: DataFrame) -> DataFrame:
 
 def with_verdict(replies: DataFrame) -> DataFrame:
     """Add `failure`, the first reason to reject each reply or null, and `items`, its list of weights."""
-    # As in most JSON readers, the last of two members with the same name counts.
-    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. A marker after the body exposes such trailing text.
     marker = F.xxhash64("body")
     enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), marker.cast("string"), F.lit("]")))
