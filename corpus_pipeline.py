@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the folder with the `labels` and `benchmark`
-tables. All but the last return the columns that they were given, with `n_chars` brought up to date where a text changed.
+tables. All but the last return the columns that they were given, with `n_chars` updated where a text changed.
 
 Null and empty texts fail the quality rules, and pass through each later stage unchanged. Deduplication drops rows
 without an id and leaves one row per id. An empty table stays empty.
