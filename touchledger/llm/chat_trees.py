@@ -27,10 +27,13 @@ Batches = Iterator[pa.RecordBatch]
 
 TREES = (
     "tree_id long, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
-    "nodes array<struct<start: int, end: int, parent: int, weight: int, ancestors: array<struct<start: int, end: int>>>>, "
+    "nodes array<struct<start: int, end: int, parent: int, weight: int, "
+    "ancestors: array<struct<start: int, end: int>>>>, "
     "conversations array<struct<conv_id: long, node: int>>"
 )
-_UNPACKED = "conv_id long, tree_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
+_UNPACKED = (
+    "conv_id long, tree_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
+)
 _BATCH_ROWS = 64
 _TURN_OVERHEAD_BYTES = 32
 
@@ -52,10 +55,11 @@ def build_chat_trees(
     and then by role and text. Rows without `conv_id` are left out, and other columns are ignored.
     """
     role = F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role")
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", F.struct(role, valid_text()).alias("said"))))
+    said = F.struct(role, valid_text()).alias("said")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))
     chats = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(in_order["said"].alias("turns"))
     path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    size = F.aggregate("turns", F.lit(0), lambda total, turn: total + F.octet_length(turn["text"]) + _TURN_OVERHEAD_BYTES)
+    size = F.aggregate("turns", F.lit(0), lambda sum_, turn: sum_ + F.octet_length(turn.text) + _TURN_OVERHEAD_BYTES)
     chats = stage(chats.withColumns({"path": path, "root": path[0], "size": size}))
 
     # Hashes only order and group the conversations. Turns are merged if their contents are equal.
@@ -82,7 +86,8 @@ class _Tree:
         self._path: list[tuple[dict, int]] = []
 
     def shared_turns(self, turns: Sequence[dict]) -> int:
-        return sum(1 for _ in takewhile(bool, (turn == known for turn, (known, _) in zip(turns, self._path, strict=False))))
+        same = (turn == known for turn, (known, _) in zip(turns, self._path, strict=False))
+        return sum(takewhile(bool, same))
 
     def add(self, conv_id: int, turns: Sequence[dict], encoded: Sequence[tuple[list[int], range]]) -> None:
         """Add a conversation, given the tokens of its last turns, which are those that the tree does not have."""

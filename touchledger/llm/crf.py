@@ -110,7 +110,8 @@ def _gradients(model: ChainModel, features: np.ndarray, tags: np.ndarray) -> lis
     framed = np.pad(tags, ((0, 0), (1, 1)), constant_values=OUTSIDE)
     observed = np.zeros_like(expected)
     np.add.at(observed, (framed[:, :-1], framed[:, 1:]), 1)
-    return [np.stack([np.bincount(features.ravel(), each, len(model.weights)) for each in by_tag], 1), observed - expected]
+    by_feature = np.stack([np.bincount(features.ravel(), each, len(model.weights)) for each in by_tag], axis=1)
+    return [by_feature, observed - expected]
 
 
 def _shares(values: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:

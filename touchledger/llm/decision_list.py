@@ -110,7 +110,7 @@ def _grow(examples: Examples, positive: np.ndarray, rows: np.ndarray) -> tuple[T
 def _best_threshold(
     feature: str, above: bool, values: np.ndarray, positive: np.ndarray
 ) -> tuple[float, float, Threshold]:
-    """Return the best cut's FOIL gain, the relative width of the gap that it halves, which breaks ties, and the test."""
+    """Return the best cut's FOIL gain, the relative width of the gap that it halves, to break ties, and the test."""
     order = np.argsort(-values if above else values, kind="stable")
     values, positives = values[order], np.cumsum(positive[order])
     cuts = np.flatnonzero(values[1:] != values[:-1])

@@ -49,7 +49,8 @@ def find_contamination(
         scanned = materialize(scanned) if number else scanned
         scanned = scanned.withColumn(findings, scan(F.struct(whole_text(), F.col(findings).alias("earlier"))))
     enough = 100 * F.col("n_hit") >= max_hit_percent * F.col("n_words")
-    return with_fields(scanned, F.col(findings)).drop(findings).withColumn("contaminated", (F.col("n_hit") > 0) & enough)
+    found = with_fields(scanned, F.col(findings)).drop(findings)
+    return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_span_words: int = 12, **options: int) -> DataFrame:
@@ -79,7 +80,7 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
     placed = OrderedGroups.of(items, [], ["order"]).annotate(before=EARLIER.sum(size)).rows
     total = items.agg(F.sum(size)).first()[0] or 1
     for first in range(0, total, shard_bytes):
-        shard = placed.where(F.col("before").between(first, first + shard_bytes - 1)).select("item_id", "text").toArrow()
+        shard = placed.where(F.col("before").between(first, first + shard_bytes - 1)).toArrow()
         if len(shard) or not first:
             yield shard
 
@@ -126,7 +127,7 @@ class _Scanner:
     def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the exclusive end, match length and window of each occurrence among the words."""
         numbers = np.array([self._numbers.get(word, _UNKNOWN) for word in words.vocabulary], np.int64)
-        # A word that no item has resets the automaton. One is put between texts, and runs too short to match are skipped.
+        # A word that no item has resets the automaton. One goes between texts, and too short runs are skipped.
         stream = np.insert(numbers[words.codes], words.offsets[1:], _UNKNOWN)
         word_at = np.insert(np.arange(len(words)), words.offsets[1:], _UNKNOWN)
         starts, ends = true_runs(stream != _UNKNOWN)

@@ -66,7 +66,8 @@ class Vocabulary:
         stream[ranges(offsets[:-1] + 2, words.counts)] = ids[words.codes]
         stream[offsets[1:][words.counts > 0] - 1] = _END
         predicted = stream[2:] != _START
-        return owners(offsets)[2:][predicted], (stream[1:-1] << 2 * _BITS | stream[:-2] << _BITS | stream[2:])[predicted]
+        grams = stream[1:-1] << 2 * _BITS | stream[:-2] << _BITS | stream[2:]
+        return owners(offsets)[2:][predicted], grams[predicted]
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
         last, spread = grams >> 2 * _BITS, scramble((grams >> _BITS).astype(np.uint64)) >> np.uint64(1)
@@ -104,7 +105,9 @@ class TrigramModel:
     unigrams: np.ndarray
 
 
-def train_trigram_model(trusted: DataFrame, vocabulary_size: int = 250_000, shard_words: int = 1_000_000) -> TrigramModel:
+def train_trigram_model(
+    trusted: DataFrame, vocabulary_size: int = 250_000, shard_words: int = 1_000_000
+) -> TrigramModel:
     """Train on the `text` of every row. Without any words, the model gives all words the same probability.
 
     Tokens are lower-cased runs of letters and digits, and runs of other signs. All but the `vocabulary_size` most
@@ -142,7 +145,7 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
     sampled = texts.sample(_LOAD_SAMPLE, seed=1).mapInArrow(partial(requests, 0, 1), packed.PACKETS)
     loads = dict(sampled.groupBy("target").agg(F.sum(F.length("packet"))).collect())
     fair_load = 2 * sum(loads.values()) / (passes * shuffle_partitions(texts))
-    busy = [value for shard, load in loads.items() if load > fair_load for value in (shard, math.ceil(load / fair_load))]
+    busy = [f"{shard}, {math.ceil(load / fair_load)}" for shard, load in loads.items() if load > fair_load]
     lanes = F.expr(f"coalesce(map({', '.join(map(str, [-1, 1, *busy]))})[int(target)], 1)")
 
     def in_lanes(packets: DataFrame) -> DataFrame:
@@ -238,7 +241,7 @@ class _Level:
 
 
 def _requests(vocabulary: Vocabulary, part: int, parts: int, batches: Batches) -> Batches:
-    """Send each document's distinct trigrams, with how often it has them, to those of their shards that are in `part`."""
+    """Send each document's distinct trigrams, with their counts, to those of their shards that are in `part`."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
             row, grams = vocabulary.trigrams(texts)

@@ -66,7 +66,7 @@ class Forest:
         return stage(ordered.rows)
 
     def nearest_pairs(self, members: DataFrame, percent: int, neighbours: int = 3) -> DataFrame:
-        """Pair each document with the few predecessors, over all trees, with which it has the longest common prefixes."""
+        """Pair each document with those few of its predecessors in all trees that share the longest prefixes."""
         depths = range(self.min_depth, self.max_depth + 1)
         common = sum((_prefix("label", depth) == _prefix("previous.label", depth)).cast("int") for depth in depths)
         ranked = F.sort_array(F.collect_list(F.struct(-common, _sized("previous.").alias("other"))))

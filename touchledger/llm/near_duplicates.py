@@ -35,7 +35,8 @@ def near_duplicate_groups(
     filled = sketches.where(F.col("n_shingles") > 0)
     copied = filled.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     copies = stage(filled.join(copied, "digest").where("doc_id != original").select("doc_id", "original"))
-    components = _components(filled.join(copies, "doc_id", "anti"), texts, shingle_words, min_similarity_percent, forest)
+    originals = filled.join(copies, "doc_id", "anti")
+    components = _components(originals, texts, shingle_words, min_similarity_percent, forest)
 
     members = sketches.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
     members = _with_component(members, "original", components, "component_id")

@@ -53,7 +53,10 @@ class PieceModel:
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
         model = list(_fields(content))
-        trainer, normaliser = (dict(_fields(dict(model).get(part, b""))) for part in (_TRAINER, _NORMALISER))
+        trainer, normaliser = (
+            dict(_fields(b"".join(message for number, message in model if number == part)))
+            for part in (_TRAINER, _NORMALISER)
+        )
         pieces = tuple(_piece(dict(_fields(message))) for number, message in model if number == _PIECES)
         if (
             trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BYTE_PAIR)
@@ -61,7 +64,7 @@ class PieceModel:
             or not normaliser.get(_ESCAPE_SPACES, True)
             or any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces)
         ):
-            raise ValueError("Supported are unigram and BPE models with leading space marks and no user-defined pieces.")
+            raise ValueError("Supported are unigram and BPE models with leading space marks and no custom pieces.")
         return cls(
             pieces,
             merges=trainer.get(_MODEL_TYPE) == _BYTE_PAIR,

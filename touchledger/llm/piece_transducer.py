@@ -188,7 +188,10 @@ def _without_runs_of(unknown: int, ids: pa.ListArray) -> pa.ListArray:
 
 
 class PieceDecoder:
-    """The inverse of the lexicon and of the normaliser's handling of spaces. Rewritten characters do not come back."""
+    """The inverse of the lexicon and of the normaliser's handling of spaces. Rewritten characters do not come back.
+
+    Control ids are skipped, even between the byte pieces of one character.
+    """
 
     def __init__(self, content: bytes):
         model = PieceModel.parse(content)

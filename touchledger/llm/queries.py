@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ from touchledger.llm.tokenizing import tokenizer_file
 from touchledger.llm.toxicity import fit_toxicity, score_toxicity
 from touchledger.runtime.scratch import scratch_folder
 
+# Two of the results in DuckDB's dialect, stated in the most direct way and with no regard for scale.
+_SQL = Path(__file__).with_name("sql")
+BENCHMARK_OVERLAP_SQL = (_SQL / "benchmark_overlap.sql").read_text(encoding="utf-8")
+NEAR_DUPLICATES_SQL = (_SQL / "near_duplicate_components.sql").read_text(encoding="utf-8")
+
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the rules learned from the labels keep it."""
@@ -99,7 +106,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, and of which items."""
     found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
     items = [F.size("item_ids").cast("long").alias("n_items"), _digest(F.col("item_ids")).alias("items_sha256")]
-    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated", "longest_match")
+    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def _digest(strings: Column) -> Column:

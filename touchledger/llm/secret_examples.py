@@ -53,7 +53,7 @@ _MENTIONS = ["the {name} is {word}", "a {name} {word} {word}", "bearer of {word}
 _EXCERPT_CHARS = 400
 
 
-def planted_examples(docs: DataFrame, examples: int = 3_000, excerpts: int = 1_000) -> DataFrame:
+def planted_examples(docs: DataFrame, examples: int = 3_000, excerpts: int = 1_000, seed: int = 0) -> DataFrame:
     """Return `examples` rows of `text` and `spans`, built around `excerpts` short pieces of documents.
 
     Whatever the fixed patterns find in them counts as a secret too. Without documents only settings files are made.
@@ -62,15 +62,16 @@ def planted_examples(docs: DataFrame, examples: int = 3_000, excerpts: int = 1_0
     start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1)))
     chosen = docs.select(F.xxhash64("doc_id").alias("order"), "text").orderBy("order", "text").limit(excerpts)
     carriers = [row[0] for row in chosen.select(F.substring(text, start, _EXCERPT_CHARS)).collect()] or [""]
-    rows = [_Example(number, carriers[number % len(carriers)]).row() for number in range(examples)]
+    rows = [_Example(f"{seed} {number}", carriers[number % len(carriers)]).row() for number in range(examples)]
     spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    return docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, pa.schema({"text": pa.string(), "spans": spans})))
+    schema = pa.schema({"text": pa.string(), "spans": spans})
+    return docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 class _Example:
     """A text under construction, the same for the same seed and excerpt."""
 
-    def __init__(self, seed: int, excerpt: str):
+    def __init__(self, seed: str, excerpt: str):
         self._random = random.Random(seed)
         self._excerpt = excerpt
         self._words = re.findall(r"[^\W\d_]{2,12}", excerpt.lower()) or _OTHER_NAMES

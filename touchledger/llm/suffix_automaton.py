@@ -54,7 +54,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_target(self, state: int, word: int) -> int:
-        """Return the state whose longest run is that of `state` plus `word`, splitting it off a longer one if need be."""
+        """Return the state whose longest run is that of `state` plus `word`, split off a longer one if need be."""
         target = self.arcs[state][word]
         if self.longest[target] == self.longest[state] + 1:
             return target
@@ -94,7 +94,7 @@ class WindowMatcher:
             self._short[state] = state if is_short else self._short[automaton.link[state]]
 
     def occurrences(self, words: Iterable[int]) -> Iterator[tuple[int, int, int]]:
-        """Yield for each occurrence of a window its exclusive end, the length of the match there and its key in `holders`.
+        """Yield for each occurrence of a window its exclusive end, the match length there and its key in `holders`.
 
         For a full window that length is the longest match, which may reach back over earlier windows.
         """

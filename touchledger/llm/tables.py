@@ -98,7 +98,7 @@ def set_aside(docs: DataFrame) -> DataFrame:
 
 
 def restored(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
-    """Undo `set_aside`. Where `new_text` differs from the text it replaces it, and `n_chars`, if there is one, follows."""
+    """Undo `set_aside`. A `new_text` replaces the text, and where it differs, any `n_chars` column follows."""
     row, columns = F.col("row"), rows.schema["row"].dataType
     if new_text is not None:
         rows, row = rows.withColumn("new_text", new_text), row.withField("text", F.col("new_text"))
@@ -125,7 +125,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared scratch folder and free the shuffle files that led to them, which nothing needs then."""
+    """Write `rows` to the shared scratch folder and free the shuffle files behind them, which nothing needs then."""
     settings = rows.sparkSession.conf
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")

@@ -1,7 +1,7 @@
 """Token ids as Parquet list columns, laid out so that a trainer can read some documents, or only their lengths.
 
 The files hold `doc_id`, `n_tokens` and `ids`, and run in ascending `doc_id` order by name and by row. Row groups and
-pages are small and indexed by `doc_id`, so a filter on it reads few pages, and a read without `ids` touches none of theirs.
+pages are small and indexed, so a filter on `doc_id` reads few pages, and a read without `ids` touches none of theirs.
 """
 
 from __future__ import annotations
@@ -67,7 +67,12 @@ class Layout:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str | Path, end_id: int, layout: Layout = Layout(), word_by_word: bool = False
+    docs: DataFrame,
+    path: str,
+    tokenizer: str | Path,
+    end_id: int,
+    layout: Layout = Layout(),
+    word_by_word: bool = False,
 ) -> None:
     """Encode each text with a `tokenizers` JSON file, without special tokens, add `end_id`, and write a new folder.
 
