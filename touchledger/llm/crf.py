@@ -74,7 +74,7 @@ def fit_chain_model(
     tags: np.ndarray,
     feature_count: int,
     epochs: int = 6,
-    batch_chains: int = 64,
+    batch_chains: int = 128,
     rate: float = 0.5,
     shrinkage: float = 0.02,
 ) -> ChainModel:
@@ -82,24 +82,21 @@ def fit_chain_model(
 
     This runs AdaGrad on batches in a fixed order, and pulls the weights that a batch uses towards 0 by `shrinkage`.
     """
-    used, numbers = np.unique(features, return_inverse=True)
-    model = ChainModel(np.zeros((len(used), len(TAGS))), np.zeros((len(TAGS), len(TAGS))))
-    squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
-    shuffling = np.random.default_rng(0)
-    for _ in range(epochs):
-        order = shuffling.permutation(len(tags))
-        for first in range(0, len(order), batch_chains):
-            chains = order[first : first + batch_chains]
-            present = numbers[:, chains]
-            gradients = _gradients(model, present, tags[chains])
-            in_batch = np.flatnonzero(np.bincount(present.ravel()))
-            gradients[0][in_batch] -= shrinkage * model.weights[in_batch]
-            for values, gradient, square in zip((model.weights, model.transitions), gradients, squares, strict=True):
-                square += gradient**2
-                values += rate * gradient / np.sqrt(square)
-    weights = np.zeros((feature_count, len(TAGS)), np.float32)
-    weights[used] = model.weights
-    return ChainModel(weights, model.transitions)
+    order = np.random.default_rng(0).permutation(len(tags))
+    batches = [
+        (*np.unique(features[:, chains], return_inverse=True), tags[chains])
+        for chains in np.array_split(order, 1 + len(order) // batch_chains)
+    ]
+    weights, transitions = np.zeros((feature_count, len(TAGS)), np.float32), np.zeros((len(TAGS), len(TAGS)))
+    weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
+    for used, numbers, true_tags in batches * epochs:
+        by_feature, by_transition = _gradients(ChainModel(weights[used], transitions), numbers, true_tags)
+        by_feature -= shrinkage * weights[used]
+        weight_squares[used] += by_feature**2
+        transition_squares += by_transition**2
+        weights[used] += rate * by_feature / np.sqrt(weight_squares[used])
+        transitions += rate * by_transition / np.sqrt(transition_squares)
+    return ChainModel(weights, transitions)
 
 
 def _gradients(model: ChainModel, features: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:

@@ -10,7 +10,7 @@ from touchledger.llm import text
 from touchledger.llm.arrays import piece_sums
 from touchledger.llm.text import Texts, byte_class
 
-FEATURE_COUNT = 1 << 20
+FEATURE_COUNT = 1 << 19
 SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 WORD_OFFSETS = (-4, -3, -2, -1, 0, 1, 2)
 _GAP = 4
