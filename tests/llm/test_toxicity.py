@@ -26,7 +26,7 @@ def text_of(number: int) -> str:
 
 def test_features_see_through_disguises_and_stay_within_a_text():
     texts = ["You GR0BNIK!! a b c d e snarfler", "", "you", "grobnik"]
-    rows = dense_features(Lexicon((b"grobnik",), (b"snarf",)), as_texts(texts)).to_pylist()
+    rows = dense_features(Lexicon({b"grobnik": 1.0}, {b"snarf": 1.0}), as_texts(texts)).to_pylist()
     first, empty, _, last = (dict(zip(FEATURES, row, strict=True)) for row in rows)
     assert (first["lexicon_word_density"], first["lexicon_stems"], first["aimed_hit_share"]) == (1 / 8, 1, 1 / 2)
     assert (first["obfuscated_hits"], first["shouted_word_share"], first["emphasis_per_word"]) == (1, 1 / 8, 2 / 8)

@@ -6,9 +6,9 @@ they fit whichever languages the labels cover.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm import text
@@ -29,6 +29,10 @@ STEM_BYTES = (4, 5, 6)
 NEAR_WORDS = 4
 FOLDS = 4
 
+# A term is taken to be either ordinary or, rarely, abusive, in which case most texts that have it are toxic.
+_ABUSIVE_TERM_ODDS = 1e-3
+_TOXIC_IF_ABUSIVE = 0.9
+
 # Second-person words in English, German, French and Spanish.
 SECOND_PERSON = (
     "you your yours yourself youre u ur du dich dir dein deine euch euer tu toi te ton ta tes vous votre vos "
@@ -60,10 +64,10 @@ FEATURES = (
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive words, and beginnings of such words, as lower-case UTF-8."""
+    """The chance that a word, or any word with a certain beginning, is abusive. The keys are lower-case UTF-8."""
 
-    words: tuple[bytes, ...] = ()
-    stems: tuple[bytes, ...] = ()
+    words: Mapping[bytes, float] = field(default_factory=dict)
+    stems: Mapping[bytes, float] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,7 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_terms: int = 20_000,
     known_words: Iterable[str] = (),
-    trees: int = 15,
+    trees: int = 12,
     depth: int = 3,
 ) -> ToxicityModel:
     """Fit a model to `labels.toxic` on at most `max_examples` labelled documents, of which equal texts count once.
@@ -102,11 +106,12 @@ def fit_toxicity(
 
     *without_fold, lexicon = _learn_lexicons(sample, base_rate, max_terms, known_words)
     folds = [_with_features(sample.where(F.col("fold") == fold), without_fold[fold]) for fold in range(FOLDS)]
-    # The examples are bounded. In a fixed order and layout they give the same trees on any cluster.
-    table = pa.concat_tables(fold.select(F.xxhash64("text"), "fold", "label", "values").toArrow() for fold in folds)
-    examples = docs.sparkSession.createDataFrame(table.sort_by(table.column_names[0])).coalesce(1)
+    # The examples are bounded and narrow. As one sorted file they give the same trees on any cluster.
+    examples = reduce(DataFrame.union, folds).select("fold", "label", "values")
+    examples = materialize(examples.repartition(1).sortWithinPartitions(*examples.columns))
     examples = examples.withColumn("features", array_to_vector("values"))
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=64, checkpointInterval=-1, seed=1)
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=256, minInstancesPerNode=3, seed=1)
+    boosting.setCheckpointInterval(-1)
     fitted = boosting.fit(examples.where(F.col("fold") > 0))
     calibration = IsotonicRegression(featuresCol="margin", predictionCol="score")
     return ToxicityModel(lexicon, base_rate, fitted, calibration.fit(_with_margin(examples.where("fold = 0"), fitted)))
@@ -137,30 +142,29 @@ def _with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _learn_lexicons(sample: DataFrame, base_rate: float, max_terms: int, known_words: Iterable[str]) -> list[Lexicon]:
-    """Return the lexicons learned without each fold in turn, and then the one learned from all.
-
-    A term is abusive if nearly all examples with it are toxic, and so many that chance would hardly produce any such
-    term among all there are.
-    """
+    """Return the lexicons learned without each fold in turn, and then the one learned from all."""
     terms = F.explode(text_function(_terms, "array<binary>")(F.col("text"))).alias("term")
-    by_fold = sample.select("fold", "label", terms).groupBy("term")
-    counts = materialize(
-        by_fold.agg(
-            F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS + 1))).alias("seen"),
-            F.array(*(F.count_if(F.expr(f"fold != {fold} AND label = 1")) for fold in range(FOLDS + 1))).alias("toxic"),
-        ).where(F.col("seen")[FOLDS] > 2)
-    )
-    min_toxic = max(3.0, np.log(1 + counts.count()) / -np.log(base_rate))
-    known = tuple(_undisguised(Texts.of(pa.array(list(known_words), pa.string()))).to_pylist())
-
-    def learn(without: int) -> Lexicon:
-        seen, toxic = F.col("seen")[without], F.col("toxic")[without]
-        abusive = counts.where((toxic >= min_toxic) & (toxic >= 0.9 * seen)).orderBy(toxic.desc(), "term")
-        found = [bytes(row.term) for row in abusive.limit(max_terms).collect()]
-        words = tuple(term[:-1] for term in found if term.endswith(b" "))
-        return Lexicon(known + words, tuple(term for term in found if not term.endswith(b" ")))
-
-    return [learn(without) for without in range(FOLDS + 1)]
+    # Each example with a term adds the log of how much likelier its label is if the term is abusive.
+    for_toxic = np.log((base_rate + (1 - base_rate) * _TOXIC_IF_ABUSIVE) / base_rate)
+    for_clean = np.log(1 - _TOXIC_IF_ABUSIVE)
+
+    def chance(without: int) -> Column:
+        toxic, clean = (F.count_if((F.col("fold") != without) & (F.col("label") == label)) for label in (1, 0))
+        log_odds = toxic * for_toxic + clean * for_clean + np.log(_ABUSIVE_TERM_ODDS)
+        return F.when((toxic > 1) & (toxic > clean), 1 / (1 + F.exp(-log_odds)))
+
+    chances = F.array(*map(chance, range(FOLDS + 1))).alias("chances")
+    by_term = sample.select("fold", "label", terms).groupBy("term").agg(chances)
+    best = F.array_max("chances")
+    found = by_term.where(best.isNotNull()).orderBy(best.desc(), "term").limit(max_terms).collect()
+    known = dict.fromkeys(_undisguised(Texts.of(pa.array(list(known_words), pa.string()))).to_pylist(), 1.0)
+
+    def lexicon(without: int) -> Lexicon:
+        weights = {bytes(term): chances[without] for term, chances in found if chances[without]}
+        words = {term[:-1]: weight for term, weight in weights.items() if term.endswith(b" ")}
+        return Lexicon(words | known, {term: weight for term, weight in weights.items() if not term.endswith(b" ")})
+
+    return [lexicon(without) for without in range(FOLDS + 1)]
 
 
 def _undisguised(spellings: Texts) -> pa.Array:
@@ -186,10 +190,10 @@ def dense_features(lexicon: Lexicon, texts: Texts) -> pa.ListArray:
     """Return the values of `FEATURES` for each text."""
     words = texts.words(_WORD_BYTE)
     spellings, plain = words.vocabulary, _undisguised(words.vocabulary)
-    is_word = _among(plain, lexicon.words)
-    has_stem = np.any([_among(pc.binary_slice(plain, 0, size), lexicon.stems) for size in STEM_BYTES], axis=0)
-    is_hit = is_word | has_stem
-    is_second_person = _among(plain, [word.encode() for word in SECOND_PERSON])
+    as_word = _looked_up(plain, lexicon.words)
+    as_stem = np.max([_looked_up(pc.binary_slice(plain, 0, size), lexicon.stems) for size in STEM_BYTES], axis=0)
+    is_hit = np.maximum(as_word, as_stem) > 0.5
+    is_second_person = _looked_up(plain, {word.encode(): 1.0 for word in SECOND_PERSON}) > 0
     letters, capitals = spellings.count(text.LETTER), spellings.count(text.CAPITAL)
     is_obfuscated = (letters > 0) & (spellings.count(_DISGUISE) > 0)
 
@@ -197,11 +201,12 @@ def dense_features(lexicon: Lexicon, texts: Texts) -> pa.ListArray:
     distinct_hits = np.unique(np.stack([words.rows[hits], words.codes[hits]]), axis=1)[0]
     aimed = _near(words, is_second_person) & is_hit[words.codes]
     n_words, n_bytes = np.maximum(words.counts, 1), np.maximum(texts.lengths, 1)
+    by_word, by_stem = (np.bincount(words.rows, chance[words.codes], len(texts)) for chance in (as_word, as_stem))
     values = {
-        "lexicon_words": words.total(is_word),
-        "lexicon_word_density": words.total(is_word) / n_words,
-        "lexicon_stems": words.total(has_stem),
-        "lexicon_stem_density": words.total(has_stem) / n_words,
+        "lexicon_words": by_word,
+        "lexicon_word_density": by_word / n_words,
+        "lexicon_stems": by_stem,
+        "lexicon_stem_density": by_stem / n_words,
         "distinct_hits": np.bincount(distinct_hits, minlength=len(texts)),
         "second_person_density": words.total(is_second_person) / n_words,
         "aimed_hit_share": piece_sums(aimed, words.offsets) / np.maximum(words.total(is_hit), 1),
@@ -216,8 +221,10 @@ def dense_features(lexicon: Lexicon, texts: Texts) -> pa.ListArray:
     return list_array(np.arange(len(texts) + 1) * len(FEATURES), matrix.ravel())
 
 
-def _among(words: pa.Array, listed: Iterable[bytes]) -> np.ndarray:
-    return pc.is_in(words, pa.array(listed, words.type)).to_numpy(zero_copy_only=False)
+def _looked_up(words: pa.Array, weights: Mapping[bytes, float]) -> np.ndarray:
+    """Each word's weight, or 0."""
+    places = pc.index_in(words, pa.array(list(weights), words.type)).fill_null(-1).to_numpy()
+    return np.array([*weights.values(), 0.0])[places]
 
 
 def _near(words: Words, by_spelling: np.ndarray) -> np.ndarray:
