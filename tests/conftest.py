@@ -22,10 +22,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # Thousands of tiny jobs spend most of their time on compiling code and describing plans.
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },

@@ -18,6 +18,11 @@ class SharedPath:
         self._path = self._hadoop.Path(path)
         self._system = self._path.getFileSystem(self._settings)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, as readers other than Spark need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -20,6 +20,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has more distinct stages than the default cache holds, so each rerun or micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every adaptive step describes its plan for listeners, which in the default detail can take longer than the step.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
