@@ -49,7 +49,7 @@ def find_secrets(docs: DataFrame, tagger: ChainModel, mask: str = MASK) -> DataF
     ordered by start, and then by kind in the order of the patterns. A null text has none and stays null.
     """
     result = "secrets array<struct<kind: string, start: long, end: long>>, redacted string"
-    found = with_fields(docs, text_function(partial(_scan, tagger, mask), result, 1 << 19)(valid_text()))
+    found = with_fields(docs, text_function(partial(scan_texts, tagger, mask), result, 1 << 19)(valid_text()))
     return found.withColumn("redacted", F.coalesce("redacted", "text"))
 
 
@@ -86,7 +86,8 @@ def _tagged_spans(tagger: ChainModel, texts: Texts) -> dict[int, list[Span]]:
     return spans
 
 
-def _scan(tagger: ChainModel, mask: str, texts: Texts) -> pa.StructArray:
+def scan_texts(tagger: ChainModel, mask: str, texts: Texts) -> pa.StructArray:
+    """Return each text's `secrets`, and the `redacted` text if there are any."""
     tagged = _tagged_spans(tagger, texts)
     suspect = pc.indices_nonzero(pc.match_substring_regex(texts.to_arrow(), ANY_PATTERN)).to_pylist()
     secrets, redacted = [[]] * len(texts), [None] * len(texts)

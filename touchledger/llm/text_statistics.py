@@ -50,12 +50,13 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     if it has a word, and is a duplicate if it equals an earlier one. A word is a repeat if it lies in a window of
     three words that the text holds twice or more, the first time included.
     """
-    counts = text_function(_counts, ", ".join(f"{name} long" for name in COUNTS))
+    counts = text_function(count_texts, ", ".join(f"{name} long" for name in COUNTS))
     ratios = {name: F.col(part) / F.greatest(F.col(whole), F.lit(1)) for name, (part, whole) in RATIOS.items()}
     return with_fields(docs, counts(whole_text())).withColumns(ratios)
 
 
-def _counts(texts: Texts) -> pa.StructArray:
+def count_texts(texts: Texts) -> pa.StructArray:
+    """Return the `COUNTS` of each text."""
     words, lines = texts.words(), texts.words(_NOT_NEWLINE)
     has_word = lines.vocabulary.count(text.NOT_SPACE) > 0
     line_rows, line_codes = lines.distinct()
