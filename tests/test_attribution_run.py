@@ -56,7 +56,7 @@ def test_old_wrong_sums_fail_the_run_only_after_it_has_published(spark, shop_sto
 
 
 def test_a_stopped_backfill_goes_on_from_the_unfinished_range(shop_store):
-    with interrupted_at(REPORT, after=2):
+    with interrupted_at(REPORT, after=1):
         backfill(shop_store, ["2023-09-03"])
     assert shop_store.read(RUNS).count() == 1
 
