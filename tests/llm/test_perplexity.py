@@ -14,7 +14,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, as_texts, documents, prose, with_clashing_columns, with_unusable_ids
 from touchledger.llm import kneser_ney, packed
 from touchledger.llm.kneser_ney import train_trigram_model
-from touchledger.llm.perplexity import filter_by_perplexity
+from touchledger.llm.perplexity import GRID_STEP, filter_by_perplexity
 
 
 def tokens(text: str | None) -> list[str]:
@@ -49,7 +49,7 @@ def test_perplexities_and_thresholds_equal_those_computed_directly(spark, monkey
     assert len(rows) == len(texts) and {row.doc_id: row.perplexity for row in rows} == pytest.approx(expected)
     for row in rows:
         peers = sorted(other.perplexity for other in rows if other.lang == row.lang and other.n_tokens)
-        assert row.threshold == peers[math.ceil(0.6 * len(peers)) - 1]
+        assert 0 <= math.log(row.threshold / peers[math.ceil(0.6 * len(peers)) - 1]) <= GRID_STEP
         assert row.kept == (row.n_tokens > 0 and row.perplexity <= row.threshold)
 
 

@@ -41,6 +41,7 @@ _PLAIN_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _LOG_UNIT = 2.0**-24
 _SLICE_BYTES = 4 << 20
 _LOAD_SAMPLE = 0.01
+_REQUESTS = f"{packed.PACKETS}, reply_to long"
 
 
 @dataclass(frozen=True)
@@ -142,23 +143,21 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
     requests = partial(_requests, model.vocabulary)
     answer = partial(_answer, model.discounts, model.unigrams, model.vocabulary.unknown_words)
     # A shard that the texts ask of more than its share is copied to several lanes. The sample only divides the work.
-    sampled = texts.sample(_LOAD_SAMPLE, seed=1).mapInArrow(partial(requests, 0, 1), packed.PACKETS)
+    sampled = texts.sample(_LOAD_SAMPLE, seed=1).mapInArrow(partial(requests, 0, 1), _REQUESTS)
     loads = dict(sampled.groupBy("target").agg(F.sum(F.length("packet"))).collect())
     fair_load = 2 * sum(loads.values()) / (passes * shuffle_partitions(texts))
     busy = [f"{shard}, {math.ceil(load / fair_load)}" for shard, load in loads.items() if load > fair_load]
-    lanes = F.expr(f"coalesce(map({', '.join(map(str, [-1, 1, *busy]))})[int(target)], 1)")
-
-    def in_lanes(packets: DataFrame) -> DataFrame:
-        target = F.floor(F.col("target") / passes) + F.col("lane")
-        return packets.select(target.alias("target"), F.col("target").alias("shard"), "order", "packet")
+    lanes = F.expr(f"coalesce(map({', '.join(['-1, 1', *busy])})[int(target)], 1)")
+    in_lane = {"shard": F.col("target"), "target": F.floor(F.col("target") / passes) + F.col("lane")}
 
     sums = []
     for part in range(passes):
         counts = model.counts.where(F.col("target") % passes == part)
         counts = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        asked = texts.mapInArrow(partial(requests, part, passes), packed.PACKETS)
+        asked = texts.mapInArrow(partial(requests, part, passes), _REQUESTS)
         asked = asked.withColumns({"order": F.lit(0), "lane": F.pmod(F.crc32("packet"), lanes)})
-        joined = packed.deliver(in_lanes(counts).union(in_lanes(asked)), "shard", F.desc("order"))
+        both = counts.unionByName(asked, allowMissingColumns=True).withColumns(in_lane)
+        joined = packed.deliver(both, "shard", F.desc("order"))
         answers = packed.deliver(joined.mapInArrow(answer, packed.PACKETS))
         sums.append(stage(answers.mapInArrow(_document_sums, "doc_id long, n_tokens long, surprise long")))
     totals = reduce(DataFrame.union, sums).groupBy("doc_id")
@@ -250,26 +249,27 @@ def _requests(vocabulary: Vocabulary, part: int, parts: int, batches: Batches) -
             wanted = wanted[np.argsort(grams[wanted], kind="stable")]
             runs = run_offsets(grams[wanted], row[wanted])
             wanted, doc_ids = wanted[runs[:-1]], batch["doc_id"][rows].to_numpy()
-            yield packed.packets_by_target(shards[wanted], grams[wanted], doc_ids[row[wanted]], np.diff(runs))
+            packets = packed.packets_by_target(shards[wanted], grams[wanted], doc_ids[row[wanted]], np.diff(runs))
+            # All shards' answers about this slice of documents are to meet in one task.
+            reply_to = scramble(doc_ids[:1].view(np.uint64)).view(np.int64)
+            yield packets.append_column("reply_to", np.repeat(reply_to, len(packets)))
 
 
 def _answer(discounts: Mapping[int, np.ndarray], unigrams: np.ndarray, unknown_words: int, joined: Batches) -> Batches:
     """Score the requests, which come with order 0 after their shard's counts, and sum each packet by document."""
-    for _, shard in groupby(packed.unpacked(joined, "target", "shard", "order"), itemgetter(0, 1)):
+    for _, shard in groupby(packed.unpacked(joined, "target", "shard", "order", "reply_to"), itemgetter(0, 1)):
         levels = {order: _Level(*np.zeros((2, 0), np.int64), discounts[order]) for order in discounts}
         for order, packets in groupby(shard, itemgetter(2)):
             if order:
-                levels[order] = _Level(*packed.sum_by_key(map(itemgetter(3), packets)), discounts[order])
+                levels[order] = _Level(*packed.sum_by_key(map(itemgetter(-1), packets)), discounts[order])
                 continue
-            for *_, (grams, doc_ids, times) in packets:
+            for *_, reply_to, (grams, doc_ids, times) in packets:
                 words = grams & _WORD
                 chance = levels[3].interpolate(grams, levels[2].interpolate(_shortened(grams), unigrams[words]))
                 chance[words == _UNKNOWN] /= unknown_words
                 surprise = np.rint(-np.log(chance) / _LOG_UNIT).astype(np.int64)
                 sums = packed.sum_by_key([np.stack([doc_ids, times, times * surprise])])
-                # All shards' sums for one slice of documents mostly begin with the same id, and so meet in one task.
-                target = scramble(sums[0, :1].view(np.uint64)).view(np.int64)
-                yield pa.record_batch({"target": target, "packet": [packed.pack(sums)]})
+                yield pa.record_batch({"target": [reply_to], "packet": [packed.pack(sums)]})
 
 
 def _document_sums(answers: Batches) -> Batches:

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.kneser_ney import TrigramModel, log_probabilities
 from touchledger.llm.tables import ids_and_texts, stage, unique_documents
-from touchledger.operators.quantiles import weighted_quantiles
 from touchledger.operators.skew import salted_join
 
+# Quantiles are taken on a grid of log perplexities, which bounds a language's histogram however many documents it has.
+GRID_STEP = 0.001
+
 
 def filter_by_perplexity(docs: DataFrame, model: TrigramModel, keep_share: float = 0.9) -> DataFrame:
     """Return `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold` and `kept`. This is a corpus operator.
 
-    The threshold is the exact `keep_share` quantile of the perplexities of all documents with the same `lang`, null
-    being a language of its own. Documents at or below it are kept, so ties are kept together. A text without words
-    has no tokens and a null perplexity, counts in no quantile and is not kept. Texts that the model was trained on
-    get a low perplexity for that reason.
+    The threshold is the `keep_share` quantile of the perplexities of all documents with the same `lang`, rounded up by
+    at most 0.1%. Null is a language of its own. Documents at or below the threshold are kept, so ties are kept
+    together. A text without words has no tokens and a null perplexity, counts in no quantile and is not kept. Texts
+    that the model was trained on get a low perplexity for that reason.
     """
     docs = unique_documents(docs)
     scores = docs.select("doc_id", "lang").join(log_probabilities(ids_and_texts(docs), model), "doc_id", "left")
@@ -30,8 +32,8 @@ def filter_by_perplexity(docs: DataFrame, model: TrigramModel, keep_share: float
             F.to_json(F.array("lang")).alias("language"),
         )
     )
-    counted = scores.where(F.col("n_tokens") > 0).withColumn("documents", F.lit(1))
-    thresholds = weighted_quantiles(counted, ["language"], "perplexity", "documents", {"threshold": keep_share})
-    judged = salted_join(scores, stage(thresholds.select("language", "threshold")), ["language"], "left")
+    cell = f"percentile_disc({float(keep_share)}) WITHIN GROUP (ORDER BY floor(log(perplexity) / {GRID_STEP}))"
+    thresholds = stage(scores.groupBy("language").agg(F.exp((F.expr(cell) + 1) * GRID_STEP).alias("threshold")))
+    judged = salted_join(scores, thresholds, ["language"])
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return judged.select("doc_id", "lang", "n_tokens", "perplexity", "threshold", kept.alias("kept"))

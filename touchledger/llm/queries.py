@@ -17,7 +17,7 @@ from touchledger.llm.secret_examples import planted_examples
 from touchledger.llm.secret_patterns import PATTERNS
 from touchledger.llm.secret_scan import TAGGED, find_secrets, fit_secret_tagger
 from touchledger.llm.sentence_pieces import decode_pieces, encode_pieces
-from touchledger.llm.tables import read_table, whole_text
+from touchledger.llm.tables import listed_documents, read_table, whole_text
 from touchledger.llm.token_files import read_token_files, token_manifest, write_token_files
 from touchledger.llm.tokenizing import tokenizer_file
 from touchledger.llm.toxicity import fit_toxicity, score_toxicity
@@ -47,7 +47,7 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all documents labelled as good, and its language's threshold."""
     docs = read_table(spark, sf_dir, "documents")
-    trusted = docs.join(read_table(spark, sf_dir, "labels").where(F.col("quality") == 1), "doc_id", "semi")
+    trusted = listed_documents(docs, read_table(spark, sf_dir, "labels").where(F.col("quality") == 1))
     return filter_by_perplexity(docs, train_trigram_model(trusted))
 
 

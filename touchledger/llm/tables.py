@@ -16,6 +16,8 @@ from touchledger.llm.text import SLICE_BYTES, Texts, text_slices
 from touchledger.runtime.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# As a hash table, this many ids take about 200 MB at most.
+MAX_BROADCAST_IDS = 6_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,6 +110,12 @@ def restored(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def listed_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the documents whose `doc_id` is in `listed`. The texts are shuffled only if it is too long to broadcast."""
+    ids = listed.select("doc_id")
+    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "semi")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Return `doc_id`, `text` and a 0/1 `label` for at most `max_rows` labelled documents, chosen by a hash of the id.
 
