@@ -150,11 +150,12 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
     lanes = F.expr(f"coalesce(map({', '.join(['-1, 1', *busy])})[int(target)], 1)")
     in_lane = {"shard": F.col("target"), "target": F.floor(F.col("target") / passes) + F.col("lane")}
 
-    sums = []
+    # Packets are routed by their content, so a retried task has to form the same ones whatever order its rows come in.
+    in_order, sums = texts.sortWithinPartitions("doc_id"), []
     for part in range(passes):
         counts = model.counts.where(F.col("target") % passes == part)
         counts = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        asked = texts.mapInArrow(partial(requests, part, passes), _REQUESTS)
+        asked = in_order.mapInArrow(partial(requests, part, passes), _REQUESTS)
         asked = asked.withColumns({"order": F.lit(0), "lane": F.pmod(F.crc32("packet"), lanes)})
         both = counts.unionByName(asked, allowMissingColumns=True).withColumns(in_lane)
         joined = packed.deliver(both, "shard", F.desc("order"))
