@@ -51,7 +51,7 @@ def test_large_groups_and_a_common_template_lose_no_link_in_small_leaves(spark):
     made = [base] * 60 + [edited(base, seed, 1 + seed % 6) for seed in range(120)]
     made += [f"{template} {numbered_words(f't{n}-', 8 + n % 50)}" for n in range(120)]
     texts = dict(enumerate(reversed(made)))
-    groups = near_duplicate_groups(documents(spark, texts), forest=Forest(leaf_size=8))
+    groups = near_duplicate_groups(documents(spark, texts), forest=Forest(leaf_size=8, tile_shingles=600))
     assert_same_rows(groups, brute_force.near_duplicates(texts))
 
 

@@ -3,33 +3,20 @@
 See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search" (2005). Each tree takes its own
 part of the signature as a document's label and is just the documents sorted by label. Documents whose labels share
 the first `min_depth` values form a region, and the longer the common prefix, the likelier they are alike.
-
-Pairs have the columns `doc_id` and `other`, which has the smaller set.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import run_offsets, whole_groups
 from touchledger.llm.shingles import MINHASH_TYPE
-from touchledger.llm.tables import shuffle_partitions, stage
-from touchledger.llm.text import Texts
+from touchledger.llm.tables import stage
 from touchledger.operators.ordered import EARLIER, OVERALL, OrderedGroups
 
-# Signatures rule out a pair only if they agree this many standard deviations less than at the similarity threshold.
-_SCREEN_SIGMAS = 5
-_SCREEN_ROWS = 16
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -44,6 +31,7 @@ class Forest:
     min_depth: int = 4
     max_depth: int = 8
     leaf_size: int = 2_000
+    tile_shingles: int = 400_000
 
     @property
     def minhashes(self) -> int:
@@ -66,45 +54,41 @@ class Forest:
         return stage(ordered.rows)
 
     def nearest_pairs(self, members: DataFrame, percent: int, neighbours: int = 3) -> DataFrame:
-        """Pair each document with those few of its predecessors in all trees that share the longest prefixes."""
+        """Pair each `doc_id` with an `other`: its few predecessors, of all trees, with the longest common prefixes.
+
+        It is also paired with the smallest set in any of its regions: among documents that are one template plus text
+        of their own, that is the most similar to all the others.
+        """
         depths = range(self.min_depth, self.max_depth + 1)
         common = sum((_prefix("label", depth) == _prefix("previous.label", depth)).cast("int") for depth in depths)
-        ranked = F.sort_array(F.collect_list(F.struct(-common, _sized("previous.").alias("other"))))
-        nearest = members.where(F.col("previous").isNotNull()).groupBy(_sized().alias("own"))
-        nearest = nearest.agg(F.slice(F.array_distinct(ranked["other"]), 1, neighbours).alias("others"))
-        return _as_pairs(nearest.select("own", F.explode("others").alias("other")), percent)
-
-    def adjacent_pairs(self, members: DataFrame, percent: int) -> DataFrame:
-        """Pair each document with its predecessor in every tree, and with the smallest set of each of its regions.
-
-        Where documents are one template plus text of their own, the smallest is the most similar to all the others.
+        ranked = F.collect_list(F.when(F.isnotnull("previous"), F.struct(-common, _sized("previous.").alias("other"))))
+        nearest = F.slice(F.array_distinct(F.sort_array(ranked)["other"]), 1, neighbours)
+        others = F.array_union(nearest, F.array(F.min("smallest"))).alias("others")
+        pairs = members.groupBy(_sized().alias("own")).agg(others).select("own", F.explode("others").alias("other"))
+        larger, smaller = F.greatest("own", "other"), F.least("own", "other")
+        possible = pairs.where((larger != smaller) & (100 * smaller["n_shingles"] >= percent * larger["n_shingles"]))
+        return possible.select(larger["doc_id"].alias("doc_id"), smaller["doc_id"].alias("other")).distinct()
+
+    def leaf_tiles(self, members: DataFrame) -> DataFrame:
+        """Deal the members out so that any two who share a leaf but not their `component` meet in a `tile`.
+
+        A leaf is a grid of tiles. Each member `is_target` in the tiles of one column, and if it is outside the leaf's
+        largest component, `is_probe` in those of one row. Either side of a tile has about `tile_shingles`, so a leaf
+        that is still crowded at the greatest depth gets more tiles, not fewer comparisons.
         """
-        others = F.explode(F.array(_sized("previous."), "smallest")).alias("other")
-        return _as_pairs(members.select(_sized().alias("own"), others), percent)
+        rows, columns = (F.ceil(F.col(size) / self.tile_shingles) for size in ("outside_shingles", "shingles"))
+        own_row, own_column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
+        is_outside = F.col("component") != F.col("largest")
 
-    def leaf_pairs(self, members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-        """Pair the documents that share a leaf but not their `component`, unless their signatures rule them out.
+        def place(row: Column, column: Column) -> Column:
+            roles = (is_outside & (row == own_row)).alias("is_probe"), (column == own_column).alias("is_target")
+            return F.struct(F.xxhash64("leaf", row, column).alias("tile"), *roles)
 
-        Only the documents outside a leaf's largest component are compared with the rest, in tiles of bounded size.
-        A leaf that is still crowded at the greatest depth gets more tiles, not fewer comparisons.
-        """
-        leaves = self._leaves(members).join(sketches.select("doc_id", "signature"), "doc_id")
-        rows, columns = (F.ceil(F.col(count) / self.leaf_size) for count in ("outsiders", "size"))
-
-        def tiled(side: DataFrame, is_probe: bool) -> DataFrame:
-            own, every = (rows, columns) if is_probe else (columns, rows)
-            side = side.withColumn("copy", F.explode(F.sequence(F.lit(0), every - 1)))
-            places = [F.pmod(F.xxhash64("doc_id"), own), F.col("copy")]
-            tile = F.xxhash64("node", *(places if is_probe else reversed(places))).alias("tile")
-            return side.select(tile, F.lit(is_probe).alias("is_probe"), _sized().alias("own"), "component", "signature")
-
-        tiles = tiled(leaves.where(F.col("component") != F.col("largest")), True).union(tiled(leaves, False))
-        tiles = tiles.repartition(shuffle_partitions(members), "tile").sortWithinPartitions("tile")
-        share = percent / 100
-        agreements = self.minhashes * share - _SCREEN_SIGMAS * math.sqrt(self.minhashes * share * (1 - share))
-        sized = "struct<n_shingles: long, doc_id: long>"
-        plausible = tiles.mapInArrow(lambda batches: _screen(batches, agreements), f"own {sized}, other {sized}")
-        return _as_pairs(plausible, percent)
+        down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: place(row, own_column))
+        across = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: place(own_row, column))
+        places = F.when(is_outside, F.concat(down, across)).otherwise(down)
+        # A leaf is named by its members, so one that recurs in several trees is dealt out only once.
+        return self._leaves(members).select(F.inline(places), "doc_id", "component").distinct()
 
     def _leaves(self, members: DataFrame) -> DataFrame:
         """Place the members in the shallowest nodes that are not crowded, leaving out nodes of a single component."""
@@ -112,11 +96,18 @@ class Forest:
         leaves = []
         for depth in range(self.min_depth, self.max_depth + 1):
             placed = members.select(*kept, F.xxhash64("region", _prefix("label", depth)).alias("node"))
-            nodes = placed.groupBy("node", "component").count().groupBy("node")
-            nodes = nodes.agg(
-                F.sum("count").alias("size"),
-                (F.sum("count") - F.max("count")).alias("outsiders"),
-                F.max(F.struct("count", "component"))["component"].alias("largest"),
+            parts = placed.groupBy("node", "component").agg(
+                F.count("*").alias("size"),
+                F.sum("n_shingles").alias("shingles"),
+                F.bit_xor(F.xxhash64("doc_id")).alias("ids"),
+            )
+            largest = F.max(F.struct("size", "component", "shingles"))
+            nodes = parts.groupBy("node").agg(
+                F.bit_xor("ids").alias("leaf"),
+                largest["component"].alias("largest"),
+                F.sum("shingles").alias("shingles"),
+                (F.sum("size") - largest["size"]).alias("outsiders"),
+                (F.sum("shingles") - largest["shingles"]).alias("outside_shingles"),
             )
             placed = stage(placed.join(nodes.where(F.col("outsiders") > 0), "node"))
             crowded = (F.col("outsiders") > self.leaf_size) & F.lit(depth < self.max_depth)
@@ -134,27 +125,3 @@ def _prefix(label: str, depth: int) -> Column:
 def _sized(prefix: str = "") -> Column:
     """A document as a value that sorts by the size of its set."""
     return F.struct(f"{prefix}n_shingles", f"{prefix}doc_id")
-
-
-def _as_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Order each `own` and `other` by size, and drop the pairs whose sizes alone keep them under the threshold."""
-    larger, smaller = F.greatest("own", "other"), F.least("own", "other")
-    possible = (larger["doc_id"] != smaller["doc_id"]) & (100 * smaller["n_shingles"] >= percent * larger["n_shingles"])
-    return rows.where(possible).select(larger["doc_id"].alias("doc_id"), smaller["doc_id"].alias("other")).distinct()
-
-
-def _screen(batches: Iterator[pa.RecordBatch], agreements: float) -> Iterator[pa.RecordBatch]:
-    """Yield each tile's pairs of a probe and a member from different components whose signatures agree enough."""
-    for batch in whole_groups(batches, "tile", 2_000):
-        signatures = Texts.of(batch["signature"]).bytes.view(MINHASH_TYPE).reshape(len(batch), -1)
-        is_probe, component = batch["is_probe"].to_numpy(zero_copy_only=False), batch["component"].to_numpy()
-        found = [np.zeros((2, 0), np.int64)]
-        for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-            probes, members = (start + np.flatnonzero(is_probe[start:end] == side) for side in (True, False))
-            for first in range(0, len(probes), _SCREEN_ROWS):
-                some = probes[first : first + _SCREEN_ROWS]
-                agreeing = np.bitwise_count(np.packbits(signatures[some, None] == signatures[members], axis=2)).sum(2)
-                left, right = np.nonzero((agreeing >= agreements) & (component[some, None] != component[members]))
-                found.append(np.stack([some[left], members[right]]))
-        left, right = np.concatenate(found, axis=1)
-        yield pa.record_batch({"own": batch["own"].take(left), "other": batch["own"].take(right)})

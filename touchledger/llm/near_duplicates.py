@@ -1,22 +1,38 @@
 """Groups of near-duplicate documents, from MinHash candidates that are confirmed on the full shingle sets.
 
-Documents with equal sets are first reduced to one. The forest is then asked three times, each time more widely, and
-only candidates that would join two different groups are confirmed. So a large group of near copies costs a few
-comparisons per member, and its pairs are never listed.
+Documents with equal sets are first reduced to one. Each is then compared with a few nearest neighbours in the forest,
+which joins up the bulk of every group. After that, each leaf that still holds several groups is searched for links
+between them. So a large group of near copies costs a few comparisons per member, and its pairs are never listed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm import shingles
+from touchledger.llm.arrays import run_offsets, whole_groups
 from touchledger.llm.lsh_forest import Forest
-from touchledger.llm.tables import batch_function, ids_and_texts, stage, text_function, unique_documents
+from touchledger.llm.shingles import SKETCH, joining_links, similar_enough, sketch
+from touchledger.llm.tables import (
+    batch_function,
+    ids_and_texts,
+    shuffle_partitions,
+    stage,
+    text_function,
+    unique_documents,
+)
 from touchledger.operators.components import connected_components
 
+_LINKS_PER_TASK = 1_000_000
+_BATCHES_PER_LOT = 100
+_TILE_BATCH_ROWS = 2_000
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, min_similarity_percent: int = 75, forest: Forest = Forest()
@@ -29,14 +45,14 @@ def near_duplicate_groups(
     false; `Forest` says how rarely one is missed.
     """
     texts = ids_and_texts(unique_documents(docs))
-    sketch = text_function(partial(shingles.sketch, shingle_words, forest.minhashes), shingles.SKETCH, 1 << 19)
-    sketches = stage(texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
+    sketched = text_function(partial(sketch, shingle_words, forest.minhashes), SKETCH, slice_bytes=1 << 19)
+    sketches = stage(texts.select("doc_id", sketched("text").alias("sketch")).select("doc_id", "sketch.*"))
 
     filled = sketches.where(F.col("n_shingles") > 0)
     copied = filled.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    copies = stage(filled.join(copied, "digest").where("doc_id != original").select("doc_id", "original"))
-    originals = filled.join(copies, "doc_id", "anti")
-    components = _components(originals, texts, shingle_words, min_similarity_percent, forest)
+    copies = stage(filled.join(stage(copied), "digest").where("doc_id != original").select("doc_id", "original"))
+    planted = forest.plant(filled.join(copies, "doc_id", "anti"))
+    components = _components(forest, planted, texts, shingle_words, min_similarity_percent)
 
     members = sketches.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
     members = _with_component(members, "original", components, "component_id")
@@ -49,26 +65,43 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return unique_documents(docs).join(dropped, "doc_id", "anti").select(*(f"`{name}`" for name in docs.columns))
 
 
-def _components(sketches: DataFrame, texts: DataFrame, words: int, percent: int, forest: Forest) -> DataFrame:
-    """Return `node` and `component` for the sketched documents that are linked with any other."""
-    members = forest.plant(sketches)
-    texts = stage(texts.join(members.select("doc_id").distinct(), "doc_id", "semi"))
-    similar = batch_function(partial(shingles.similar_enough, words, percent), "boolean")
+def _components(forest: Forest, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Return `node` and `component` for the forest's members that are linked with any other."""
+    # The members grow with the corpus, so they are never broadcast.
+    texts = stage(texts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "semi"))
+
+    # Only `other` can be one document for very many pairs. Joined last, it shows as skew that Spark splits.
+    pairs = forest.nearest_pairs(members, percent).join(texts, "doc_id").join(texts.toDF("other", "theirs"), "other")
+    similar = batch_function(partial(similar_enough, words, percent), "boolean")
+    links = stage(pairs.where(similar(F.struct("text", "theirs"))).select("doc_id", "other"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile", _TILE_BATCH_ROWS):
+            tiles = (batch[start:end] for start, end in pairwise(run_offsets(batch["tile"].to_numpy())))
+            found = [link for tile in tiles for link in joining_links(words, percent, tile)]
+            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["doc_id", "other"])
+
+    tiled = forest.leaf_tiles(_with_component(members, "doc_id", _connected(links), "component")).join(texts, "doc_id")
+    tiled = tiled.repartition(shuffle_partitions(texts), "tile").sortWithinPartitions("tile")
+    return _connected(links.union(stage(tiled.mapInArrow(search, links.schema))))
+
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        # Only `other` can be one document for very many pairs. Joined last, it shows as skew that Spark splits.
-        both = pairs.join(texts, "doc_id").join(texts.toDF("other", "other_text"), "other")
-        return stage(both.where(similar(F.struct("text", "other_text"))).select("doc_id", "other"))
+def _connected(links: DataFrame) -> DataFrame:
+    """Find the components after each task has shortened the paths among its own links, which saves shuffle steps."""
+    tasks = 1 + links.count() // _LINKS_PER_TASK
+    return connected_components(links.coalesce(tasks).mapInArrow(_as_stars, "node long, other long"))
 
-    def joined_by(pairs: DataFrame, components: DataFrame) -> DataFrame:
-        known = _with_component(_with_component(pairs, "doc_id", components, "own"), "other", components, "others")
-        links = confirmed(known.where("own != others").select("doc_id", "other"))
-        return components if links.isEmpty() else stage(connected_components(links.union(components)))
 
-    components = stage(connected_components(confirmed(forest.nearest_pairs(members, percent))))
-    components = joined_by(forest.adjacent_pairs(members, percent), components)
-    members = _with_component(members, "doc_id", components, "component")
-    return joined_by(forest.leaf_pairs(members, sketches, percent), components)
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace bounded lots of links by links to the smallest node that each node reaches within the lot."""
+    while lot := list(islice(batches, _BATCHES_PER_LOT)):
+        nodes, ends = np.unique(np.stack(pa.concat_batches(lot).columns), return_inverse=True)
+        smallest = np.arange(len(nodes))
+        while np.ptp(roots := smallest[ends], axis=0).any():
+            np.minimum.at(smallest, roots.max(axis=0), roots.min(axis=0))
+            while (smallest != smallest[smallest]).any():
+                smallest = smallest[smallest]
+        yield pa.record_batch({"node": nodes, "other": nodes[smallest]})
 
 
 def _with_component(rows: DataFrame, doc: str, components: DataFrame, name: str) -> DataFrame:

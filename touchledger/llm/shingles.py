@@ -9,7 +9,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from touchledger.llm.arrays import bounded_slices, offsets_of, owners, ranges, run_offsets, scramble, struct_array
+from touchledger.llm.arrays import (
+    bounded_slices,
+    codes_of,
+    offsets_of,
+    owners,
+    piece_sums,
+    ranges,
+    run_offsets,
+    scramble,
+    struct_array,
+)
 from touchledger.llm.text import SLICE_BYTES, Texts, byte_lengths
 
 MINHASH_TYPE = np.dtype("<u2")
@@ -63,3 +73,26 @@ def similar_enough(size: int, percent: int, pairs: pa.StructArray) -> Iterator[p
         left, right = distinct.indices.to_numpy().reshape(2, -1)
         shared = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(left, right, strict=True)])
         yield pa.array(100 * shared >= percent * (counts[left] + counts[right] - shared))
+
+
+def joining_links(size: int, percent: int, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    """Yield pairs of values of `component` that similar texts join, one of a row that `is_probe` and one `is_target`.
+
+    Components that are already joined are not compared again, so there are fewer links than components.
+    """
+    shingles, offsets = shingle_sets(Texts.of(tile["text"]), size)
+    codes, counts = codes_of(shingles), np.diff(offsets)
+    # No overlap can exceed the number of a text's shingles that any other text here has, which rules out most pairs.
+    shareable = piece_sums(np.bincount(codes)[codes] > 1, offsets)
+    is_probe, is_target = (tile[role].to_numpy(zero_copy_only=False) for role in ("is_probe", "is_target"))
+    component = tile["component"].to_numpy().copy()
+    for probe in np.flatnonzero(is_probe & (100 * shareable >= percent * counts)):
+        needed = -(-percent * (counts + counts[probe]) // (100 + percent))
+        possible = is_target & (component != component[probe]) & (np.minimum(shareable, shareable[probe]) >= needed)
+        if possible.any():
+            in_probe = np.zeros(len(codes), bool)
+            in_probe[codes[offsets[probe] : offsets[probe + 1]]] = True
+            found = in_probe[codes[ranges(offsets[:-1][possible], counts[possible])]]
+            joined = np.unique(component[possible][piece_sums(found, offsets_of(counts[possible])) >= needed[possible]])
+            yield from ((int(component[probe]), other) for other in joined.tolist())
+            component[np.isin(component, joined)] = component[probe]
