@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, edited, prose, with_clashing_columns, with_unusable_ids
 from touchledger.llm.tokenizing import tokenizer_file
 
@@ -50,4 +51,5 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, folder, name,
     docs = with_clashing_columns(documents(spark, rows), "kept", "spans", "secrets", "new_text")
     result = stage(spark, docs, folder).toArrow()
     assert result.column_names[: len(docs.columns)] == docs.columns and set(result["kept"].to_pylist()) == {"mine"}
-    assert len(result) == {"quality_rules": 3, "near_duplicates": len(rows) - 4}.get(name, len(rows))
+    good = sum(not brute_force.base_statistics(text)[-1] for _, text in rows)
+    assert len(result) == {"quality_rules": good, "near_duplicates": len(rows) - 4}.get(name, len(rows))
