@@ -7,11 +7,12 @@ pages are small and indexed, so a filter on `doc_id` reads few pages, and a read
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 from typing import Literal
 
 import numpy as np
@@ -37,7 +38,7 @@ from touchledger.operators.ordered import EARLIER, OrderedGroups
 SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 
 _ASCII_LETTER = byte_class(rb"[A-Za-z]")
-_CLOSING_SIGN = byte_class(rb"[.,;:!?]")
+_CLOSING_SIGN = byte_class(rb'[!"#$%&()*,./:;?]')
 _PROBE = " It's  twice,as far...\r\n\n12 345\tÉcoles?! é ́x a.'s "
 
 
@@ -125,19 +126,33 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._ids)
+        self._cache = WordCache(partial(map, self._word_ids))
+        self._model = self._tokenizer.model
 
-    def _ids(self, strings: Iterable[bytes]) -> Iterator[list[int]]:
+        # If the steps before the model merely fold the case of ASCII letters, a word of those can skip them.
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        folded = normalizer.normalize_str(ascii_letters) if normalizer else ascii_letters
+        parts = [part for part, _ in splitter.pre_tokenize_str(folded)] if splitter else [folded]
+        added_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._only_folds_case = parts == [ascii_letters.lower()] and not added_words
+
+    def _ids(self, string: bytes) -> list[int]:
         # One call per string stays on the task's own core, where a batch call would start a thread for every core.
-        return (self._tokenizer.encode(string.decode(), add_special_tokens=False).ids for string in strings)
+        return self._tokenizer.encode(string.decode(), add_special_tokens=False).ids
+
+    def _word_ids(self, word: bytes) -> list[int]:
+        if self._only_folds_case and word.isalpha():
+            return [token.id for token in self._model.tokenize(word.lower().decode())]
+        return self._ids(word)
 
     def whole(self, texts: Texts) -> pa.ListArray:
-        return pa.array(self._ids(texts), pa.list_(pa.int32()))
+        return pa.array(map(self._ids, texts), pa.list_(pa.int32()))
 
     def by_words(self, texts: Texts) -> pa.ListArray:
         inside = texts.flags(NOT_SPACE)
         closes_word = texts.flags(_ASCII_LETTER)[:-1] & texts.flags(_CLOSING_SIGN)[1:]
-        return self._cache.encode(texts.split(inside, inside[:-1] & inside[1:] & ~closes_word))
+        words = texts.split(inside, inside[:-1] & inside[1:] & ~closes_word)
+        return self._cache.encode(words)
 
     def require_separate_words(self) -> None:
         probe = Texts.of(pa.array([_PROBE]))
