@@ -186,7 +186,12 @@ def _choose_vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabul
     # The row without a word counts the texts, and so the start marks.
     counts = stage(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     distinct, tokens, starts = counts.selectExpr("count(word)", "sum(n)", "sum(if(word IS NULL, n, 0))").first()
-    known = counts.dropna().orderBy(F.desc("n"), "word").limit(size).toArrow()
+    # There are few distinct counts. Finding the lowest one needed first keeps every partition from sending its best.
+    rarest, frequent = 0, 0
+    for n, words in sorted(counts.dropna().groupBy("n").count().collect(), reverse=True):
+        if frequent < size:
+            rarest, frequent = n, frequent + words
+    known = counts.dropna().where(F.col("n") >= rarest).orderBy(F.desc("n"), "word").limit(size).toArrow()
     hashes, frequencies = (column.to_numpy() for column in known.columns)
     marks = np.ones(_FIRST_WORD, np.int64)
     marks[[_START, _UNKNOWN]] += starts or 0, (tokens or 0) - (starts or 0) - frequencies.sum()
