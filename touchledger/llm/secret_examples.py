@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.secret_patterns import pattern_spans
-from touchledger.llm.tables import valid_text
+from touchledger.llm.tables import hash_sample, valid_text
 
 # In the formats below, <x8> stands for eight random characters of alphabet x, and <x8-20> for eight to twenty.
 _ALPHABETS = {
@@ -60,8 +60,8 @@ def planted_examples(docs: DataFrame, examples: int = 3_000, excerpts: int = 1_0
     """
     text = valid_text()
     start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1)))
-    chosen = docs.select(F.xxhash64("doc_id").alias("order"), "text").orderBy("order", "text").limit(excerpts)
-    carriers = [row[0] for row in chosen.select(F.substring(text, start, _EXCERPT_CHARS)).collect()] or [""]
+    chosen = hash_sample(docs.select("doc_id", F.substring(text, start, _EXCERPT_CHARS).alias("excerpt")), excerpts)
+    carriers = [row.excerpt for row in chosen.collect()] or [""]
     rows = [_Example(f"{seed} {number}", carriers[number % len(carriers)]).row() for number in range(examples)]
     spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     schema = pa.schema({"text": pa.string(), "spans": spans})

@@ -116,6 +116,16 @@ def listed_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "semi")
 
 
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """Return the `size` rows whose `doc_id` has the smallest hash.
+
+    A limit alone would gather that many rows from every partition, so hashes that are far too large go first.
+    """
+    order = F.xxhash64("doc_id")
+    reach = min(2**64, 2**64 * (2 * size + 100) // max(1, rows.count()))
+    return rows.where(order <= reach - 2**63 - 1).orderBy(order, *rows.columns).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Return `doc_id`, `text` and a 0/1 `label` for at most `max_rows` labelled documents, chosen by a hash of the id.
 
@@ -123,7 +133,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     known = labels.select("doc_id", (F.col(label).cast("int") > 0).cast("int").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    chosen = materialize(hash_sample(known, max_rows))
     sample = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     return sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
