@@ -10,7 +10,7 @@ The ids of a text are the output of the shortest path through `text ∘ normalis
   admits exactly the sequence that merging gives; see Berglund, Martens and van der Merwe, "Constructing a BPE
   Tokenization DFA" (2024).
 
-Composition is lazy: only the states that the text reaches are expanded.
+Composition is lazy: only the states that the text reaches are expanded, for many texts in step.
 """
 
 from __future__ import annotations
@@ -18,22 +18,22 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from touchledger.llm.arrays import list_array, offsets_of, ranges
+from touchledger.llm.arrays import find, list_array, offsets_of, owners, ranges, run_offsets
 from touchledger.llm.piece_model import SPACE_MARK, Kind, PieceModel
-from touchledger.llm.text import Texts
+from touchledger.llm.text import CHARACTER_START, Texts
 from touchledger.llm.tokenizing import WordCache
 
 # The label of the lexicon's fallback arcs, and the grammar's start state.
 NO_PIECE = -1
 _FALLBACK_PENALTY = 10.0
-_OUTPUT = ""
+_REMEMBERED_ARCS = 2_097_143
 
 
 class Normaliser:
@@ -78,60 +78,94 @@ def _offset(unit: int) -> int:
     return unit >> 10 << ((unit & 0x200) >> 6)
 
 
+class Lattice(NamedTuple):
+    """Arcs between byte offsets in some texts, ordered by their end."""
+
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+
+
 class Lexicon:
-    """Reads characters and outputs a piece wherever one ends."""
+    """Reads UTF-8 bytes through a trie and outputs a piece wherever one ends."""
 
     def __init__(self, model: PieceModel):
-        self._trie: dict = {}
-        self._byte_ids = {piece.byte: id_ for id_, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
         self.unknown_id = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
+        self._byte_ids = np.full(256, self.unknown_id)
         # Whether any arc reads these two bytes in a row. Between all others, every path is back at the trie's root.
         self.bridged = np.zeros((256, 256), bool)
         self.bridged[:, 0x80:0xC0] = True
+        transitions, outputs = {}, {}
         for id_, piece in enumerate(model.pieces):
-            if piece.kind == Kind.NORMAL:
-                state = self._trie
-                for character in piece.text:
-                    state = state.setdefault(character, {})
-                state[_OUTPUT] = id_
+            if piece.kind == Kind.BYTE:
+                self._byte_ids[piece.byte] = id_
+            elif piece.kind == Kind.NORMAL:
+                state = 0
+                for byte in piece.text.encode():
+                    state = transitions.setdefault(256 * state + byte, len(transitions) + 1)
+                outputs[state] = id_
                 for pair in pairwise(piece.text.encode()):
                     self.bridged[pair] = True
-
-    def compose(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """Yield the start, end and piece of each arc in the lattice of `text`, in topological order."""
-        for start, first in enumerate(text):
-            state = self._trie.get(first, {})
-            yield start, start + 1, state.get(_OUTPUT, NO_PIECE)
-            for place in range(start + 1, len(text)):
-                state = state.get(text[place])
-                if state is None:
-                    break
-                if _OUTPUT in state:
-                    yield start, place + 1, state[_OUTPUT]
-
-    def fallback(self, character: str) -> list[int]:
-        return [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self.unknown_id]
+        self._transitions, self._targets = np.array(sorted(transitions.items())).T.copy()
+        self._outputs = np.array([outputs.get(state, NO_PIECE) for state in range(len(transitions) + 1)])
+
+    def compose(self, texts: Texts) -> Lattice:
+        """Return an arc for every occurrence of a piece, and a fallback arc for every character that is none."""
+        characters = np.append(np.flatnonzero(texts.flags(CHARACTER_START)), len(texts.data))
+        limits = texts.offsets[1:][owners(texts.offsets)]
+        start = end = characters[:-1]
+        state, found = np.zeros_like(start), []
+        while len(start):
+            taken = find(self._transitions, 256 * state + texts.bytes[end])
+            start, end, state = start[taken >= 0], end[taken >= 0] + 1, self._targets[taken[taken >= 0]]
+            found.append(np.stack([start, end, self._outputs[state]])[:, self._outputs[state] != NO_PIECE])
+            going = end < limits[start]
+            start, end, state = start[going], end[going], state[going]
+        arcs = np.concatenate(found, axis=1)
+        shortest = np.full(len(texts.data), len(texts.data) + 1)
+        np.minimum.at(shortest, arcs[0], arcs[1])
+        fallbacks = np.stack([characters[:-1], characters[1:], np.full(len(characters) - 1, NO_PIECE)])
+        arcs = np.concatenate([arcs, fallbacks[:, shortest[characters[:-1]] != characters[1:]]], axis=1)
+        return Lattice(*arcs[:, np.argsort(arcs[1], kind="stable")])
+
+    def output(self, texts: Texts, path: Lattice) -> pa.ListArray:
+        """Return each text's ids along a path. A fallback arc gives one per byte, unknown without byte pieces."""
+        sizes = np.where(path.piece == NO_PIECE, path.end - path.start, 1)
+        places, pieces = ranges(path.start, sizes), np.repeat(path.piece, sizes)
+        ids = np.where(pieces == NO_PIECE, self._byte_ids[texts.bytes[places]], pieces)
+        return list_array(np.searchsorted(places, texts.offsets), ids)
 
 
 class UnigramGrammar:
     def __init__(self, model: PieceModel):
-        self._costs = [-piece.score for piece in model.pieces]
-        self._costs.append(max(-piece.score for piece in model.pieces if piece.kind == Kind.NORMAL) + _FALLBACK_PENALTY)
+        fallback = max(-piece.score for piece in model.pieces if piece.kind == Kind.NORMAL) + _FALLBACK_PENALTY
+        self._costs = np.array([*(-piece.score for piece in model.pieces), fallback])
 
-    def arc(self, state: int, piece: int) -> tuple[int, float]:
-        """Return the next state and the weight."""
-        return state, self._costs[piece]
+    def weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        return self._costs[pieces]
 
 
 class MergeGrammar:
+    """Has an arc for every pair of pieces, so each is worked out when first taken and kept in a table of fixed size."""
+
     def __init__(self, model: PieceModel):
-        self._texts = [piece.text for piece in model.pieces]
+        self._texts = ["", *(piece.text for piece in model.pieces)]
         self._priorities = {piece.text: piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
+        self._pairs, self._allowed = np.full(_REMEMBERED_ARCS, -1), np.zeros(_REMEMBERED_ARCS, bool)
+
+    def weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        pairs = (previous - NO_PIECE) * len(self._texts) + pieces - NO_PIECE
+        slots = pairs % _REMEMBERED_ARCS
+        allowed, is_new = self._allowed[slots], self._pairs[slots] != pairs
+        worked_out = {pair: self._stay_apart(pair) for pair in set(pairs[is_new].tolist())}
+        allowed[is_new] = [worked_out[pair] for pair in pairs[is_new].tolist()]
+        for pair, verdict in worked_out.items():
+            self._pairs[pair % _REMEMBERED_ARCS], self._allowed[pair % _REMEMBERED_ARCS] = pair, verdict
+        return np.where(allowed, 1.0, np.inf)
 
-    def arc(self, state: int, piece: int) -> tuple[int, float]:
-        """Return the next state and the weight."""
-        pair = [self._texts[id_] for id_ in (state, piece) if id_ != NO_PIECE]
-        return piece, 1.0 if _merged("".join(pair), self._priorities) == pair else math.inf
+    def _stay_apart(self, pair: int) -> bool:
+        parts = [self._texts[number] for number in divmod(pair, len(self._texts)) if number]
+        return _merged("".join(parts), self._priorities) == parts
 
 
 def _merged(text: str, priorities: Mapping[str, float]) -> list[str]:
@@ -146,38 +180,67 @@ def _merged(text: str, priorities: Mapping[str, float]) -> list[str]:
         parts[place] += parts.pop(place + 1)
 
 
+def shortest_paths(lattice: Lattice, grammar: UnigramGrammar | MergeGrammar, offsets: np.ndarray) -> Lattice:
+    """Return the cheapest path through `lattice ∘ grammar` for each of the non-empty texts between `offsets`.
+
+    The grammar's state is at most the last piece, so a state of the composition is an arc of the lattice.
+    """
+    start, end, piece = lattice
+    arriving = np.searchsorted(end, np.arange(offsets[-1] + 2))
+    cost, came_by = np.full(len(start), np.inf), np.full(len(start), -1)
+
+    def live_arcs_into(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = arriving[places + 1] - arriving[places]
+        which, arcs = owners(offsets_of(counts)), ranges(arriving[places], counts)
+        return which[cost[arcs] < np.inf], arcs[cost[arcs] < np.inf]
+
+    depth = start - offsets[owners(offsets)[start]]
+    by_depth = np.argsort(depth, kind="stable")
+    opening, *later = np.split(by_depth, run_offsets(depth[by_depth])[1:-1])
+    cost[opening] = grammar.weights(np.full(len(opening), NO_PIECE), piece[opening])
+    for arcs in later:
+        which, before = live_arcs_into(start[arcs])
+        totals = cost[before] + grammar.weights(piece[before], piece[arcs[which]])
+        best = _cheapest_of_each(which, totals)
+        cost[arcs[which[best]]], came_by[arcs[which[best]]] = totals[best], before[best]
+
+    which, closing = live_arcs_into(offsets[1:])
+    taken, arcs = np.zeros(len(start), bool), closing[_cheapest_of_each(which, cost[closing])]
+    while len(arcs):
+        taken[arcs] = True
+        arcs = came_by[arcs][came_by[arcs] >= 0]
+    return Lattice(start[taken], end[taken], piece[taken])
+
+
+def _cheapest_of_each(sorted_groups: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    groups = run_offsets(sorted_groups)
+    ties = np.flatnonzero(costs == np.minimum.reduceat(costs, groups[:-1])[owners(groups)])
+    return ties[np.searchsorted(ties, groups[:-1])]
+
+
 class PieceEncoder:
-    """The compiled cascade, with bounded memories of the grammar's arcs and of short inputs' shortest paths."""
+    """The compiled cascade, with a bounded memory of short inputs' shortest paths."""
 
     def __init__(self, content: bytes):
         model = PieceModel.parse(content)
         self._normaliser, self._lexicon = Normaliser(model), Lexicon(model)
-        self._arc = lru_cache(1 << 18)((MergeGrammar if model.merges else UnigramGrammar)(model).arc)
-        self._paths = WordCache(lambda parts: (self.shortest_path(part.decode()) for part in parts))
+        self._grammar = MergeGrammar(model) if model.merges else UnigramGrammar(model)
+        self._paths = WordCache()
 
     def encode(self, texts: Texts) -> pa.ListArray:
         normalised = self._normaliser.transduce(texts)
         data = normalised.bytes
         # Where no arc bridges two bytes, the lattice falls into independent parts, which are mostly words.
-        ids = self._paths.encode(normalised.split(np.ones(len(data), bool), self._lexicon.bridged[data[:-1], data[1:]]))
-        return _without_runs_of(self._lexicon.unknown_id, ids)
-
-    def shortest_path(self, text: str) -> Sequence[int]:
-        """Return the output of the cheapest path through `text ∘ lexicon ∘ grammar`."""
-        # For each place and grammar state, the best path there: its cost, its last arc's start and piece, and the rest.
-        best: list[dict] = [{NO_PIECE: (0.0, 0, NO_PIECE, None)}, *({} for _ in text)]
-        arc = self._arc
-        for start, end, piece in self._lexicon.compose(text):
-            arrived = best[end]
-            for state, path in best[start].items():
-                following, weight = arc(state, piece)
-                if weight < math.inf and (following not in arrived or path[0] + weight < arrived[following][0]):
-                    arrived[following] = path[0] + weight, start, piece, path
-        backwards, path = [], min(best[-1].values(), key=lambda path: path[0])
-        while path[3]:
-            _, start, piece, path = path
-            backwards += reversed(self._lexicon.fallback(text[start])) if piece == NO_PIECE else (piece,)
-        return backwards[::-1]
+        parts = normalised.split(np.ones(len(data), bool), self._lexicon.bridged[data[:-1], data[1:]])
+        return _without_runs_of(self._lexicon.unknown_id, self._paths.encode(parts, self._transduce))
+
+    def _transduce(self, parts: Sequence[bytes]) -> Iterator[list[int]]:
+        if parts:
+            texts = Texts.of(pa.array(parts, pa.large_binary()))
+            paths = shortest_paths(self._lexicon.compose(texts), self._grammar, texts.offsets)
+            ids = self._lexicon.output(texts, paths)
+            values = ids.values.to_numpy().tolist()
+            yield from (values[start:end] for start, end in pairwise(ids.offsets.to_numpy().tolist()))
 
 
 def _without_runs_of(unknown: int, ids: pa.ListArray) -> pa.ListArray:

@@ -16,7 +16,7 @@ from touchledger.llm.repeated_passages import remove_repeated_passages
 from touchledger.llm.secret_examples import planted_examples
 from touchledger.llm.secret_patterns import PATTERNS
 from touchledger.llm.secret_scan import TAGGED, find_secrets, fit_secret_tagger
-from touchledger.llm.sentence_pieces import decode_pieces, encode_pieces
+from touchledger.llm.sentence_pieces import encode_and_decode_pieces
 from touchledger.llm.tables import listed_documents, read_table, whole_text
 from touchledger.llm.token_files import read_token_files, token_manifest, write_token_files
 from touchledger.llm.tokenizing import tokenizer_file
@@ -91,8 +91,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with a digest of what they decode to and whether that is the text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    both = decode_pieces(encode_pieces(read_table(spark, sf_dir, "documents"), model), model)
+    both = encode_and_decode_pieces(read_table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

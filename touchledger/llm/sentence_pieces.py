@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import bounded_slices
+from touchledger.llm.arrays import bounded_slices, struct_array
 from touchledger.llm.piece_model import PieceModel
 from touchledger.llm.piece_transducer import PieceDecoder, PieceEncoder
-from touchledger.llm.tables import PerWorker, batch_function, text_function, valid_text
+from touchledger.llm.tables import PerWorker, batch_function, text_function, valid_text, with_fields
+from touchledger.llm.text import Texts
 
 _SLICE_IDS = 1 << 18
 
@@ -38,6 +39,19 @@ def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     return encoded.withColumn("decoded", batch_function(decode, "string")(F.col("ids")))
 
 
+def encode_and_decode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
+    """Add both `ids` and `decoded` in one step, to audit an encoding without sending the ids to Python again."""
+    content = _checked_content(model_file)
+    cascades = PerWorker(docs.sparkSession, lambda: (PieceEncoder(content), PieceDecoder(content)))
+
+    def there_and_back(texts: Texts) -> pa.StructArray:
+        encoder, decoder = cascades.get()
+        ids = encoder.encode(texts)
+        return struct_array(ids=ids, decoded=decoder.decode(ids))
+
+    return with_fields(docs, text_function(there_and_back, "ids array<int>, decoded string")(valid_text()))
+
+
 def _checked_content(model_file: str | Path) -> bytes:
     """Read the file, and fail here rather than in every task if it is not a supported model."""
     content = Path(model_file).read_bytes()

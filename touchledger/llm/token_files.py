@@ -126,7 +126,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(partial(map, self._word_ids))
+        self._cache = WordCache()
         self._model = self._tokenizer.model
 
         # If the steps before the model merely fold the case of ASCII letters, a word of those can skip them.
@@ -152,7 +152,7 @@ class _Encoder:
         inside = texts.flags(NOT_SPACE)
         closes_word = texts.flags(_ASCII_LETTER)[:-1] & texts.flags(_CLOSING_SIGN)[1:]
         words = texts.split(inside, inside[:-1] & inside[1:] & ~closes_word)
-        return self._cache.encode(words)
+        return self._cache.encode(words, partial(map, self._word_ids))
 
     def require_separate_words(self) -> None:
         probe = Texts.of(pa.array([_PROBE]))

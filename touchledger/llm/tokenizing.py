@@ -24,18 +24,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class WordCache:
     """Remembers the ids of up to `size` short words, and starts afresh when it is full."""
 
-    def __init__(self, encode: Callable[[Sequence[bytes]], Iterable[Sequence[int]]], size: int = 1_000_000):
-        self._encode, self._size = encode, size
+    def __init__(self, size: int = 1_000_000):
+        self._size = size
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, words: Words) -> pa.ListArray:
+    def encode(self, words: Words, encode_new: Callable[[Sequence[bytes]], Iterable[Sequence[int]]]) -> pa.ListArray:
         """Return for each text the ids of its words, one word after the other."""
         spellings = list(words.vocabulary)
         encoded = list(map(self._known.get, spellings))
         missing = [code for code, ids in enumerate(encoded) if ids is None]
         if len(self._known) + len(missing) > self._size:
             self._known.clear()
-        for code, ids in zip(missing, self._encode([spellings[code] for code in missing]), strict=True):
+        for code, ids in zip(missing, encode_new([spellings[code] for code in missing]), strict=True):
             encoded[code] = array("i", ids).tobytes()
             if len(spellings[code]) <= _LONGEST_CACHED_BYTES:
                 self._known[spellings[code]] = encoded[code]
