@@ -4,7 +4,8 @@ See Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Gen
 The strings are read from their last column to their first. Each step inserts one symbol per string into the
 collection's Burrows-Wheeler transform, at the place that last-to-first mapping gives, and mends the common prefix
 lengths on both sides of it. No suffixes are ever compared. A step reads the previous step's files and writes new ones
-in one sequential pass, and keeps in memory only one chunk of them and a few numbers per string.
+in one sequential pass, and keeps in memory only one chunk of them and a few numbers per string. At the end the suffix
+array is read off the finished transform.
 """
 
 from __future__ import annotations
@@ -20,24 +21,16 @@ from pyarrow.fs import FileSystem
 
 from touchledger.llm.text import Texts
 
-CHUNK_ROWS = 1 << 17
+CHUNK_ROWS = 1 << 19
+MAX_LCP = 255
 _SYMBOLS = np.arange(256, dtype=np.uint8)
 
 
 class Rows(NamedTuple):
-    """Consecutive suffixes in sorted order.
-
-    `bwt` is the symbol before each, `lcp` the length of the prefix that it shares with the suffix above, and `suffix`
-    its start in the collection's bytes.
-    """
+    """For consecutive sorted suffixes, the symbol before each and its common prefix length with the one above."""
 
     bwt: np.ndarray
     lcp: np.ndarray
-    suffix: np.ndarray
-
-
-_TYPES = Rows(np.dtype(np.uint8), np.dtype(np.uint8), np.dtype(np.uint32))
-MAX_LCP = np.iinfo(_TYPES.lcp).max
 
 
 class _Insertions(NamedTuple):
@@ -49,24 +42,39 @@ class _Insertions(NamedTuple):
     below: np.ndarray
 
 
-def sorted_suffixes(strings: Texts, folder: str, chunk_rows: int = CHUNK_ROWS) -> Iterator[Rows]:
-    """Yield all non-empty suffixes in sorted order, in chunks. Common prefix lengths stop counting at `MAX_LCP`.
+def suffix_array(strings: Texts, folder: str, chunk_rows: int = CHUNK_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """Return where the non-empty suffixes start in `strings.data`, in sorted order, and their LCPs up to `MAX_LCP`.
 
-    A whole string has no symbol before it, so its `bwt` means nothing. The working files go in a new subfolder of
-    `folder`, a path or URI that PyArrow can write to, and are removed at the end.
+    The working files go in a new subfolder of `folder`, a path or URI that PyArrow can write to, and are then removed.
     """
     lengths = strings.lengths
+    if not strings.data:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint8)
     pending = _Insertions(*np.zeros((4, 0), np.int64))
     with _work_folder(folder) as files:
-        for column in range(lengths.max(initial=0), -1, -1):
+        for column in range(lengths.max(), 0, -1):
             pending = _with_empty_suffixes(pending, strings.offsets[1:][lengths == column])
             extension = _Extension(pending, strings.bytes)
             for first, rows, inserted in files.insert(pending, extension.symbols, chunk_rows):
-                if column:
-                    extension.observe(first, rows, inserted)
-                else:
-                    yield Rows(*(values[max(0, len(strings) - first) :] for values in rows))
+                extension.observe(first, rows, inserted)
             pending = extension.longer_suffixes()
+        whole = _with_empty_suffixes(pending, strings.offsets[1:][lengths == 0])
+        chunks = [rows for _, rows, _ in files.insert(whole, np.zeros(len(strings), np.uint8), chunk_rows)]
+    bwt, lcp = np.concatenate(chunks, axis=1)
+    return _locate(bwt, whole), lcp[len(strings) :]
+
+
+def _locate(bwt: np.ndarray, whole: _Insertions) -> np.ndarray:
+    """Walk from the rows of the whole strings, which have no symbol, through their ever shorter suffixes."""
+    with_symbol = np.delete(np.arange(len(bwt), dtype=np.int32), whole.place)
+    # The empty suffixes come first. Rows are counted from after them, so a walk ends on a negative one.
+    one_shorter = with_symbol[np.argsort(bwt[with_symbol], kind="stable")] - len(whole.place)
+    starts, rows, suffixes = np.empty(len(with_symbol), np.int64), whole.place - len(whole.place), whole.suffix
+    while (going := rows >= 0).any():
+        rows, suffixes = rows[going], suffixes[going]
+        starts[rows] = suffixes
+        rows, suffixes = one_shorter[rows], suffixes + 1
+    return starts
 
 
 def _with_empty_suffixes(pending: _Insertions, ends: np.ndarray) -> _Insertions:
@@ -86,7 +94,7 @@ class _Extension:
 
     def __init__(self, pending: _Insertions, data: np.ndarray):
         self._pending = pending
-        self.symbols = data[pending.suffix - 1] if len(data) else np.zeros(len(pending.suffix), np.uint8)
+        self.symbols = data[pending.suffix - 1]
         self._rank, self._above, self._below = np.zeros((3, len(self.symbols)), np.int64)
         # Per symbol: its rows so far, the smallest lcp since the last of them, and that row's number if it is new.
         self._seen = np.zeros(256, np.int64)
@@ -150,19 +158,20 @@ class _Files:
         earlier, self._size = self._paths(self._size), self._size + len(symbols)
         with ExitStack() as stack:
             sources = [stack.enter_context(self._system.open_input_stream(path, None)) for path in earlier]
-            sinks = [stack.enter_context(self._system.open_output_stream(path, None)) for path in self._paths(self._size)]
+            outputs = (self._system.open_output_stream(path, None) for path in self._paths(self._size))
+            sinks = list(map(stack.enter_context, outputs))
             for first in range(0, self._size, chunk_rows):
                 size = min(chunk_rows, self._size - first)
                 own = slice(*np.searchsorted(new.place, [first, first + size]))
                 places = new.place[own] - first
                 inserted = np.zeros(size, bool)
                 inserted[places] = True
-                rows, copied = Rows(*(np.empty(size, kind) for kind in _TYPES)), ~inserted
+                rows, copied = Rows(*np.empty((2, size), np.uint8)), ~inserted
                 for values, source in zip(rows, sources, strict=False):
-                    values[copied] = np.frombuffer(source.read((size - len(places)) * values.itemsize), values.dtype)
+                    values[copied] = np.frombuffer(source.read(size - len(places)), np.uint8)
                 preceding = slice(*np.searchsorted(new.place, [first - 1, first + size - 1]))
                 rows.lcp[new.place[preceding] + 1 - first] = new.below[preceding]
-                rows.bwt[places], rows.lcp[places], rows.suffix[places] = symbols[own], new.above[own], new.suffix[own]
+                rows.bwt[places], rows.lcp[places] = symbols[own], new.above[own]
                 for values, sink in zip(rows, sinks, strict=True):
                     sink.write(values)
                 yield first, rows, inserted

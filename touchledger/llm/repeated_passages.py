@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import (
+    codes_of,
     covered,
     list_array,
     offsets_of,
@@ -38,10 +39,11 @@ from touchledger.llm.arrays import (
     true_runs,
     whole_groups,
 )
-from touchledger.llm.collection_bwt import MAX_LCP, sorted_suffixes
+from touchledger.llm.collection_bwt import MAX_LCP, suffix_array
 from touchledger.llm.minimizers import Segments, cut_segments
 from touchledger.llm.tables import batch_function, ids_and_texts, shuffle_partitions, stage, unique_documents
 from touchledger.llm.text import Texts, byte_lengths, text_slices
+from touchledger.runtime.files import SharedPath
 from touchledger.runtime.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -50,14 +52,16 @@ _SEGMENTS = "anchor long, text binary, doc_id long, start long"
 _SLICE_BYTES = 1 << 17
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 100, block_segments: int = 20_000) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 100, block_segments: int = 20_000, anchor_segments: int = 20_000
+) -> DataFrame:
     """Remove each byte that lies in a string of `window` UTF-8 bytes which also starts at an earlier place.
 
     Earlier means in a document with a smaller id, or further left in the same one. Occurrences may overlap but not
     cross documents, and all are judged on the input. This is a corpus operator. It returns `doc_id`, `n_bytes`,
     `n_removed`, `spans` (the maximal removed byte ranges), `kept_bytes`, and `text`, which is those bytes with U+FFFD
-    where a cut fell inside a character. Null, empty and short texts lose nothing. `block_segments` sizes the indexes
-    and does not affect the result.
+    where a cut fell inside a character. Null, empty and short texts lose nothing. `block_segments` bounds an index and
+    `anchor_segments` one anchor's part of it; neither affects the result.
     """
     if not 2 <= window <= MAX_LCP:
         raise ValueError(f"The window must be 2 to {MAX_LCP} bytes long.")
@@ -70,14 +74,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100, block_segments:
     indexed = stage(indexed.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
     segments = texts.join(indexed, "doc_id").mapInArrow(cutter.indexed_segments, _SEGMENTS)
-    blocks = _in_bounded_groups(segments, cutter, block_segments).repartition(shuffle_partitions(docs), "anchor")
-    index = partial(_first_occurrences, window, block_segments, scratch_folder(docs.sparkSession, "suffixes"))
+    blocks = _in_bounded_groups(segments, cutter, anchor_segments).repartition(shuffle_partitions(docs), "anchor")
+    folder = SharedPath(docs.sparkSession, scratch_folder(docs.sparkSession, "suffixes"))
+    index = partial(_first_occurrences, window, block_segments, folder.uri)
     firsts = blocks.sortWithinPartitions("anchor").mapInArrow(index, "doc_id long, start long, windows long")
     firsts = stage(firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("firsts")))
 
     result = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept_bytes binary"
     removal = batch_function(cutter.remove, result)(F.struct("text", "anchors", "firsts"))
-    cleaned = texts.join(indexed, "doc_id", "left").join(firsts, "doc_id", "left").select("doc_id", removal.alias("cut"))
+    informed = texts.join(indexed, "doc_id", "left").join(firsts, "doc_id", "left")
+    cleaned = informed.select("doc_id", removal.alias("cut"))
     return cleaned.select("doc_id", "cut.*", F.make_valid_utf8(F.col("cut.kept_bytes").cast("string")).alias("text"))
 
 
@@ -102,11 +108,12 @@ def _in_bounded_groups(segments: DataFrame, cutter: _Cutter, limit: int) -> Data
 def _first_occurrences(window: int, block_segments: int, folder: str, batches: Batches) -> Batches:
     """Yield the runs of windows that occur nowhere earlier, from distinct segments that are sorted by anchor."""
     for block in whole_groups(batches, "anchor", block_segments):
-        sizes = np.diff(run_offsets(block["anchor"].to_numpy()))
-        has_rival = np.repeat(sizes > 1, sizes)
+        # Many segments that share an anchor differ right beside it. To share a window, they must share a long one.
+        finer = cut_segments(Texts.of(block["text"]), window, window - window // 6)
+        anchors, has_rival = codes_of(finer.anchor), np.zeros(len(block), bool)
+        has_rival[finer.row[np.bincount(anchors)[anchors] > 1]] = True
         if has_rival.any():
             yield _first_by_index(block.filter(has_rival), window, folder)
-        # The windows of one segment hold its anchor at different offsets, so without a rival none has an equal.
         alone = block.filter(~has_rival)
         yield alone.select(["doc_id", "start"]).append_column("windows", byte_lengths(alone["text"]) - window + 1)
 
@@ -116,13 +123,10 @@ def _first_by_index(block: pa.RecordBatch, window: int, folder: str) -> pa.Recor
     block = block.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     strings = Texts.of(block["text"])
     starts_window = covered(len(strings.data), strings.offsets[:-1], strings.offsets[1:] - window + 1)
-    suffixes, differs = [], []
-    for rows in sorted_suffixes(strings, folder):
-        whole = starts_window[rows.suffix]
-        suffixes.append(rows.suffix[whole])
-        differs.append(rows.lcp[whole] < window)
+    suffixes, lcp = suffix_array(strings, folder)
+    whole = starts_window[suffixes]
     is_first = np.zeros(len(strings.data), bool)
-    is_first[np.minimum.reduceat(np.concatenate(suffixes), np.flatnonzero(np.concatenate(differs)))] = True
+    is_first[np.minimum.reduceat(suffixes[whole], np.flatnonzero(lcp[whole] < window))] = True
 
     starts, ends = true_runs(is_first)
     segment = np.searchsorted(strings.offsets, starts, "right") - 1
