@@ -55,6 +55,20 @@ def test_large_groups_and_a_common_template_lose_no_link_in_small_leaves(spark):
     assert_same_rows(groups, brute_force.near_duplicates(texts))
 
 
+def test_a_star_far_larger_than_a_leaf_keeps_every_link_to_its_centre(spark):
+    # Each copy is exactly 0.75 similar to the original, which comes last and so is no region's smallest set.
+    original, random, made = numbered_words("w", 179), np.random.default_rng(0), []
+    for copy in range(400):
+        words = original.split()
+        for place in random.choice(np.arange(4, 175, 5), 5, replace=False):
+            words[place] = f"c{copy}-{place}"
+        made.append(" ".join(words))
+    texts = dict(enumerate([*made, original]))
+    groups = near_duplicate_groups(documents(spark, texts), forest=Forest(leaf_size=8, tile_shingles=10_000))
+    assert groups.where("kept").count() == 1
+    assert_same_rows(groups, brute_force.near_duplicates(texts))
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     docs = with_clashing_columns(documents(spark, []))
     kept = drop_near_duplicates(docs)

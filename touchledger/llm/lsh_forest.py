@@ -23,8 +23,9 @@ class Forest:
     """The forest's shape.
 
     Sets of similarity `s` share no region with probability `(1 - s ** min_depth) ** trees`: by default 5 in a million
-    at 0.75 and 5 in a hundred million at 0.8. A region is divided by further label values, down to `max_depth`, while
-    more than `leaf_size` of its documents are outside its largest known group.
+    at 0.75 and 5 in a hundred million at 0.8. A node is crowded if more than `leaf_size` of its documents are outside
+    its largest known group. A crowded region is divided into leaves, down to `max_depth`, to join its bulk cheaply
+    before it is searched as a whole, so `leaf_size` affects only the amount of work.
     """
 
     trees: int = 32
@@ -69,12 +70,27 @@ class Forest:
         possible = pairs.where((larger != smaller) & (100 * smaller["n_shingles"] >= percent * larger["n_shingles"]))
         return possible.select(larger["doc_id"].alias("doc_id"), smaller["doc_id"].alias("other")).distinct()
 
-    def leaf_tiles(self, members: DataFrame) -> DataFrame:
-        """Deal the members out so that any two who share a leaf but not their `component` meet in a `tile`.
+    def open_regions(self, members: DataFrame) -> DataFrame:
+        """Place the members in their regions, leaving out regions of a single `component`."""
+        return _open_nodes(members, self.min_depth)
 
-        A leaf is a grid of tiles. Each member `is_target` in the tiles of one column, and if it is outside the leaf's
-        largest component, `is_probe` in those of one row. Either side of a tile has about `tile_shingles`, so a leaf
-        that is still crowded at the greatest depth gets more tiles, not fewer comparisons.
+    def leaves(self, regions: DataFrame) -> DataFrame | None:
+        """Divide the crowded `open_regions` into the shallowest nodes that are not crowded. None if none is divided."""
+        placed, leaves = regions, []
+        crowded = F.col("outsiders") > self.leaf_size
+        for depth in range(self.min_depth + 1, self.max_depth + 1):
+            if placed.where(crowded).isEmpty():
+                break
+            placed = _open_nodes(placed.where(crowded), depth)
+            leaves.append(placed.where(~crowded) if depth < self.max_depth else placed)
+        return reduce(DataFrame.union, leaves) if leaves else None
+
+    def tiles(self, placed: DataFrame) -> DataFrame:
+        """Deal out `open_regions` or `leaves` so that any two who share a node but no `component` meet in a `tile`.
+
+        A node is a grid of tiles. Each member `is_target` in the tiles of one column, and if it is outside the node's
+        largest component, `is_probe` in those of one row. Either side of a tile has about `tile_shingles`, so a
+        crowded node gets more tiles, not fewer comparisons.
         """
         rows, columns = (F.ceil(F.col(size) / self.tile_shingles) for size in ("outside_shingles", "shingles"))
         own_row, own_column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
@@ -82,40 +98,33 @@ class Forest:
 
         def place(row: Column, column: Column) -> Column:
             roles = (is_outside & (row == own_row)).alias("is_probe"), (column == own_column).alias("is_target")
-            return F.struct(F.xxhash64("leaf", row, column).alias("tile"), *roles)
+            return F.struct(F.xxhash64("ids", row, column).alias("tile"), *roles)
 
         down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: place(row, own_column))
         across = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: place(own_row, column))
         places = F.when(is_outside, F.concat(down, across)).otherwise(down)
-        # A leaf is named by its members, so one that recurs in several trees is dealt out only once.
-        return self._leaves(members).select(F.inline(places), "doc_id", "component").distinct()
-
-    def _leaves(self, members: DataFrame) -> DataFrame:
-        """Place the members in the shallowest nodes that are not crowded, leaving out nodes of a single component."""
-        kept = ["region", "label", "doc_id", "n_shingles", "component"]
-        leaves = []
-        for depth in range(self.min_depth, self.max_depth + 1):
-            placed = members.select(*kept, F.xxhash64("region", _prefix("label", depth)).alias("node"))
-            parts = placed.groupBy("node", "component").agg(
-                F.count("*").alias("size"),
-                F.sum("n_shingles").alias("shingles"),
-                F.bit_xor(F.xxhash64("doc_id")).alias("ids"),
-            )
-            largest = F.max(F.struct("size", "component", "shingles"))
-            nodes = parts.groupBy("node").agg(
-                F.bit_xor("ids").alias("leaf"),
-                largest["component"].alias("largest"),
-                F.sum("shingles").alias("shingles"),
-                (F.sum("size") - largest["size"]).alias("outsiders"),
-                (F.sum("shingles") - largest["shingles"]).alias("outside_shingles"),
-            )
-            placed = stage(placed.join(nodes.where(F.col("outsiders") > 0), "node"))
-            crowded = (F.col("outsiders") > self.leaf_size) & F.lit(depth < self.max_depth)
-            leaves.append(placed.where(~crowded))
-            members = placed.where(crowded)
-            if members.isEmpty():
-                break
-        return reduce(DataFrame.union, leaves)
+        # A grid is named by its members, so a node that recurs in several trees is dealt out only once.
+        return placed.select(F.inline(places), "doc_id", "component").distinct()
+
+
+def _open_nodes(members: DataFrame, depth: int) -> DataFrame:
+    """Place the members in their nodes at `depth`, with each node's sizes, leaving out nodes of a single component."""
+    kept = ["region", "label", "doc_id", "n_shingles", "component"]
+    placed = members.select(*kept, F.xxhash64("region", _prefix("label", depth)).alias("node"))
+    parts = placed.groupBy("node", "component").agg(
+        F.count("*").alias("size"),
+        F.sum("n_shingles").alias("shingles"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("ids"),
+    )
+    largest = F.max(F.struct("size", "component", "shingles"))
+    nodes = parts.groupBy("node").agg(
+        F.bit_xor("ids").alias("ids"),
+        largest["component"].alias("largest"),
+        F.sum("shingles").alias("shingles"),
+        (F.sum("size") - largest["size"]).alias("outsiders"),
+        (F.sum("shingles") - largest["shingles"]).alias("outside_shingles"),
+    )
+    return stage(placed.join(nodes.where(F.col("outsiders") > 0), "node"))
 
 
 def _prefix(label: str, depth: int) -> Column:

@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents, from MinHash candidates that are confirmed on the full shingle sets.
 
 Documents with equal sets are first reduced to one. Each is then compared with a few nearest neighbours in the forest,
-which joins up the bulk of every group. After that, each leaf that still holds several groups is searched for links
-between them. So a large group of near copies costs a few comparisons per member, and its pairs are never listed.
+and in a crowded region with its leaf, which joins up the bulk of every group. After that, every document outside its
+region's largest group is compared with that whole region. So no link within a region is lost, and the pairs of a large
+group of near copies are never listed.
 """
 
 from __future__ import annotations
@@ -81,9 +82,16 @@ def _components(forest: Forest, members: DataFrame, texts: DataFrame, words: int
             found = [link for tile in tiles for link in joining_links(words, percent, tile)]
             yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["doc_id", "other"])
 
-    tiled = forest.leaf_tiles(_with_component(members, "doc_id", _connected(links), "component")).join(texts, "doc_id")
-    tiled = tiled.repartition(shuffle_partitions(texts), "tile").sortWithinPartitions("tile")
-    return _connected(links.union(stage(tiled.mapInArrow(search, links.schema))))
+    def links_within(nodes: DataFrame) -> DataFrame:
+        tiled = forest.tiles(nodes).join(texts, "doc_id").repartition(shuffle_partitions(texts), "tile")
+        return stage(tiled.sortWithinPartitions("tile").mapInArrow(search, "doc_id long, other long"))
+
+    regions = forest.open_regions(_with_component(members, "doc_id", _connected(links), "component"))
+    if (leaves := forest.leaves(regions)) is not None:
+        links = links.union(links_within(leaves))
+        members = regions.drop("component")
+        regions = forest.open_regions(_with_component(members, "doc_id", _connected(links), "component"))
+    return _connected(links.union(links_within(regions)))
 
 
 def _connected(links: DataFrame) -> DataFrame:
