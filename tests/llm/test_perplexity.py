@@ -34,9 +34,9 @@ def test_perplexities_and_thresholds_equal_those_computed_directly(spark, monkey
     is_known = np.isin(as_texts(counts).hashes().view(np.int64), model.vocabulary.hashes)
     known = {word for word, flag in zip(counts, is_known, strict=True) if flag}
     assert sorted(counts[word] for word in known) == sorted(counts.values())[-120:]
-    direct = brute_force.KneserNey(list(map(tokens, trusted)), known)
+    direct = brute_force.KneserNey(list(map(tokens, trusted)), set(counts))
     for context in (("<S>", "<S>"), ("ba", "ba"), ("<UNK>", "baba")):
-        assert sum(direct.probability((*context, word)) for word in (*known, "<UNK>", "</S>")) == pytest.approx(1)
+        assert sum(direct.probability((*context, word)) for word in (*counts, "<UNK>", "</S>")) == pytest.approx(1)
 
     # With every text in the sample, the shards that the long one asks most of are copied to several lanes.
     monkeypatch.setattr(kneser_ney, "_LOAD_SAMPLE", 1.0)
@@ -53,6 +53,18 @@ def test_perplexities_and_thresholds_equal_those_computed_directly(spark, monkey
         assert row.kept == (row.n_tokens > 0 and row.perplexity <= row.threshold)
 
 
+@pytest.mark.parametrize("vocabulary_size", [0, 10])
+def test_words_without_a_short_id_keep_their_own_counts(spark, vocabulary_size):
+    trusted = [*(prose(n) for n in range(20)), "seldom seen words"]
+    model = train_trigram_model(documents(spark, enumerate(trusted)), vocabulary_size, shard_words=200)
+    texts = dict(enumerate(["seldom seen words", "words seldom seldom", "never met before", prose(3), prose(99)]))
+    docs = documents(spark, texts).withColumn("lang", F.lit("en"))
+    found = {row.doc_id: row.perplexity for row in filter_by_perplexity(docs, model).collect()}
+    assert found[0] < found[1] and found[0] < found[2]
+    direct = brute_force.KneserNey(list(map(tokens, trusted)), {word for text in trusted for word in tokens(text)})
+    assert found == pytest.approx({doc_id: direct.perplexity(tokens(text)) for doc_id, text in texts.items()})
+
+
 def test_without_trusted_text_all_documents_tie_and_an_empty_table_stays_empty(spark):
     model = train_trigram_model(documents(spark, []))
     docs = documents(spark, {1: "a b", 2: "c"}).withColumn("lang", F.lit("en"))

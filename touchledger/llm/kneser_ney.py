@@ -1,12 +1,13 @@
 """A sharded word trigram model with interpolated modified Kneser-Ney smoothing.
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998). The counts cover all
-the training text, are never pruned, and stay in a table. Only what has one entry per vocabulary word is broadcast.
+words of the training text, are never pruned, and stay in tables. Only a bounded list of frequent words is broadcast.
+These go by short ids, and all other words, called rare, by their 64-bit hashes.
 
-Counts are sharded by context, so that a shard can work out its probabilities alone. The contexts that end in one word
-take up as many neighbouring shards as that word's frequency calls for, and each of these gets a copy of the word's
-bigrams, of which there is at most one per vocabulary word. To score texts, their trigrams are joined to the shards
-and the logarithms are summed by document.
+Counts are sharded by context, so that a shard can work out its probabilities alone. The contexts that end in a frequent
+word take up as many neighbouring shards as its frequency calls for, and each of these gets a copy of the word's
+bigrams. Those that end in a rare word lie in one shard. To score texts, their trigrams are joined to the shards, their
+rare words to those words' own counts, and the logarithms are summed by document.
 """
 
 from __future__ import annotations
@@ -22,18 +23,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchledger.llm import packed
 from touchledger.llm.arrays import find, offsets_of, owners, ranges, run_offsets, scramble
 from touchledger.llm.tables import shuffle_partitions, stage, whole_text
 from touchledger.llm.text import ALPHANUMERIC, NOT_SPACE, Texts, Words, text_slices
+from touchledger.operators.skew import salted_join
 
 Batches = Iterator[pa.RecordBatch]
 
-# An n-gram is one number made of three word ids: the last word of its context, the word before that, and its own word.
+# N-grams are the columns of a matrix. Its first row joins three word ids: the last word of the context, the word before
+# that, and the n-gram's own word. The other rows hold the hashes of those three that are rare, and otherwise 0.
+_GRAM_ROWS = 4
+_IDS, _LAST, _BEFORE, _OWN = range(_GRAM_ROWS)
 _BITS = 20
 _WORD = 2**_BITS - 1
-_NO_WORD, _START, _END, _UNKNOWN, _FIRST_WORD = range(5)
+_SHIFT = {_LAST: 2 * _BITS, _BEFORE: _BITS, _OWN: 0}
+# Flags above the ids sort the n-grams by where their rare words are, so that the zeros among the hashes compress.
+_RARE_FLAG = {_LAST: 1 << 62, _BEFORE: 1 << 61, _OWN: 1 << 60}
+_KEY_FACTOR = {_LAST: 0x1E3779B97F4A7C15, _BEFORE: 0x3F58476D1CE4E5B9, _OWN: 0x14D049BB133111EB}
+_NO_WORD, _START, _END, _RARE, _FIRST_WORD = range(5)
 
 # The discounts for counts of 0, 1, 2 and more, where there is too little text to estimate them.
 _PLAIN_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
@@ -42,68 +52,103 @@ _LOG_UNIT = 2.0**-24
 _SLICE_BYTES = 4 << 20
 _LOAD_SAMPLE = 0.01
 _REQUESTS = f"{packed.PACKETS}, reply_to long"
+# A row of answers is either a packet of sums by document, or a rare word whose own count is still to be applied.
+_ANSWERS = pa.schema(
+    {
+        "target": pa.int64(),
+        "packet": pa.binary(),
+        "doc_id": pa.int64(),
+        "hash": pa.int64(),
+        "times": pa.int64(),
+        "gain": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known words by sorted hash, and how the contexts that end in each are spread over shards.
+    """The frequent words by sorted hash, and how the contexts that end in each are spread over shards.
 
     Word `w` has the stretch from `bounds[w]` to `bounds[w + 1]`, as long as its count, on a line that is cut into
-    shards every `shard_width`.
+    shards every `shard_width`. The rare words share one stretch, in which each has a single point.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
-    unknown_words: int
     bounds: np.ndarray
     shard_width: int
 
     def trigrams(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Return the row and trigram of every word, and of the end of each text that has words."""
         words = _tokens(texts)
-        ids = np.append(self.ids, _UNKNOWN)[find(self.hashes, words.vocabulary.hashes().view(np.int64))]
+        hashes = words.vocabulary.hashes().view(np.int64)
+        ids = np.append(self.ids, _RARE)[find(self.hashes, hashes)]
         offsets = offsets_of(np.where(words.counts > 0, words.counts + 3, 0))
-        stream = np.full(offsets[-1], _START)
-        stream[ranges(offsets[:-1] + 2, words.counts)] = ids[words.codes]
+        stream, rare = np.full(offsets[-1], _START), np.zeros(offsets[-1], np.int64)
+        places = ranges(offsets[:-1] + 2, words.counts)
+        stream[places], rare[places] = ids[words.codes], np.where(ids == _RARE, hashes, 0)[words.codes]
         stream[offsets[1:][words.counts > 0] - 1] = _END
-        predicted = stream[2:] != _START
-        grams = stream[1:-1] << 2 * _BITS | stream[:-2] << _BITS | stream[2:]
-        return owners(offsets)[2:][predicted], grams[predicted]
+        predicted = np.flatnonzero(stream != _START)
+        grams = np.zeros((_GRAM_ROWS, len(predicted)), np.int64)
+        for back, place in enumerate((_OWN, _LAST, _BEFORE)):
+            word, grams[place] = stream[predicted - back], rare[predicted - back]
+            grams[_IDS] |= word << _SHIFT[place] | (word == _RARE) * _RARE_FLAG[place]
+        return owners(offsets)[predicted], grams
+
+    def stretch_of(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return where the stretch of each context's last word starts, and its length."""
+        last = _ids(grams, _LAST)
+        starts, lengths, rare = self.bounds[last], np.diff(self.bounds)[last], np.flatnonzero(last == _RARE)
+        starts[rare] += grams[_LAST, rare] % lengths[rare]
+        lengths[rare] = 1
+        return starts, lengths
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        last, spread = grams >> 2 * _BITS, scramble((grams >> _BITS).astype(np.uint64)) >> np.uint64(1)
-        return (self.bounds[last] + spread.astype(np.int64) % np.diff(self.bounds)[last]) // self.shard_width
+        starts, lengths = self.stretch_of(grams)
+        spread = scramble(_keys(grams, _LAST, _BEFORE).view(np.uint64)) >> np.uint64(1)
+        return (starts + spread.view(np.int64) % lengths) // self.shard_width
 
     def count_trigrams(self, batches: Batches) -> Batches:
         for batch in batches:
             for _, texts in text_slices(batch["text"], _SLICE_BYTES):
-                grams, counts = np.unique(self.trigrams(texts)[1], return_counts=True)
-                yield packed.packets_by_target(self.shard_of(grams), grams, counts)
+                yield self._counted(self.trigrams(texts)[1])
 
     def count_bigrams(self, trigram_packets: Batches) -> Batches:
         """Count each bigram once for every distinct word that it follows."""
         for (records,) in packed.unpacked(trigram_packets):
-            grams, counts = np.unique(_shortened(records[0]), return_counts=True)
-            yield packed.packets_by_target(self.shard_of(grams), grams, counts)
+            records[_IDS] &= ~(_WORD << _SHIFT[_BEFORE] | _RARE_FLAG[_BEFORE])
+            records[_BEFORE] = 0
+            yield self._counted(records[:_GRAM_ROWS])
 
     def copy_bigrams(self, bigram_packets: Batches) -> Batches:
         """Send each bigram to all shards with contexts that end in its first word."""
-        for ((grams, counts),) in packed.unpacked(bigram_packets):
-            last = grams >> 2 * _BITS
-            lowest, highest = self.bounds[last] // self.shard_width, (self.bounds[last + 1] - 1) // self.shard_width
+        for (records,) in packed.unpacked(bigram_packets):
+            starts, lengths = self.stretch_of(records)
+            lowest, highest = starts // self.shard_width, (starts + lengths - 1) // self.shard_width
             for shard in range(lowest.min(), highest.max() + 1):
                 sent = (lowest <= shard) & (shard <= highest)
-                yield packed.packets_by_target(np.full(sent.sum(), shard), grams[sent], counts[sent])
+                yield packed.packets_by_target(np.full(sent.sum(), shard), *records.compress(sent, axis=1))
+
+    def _counted(self, grams: np.ndarray) -> pa.RecordBatch:
+        grams = grams.take(np.lexsort(grams[::-1]), axis=1)
+        runs = run_offsets(*grams)
+        grams = grams.take(runs[:-1], axis=1)
+        return packed.packets_by_target(self.shard_of(grams), *grams, np.diff(runs))
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """`counts` holds each shard's trigram and bigram counts in packets, and `unigrams` each word id's probability."""
+    """`counts` holds each shard's trigram and bigram counts in packets, and `unigrams` each word id's probability.
+
+    The id of the rare words has the probability of a word never seen. `rare_shares` holds the `share` that each rare
+    word of the training text has on top of that, by `hash`.
+    """
 
     vocabulary: Vocabulary
     counts: DataFrame
     discounts: Mapping[int, np.ndarray]
     unigrams: np.ndarray
+    rare_shares: DataFrame
 
 
 def train_trigram_model(
@@ -111,28 +156,23 @@ def train_trigram_model(
 ) -> TrigramModel:
     """Train on the `text` of every row. Without any words, the model gives all words the same probability.
 
-    Tokens are lower-cased runs of letters and digits, and runs of other signs. All but the `vocabulary_size` most
-    frequent count as one unknown word, whose probability is shared among as many words as it stood for, plus one.
+    Tokens are lower-cased runs of letters and digits, and runs of other signs. Every one has its own counts. The
+    `vocabulary_size` most frequent get short ids and balance the shards, which affects only the amount of work.
     """
     if vocabulary_size + _FIRST_WORD > 2**_BITS:
-        raise ValueError(f"The vocabulary can hold at most {2**_BITS - _FIRST_WORD} words.")
+        raise ValueError(f"At most {2**_BITS - _FIRST_WORD} words can have short ids.")
     texts = trusted.select(whole_text())
     vocabulary = _choose_vocabulary(texts, vocabulary_size, shard_words)
     trigrams = _added_up(texts.mapInArrow(vocabulary.count_trigrams, packed.PACKETS))
     bigrams = _added_up(trigrams.mapInArrow(vocabulary.count_bigrams, packed.PACKETS))
-
-    followed = bigrams.mapInArrow(_count_unigrams, "word long, n long").groupBy("word").agg(F.sum("n")).toArrow()
-    words, counts = (column.to_numpy() for column in followed.sort_by("word").columns)
-    lowest = _Level(words, counts, _discounts(_small_counts(counts)))
-    ids = np.arange(len(vocabulary.bounds) - 1)
-    unigrams = lowest.interpolate(ids, np.full(len(ids), 1 / (len(ids) - _END)))
+    unigrams, rare_shares = _unigrams(bigrams, len(vocabulary.bounds) - 1)
 
     def discounts(table: DataFrame) -> np.ndarray:
         return _discounts(np.array([n or 0 for n in table.agg(*(F.sum(table.small[k]) for k in range(4))).first()]))
 
     by_order = {3: trigrams.select("target", "packet"), 2: bigrams.mapInArrow(vocabulary.copy_bigrams, packed.PACKETS)}
     counts = reduce(DataFrame.union, (table.withColumn("order", F.lit(order)) for order, table in by_order.items()))
-    return TrigramModel(vocabulary, counts, {3: discounts(trigrams), 2: discounts(bigrams)}, unigrams)
+    return TrigramModel(vocabulary, counts, {3: discounts(trigrams), 2: discounts(bigrams)}, unigrams, rare_shares)
 
 
 def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) -> DataFrame:
@@ -141,7 +181,7 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
     The join is made in `passes` parts, each for some of the shards, which trades a scan of the texts for shuffle space.
     """
     requests = partial(_requests, model.vocabulary)
-    answer = partial(_answer, model.discounts, model.unigrams, model.vocabulary.unknown_words)
+    answer = partial(_answer, model.discounts, model.unigrams)
     # A shard that the texts ask of more than its share is copied to several lanes. The sample only divides the work.
     sampled = texts.sample(_LOAD_SAMPLE, seed=1).mapInArrow(partial(requests, 0, 1), _REQUESTS)
     loads = dict(sampled.groupBy("target").agg(F.sum(F.length("packet"))).collect())
@@ -159,8 +199,10 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
         asked = asked.withColumns({"order": F.lit(0), "lane": F.pmod(F.crc32("packet"), lanes)})
         both = counts.unionByName(asked, allowMissingColumns=True).withColumns(in_lane)
         joined = packed.deliver(both, "shard", F.desc("order"))
-        answers = packed.deliver(joined.mapInArrow(answer, packed.PACKETS))
-        sums.append(stage(answers.mapInArrow(_document_sums, "doc_id long, n_tokens long, surprise long")))
+        answers = stage(joined.mapInArrow(answer, from_arrow_schema(_ANSWERS)))
+        packets = packed.deliver(answers.select("target", "packet").where(F.isnotnull("target")))
+        sums.append(stage(packets.mapInArrow(_document_sums, "doc_id long, n_tokens long, surprise long")))
+        sums.append(stage(_rare_word_sums(answers, model.rare_shares)))
     totals = reduce(DataFrame.union, sums).groupBy("doc_id")
     return totals.agg(F.sum("n_tokens").alias("n_tokens"), (F.sum("surprise") * -_LOG_UNIT).alias("log_probability"))
 
@@ -170,8 +212,16 @@ def _tokens(texts: Texts) -> Words:
     return texts.lower().split(inside, inside[1:] & inside[:-1] & (alphanumeric[1:] == alphanumeric[:-1]))
 
 
-def _shortened(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams & ~(_WORD << _BITS)
+def _ids(grams: np.ndarray, place: int) -> np.ndarray:
+    return grams[_IDS] >> _SHIFT[place] & _WORD
+
+
+def _keys(grams: np.ndarray, *places: int) -> np.ndarray:
+    """One number for the words in these places: their joined ids, or a 64-bit hash if any of them is rare."""
+    keys = grams[_IDS] & sum(_WORD << _SHIFT[place] for place in places)
+    for place in places:
+        keys += grams[place] * _KEY_FACTOR[place]
+    return keys
 
 
 def _choose_vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabulary:
@@ -185,7 +235,7 @@ def _choose_vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabul
 
     # The row without a word counts the texts, and so the start marks.
     counts = stage(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    distinct, tokens, starts = counts.selectExpr("count(word)", "sum(n)", "sum(if(word IS NULL, n, 0))").first()
+    tokens, starts = counts.selectExpr("sum(n)", "sum(if(word IS NULL, n, 0))").first()
     # There are few distinct counts. Finding the lowest one needed first keeps every partition from sending its best.
     rarest, frequent = 0, 0
     for n, words in sorted(counts.dropna().groupBy("n").count().collect(), reverse=True):
@@ -194,27 +244,44 @@ def _choose_vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabul
     known = counts.dropna().where(F.col("n") >= rarest).orderBy(F.desc("n"), "word").limit(size).toArrow()
     hashes, frequencies = (column.to_numpy() for column in known.columns)
     marks = np.ones(_FIRST_WORD, np.int64)
-    marks[[_START, _UNKNOWN]] += starts or 0, (tokens or 0) - (starts or 0) - frequencies.sum()
+    marks[[_START, _RARE]] += starts or 0, (tokens or 0) - (starts or 0) - frequencies.sum()
     bounds, by_hash = offsets_of(np.concatenate([marks, frequencies])), np.argsort(hashes)
     width = min(shard_words, math.ceil(bounds[-1] / (2 * shuffle_partitions(texts))))
-    return Vocabulary(hashes[by_hash], by_hash + _FIRST_WORD, distinct - len(hashes) + 1, bounds, width)
+    return Vocabulary(hashes[by_hash], by_hash + _FIRST_WORD, bounds, width)
 
 
 def _added_up(packets: DataFrame) -> DataFrame:
     """Merge each shard's packets of counts into one, beside how many of its counts are 1, 2, 3 and 4."""
 
     def merge(batches: Batches) -> Batches:
-        for shard, records in packed.totals_by_target(batches):
+        for shard, records in packed.totals_by_target(batches, _GRAM_ROWS):
             yield pa.record_batch(
-                {"target": [shard], "packet": [packed.pack(records)], "small": [_small_counts(records[1])]}
+                {"target": [shard], "packet": [packed.pack(records)], "small": [_small_counts(records[-1])]}
             )
 
     return stage(packed.deliver(packets).mapInArrow(merge, f"{packed.PACKETS}, small array<long>"))
 
 
+def _unigrams(bigrams: DataFrame, ids: int) -> tuple[np.ndarray, DataFrame]:
+    """Return a model's `unigrams` and `rare_shares`, from how many distinct words each word follows."""
+    followed = bigrams.mapInArrow(_count_unigrams, "word long, hash long, n long")
+    followed = stage(followed.groupBy("word", "hash").agg(F.sum("n").alias("n")))
+    small = (f"count_if(n = {n})" for n in range(1, 5))
+    discounts = _discounts(np.array(followed.selectExpr(*small).first()))
+    discount = F.lit(discounts.tolist())[F.least("n", F.lit(3)).cast("int")]
+    words, total, freed = followed.agg(F.count_if(F.col("word") != _END), F.sum("n"), F.sum(discount)).first()
+    # What the discounts free goes evenly to the words, the end mark, and a word never seen.
+    unigrams = np.full(ids, (freed / total if total else 1) / (words + 2))
+    shares = followed.withColumn("share", (F.col("n") - discount) / (total or 1))
+    frequent = shares.where(F.col("word") != _RARE).select("word", "share").toArrow()
+    unigrams[frequent["word"].to_numpy()] += frequent["share"].to_numpy()
+    return unigrams, shares.where(F.col("word") == _RARE).select("hash", "share")
+
+
 def _count_unigrams(bigram_packets: Batches) -> Batches:
     for (records,) in packed.unpacked(bigram_packets):
-        yield pa.record_batch(list(np.unique(records[0] & _WORD, return_counts=True)), ["word", "n"])
+        words = np.stack([_ids(records, _OWN), records[_OWN], np.ones_like(records[_OWN])])
+        yield pa.record_batch(list(packed.sum_by_key([words], keys=2)), ["word", "hash", "n"])
 
 
 def _small_counts(counts: np.ndarray) -> np.ndarray:
@@ -231,51 +298,78 @@ def _discounts(small_counts: np.ndarray) -> np.ndarray:
 
 
 class _Level:
-    """The sorted n-grams of one order and some contexts, with their discounted shares and what each context frees."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        contexts = run_offsets(grams >> _BITS)
-        discount, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, contexts[:-1])
-        self._grams, self._contexts = grams, grams[contexts[:-1]] >> _BITS
+    """The n-grams of one order and some contexts, with their discounted shares and what each context frees."""
+
+    def __init__(self, order: int, records: np.ndarray, discounts: Mapping[int, np.ndarray]):
+        self._context = (_LAST, _BEFORE)[: order - 1]
+        self._contexts, context = np.unique(_keys(records, *self._context), return_inverse=True)
+        grams, counts = _keys(records, *self._context, _OWN), records[-1]
+        discount, totals = discounts[order][np.minimum(counts, 3)], np.bincount(context, counts)
+        by_key = np.argsort(grams)
+        self._grams = grams[by_key]
         # The extra last entries are for n-grams and contexts that were never seen.
-        self._shares = np.append((counts - discount) / totals[owners(contexts)], 0)
-        self._freed = np.append(np.add.reduceat(discount, contexts[:-1]) / totals, 1)
+        self._shares = np.append(((counts - discount) / totals[context])[by_key], 0)
+        self._freed = np.append(np.bincount(context, discount) / totals, 1)
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        return self._shares[find(self._grams, grams)] + self._freed[find(self._contexts, grams >> _BITS)] * lower
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each n-gram's own share, and the weight that its context leaves to the next lower order."""
+        shares = self._shares[find(self._grams, _keys(grams, *self._context, _OWN))]
+        return shares, self._freed[find(self._contexts, _keys(grams, *self._context))]
 
 
 def _requests(vocabulary: Vocabulary, part: int, parts: int, batches: Batches) -> Batches:
-    """Send each document's distinct trigrams, with their counts, to those of their shards that are in `part`."""
+    """Send each document's trigrams, with their counts, to those of their shards that are in `part`."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
             row, grams = vocabulary.trigrams(texts)
             shards = vocabulary.shard_of(grams)
             wanted = np.flatnonzero(shards % parts == part)
-            wanted = wanted[np.argsort(grams[wanted], kind="stable")]
-            runs = run_offsets(grams[wanted], row[wanted])
+            wanted = wanted[np.argsort(grams[_IDS, wanted], kind="stable")]
+            runs = run_offsets(*grams.take(wanted, axis=1), row[wanted])
             wanted, doc_ids = wanted[runs[:-1]], batch["doc_id"][rows].to_numpy()
-            packets = packed.packets_by_target(shards[wanted], grams[wanted], doc_ids[row[wanted]], np.diff(runs))
+            grams = grams.take(wanted, axis=1)
+            packets = packed.packets_by_target(shards[wanted], *grams, doc_ids[row[wanted]], np.diff(runs))
             # All shards' answers about this slice of documents are to meet in one task.
             reply_to = scramble(doc_ids[:1].view(np.uint64)).view(np.int64)
             yield packets.append_column("reply_to", np.repeat(reply_to, len(packets)))
 
 
-def _answer(discounts: Mapping[int, np.ndarray], unigrams: np.ndarray, unknown_words: int, joined: Batches) -> Batches:
-    """Score the requests, which come with order 0 after their shard's counts, and sum each packet by document."""
+def _answer(discounts: Mapping[int, np.ndarray], unigrams: np.ndarray, joined: Batches) -> Batches:
+    """Score the requests, which come with order 0 after their shard's counts, and sum each packet by document.
+
+    A rare word is scored without its own unigram share, and reported with the `gain` in its chance per unit of that.
+    """
     for _, shard in groupby(packed.unpacked(joined, "target", "shard", "order", "reply_to"), itemgetter(0, 1)):
-        levels = {order: _Level(*np.zeros((2, 0), np.int64), discounts[order]) for order in discounts}
+        levels = []
         for order, packets in groupby(shard, itemgetter(2)):
             if order:
-                levels[order] = _Level(*packed.sum_by_key(map(itemgetter(-1), packets)), discounts[order])
+                levels.append(_Level(order, packed.sum_by_key(map(itemgetter(-1), packets), _GRAM_ROWS), discounts))
                 continue
-            for *_, reply_to, (grams, doc_ids, times) in packets:
-                words = grams & _WORD
-                chance = levels[3].interpolate(grams, levels[2].interpolate(_shortened(grams), unigrams[words]))
-                chance[words == _UNKNOWN] /= unknown_words
+            for *_, reply_to, records in packets:
+                grams, (doc_ids, times) = np.split(records, [_GRAM_ROWS])
+                words, chance, weight = _ids(grams, _OWN), np.zeros(len(times)), np.ones(len(times))
+                for level in levels:
+                    share, freed = level.look_up(grams)
+                    chance, weight = chance + weight * share, weight * freed
+                chance += weight * unigrams[words]
                 surprise = np.rint(-np.log(chance) / _LOG_UNIT).astype(np.int64)
                 sums = packed.sum_by_key([np.stack([doc_ids, times, times * surprise])])
-                yield pa.record_batch({"target": [reply_to], "packet": [packed.pack(sums)]})
+                yield _answer_rows(1, target=[reply_to], packet=[packed.pack(sums)])
+                rare = np.flatnonzero(words == _RARE)
+                columns = {"doc_id": doc_ids, "hash": grams[_OWN], "times": times, "gain": weight / chance}
+                yield _answer_rows(len(rare), **{name: column[rare] for name, column in columns.items()})
+
+
+def _answer_rows(rows: int, **columns: np.ndarray | list) -> pa.RecordBatch:
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in _ANSWERS], schema=_ANSWERS)
+
+
+def _rare_word_sums(answers: DataFrame, rare_shares: DataFrame) -> DataFrame:
+    """By how much the unigram shares of its rare words change each document's `surprise`."""
+    rare = answers.drop("target", "packet").where(F.isnotnull("hash"))
+    change = F.rint(-F.log1p(F.col("gain") * F.col("share")) / _LOG_UNIT).cast("long")
+    by_document = salted_join(rare, rare_shares, ["hash"]).groupBy("doc_id")
+    return by_document.agg(F.lit(0).cast("long").alias("n_tokens"), F.sum(F.col("times") * change).alias("surprise"))
 
 
 def _document_sums(answers: Batches) -> Batches:

@@ -63,25 +63,25 @@ def deliver(packets: DataFrame, *order: Column | str) -> DataFrame:
     return dealt.sortWithinPartitions("target", *order)
 
 
-def sum_by_key(pieces: Iterable[np.ndarray]) -> np.ndarray:
-    """Merge records into one per value of the first column, in rising order, adding up the other columns."""
+def sum_by_key(pieces: Iterable[np.ndarray], keys: int = 1) -> np.ndarray:
+    """Merge records into one per value of the first `keys` columns, in rising order, adding up the other columns."""
     held, fresh = [], 0
     for piece in pieces:
         held.append(piece)
         fresh += piece.shape[1]
         if fresh > _MERGE_AFTER_RECORDS:
-            held, fresh = [_merged(held)], 0
-    return _merged(held)
+            held, fresh = [_merged(held, keys)], 0
+    return _merged(held, keys)
 
 
-def totals_by_target(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+def totals_by_target(batches: Iterable[pa.RecordBatch], keys: int = 1) -> Iterator[tuple[int, np.ndarray]]:
     """Yield each target of delivered packets with the `sum_by_key` of its records."""
     for target, packets in groupby(unpacked(batches, "target"), itemgetter(0)):
-        yield target, sum_by_key(records for _, records in packets)
+        yield target, sum_by_key((records for _, records in packets), keys)
 
 
-def _merged(pieces: Sequence[np.ndarray]) -> np.ndarray:
+def _merged(pieces: Sequence[np.ndarray], keys: int) -> np.ndarray:
     records = np.concatenate(pieces, axis=1)
-    records = records[:, np.argsort(records[0], kind="stable")]
-    firsts = run_offsets(records[0])[:-1]
-    return np.vstack([records[:1, firsts], np.add.reduceat(records[1:], firsts, axis=1)])
+    records = records.take(np.lexsort(records[:keys][::-1]), axis=1)
+    firsts = run_offsets(*records[:keys])[:-1]
+    return np.vstack([records[:keys].take(firsts, axis=1), np.add.reduceat(records[keys:], firsts, axis=1)])
