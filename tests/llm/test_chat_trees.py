@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import base64
+
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, many_examples, table, with_clashing_columns
-from touchledger.llm.chat_template import TURN_END, TURN_START, ChatTokenizer, parse_turns
+from touchledger.llm.chat_template import SPLIT_PATTERN, TURN_END, TURN_START, ChatTokenizer, parse_turns
 from touchledger.llm.chat_trees import build_chat_trees, unpack_chat_trees
 from touchledger.llm.tokenizing import tokenizer_file
 from touchledger.runtime.scratch import materialize
@@ -34,6 +37,28 @@ def chats(spark, *conversations: str):
     return turn_rows(spark, reversed(rows))
 
 
+def plain_ids(text: str, split_pattern: str = SPLIT_PATTERN) -> list[int]:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, RANKS.read_bytes().splitlines())}
+    encoding = tiktoken.Encoding("plain", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary(text)
+
+
+def trained_ids(text: str) -> list[int]:
+    ids, trained = TOKENIZER.encode_turn("assistant", text)
+    return ids[trained.start : trained.stop]
+
+
+@pytest.mark.parametrize("unit", [" information", "it's  so\n\n", "the", "123"])
+def test_a_long_turn_has_the_ids_of_its_whole_text(unit):
+    text = unit * (250_000 // len(unit) + 1)
+    assert trained_ids(f"Yes{text}") == plain_ids(f"Yes{text}")
+
+
+def test_a_run_too_long_for_the_splitter_is_merged_as_one_piece():
+    run = "\n \n" * 700_000
+    assert trained_ids(f"one{run} two") == [*plain_ids("one"), *plain_ids(run, r"\s+"), *plain_ids(" two")]
+
+
 @many_examples
 @given(st.lists(st.tuples(tricky_text, tricky_text), max_size=3))
 def test_no_content_can_pass_for_a_marker(turns):

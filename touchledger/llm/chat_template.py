@@ -9,7 +9,9 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
+import regex
 import tiktoken
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -19,8 +21,6 @@ TRAINED_ROLE = "assistant"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
-# The splitter overflows its stack on enormous runs of one kind of character, so longer texts are encoded in parts.
-_PART_CHARS = 100_000
 
 
 def escape(text: str) -> str:
@@ -44,6 +44,7 @@ class ChatTokenizer:
         self.start_id, self.end_id = max(ranks.values()) + 1, max(ranks.values()) + 2
         markers = {TURN_START: self.start_id, TURN_END: self.end_id}
         self._encoding = tiktoken.Encoding("chat", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens=markers)
+        self._ranks, self._split_pattern = ranks, split_pattern
 
     def encode_turn(self, role: str, text: str) -> tuple[list[int], range]:
         """Return a turn's ids and the places of those under the loss mask, which are an assistant's text alone."""
@@ -56,7 +57,14 @@ class ChatTokenizer:
         return self._encoding.decode(ids, errors="strict")
 
     def _encode(self, text: str) -> list[int]:
-        ids = []
-        for start in range(0, len(text), _PART_CHARS):
-            ids += self._encoding.encode_ordinary(text[start : start + _PART_CHARS])
-        return ids
+        try:
+            return self._encoding.encode(text, disallowed_special=())
+        except ValueError:
+            # The built-in splitter overflows its stack on enormous runs of one kind of character. This one does not.
+            pieces = regex.finditer(self._split_pattern, text)
+            return [token for piece in pieces for token in self._unsplit.encode_ordinary(piece[0])]
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """The same merges, applied to a whole text as one piece."""
+        return tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=self._ranks, special_tokens={})
