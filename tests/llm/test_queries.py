@@ -94,7 +94,7 @@ def test_perplexity_verdicts(result, labelled):
 
 def test_secret_findings(result, texts):
     for row in result(queries.secret_findings).to_pylist():
-        spans = brute_force.pattern_secrets(texts[row["doc_id"]])
+        spans = brute_force.pattern_secrets(texts[row["doc_id"]], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("assign", "access", "hex"))
         assert (row["base_sha256"], row["spans"]) == (brute_force.sha256(listed), listed)

@@ -53,6 +53,12 @@ def test_the_patterns_findings_are_all_kept_with_code_point_offsets(spark, tagge
         assert (row.redacted == row.text) == (not row.secrets)
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_only_its_value_is_masked(spark, tagger):
+    (row,) = find_secrets(documents(spark, {1: "é token = '" + "0f" * 12 + "'"}), tagger).collect()
+    assert [tuple(span) for span in row.findings] == [("assign", 2, 35), ("hex", 11, 35)]
+    assert row.redacted == "é token = '<SECRET>'"
+
+
 def test_the_tagger_finds_held_out_secrets_and_little_else(spark, tagger):
     unseen = planted_examples(documents(spark, {n: prose(n) for n in range(500, 600)}), examples=600, seed=1)
     planted = found = right = 0

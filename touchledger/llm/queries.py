@@ -57,7 +57,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_secrets(docs, fit_secret_tagger(planted_examples(docs)))
 
     def listed(*kinds: str) -> Column:
-        chosen = F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+        chosen = F.filter("findings", lambda secret: secret["kind"].isin(*kinds))
         return F.transform(chosen, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
 
     return found.select(

@@ -22,10 +22,13 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """Return each kind's leftmost matches that do not overlap, without those that are too short, kind after kind."""
+def pattern_spans(text: str, with_names: bool = False) -> list[Span]:
+    """Return each kind's leftmost matches that do not overlap, without those that are too short, kind after kind.
+
+    A span covers the secret alone, or `with_names` the whole match, which for an assignment starts at its name.
+    """
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if with_names else 1))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest

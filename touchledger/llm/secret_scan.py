@@ -42,13 +42,15 @@ def fit_secret_tagger(examples: DataFrame, max_examples: int = 5_000, max_chars:
 
 
 def find_secrets(docs: DataFrame, tagger: ChainModel, mask: str = MASK) -> DataFrame:
-    """Add `secrets` and `redacted`, the text with `mask` in place of each secret or group of overlapping ones.
+    """Add `secrets`, `findings` and `redacted`, the text with `mask` for each secret or group of overlapping ones.
 
     This is a row operator. A secret has a `kind`, a `start` and an exclusive `end` in code points. All that the
     patterns find are listed, and those of the tagger, as `TAGGED`, unless they lie within one of these. They are
     ordered by start, and then by kind in the order of the patterns. A null text has none and stays null.
+    `findings` lists them likewise, but there an assignment includes its name, which redaction leaves in the text.
     """
-    result = "secrets array<struct<kind: string, start: long, end: long>>, redacted string"
+    spans = "array<struct<kind: string, start: long, end: long>>"
+    result = f"secrets {spans}, findings {spans}, redacted string"
     found = with_fields(docs, text_function(partial(scan_texts, tagger, mask), result, 1 << 19)(valid_text()))
     return found.withColumn("redacted", F.coalesce("redacted", "text"))
 
@@ -87,18 +89,21 @@ def _tagged_spans(tagger: ChainModel, texts: Texts) -> dict[int, list[Span]]:
 
 
 def scan_texts(tagger: ChainModel, mask: str, texts: Texts) -> pa.StructArray:
-    """Return each text's `secrets`, and the `redacted` text if there are any."""
+    """Return each text's `secrets` and `findings`, and the `redacted` text if there are any."""
     tagged = _tagged_spans(tagger, texts)
     suspect = pc.indices_nonzero(pc.match_substring_regex(texts.to_arrow(), ANY_PATTERN)).to_pylist()
-    secrets, redacted = [[]] * len(texts), [None] * len(texts)
+    secrets, findings, redacted = [[]] * len(texts), [[]] * len(texts), [None] * len(texts)
     for row in {*tagged, *suspect}:
         content = texts[row].decode()
         matched = pattern_spans(content)
         known = covered(len(content), *np.array([span[1:] for span in matched], int).reshape(-1, 2).T)
         added = [span for span in tagged[row] if not known[span.start : span.end].all()]
         secrets[row] = sorted(matched + added, key=lambda span: span.start)
+        findings[row] = sorted(pattern_spans(content, with_names=True) + added, key=lambda span: span.start)
         redacted[row] = _redact(content, secrets[row], mask) if secrets[row] else None
-    return struct_array(secrets=pa.array(secrets, _SPANS), redacted=pa.array(redacted, pa.string()))
+    return struct_array(
+        secrets=pa.array(secrets, _SPANS), findings=pa.array(findings, _SPANS), redacted=pa.array(redacted, pa.string())
+    )
 
 
 def _redact(content: str, spans: Sequence[Span], mask: str) -> str:
