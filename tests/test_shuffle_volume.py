@@ -8,6 +8,7 @@ import pytest
 
 from tests.small_shop import EQUAL_WEIGHTS, TABLES
 from tests.support import assert_same_rows, conversion, deliveries, frame, session, settings, write_folder
+from touchledger.journeys.build import Journeys
 from touchledger.plans.attribution_run import attribute, refresh_report
 from touchledger.plans.incremental import apply_deliveries
 from touchledger.reporting.daily import equal_split_report
@@ -68,3 +69,11 @@ def test_a_repeated_load_shuffles_no_other_users_sessions(spark, crowded, rows_s
     apply_deliveries(crowded, *batch)
     assert 0 < rows_shuffled(lambda: apply_deliveries(crowded, *batch)) < BYSTANDERS / 2
     assert_same_rows(crowded.read(REPORT), equal_split_report(*map(crowded.read, INPUT_TABLES)))
+
+
+def test_steps_beyond_the_longest_wanted_journey_are_not_shuffled(spark, crowded, rows_shuffled):
+    orders = frame(spark, CONVERSIONS, [*TABLES[CONVERSIONS.name], conversion("k9", "browser", "2023-09-10 00:00:00")])
+    journeys = Journeys.of(crowded.read(SESSIONS), orders)
+    short = journeys.expand(journeys.summaries.where("sessions <= 200")).select("conv_id", "session_id")
+    assert rows_shuffled(short.collect) < BYSTANDERS / 2
+    assert_same_rows(short, [row[:2] for row in EQUAL_WEIGHTS])
