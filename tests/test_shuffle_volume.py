@@ -9,6 +9,7 @@ import pytest
 from tests.small_shop import EQUAL_WEIGHTS, TABLES
 from tests.support import assert_same_rows, conversion, deliveries, frame, session, settings, write_folder
 from touchledger.journeys.build import Journeys
+from touchledger.journeys.window import ConversionWindow
 from touchledger.plans.attribution_run import attribute, refresh_report
 from touchledger.plans.incremental import apply_deliveries
 from touchledger.reporting.daily import equal_split_report
@@ -77,3 +78,8 @@ def test_steps_beyond_the_longest_wanted_journey_are_not_shuffled(spark, crowded
     short = journeys.expand(journeys.summaries.where("sessions <= 200")).select("conv_id", "session_id")
     assert rows_shuffled(short.collect) < BYSTANDERS / 2
     assert_same_rows(short, [row[:2] for row in EQUAL_WEIGHTS])
+
+
+def test_a_run_shuffles_only_the_sessions_of_buyers_into_journeys(crowded, rows_shuffled):
+    assert rows_shuffled(lambda: attribute(crowded, ConversionWindow(), None)) < BYSTANDERS / 2
+    assert_same_rows(crowded.read(WEIGHTS), EQUAL_WEIGHTS)
