@@ -8,6 +8,7 @@ import json
 import os
 import urllib.error
 import urllib.response
+import weakref
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -245,3 +246,20 @@ def test_a_reply_gets_the_same_verdict_and_items_on_arrival_as_in_the_log(spark,
         assert cause == reply.failure, reply.body
         items += [(reply.response_id, *item.values()) for item in found or []]
     assert_same_rows(reply_items(log).drop("item_no", "request_id"), items)
+
+
+def test_a_task_holds_only_a_few_long_replies_at_a_time(spark):
+    class Body(str):
+        pass
+
+    given = []
+
+    def scorer(payload: str) -> tuple[int, str]:
+        body = Body(str(sum(earlier() is not None for earlier in given)).ljust(100_000))
+        given.append(weakref.ref(body))
+        return 200, body
+
+    requests = spark.range(200, numPartitions=1).selectExpr("id", "'{}' AS payload")
+    ended = send_requests(requests, scorer, SendPolicy(stop_on_failure=False))
+    still_held = dict(ended.selectExpr("id", "int(trim(body))").collect())
+    assert sorted(still_held) == list(range(200)) and max(still_held.values()) < 20
