@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, conversion, deliveries, frame, sessi
 from touchledger.journeys.build import Journeys
 from touchledger.journeys.window import ConversionWindow
 from touchledger.plans.attribution_run import attribute, refresh_report
+from touchledger.plans.gate import gate_inputs
 from touchledger.plans.incremental import apply_deliveries
+from touchledger.quality.constraints import ConstraintError
 from touchledger.reporting.daily import equal_split_report
 from touchledger.sources.folder import SourceFolder
 from touchledger.sources.schemas import (
@@ -83,3 +85,13 @@ def test_steps_beyond_the_longest_wanted_journey_are_not_shuffled(spark, crowded
 def test_a_run_shuffles_only_the_sessions_of_buyers_into_journeys(crowded, rows_shuffled):
     assert rows_shuffled(lambda: attribute(crowded, ConversionWindow(), None)) < BYSTANDERS / 2
     assert_same_rows(crowded.read(WEIGHTS), EQUAL_WEIGHTS)
+
+
+def test_a_refusal_shuffles_each_key_once(spark, crowded, rows_shuffled):
+    crowded.append(SESSIONS, frame(spark, SESSIONS, TABLES[SESSIONS.name][:1]))
+
+    def refuse() -> None:
+        with pytest.raises(ConstraintError, match="0 incomplete rows and 1 repeated keys"):
+            gate_inputs(crowded, "run")
+
+    assert BYSTANDERS <= rows_shuffled(refuse) < 1.5 * BYSTANDERS
