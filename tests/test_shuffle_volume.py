@@ -13,6 +13,7 @@ from touchledger.journeys.window import ConversionWindow
 from touchledger.plans.attribution_run import attribute, refresh_report
 from touchledger.plans.gate import gate_inputs
 from touchledger.plans.incremental import apply_deliveries
+from touchledger.plans.retention import purge_inactive
 from touchledger.quality.constraints import ConstraintError
 from touchledger.reporting.daily import equal_split_report
 from touchledger.sources.folder import SourceFolder
@@ -95,3 +96,9 @@ def test_a_refusal_shuffles_each_key_once(spark, crowded, rows_shuffled):
             gate_inputs(crowded, "run")
 
     assert BYSTANDERS <= rows_shuffled(refuse) < 1.5 * BYSTANDERS
+
+
+def test_a_purge_does_not_shuffle_the_sessions_that_stay(spark, crowded, rows_shuffled):
+    crowded.replace(WEIGHTS, frame(spark, WEIGHTS, EQUAL_WEIGHTS))
+    assert rows_shuffled(lambda: purge_inactive(crowded, "2023-09-05")) < BYSTANDERS / 2
+    assert crowded.read(SESSIONS).count() == BYSTANDERS and crowded.read(WEIGHTS).isEmpty()
