@@ -124,12 +124,11 @@ def _best_threshold(
 def _prune(
     tests: tuple[Threshold, ...], examples: Examples, positive: np.ndarray, rows: np.ndarray
 ) -> tuple[Threshold, ...]:
-    """Keep the shortest beginning of the rule that is as precise as any on the pruning rows."""
-
-    def worth(length: int) -> float:
-        hit = positive[_matching(tests[:length], examples, rows)]
-        return (hit.sum() + 1) / (len(hit) + 2)
-
-    kept = tests[: max(range(1, len(tests) + 1), key=worth)]
+    """Keep the shortest beginning of the rule that is, within its standard error, as precise as any on these rows."""
+    hits = [positive[_matching(tests[:length], examples, rows)] for length in range(1, len(tests) + 1)]
+    sizes = np.array([len(hit) + 2 for hit in hits])
+    worth = np.array([hit.sum() + 1 for hit in hits]) / sizes
+    good_enough = worth + np.sqrt(worth * (1 - worth) / sizes) >= worth.max()
+    kept = tests[: 1 + good_enough.argmax()]
     # A later test on the same side of a feature is the stricter one, and makes the earlier redundant.
     return tuple({(test.feature, test.above): test for test in kept}.values())
