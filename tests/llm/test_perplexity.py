@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, as_texts, documents, prose, with_clashin
 from touchledger.llm import kneser_ney, packed
 from touchledger.llm.kneser_ney import train_trigram_model
 from touchledger.llm.perplexity import GRID_STEP, filter_by_perplexity
+from touchledger.runtime.scratch import shared_root
 
 
 def tokens(text: str | None) -> list[str]:
@@ -71,3 +74,12 @@ def test_without_trusted_text_all_documents_tie_and_an_empty_table_stays_empty(s
     judged = filter_by_perplexity(docs, model).collect()
     assert [(row.perplexity, row.kept) for row in judged] == [(pytest.approx(2), True)] * 2
     assert filter_by_perplexity(docs.limit(0), model).isEmpty()
+
+
+def test_scoring_leaves_no_answers_about_single_words_on_disk(spark):
+    docs = documents(spark, {n: prose(n) for n in range(6)})
+    model, scratch = train_trigram_model(docs, vocabulary_size=10), Path(shared_root(spark))
+    earlier = set(scratch.rglob("*.parquet"))
+    assert kneser_ney.log_probabilities(docs, model).count() == 6
+    left = {tuple(pq.read_schema(path).names) for path in set(scratch.rglob("*.parquet")) - earlier}
+    assert left == {("doc_id", "n_tokens", "surprise")}

@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchledger.llm import packed
 from touchledger.llm.arrays import find, offsets_of, owners, ranges, run_offsets, scramble
-from touchledger.llm.tables import shuffle_partitions, stage, whole_text
+from touchledger.llm.tables import shuffle_partitions, stage, stage_summary, whole_text
 from touchledger.llm.text import ALPHANUMERIC, NOT_SPACE, Texts, Words, text_slices
 from touchledger.operators.skew import salted_join
 
@@ -51,6 +51,7 @@ _PLAIN_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _LOG_UNIT = 2.0**-24
 _SLICE_BYTES = 4 << 20
 _LOAD_SAMPLE = 0.01
+_DOCUMENT_GROUPS = 3
 _REQUESTS = f"{packed.PACKETS}, reply_to long"
 # A row of answers is either a packet of sums by document, or a rare word whose own count is still to be applied.
 _ANSWERS = pa.schema(
@@ -179,6 +180,7 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
     """Return `doc_id`, `n_tokens`, which counts the end too, and `log_probability` for the texts that have words.
 
     The join is made in `passes` parts, each for some of the shards, which trades a scan of the texts for shuffle space.
+    The documents are scored a group at a time, and of a finished part only the sums by document stay on disk.
     """
     requests = partial(_requests, model.vocabulary)
     answer = partial(_answer, model.discounts, model.unigrams)
@@ -190,19 +192,17 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
     lanes = F.expr(f"coalesce(map({', '.join(['-1, 1', *busy])})[int(target)], 1)")
     in_lane = {"shard": F.col("target"), "target": F.floor(F.col("target") / passes) + F.col("lane")}
 
-    # Packets are routed by their content, so a retried task has to form the same ones whatever order its rows come in.
-    in_order, sums = texts.sortWithinPartitions("doc_id"), []
-    for part in range(passes):
+    group_of, sums = F.pmod(F.xxhash64("doc_id"), F.lit(_DOCUMENT_GROUPS)), []
+    for group, part in product(range(_DOCUMENT_GROUPS), range(passes)):
+        # Packets are routed by their content, so a retried task has to form the same ones whatever its rows' order.
+        in_order = texts.where(group_of == group).sortWithinPartitions("doc_id")
         counts = model.counts.where(F.col("target") % passes == part)
         counts = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         asked = in_order.mapInArrow(partial(requests, part, passes), _REQUESTS)
         asked = asked.withColumns({"order": F.lit(0), "lane": F.pmod(F.crc32("packet"), lanes)})
         both = counts.unionByName(asked, allowMissingColumns=True).withColumns(in_lane)
-        joined = packed.deliver(both, "shard", F.desc("order"))
-        answers = stage(joined.mapInArrow(answer, from_arrow_schema(_ANSWERS)))
-        packets = packed.deliver(answers.select("target", "packet").where(F.isnotnull("target")))
-        sums.append(stage(packets.mapInArrow(_document_sums, "doc_id long, n_tokens long, surprise long")))
-        sums.append(stage(_rare_word_sums(answers, model.rare_shares)))
+        answers = packed.deliver(both, "shard", F.desc("order")).mapInArrow(answer, from_arrow_schema(_ANSWERS))
+        sums.append(stage_summary(answers, partial(_summed_answers, model.rare_shares)))
     totals = reduce(DataFrame.union, sums).groupBy("doc_id")
     return totals.agg(F.sum("n_tokens").alias("n_tokens"), (F.sum("surprise") * -_LOG_UNIT).alias("log_probability"))
 
@@ -364,6 +364,12 @@ def _answer_rows(rows: int, **columns: np.ndarray | list) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in _ANSWERS], schema=_ANSWERS)
 
 
+def _summed_answers(rare_shares: DataFrame, answers: DataFrame) -> DataFrame:
+    packets = packed.deliver(answers.select("target", "packet").where(F.isnotnull("target")))
+    sums = packets.mapInArrow(_document_sums, "doc_id long, n_tokens long, surprise long")
+    return sums.union(_rare_word_sums(answers, rare_shares))
+
+
 def _rare_word_sums(answers: DataFrame, rare_shares: DataFrame) -> DataFrame:
     """By how much the unigram shares of its rare words change each document's `surprise`."""
     rare = answers.drop("target", "packet").where(F.isnotnull("hash"))
