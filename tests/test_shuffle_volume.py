@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pytest
 
@@ -42,10 +43,10 @@ def crowded(spark, tmp_path):
 
 
 @pytest.fixture
-def rows_shuffled(spark, tmp_path_factory):
-    """A function that runs a job with an event log of its own, and counts the rows that it wrote to shuffles."""
+def shuffled(spark, tmp_path_factory):
+    """A function that runs a job with an event log of its own, and counts the records or bytes that it shuffled."""
 
-    def count(job) -> int:
+    def count(unit: str, job) -> int:
         context, jvm, folder = spark._jsc.sc(), spark._jvm, tmp_path_factory.mktemp("events")
         plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
         location = jvm.java.net.URI(folder.as_uri())
@@ -60,11 +61,16 @@ def rows_shuffled(spark, tmp_path_factory):
             context.removeSparkListener(log)
             log.stop()
         tasks = (json.loads(line).get("Task Metrics") for line in (folder / "job").read_text().splitlines())
-        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+        return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks if task)
 
     return count
 
 
+@pytest.fixture
+def rows_shuffled(shuffled):
+    return partial(shuffled, "Records")
+
+
 def test_a_repeated_load_shuffles_no_other_users_sessions(spark, crowded, rows_shuffled):
     crowded.replace(WEIGHTS, frame(spark, WEIGHTS, EQUAL_WEIGHTS))
     refresh_report(crowded)
@@ -88,14 +94,23 @@ def test_a_run_shuffles_only_the_sessions_of_buyers_into_journeys(crowded, rows_
     assert_same_rows(crowded.read(WEIGHTS), EQUAL_WEIGHTS)
 
 
-def test_a_refusal_shuffles_each_key_once(spark, crowded, rows_shuffled):
+def test_a_refusal_shuffles_each_key_once(spark, crowded, shuffled):
     crowded.append(SESSIONS, frame(spark, SESSIONS, TABLES[SESSIONS.name][:1]))
 
     def refuse() -> None:
         with pytest.raises(ConstraintError, match="0 incomplete rows and 1 repeated keys"):
             gate_inputs(crowded, "run")
 
-    assert BYSTANDERS <= rows_shuffled(refuse) < 1.5 * BYSTANDERS
+    bytes_per_key = 4
+    assert BYSTANDERS <= shuffled("Bytes", refuse) / bytes_per_key < 1.5 * BYSTANDERS
+
+
+def test_a_check_shuffles_a_few_bytes_for_each_unique_key(spark, shop_store, shuffled):
+    visits = 100_000
+    visit = frame(spark, SESSIONS, TABLES[SESSIONS.name][:1]).drop("session_id")
+    ids = spark.range(visits).selectExpr("md5(string(id)) AS session_id")
+    shop_store.replace(SESSIONS, ids.crossJoin(visit))
+    assert 0 < shuffled("Bytes", lambda: gate_inputs(shop_store, "run")) < 6 * visits
 
 
 def test_a_purge_does_not_shuffle_the_sessions_that_stay(spark, crowded, rows_shuffled):
