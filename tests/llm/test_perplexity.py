@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, as_texts, documents, prose, with_clashing_columns, with_unusable_ids
 from touchledger.llm import kneser_ney, packed
+from touchledger.llm.arrays import stable_order
 from touchledger.llm.kneser_ney import train_trigram_model
 from touchledger.llm.perplexity import GRID_STEP, filter_by_perplexity
 from touchledger.runtime.scratch import shared_root
@@ -30,6 +31,13 @@ def test_packets_hold_any_integers():
     assert packed.sum_by_key([np.array([[3, 1], [1, 2]]), np.array([[3], [5]])]).tolist() == [[1, 3], [2, 6]]
 
 
+@pytest.mark.parametrize(("size", "bits"), [(0, 63), (1, 63), (1024, 0), (1024, 63), (5000, 8), (5000, 63)])
+def test_keys_are_ordered_as_by_a_stable_sort(size, bits):
+    chance = np.random.default_rng(0)
+    keys = chance.choice(chance.integers(2**bits, size=50), size) ^ chance.integers(1 + bits, size=size)
+    assert stable_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+
+
 def test_perplexities_and_thresholds_equal_those_computed_directly(spark, monkeypatch):
     trusted = [*(prose(n) for n in range(60)), prose(0), None, ""]
     model = train_trigram_model(documents(spark, enumerate(trusted)), vocabulary_size=120, shard_words=40)
@@ -83,3 +91,19 @@ def test_scoring_leaves_no_answers_about_single_words_on_disk(spark):
     assert kneser_ney.log_probabilities(docs, model).count() == 6
     left = {tuple(pq.read_schema(path).names) for path in set(scratch.rglob("*.parquet")) - earlier}
     assert left == {("doc_id", "n_tokens", "surprise")}
+
+
+def test_scoring_sends_the_vocabulary_to_the_executors_once(spark):
+    # The words are made up, and so many that Spark broadcasts any function that holds them.
+    model = train_trigram_model(documents(spark, {1: " ".join(f"w{n}" for n in range(150_000))}))
+    size = model.vocabulary.hashes.nbytes + model.vocabulary.bounds.nbytes + model.unigrams.nbytes
+    broadcasts = Path(spark.sparkContext._temp_dir)
+    earlier = set(broadcasts.iterdir())
+    assert kneser_ney.log_probabilities(documents(spark, {1: "w1 w2 w3"}), model).first().n_tokens == 4
+    assert size <= sum(path.stat().st_size for path in set(broadcasts.iterdir()) - earlier) < 1.5 * size
+
+
+def test_a_trained_model_does_not_work_out_its_counts_again(spark, capsys):
+    train_trigram_model(documents(spark, {1: prose(1)})).counts.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "MapInArrow" not in plan

@@ -73,6 +73,17 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[places] == wanted, places, -1)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of non-negative integers. It sorts their digits joined to their places, which is much faster."""
+    order = places = np.arange(len(keys))
+    place_bits = len(keys).bit_length()
+    digit_bits = 63 - place_bits
+    for shift in range(0, int(keys.max(initial=0)).bit_length(), digit_bits):
+        digits = keys[order] >> shift & 2**digit_bits - 1
+        order = order[np.sort(digits << place_bits | places) & 2**place_bits - 1]
+    return order
+
+
 def codes_of(values: np.ndarray) -> np.ndarray:
     """Number the distinct values from 0, in order of appearance."""
     return pc.dictionary_encode(pa.array(values)).indices.to_numpy().astype(np.int64)

@@ -13,21 +13,22 @@ rare words to those words' own counts, and the logarithms are summed by document
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchledger.llm import packed
-from touchledger.llm.arrays import find, offsets_of, owners, ranges, run_offsets, scramble
-from touchledger.llm.tables import shuffle_partitions, stage, stage_summary, whole_text
+from touchledger.llm.arrays import offsets_of, owners, run_offsets, scramble, stable_order
+from touchledger.llm.tables import PerWorker, shuffle_partitions, stage, stage_summary, whole_text
 from touchledger.llm.text import ALPHANUMERIC, NOT_SPACE, Texts, Words, text_slices
 from touchledger.operators.skew import salted_join
 
@@ -43,6 +44,8 @@ _SHIFT = {_LAST: 2 * _BITS, _BEFORE: _BITS, _OWN: 0}
 # Flags above the ids sort the n-grams by where their rare words are, so that the zeros among the hashes compress.
 _RARE_FLAG = {_LAST: 1 << 62, _BEFORE: 1 << 61, _OWN: 1 << 60}
 _KEY_FACTOR = {_LAST: 0x1E3779B97F4A7C15, _BEFORE: 0x3F58476D1CE4E5B9, _OWN: 0x14D049BB133111EB}
+# Being odd, this spreads joined ids over a hash table without making any two of them equal.
+_IDS_FACTOR = 0x2545F4914F6CDD1D
 _NO_WORD, _START, _END, _RARE, _FIRST_WORD = range(5)
 
 # The discounts for counts of 0, 1, 2 and more, where there is too little text to estimate them.
@@ -50,6 +53,7 @@ _PLAIN_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 # Logarithms are added as integers in this unit, so that a sum does not depend on the order of its terms.
 _LOG_UNIT = 2.0**-24
 _SLICE_BYTES = 4 << 20
+_REQUESTS_AT_ONCE = 50_000
 _LOAD_SAMPLE = 0.01
 _DOCUMENT_GROUPS = 3
 _REQUESTS = f"{packed.PACKETS}, reply_to long"
@@ -68,14 +72,13 @@ _ANSWERS = pa.schema(
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent words by sorted hash, and how the contexts that end in each are spread over shards.
+    """The frequent words' hashes in the order of their ids, and how the contexts that end in each are sharded.
 
     Word `w` has the stretch from `bounds[w]` to `bounds[w + 1]`, as long as its count, on a line that is cut into
     shards every `shard_width`. The rare words share one stretch, in which each has a single point.
     """
 
-    hashes: np.ndarray
-    ids: np.ndarray
+    hashes: pd.Index
     bounds: np.ndarray
     shard_width: int
 
@@ -83,18 +86,20 @@ class Vocabulary:
         """Return the row and trigram of every word, and of the end of each text that has words."""
         words = _tokens(texts)
         hashes = words.vocabulary.hashes().view(np.int64)
-        ids = np.append(self.ids, _RARE)[find(self.hashes, hashes)]
-        offsets = offsets_of(np.where(words.counts > 0, words.counts + 3, 0))
-        stream, rare = np.full(offsets[-1], _START), np.zeros(offsets[-1], np.int64)
-        places = ranges(offsets[:-1] + 2, words.counts)
-        stream[places], rare[places] = ids[words.codes], np.where(ids == _RARE, hashes, 0)[words.codes]
-        stream[offsets[1:][words.counts > 0] - 1] = _END
-        predicted = np.flatnonzero(stream != _START)
-        grams = np.zeros((_GRAM_ROWS, len(predicted)), np.int64)
-        for back, place in enumerate((_OWN, _LAST, _BEFORE)):
-            word, grams[place] = stream[predicted - back], rare[predicted - back]
-            grams[_IDS] |= word << _SHIFT[place] | (word == _RARE) * _RARE_FLAG[place]
-        return owners(offsets)[predicted], grams
+        known = self.hashes.get_indexer(hashes)
+        # The marks follow the words of the texts, so that the codes -2 and -1 stand for them.
+        ids = np.append(np.where(known < 0, _RARE, known + _FIRST_WORD), [_START, _END])
+        rare = np.append(np.where(known < 0, hashes, 0), [0, 0])
+        has_words = words.counts > 0
+        offsets = offsets_of(words.counts + has_words)
+        codes = np.insert(words.codes.astype(np.int64), words.offsets[1:][has_words], -1)
+        grams = np.zeros((_GRAM_ROWS, len(codes)), np.int64)
+        for place in (_OWN, _LAST, _BEFORE):
+            grams[place] = rare[codes]
+            grams[_IDS] |= (ids << _SHIFT[place] | (ids == _RARE) * _RARE_FLAG[place])[codes]
+            codes = np.roll(codes, 1)
+            codes[offsets[:-1][has_words]] = -2
+        return owners(offsets), grams
 
     def stretch_of(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return where the stretch of each context's last word starts, and its length."""
@@ -131,7 +136,8 @@ class Vocabulary:
                 yield packed.packets_by_target(np.full(sent.sum(), shard), *records.compress(sent, axis=1))
 
     def _counted(self, grams: np.ndarray) -> pa.RecordBatch:
-        grams = grams.take(np.lexsort(grams[::-1]), axis=1)
+        """Pack the n-grams with partial counts. One with a rare word may come several times."""
+        grams = grams.take(stable_order(grams[_IDS]), axis=1)
         runs = run_offsets(*grams)
         grams = grams.take(runs[:-1], axis=1)
         return packed.packets_by_target(self.shard_of(grams), *grams, np.diff(runs))
@@ -171,7 +177,8 @@ def train_trigram_model(
     def discounts(table: DataFrame) -> np.ndarray:
         return _discounts(np.array([n or 0 for n in table.agg(*(F.sum(table.small[k]) for k in range(4))).first()]))
 
-    by_order = {3: trigrams.select("target", "packet"), 2: bigrams.mapInArrow(vocabulary.copy_bigrams, packed.PACKETS)}
+    copied_bigrams = stage(bigrams.mapInArrow(vocabulary.copy_bigrams, packed.PACKETS))
+    by_order = {3: trigrams.select("target", "packet"), 2: copied_bigrams}
     counts = reduce(DataFrame.union, (table.withColumn("order", F.lit(order)) for order, table in by_order.items()))
     return TrigramModel(vocabulary, counts, {3: discounts(trigrams), 2: discounts(bigrams)}, unigrams, rare_shares)
 
@@ -182,8 +189,8 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
     The join is made in `passes` parts, each for some of the shards, which trades a scan of the texts for shuffle space.
     The documents are scored a group at a time, and of a finished part only the sums by document stay on disk.
     """
-    requests = partial(_requests, model.vocabulary)
-    answer = partial(_answer, model.discounts, model.unigrams)
+    requests = _sent_once(texts.sparkSession, partial(_requests, model.vocabulary))
+    answer = _sent_once(texts.sparkSession, partial(_answer, model.discounts, model.unigrams))
     # A shard that the texts ask of more than its share is copied to several lanes. The sample only divides the work.
     sampled = texts.sample(_LOAD_SAMPLE, seed=1).mapInArrow(partial(requests, 0, 1), _REQUESTS)
     loads = dict(sampled.groupBy("target").agg(F.sum(F.length("packet"))).collect())
@@ -207,6 +214,12 @@ def log_probabilities(texts: DataFrame, model: TrigramModel, passes: int = 2) ->
     return totals.agg(F.sum("n_tokens").alias("n_tokens"), (F.sum("surprise") * -_LOG_UNIT).alias("log_probability"))
 
 
+def _sent_once(spark: SparkSession, step: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Broadcast `step`. Otherwise each job that uses it would leave a copy of its arrays on every executor's disk."""
+    shared = PerWorker(spark, lambda: step)
+    return lambda *arguments: shared.get()(*arguments)
+
+
 def _tokens(texts: Texts) -> Words:
     inside, alphanumeric = texts.flags(NOT_SPACE), texts.flags(ALPHANUMERIC)
     return texts.lower().split(inside, inside[1:] & inside[:-1] & (alphanumeric[1:] == alphanumeric[:-1]))
@@ -217,8 +230,8 @@ def _ids(grams: np.ndarray, place: int) -> np.ndarray:
 
 
 def _keys(grams: np.ndarray, *places: int) -> np.ndarray:
-    """One number for the words in these places: their joined ids, or a 64-bit hash if any of them is rare."""
-    keys = grams[_IDS] & sum(_WORD << _SHIFT[place] for place in places)
+    """One number for the words in these places: unique to their ids, or a 64-bit hash if any of them is rare."""
+    keys = (grams[_IDS] & sum(_WORD << _SHIFT[place] for place in places)) * _IDS_FACTOR
     for place in places:
         keys += grams[place] * _KEY_FACTOR[place]
     return keys
@@ -245,9 +258,9 @@ def _choose_vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabul
     hashes, frequencies = (column.to_numpy() for column in known.columns)
     marks = np.ones(_FIRST_WORD, np.int64)
     marks[[_START, _RARE]] += starts or 0, (tokens or 0) - (starts or 0) - frequencies.sum()
-    bounds, by_hash = offsets_of(np.concatenate([marks, frequencies])), np.argsort(hashes)
+    bounds = offsets_of(np.concatenate([marks, frequencies]))
     width = min(shard_words, math.ceil(bounds[-1] / (2 * shuffle_partitions(texts))))
-    return Vocabulary(hashes[by_hash], by_hash + _FIRST_WORD, bounds, width)
+    return Vocabulary(pd.Index(hashes), bounds, width)
 
 
 def _added_up(packets: DataFrame) -> DataFrame:
@@ -302,19 +315,18 @@ class _Level:
 
     def __init__(self, order: int, records: np.ndarray, discounts: Mapping[int, np.ndarray]):
         self._context = (_LAST, _BEFORE)[: order - 1]
-        self._contexts, context = np.unique(_keys(records, *self._context), return_inverse=True)
-        grams, counts = _keys(records, *self._context, _OWN), records[-1]
+        context, contexts = pd.factorize(_keys(records, *self._context))
+        gram, grams = pd.factorize(_keys(records, *self._context, _OWN))
+        self._contexts, self._grams, counts = pd.Index(contexts), pd.Index(grams), records[-1]
         discount, totals = discounts[order][np.minimum(counts, 3)], np.bincount(context, counts)
-        by_key = np.argsort(grams)
-        self._grams = grams[by_key]
         # The extra last entries are for n-grams and contexts that were never seen.
-        self._shares = np.append(((counts - discount) / totals[context])[by_key], 0)
+        self._shares = np.append(np.bincount(gram, (counts - discount) / totals[context]), 0)
         self._freed = np.append(np.bincount(context, discount) / totals, 1)
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return each n-gram's own share, and the weight that its context leaves to the next lower order."""
-        shares = self._shares[find(self._grams, _keys(grams, *self._context, _OWN))]
-        return shares, self._freed[find(self._contexts, _keys(grams, *self._context))]
+        shares = self._shares[self._grams.get_indexer(_keys(grams, *self._context, _OWN))]
+        return shares, self._freed[self._contexts.get_indexer(_keys(grams, *self._context))]
 
 
 def _requests(vocabulary: Vocabulary, part: int, parts: int, batches: Batches) -> Batches:
@@ -324,7 +336,7 @@ def _requests(vocabulary: Vocabulary, part: int, parts: int, batches: Batches) -
             row, grams = vocabulary.trigrams(texts)
             shards = vocabulary.shard_of(grams)
             wanted = np.flatnonzero(shards % parts == part)
-            wanted = wanted[np.argsort(grams[_IDS, wanted], kind="stable")]
+            wanted = wanted[stable_order(grams[_IDS][wanted])]
             runs = run_offsets(*grams.take(wanted, axis=1), row[wanted])
             wanted, doc_ids = wanted[runs[:-1]], batch["doc_id"][rows].to_numpy()
             grams = grams.take(wanted, axis=1)
@@ -343,21 +355,42 @@ def _answer(discounts: Mapping[int, np.ndarray], unigrams: np.ndarray, joined: B
         levels = []
         for order, packets in groupby(shard, itemgetter(2)):
             if order:
-                levels.append(_Level(order, packed.sum_by_key(map(itemgetter(-1), packets), _GRAM_ROWS), discounts))
+                levels.append(_Level(order, np.hstack([records for *_, records in packets]), discounts))
                 continue
-            for *_, reply_to, records in packets:
-                grams, (doc_ids, times) = np.split(records, [_GRAM_ROWS])
-                words, chance, weight = _ids(grams, _OWN), np.zeros(len(times)), np.ones(len(times))
-                for level in levels:
-                    share, freed = level.look_up(grams)
-                    chance, weight = chance + weight * share, weight * freed
-                chance += weight * unigrams[words]
-                surprise = np.rint(-np.log(chance) / _LOG_UNIT).astype(np.int64)
-                sums = packed.sum_by_key([np.stack([doc_ids, times, times * surprise])])
-                yield _answer_rows(1, target=[reply_to], packet=[packed.pack(sums)])
-                rare = np.flatnonzero(words == _RARE)
-                columns = {"doc_id": doc_ids, "hash": grams[_OWN], "times": times, "gain": weight / chance}
-                yield _answer_rows(len(rare), **{name: column[rare] for name, column in columns.items()})
+            for requests in _gathered(packet[-2:] for packet in packets):
+                yield from _scored(levels, unigrams, *zip(*requests, strict=True))
+
+
+def _gathered(requests: Iterable[tuple[int, np.ndarray]]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Group packets to be scored together, since each gets smaller as the shards get more."""
+    held, size = [], 0
+    for reply_to, records in requests:
+        held.append((reply_to, records))
+        size += records.shape[1]
+        if size >= _REQUESTS_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _scored(
+    levels: Sequence[_Level], unigrams: np.ndarray, reply_to: Sequence[int], requests: Sequence[np.ndarray]
+) -> Batches:
+    grams, (doc_ids, times) = np.split(np.hstack(requests), [_GRAM_ROWS])
+    words, chance, weight = _ids(grams, _OWN), np.zeros(len(times)), np.ones(len(times))
+    for level in levels:
+        share, freed = level.look_up(grams)
+        chance, weight = chance + weight * share, weight * freed
+    chance += weight * unigrams[words]
+    surprise = np.rint(-np.log(chance) / _LOG_UNIT).astype(np.int64)
+    borders = offsets_of([records.shape[1] for records in requests])[1:-1]
+    terms = np.hsplit(np.stack([doc_ids, times, times * surprise]), borders)
+    sums = [packed.pack(packed.sum_by_key([piece])) for piece in terms]
+    yield _answer_rows(len(sums), target=list(reply_to), packet=sums)
+    rare = np.flatnonzero(words == _RARE)
+    columns = {"doc_id": doc_ids, "hash": grams[_OWN], "times": times, "gain": weight / chance}
+    yield _answer_rows(len(rare), **{name: column[rare] for name, column in columns.items()})
 
 
 def _answer_rows(rows: int, **columns: np.ndarray | list) -> pa.RecordBatch:

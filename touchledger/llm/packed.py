@@ -29,14 +29,17 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     matrix = np.array(columns, "<i8", order="C")
     matrix[0] = np.diff(matrix[0], prepend=0)
     # With the bytes of equal significance side by side, the high ones compress to almost nothing.
-    planes = matrix.view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1).tobytes()
+    planes = matrix.view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1).copy().ravel()
     return np.array(matrix.shape, "<i8").tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(packet: bytes) -> np.ndarray:
     columns, records = np.frombuffer(packet, "<i8", 2)
     planes = np.frombuffer(pa.decompress(packet[_SHAPE_BYTES:], 8 * columns * records, "zstd"), np.uint8)
-    matrix = planes.reshape(columns, 8, records).transpose(0, 2, 1).copy().view("<i8")[..., 0]
+    matrix = np.empty((columns, records), "<i8")
+    # Copying a plane at a time is several times faster than transposing them all at once.
+    for byte in range(8):
+        matrix.view(np.uint8)[:, byte::8] = planes.reshape(columns, 8, records)[:, byte]
     matrix[0] = np.cumsum(matrix[0])
     return matrix
 
@@ -45,7 +48,7 @@ def packets_by_target(targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBat
     """Pack the records of each target, in their given order."""
     order = np.argsort(targets, kind="stable")
     runs = run_offsets(targets[order])
-    packets = [pack([column[order[start:end]] for column in columns]) for start, end in pairwise(runs)]
+    packets = [pack([column.take(order[start:end]) for column in columns]) for start, end in pairwise(runs)]
     return pa.record_batch({"target": targets[order[runs[:-1]]], "packet": pa.array(packets, pa.binary())})
 
 
@@ -82,6 +85,6 @@ def totals_by_target(batches: Iterable[pa.RecordBatch], keys: int = 1) -> Iterat
 
 def _merged(pieces: Sequence[np.ndarray], keys: int) -> np.ndarray:
     records = np.concatenate(pieces, axis=1)
-    records = records.take(np.lexsort(records[:keys][::-1]), axis=1)
+    records = records.take(np.argsort(records[0]) if keys == 1 else np.lexsort(records[:keys][::-1]), axis=1)
     firsts = run_offsets(*records[:keys])[:-1]
     return np.vstack([records[:keys].take(firsts, axis=1), np.add.reduceat(records[keys:], firsts, axis=1)])
